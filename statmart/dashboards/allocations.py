@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.dashboards.base import PAGE_SIZE, Chart, Dashboard, Filter, heading_rows, joined_in_order
+from statmart.dashboards.base import PAGE_SIZE, Chart, Dashboard, Filter, chart_table, joined_in_order
 from statmart.models.allocations import BRANCH_TYPES
 from statmart.operators.ranking import paginate, rank_axis, top_rows
 from statmart.operators.reshape import series_matrix
@@ -179,9 +179,8 @@ def dof_dashboard_refresh(
     dashboard = AllocationsDashboard(Tables(spark, source).store(FACT, store))
     every_state = {**ALL_STATES, **(selection or {})}
     charts = dashboard.charts_for_each("nombre_entidad", CHARTS, every_state)
-    states = dashboard.rows(every_state).select("nombre_entidad").distinct()
-    headings = heading_rows(states.withColumn("caption", F.col("nombre_entidad")), "nombre_entidad", "dof_heading")
-    return store.replace("dashboard.allocation_charts", charts.unionByName(headings))
+    captions = dashboard.totals(["nombre_entidad"], every_state).withColumn("caption", F.col("nombre_entidad"))
+    return store.replace("dashboard.allocation_charts", chart_table("nombre_entidad", "dof_heading", captions, charts))
 
 
 def _dashboard(spark: SparkSession, source: str, warehouse: str | None) -> AllocationsDashboard:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.keys import label_codes
 from statmart.functions.text import as_label
 from statmart.operators.ranking import top_rows
+from statmart.operators.reshape import stack
 from statmart.operators.selection import Selection, search_rows, selected_values
 
 PAGE_SIZE = 100
@@ -48,7 +46,8 @@ class Chart:
 
     def label(self) -> Column:
         """A row's keys as one text; null for a chart without keys."""
-        return F.concat_ws(" | ", *map(as_label, self.keys)) if self.keys else F.lit(None).cast("string")
+        text = F.concat_ws(" | ", *map(as_label, self.keys)) if self.keys else F.lit(None).cast("string")
+        return text.alias("label")
 
 
 class Dashboard(ABC):
@@ -86,26 +85,25 @@ class Dashboard(ABC):
         """The `total` per `keys` under a selection, without any cap."""
         return self.sums(keys, self.active_filters(selection))
 
-    def chart(self, chart: Chart, selection: Selection | None = None, search: str | None = None) -> DataFrame:
-        """The chart's rows as `ordinal`, keys and `total`; `search` keeps groups with that text in a key."""
-        totals = self.totals(chart.keys, {**(selection or {}), **chart.pinned})
-        found = search_rows(totals, chart.keys, search) if search else totals
-        return top_rows(found, chart.order, chart.limit)
-
-    def charts_for_each(self, column: str, charts: Mapping[str, Chart], selection: Selection) -> DataFrame:
-        """Several charts for every non-null value of `column`, as `chart`, `ordinal`, `label` and `total`.
+    def chart(
+        self, chart: Chart, selection: Selection | None = None, search: str | None = None, per: Sequence[str] = ()
+    ) -> DataFrame:
+        """The chart's rows as `ordinal`, keys and `total`.
 
-        Charts that end up with the same filters share one scan of the data.
+        `search` keeps the groups with that text in a key. With `per`, there is one chart for each
+        value of those columns.
         """
-        passes = defaultdict(dict)
-        for name, chart in charts.items():
-            passes[tuple(self.active_filters({**selection, **chart.pinned}).items())][name] = chart
-        results = []
-        for active, group in passes.items():
-            keys = list(dict.fromkeys([column, *(key for chart in group.values() for key in chart.keys)]))
-            cells = self.sums(keys, dict(active)).where(F.col(column).isNotNull())
-            results.append(_rank_together(cells, column, group))
-        return reduce(DataFrame.unionByName, results)
+        keys = list(dict.fromkeys([*per, *chart.keys]))
+        totals = self.totals(keys, {**(selection or {}), **chart.pinned})
+        found = search_rows(totals, chart.keys, search) if search else totals
+        return top_rows(found, [key for key in chart.order if key not in per], chart.limit, per)
+
+    def charts_for_each(self, column: str, charts: Mapping[str, Chart], selection: Selection) -> dict[str, DataFrame]:
+        """Each chart for every value of `column`, in one shape: `column`, `ordinal`, `label` and `total`."""
+        return {
+            name: self.chart(chart, selection, per=[column]).select(column, "ordinal", chart.label(), "total")
+            for name, chart in charts.items()
+        }
 
 
 def joined_in_order(value: str, separator: str = ", ") -> Column:
@@ -114,41 +112,9 @@ def joined_in_order(value: str, separator: str = ", ") -> Column:
     return F.array_join(numbered["text"], separator)
 
 
-def heading_rows(captions: DataFrame, column: str, name: str) -> DataFrame:
-    """One `caption` per non-null value of `column`, in the shape of `Dashboard.charts_for_each`."""
-    return captions.where(F.col(column).isNotNull()).select(
-        column,
-        F.lit(name).alias("chart"),
-        F.lit(1).cast("long").alias("ordinal"),
-        F.col("caption").alias("label"),
-        F.lit(None).cast("double").alias("total"),
-    )
-
-
-def _rank_together(cells: DataFrame, column: str, charts: Mapping[str, Chart]) -> DataFrame:
-    """Roll the finest cells up to every chart's keys and rank all charts in one window.
-
-    Each cell is repeated per chart with the keys that the chart lacks set to null, as in grouping
-    sets. Each chart then sorts by columns of its own, which are null on the rows of the others.
-    """
-    chart = F.col("chart")
-    keys = [key for key in cells.columns if key not in (column, "total")]
-    shown_in = {key: [name for name, spec in charts.items() if key in spec.keys] for key in keys}
-    totals = (
-        cells.withColumn("chart", F.explode(F.lit(list(charts))))
-        .withColumns({key: F.when(chart.isin(names), F.col(key)) for key, names in shown_in.items()})
-        .groupBy(column, "chart", *keys)
-        .agg(F.sum("total").alias("total"))
-    )
-
-    sort_columns, order = {}, []
-    for name, spec in charts.items():
-        for key in spec.order:
-            plain = key.removeprefix("-")
-            sort_columns[f"{plain}_in_{name}"] = F.when(chart == name, F.col(plain))
-            order.append(f"{key}_in_{name}")
-    limits = {name: spec.limit for name, spec in charts.items()}
-    ranked = top_rows(totals.withColumns(sort_columns), order, max(limits.values()), per=[column, "chart"])
-
-    label = label_codes(chart, {name: spec.label() for name, spec in charts.items()}).alias("label")
-    return ranked.where(F.col("ordinal") <= label_codes(chart, limits)).select(column, chart, "ordinal", label, "total")
+def chart_table(column: str, heading: str, captions: DataFrame, charts: Mapping[str, DataFrame]) -> DataFrame:
+    """One table of the `captions` and the results of `charts_for_each`, for the non-null values of `column`."""
+    first, no_total = F.lit(1).cast("long").alias("ordinal"), F.lit(None).cast("double").alias("total")
+    headings = captions.select(column, first, F.col("caption").alias("label"), no_total)
+    rows = stack({heading: headings, **charts}, "chart")
+    return rows.where(F.col(column).isNotNull()).select(column, "chart", "ordinal", "label", "total")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.concurrency import run_side_by_side
-from statmart.dashboards.base import PAGE_SIZE, Chart, heading_rows, joined_in_order
+from statmart.dashboards.base import PAGE_SIZE, Chart, chart_table, joined_in_order
 from statmart.dashboards.economic_data import DIMENSIONS, FACT, EconomicDashboard
 from statmart.functions.text import as_label
 from statmart.operators.ranking import paginate, top_rows
@@ -152,8 +152,8 @@ def ce_dashboard_refresh(
     dashboard = EconomicDashboard(tables)
     every_state = {"nombre_entidad": (), **(selection or {})}
     charts = dashboard.charts_for_each("nombre_entidad", CHARTS, every_state)
-    headings = heading_rows(_caption(dashboard, every_state, ["nombre_entidad"]), "nombre_entidad", "ce_heading")
-    return store.replace("dashboard.economic_charts", charts.unionByName(headings))
+    captions = _caption(dashboard, every_state, per=["nombre_entidad"])
+    return store.replace("dashboard.economic_charts", chart_table("nombre_entidad", "ce_heading", captions, charts))
 
 
 def _dashboard(spark: SparkSession, source: str, warehouse: str | None) -> EconomicDashboard:
@@ -161,7 +161,7 @@ def _dashboard(spark: SparkSession, source: str, warehouse: str | None) -> Econo
 
 
 def _caption(dashboard: EconomicDashboard, selection: Selection | None, per: Sequence[str] = ()) -> DataFrame:
-    pairs = top_rows(dashboard.totals(HEADING.keys, selection), HEADING.order, HEADING.limit, per)
+    pairs = dashboard.chart(HEADING, selection, per=per)
     first_state = as_label(F.min_by("nombre_entidad", "ordinal"))
     caption = F.concat(first_state, F.lit(" -- "), joined_in_order("descripcion_corta"))
     return pairs.groupBy(*per).agg(F.count("*").alias("pair_count"), caption.alias("caption"))

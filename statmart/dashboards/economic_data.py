@@ -9,24 +9,26 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.dashboards.base import Dashboard, Filter
-from statmart.functions.columns import any_filled, pack, text_array
+from statmart.functions.columns import pack, text_array
 from statmart.functions.industry import SCIAN
 from statmart.functions.keys import label_codes
+from statmart.functions.presence import any_filled, filled_masks, keep_filled
 from statmart.models.catalogs import with_municipality_name, with_state_name
 from statmart.models.economic import FACT_IDENTIFIERS
 from statmart.operators.joins import lookup
-from statmart.operators.reshape import measures_of, unpack
+from statmart.operators.reshape import measures_of, unpack, use_all_cores
 from statmart.operators.selection import Selection, facet_values, select_rows
 from statmart.plans.lineage import Tables
 
 FACT = "fct_censo_economico"
 DIMENSIONS = ("dim_entidades", "dim_municipios", "dim_scian", "dim_ce_indicadores")
 
-COLUMNS = (
+# What the dataset says about a fact row; the indicator and its value follow.
+ROW_COLUMNS = (
     "anio",
     "nivel_geografico",
     "cve_ent",
@@ -38,14 +40,16 @@ COLUMNS = (
     "nivel_scian",
     "codigo_sector",
     "descripcion_sector",
-    "descripcion_corta",
-    "unidad_indicador",
-    "indicador",
-    "valor",
 )
 
-_INDICATOR_COLUMNS = {"descripcion_corta", "unidad_indicador", "indicador"}
-_MAX_PUSHED_CODES = 100
+_CODES_BEHIND = {
+    "nombre_entidad": ["cve_ent"],
+    "nombre_municipio": ["cve_ent", "cve_mun"],
+    "descripcion_actividad": ["codigo_actividad"],
+    "descripcion_sector": ["codigo_sector"],
+}
+_INDICATOR = "descripcion_corta"
+_MAX_PUSHED_STATES = 100
 
 
 class EconomicDashboard(Dashboard):
@@ -53,7 +57,7 @@ class EconomicDashboard(Dashboard):
 
     Spark cannot prune an unpivot or drop an unused lookup by itself. So a query reads only the
     measures that carry the selected labels, joins only the dimensions it shows or filters by, and
-    sums before it unpivots or meets the municipality dimension.
+    sums before it unpivots.
     """
 
     filters = (
@@ -78,80 +82,83 @@ class EconomicDashboard(Dashboard):
         measures = list(dict.fromkeys(indicators or self.measures))
         if unknown := sorted(set(measures) - set(self.measures)):
             raise ValueError(f"the economic census has no indicator {unknown}")
-        named = with_municipality_name(self._wide_rows(COLUMNS, {}), self._tables["dim_municipios"])
-        labels = [column for column in COLUMNS if column not in {*_INDICATOR_COLUMNS, "valor"}]
-        values = unpack(named.select(*labels, pack(measures).alias("valor")), "valor", measures, "indicador")
-        return self._with_indicator_labels(values).select(*COLUMNS)
+        named = self._labelled(self._scan({}), ROW_COLUMNS)
+        packed = use_all_cores(named.select(*ROW_COLUMNS, pack(measures).alias("valor")))
+        labels, units = zip(*(self._described[name] for name in measures))
+        return unpack(packed, "valor", measures, "indicador", position="position").select(
+            *ROW_COLUMNS,
+            F.element_at(text_array(labels), F.col("position")).alias(_INDICATOR),
+            F.element_at(text_array(units), F.col("position")).alias("unidad_indicador"),
+            "indicador",
+            "valor",
+        )
 
     def sums(self, keys: Sequence[str], active: Selection) -> DataFrame:
-        needed = {*keys, *active}
-        measures = self.measures
-        if "descripcion_corta" in active:
-            measures = [name for name, label in self._short_labels.items() if label in active["descripcion_corta"]]
-        if not measures:
+        labels = {name: label for name, (label, _) in self._described.items()}
+        if wanted := active.get(_INDICATOR):
+            labels = {name: label for name, label in labels.items() if label is not None and label in wanted}
+        if not labels:
             return self.dataset(self.measures[:1]).limit(0).groupBy(*keys).agg(F.sum("valor").alias("total"))
 
-        grain = [key for key in keys if key not in {*_INDICATOR_COLUMNS, "nombre_municipio"}]
-        if "nombre_municipio" in needed:
-            grain = list(dict.fromkeys([*grain, "cve_ent", "cve_mun"]))
-        cells = self._wide_rows(needed, active).groupBy(*grain).agg(pack(measures, "sum({})").alias("valor"))
-        if "nombre_municipio" in needed:
-            cells = with_municipality_name(cells, self._tables["dim_municipios"])
-            cells = select_rows(cells, **_only(active, "nombre_municipio"))
-
-        values = unpack(cells, "valor", measures, "indicador")
-        if _INDICATOR_COLUMNS.intersection(keys):
-            values = self._with_indicator_labels(values)
+        cells = self._cells(keys, active, pack(labels, "sum({})").alias("valor"))
+        values = unpack(cells, "valor", list(labels.values()), _INDICATOR)
         return values.groupBy(*keys).agg(F.sum("valor").alias("total"))
 
     def options(self, selection: Selection | None = None) -> DataFrame:
         """Every filter's options as `filter_name` and `option_value`. Each has a non-null measure behind it."""
         scopes = self.option_scopes(selection)
-        indicators = self.sums(["descripcion_corta"], scopes.pop("descripcion_corta"))
-        filled = self._wide_rows(scopes, {}).where(any_filled(self.measures))
-        places = filled.select("cve_ent", "cve_mun", *(name for name in scopes if name != "nombre_municipio"))
-        named = with_municipality_name(places.distinct(), self._tables["dim_municipios"])
-        options = facet_values(named, {name: (name, scope) for name, scope in scopes.items()})
-        labels = indicators.select(F.lit("descripcion_corta"), "descripcion_corta")
-        return options.union(labels).toDF("filter_name", "option_value")
+        del scopes[_INDICATOR]
+        cells = self._cells(list(scopes), {}, filled_masks(self.measures).alias("filled"))
+        cells = cells.where(any_filled("filled"))
+        places = facet_values(cells, {name: (name, scope) for name, scope in scopes.items()})
+        labels = keep_filled(text_array(label for label, _ in self._described.values()), "filled")
+        indicators = cells.select("filled").distinct().select(F.lit(_INDICATOR), F.explode(labels))
+        return places.union(indicators.distinct()).toDF("filter_name", "option_value")
 
     @cached_property
-    def _short_labels(self) -> dict[str, str]:
-        """The short label of each measure that has one; at most a row per column of the fact is fetched."""
+    def _described(self) -> dict[str, tuple[str | None, str | None]]:
+        """The short label and unit of every measure. At most one row per column of the fact is fetched."""
         is_measure = F.array_contains(text_array(self.measures), F.col("nombre_columna"))
-        labelled = self._tables["dim_ce_indicadores"].where(is_measure & F.col("descripcion_corta").isNotNull())
-        return dict(sorted(labelled.select("nombre_columna", "descripcion_corta").collect()))
-
-    def _wide_rows(self, needed: Collection[str], active: Selection) -> DataFrame:
-        """Fact rows with the needed state and industry labels, under the filters on those and on codes."""
-        fact = select_rows(self._tables[FACT], **self._pushed(active))
-        rows = fact.withColumn("nivel_scian", label_codes("nivel_scian", SCIAN.level_labels))
-        if "nombre_entidad" in needed:
-            rows = with_state_name(rows, self._tables["dim_entidades"])
-        if "descripcion_actividad" in needed or "descripcion_sector" in needed:
-            labels = [F.col("descripcion").alias("descripcion_actividad"), "descripcion_sector"]
-            rows = lookup(rows, self._tables["dim_scian"], {"codigo": "codigo_actividad"}, labels)
-        return select_rows(rows, **_only(active, "nivel_scian", "nombre_entidad", "descripcion_sector"))
-
-    def _pushed(self, active: Selection) -> Selection:
-        """The filters restated on the fact's own codes, so that its scan can skip folders and files.
-
-        The label filters are applied as well, so leaving a restatement out never changes a result.
-        """
-        pushed = _only(active, "anio", "nivel_geografico")
-        levels = active.get("nivel_scian", ())
-        pushed["nivel_scian"] = [level for level, label in SCIAN.level_labels.items() if label in levels]
-        if "nombre_entidad" in active and self._tables.is_stored(FACT):
-            states = select_rows(self._tables["dim_entidades"], **_only(active, "nombre_entidad"))
-            codes = [row.cve_ent for row in states.take(_MAX_PUSHED_CODES + 1)]
-            if len(codes) <= _MAX_PUSHED_CODES:
-                pushed["cve_ent"] = codes
-        return pushed
+        entries = self._tables["dim_ce_indicadores"].where(is_measure)
+        found = {row[0]: row[1:] for row in entries.select("nombre_columna", "descripcion_corta", "unidad").collect()}
+        return {name: found.get(name, (None, None)) for name in self.measures}
+
+    def _cells(self, keys: Sequence[str], active: Selection, aggregate: Column) -> DataFrame:
+        """The selected fact rows, aggregated while still wide to a grain at least as fine as `keys`.
 
-    def _with_indicator_labels(self, values: DataFrame) -> DataFrame:
-        labels = ["descripcion_corta", F.col("unidad").alias("unidad_indicador")]
-        return lookup(values, self._tables["dim_ce_indicadores"], {"nombre_columna": "indicador"}, labels)
+        Labels that filter are looked up before the aggregation, and labels that are only shown after it.
+        """
+        row_filters = {column: values for column, values in active.items() if column != _INDICATOR}
+        rows = select_rows(self._labelled(self._scan(active), row_filters), **row_filters)
+        shown = {key: codes for key, codes in _CODES_BEHIND.items() if key in keys and key not in active}
+        grain = dict.fromkeys(column for key in keys if key != _INDICATOR for column in shown.get(key, [key]))
+        return self._labelled(rows.groupBy(*grain).agg(aggregate), shown)
 
+    def _scan(self, active: Selection) -> DataFrame:
+        """The fact with display names for its industry levels, without rows that the filters surely reject.
 
-def _only(active: Selection, *columns: str) -> dict:
-    return {column: active[column] for column in columns if column in active}
+        The filters are restated on the fact's own codes, so that a stored fact can skip folders and files.
+        """
+        levels = active.get("nivel_scian", ())
+        codes = {column: active[column] for column in ("anio", "nivel_geografico") if column in active}
+        codes["nivel_scian"] = [level for level, label in SCIAN.level_labels.items() if label in levels]
+        fact = self._tables[FACT]
+        if "nombre_entidad" in active and self._tables.is_stored(FACT):
+            states = select_rows(self._tables["dim_entidades"], nombre_entidad=active["nombre_entidad"])
+            found = states.take(_MAX_PUSHED_STATES + 1)
+            if len(found) <= _MAX_PUSHED_STATES:
+                codes["cve_ent"] = [state.cve_ent for state in found]
+        return select_rows(fact, **codes).withColumn("nivel_scian", label_codes("nivel_scian", SCIAN.level_labels))
+
+    def _labelled(self, df: DataFrame, labels: Collection[str]) -> DataFrame:
+        """Append those of the place and industry labels that are asked for."""
+        if "nombre_entidad" in labels:
+            df = with_state_name(df, self._tables["dim_entidades"])
+        if "descripcion_sector" in labels:
+            df = lookup(df, self._tables["dim_scian"], {"codigo": "codigo_sector"}, ["descripcion_sector"])
+        if "descripcion_actividad" in labels:
+            activity = F.col("descripcion").alias("descripcion_actividad")
+            df = lookup(df, self._tables["dim_scian"], {"codigo": "codigo_actividad"}, [activity])
+        if "nombre_municipio" in labels:
+            df = with_municipality_name(df, self._tables["dim_municipios"])
+        return df

@@ -44,9 +44,4 @@ def employment_raking(
     )
     cells = seeds.join(jobs, ["cve_ent", "codigo_sector"]).join(residents, ["cve_ent", "cve_mun"])
     positive = cells.where("seed > 0 AND row_target > 0 AND column_target > 0")
-    return rake(positive, "cve_ent", "cve_mun", "codigo_sector", _sector_codes(tables["dim_scian"]), sweeps)
-
-
-def _sector_codes(tree: DataFrame) -> list[str]:
-    """The sectors of the industry classification, about twenty however large the census is."""
-    return sorted({row.codigo_sector for row in select_rows(tree, nivel="sector").select("codigo_sector").collect()})
+    return rake(positive, "cve_ent", "cve_mun", "codigo_sector", sweeps)

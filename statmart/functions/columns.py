@@ -6,6 +6,7 @@ which keeps the cost of building a plan independent of the table's width.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -25,8 +26,8 @@ def quote_name(name: str) -> str:
 
 
 def quote_text(text: str) -> str:
-    """Quote a string constant for use in Spark SQL text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a string constant for Spark SQL text, so that not even a ``${variable}`` in it is expanded."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def columns_except(names: Iterable[str]) -> Column:
@@ -39,16 +40,13 @@ def pack(names: Iterable[str], template: str = "{}") -> Column:
     return F.expr(f"array({', '.join(template.format(quote_name(name)) for name in names)})")
 
 
-def text_array(values: Iterable[str]) -> Column:
+def text_array(values: Iterable[str | None]) -> Column:
     """A constant array of strings."""
-    return F.expr(f"array({', '.join(map(quote_text, values))})")
-
-
-def any_filled(names: Iterable[str]) -> Column:
-    """True where at least one of the named columns is not null."""
-    return F.expr(f"coalesce({', '.join(map(quote_name, names))}) IS NOT NULL")
+    constants = ("NULL" if value is None else quote_text(value) for value in values)
+    return F.expr(f"CAST(array({', '.join(constants)}) AS array<string>)")
 
 
 def row_sum(names: Sequence[str]) -> Column:
     """The sum of the named columns, skipping nulls; null if all are null."""
-    return F.when(any_filled(names), F.expr(" + ".join(f"coalesce({quote_name(name)}, 0)" for name in names)))
+    total = F.expr(" + ".join(f"coalesce({quote_name(name)}, 0)" for name in names))
+    return F.when(F.coalesce(*names).isNotNull(), total)

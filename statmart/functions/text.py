@@ -17,8 +17,11 @@ _WHITE_SPACE = r"[ \t\n\f\r]"
 
 
 def trim(text: ColumnLike) -> Column:
-    """Strip Unicode space separators from both ends; Spark's own `trim` knows only U+0020."""
-    return F.btrim(text, F.lit(SPACES))
+    """Strip Unicode space separators from both ends.
+
+    Spark's plain `trim` knows only U+0020 but is several times faster, so it serves for ASCII text.
+    """
+    return F.when(_is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def blank_to_null(text: ColumnLike) -> Column:
@@ -50,7 +53,8 @@ def fold_accents(text: ColumnLike, first_only: bool = True) -> Column:
 
 def normalize_name(text: ColumnLike) -> Column:
     """The form in which a printed name is compared with the accepted spellings."""
-    return fold_accents(strip_marker(F.lower(collapse_spaces(trim(text)))))
+    unmarked = strip_marker(F.lower(collapse_spaces(trim(text))))
+    return F.when(_is_ascii(text), unmarked).otherwise(fold_accents(unmarked))
 
 
 def short_description(text: ColumnLike, stops: str = "(:") -> Column:
@@ -73,3 +77,7 @@ def contains_ignoring_case(text: ColumnLike, phrase: str) -> Column:
 def as_label(value: ColumnLike) -> Column:
     """Any value as display text, with null shown as empty text."""
     return F.coalesce(as_column(value).cast("string"), F.lit(""))
+
+
+def _is_ascii(text: ColumnLike) -> Column:
+    return F.length(text) == F.octet_length(text)

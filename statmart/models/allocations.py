@@ -16,7 +16,6 @@ from statmart.functions.dates import printed_date
 from statmart.functions.keys import label_codes, surrogate_key
 from statmart.functions.text import normalize_name, trim
 from statmart.models.catalogs import with_state_name
-from statmart.operators.joins import lookup
 from statmart.operators.ranking import first_per_key
 from statmart.operators.reshape import unpivot
 from statmart.sources.measures import MONTHS
@@ -36,7 +35,10 @@ COMPACT_STATES = {"ciudad de mexico": "09", "guanajuato": "11", "jalisco": "14",
 def with_state_code(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append the normalised state name and the `cve_ent` of the alias that equals it exactly, else null."""
     normalized = raw.withColumn("entidad_normalizada", normalize_name("entidad"))
-    return lookup(normalized, aliases, {"nombre_normalizado": "entidad_normalizada"}, ["cve_ent"])
+    known = aliases.select("nombre_normalizado", "cve_ent").where(F.col("nombre_normalizado").isNotNull())
+    # From a plain equality Spark would infer a null test, and normalise every name a second time for it.
+    same_name = F.col("entidad_normalizada").eqNullSafe(F.col("nombre_normalizado"))
+    return normalized.join(known, same_name, "left").drop("nombre_normalizado")
 
 
 def resolve_states(raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -38,11 +38,12 @@ IDENTIFIERS = (STATE_KEY, MUNICIPAL_KEY, "id_fuente", "anio", *_TEXTS.values(),
 
 def clean_census(raw: DataFrame) -> DataFrame:
     """Trim codes and names and tell each row's geographic level."""
+    trimmed = {text: trim(text) for text in _TEXTS}
     return raw.select(
         F.col("id").alias("id_fuente"),
         "anio",
-        *(trim(text).alias(name) for text, name in _TEXTS.items()),
-        level_from_zeros(*map(trim, _CODES)).alias("nivel_geografico"),
+        *(trimmed[text].alias(name) for text, name in _TEXTS.items()),
+        level_from_zeros(*(trimmed[code] for code in _CODES)).alias("nivel_geografico"),
         columns_except(["id", "anio", *_TEXTS]),
     )
 
@@ -86,6 +87,8 @@ def municipal_fact(
 def _one_row_per_indicator(
     areas: DataFrame, columns: Sequence[str], measures: Sequence[str], indicators: DataFrame
 ) -> DataFrame:
-    values = unpack(areas, "valor", measures, "indicador")
+    # Totals are a thin, uneven slice of the census. Rebalancing evens out the work of unpivoting them,
+    # and lets an ordered write take its sample from the shuffle instead of scanning the census twice.
+    values = unpack(areas.hint("rebalance"), "valor", measures, "indicador")
     described = lookup(values, indicators, {"nombre_columna": "indicador"}, ["descripcion"])
     return described.select(*columns, "indicador", "descripcion", "valor")

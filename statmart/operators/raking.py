@@ -2,61 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.columns import text_array
-from statmart.operators.reshape import unpack
 from statmart.sources.scratch import materialize
 
-MAX_BROADCAST_FACTORS = 1_000_000
-_SWEEPS_PER_CHECKPOINT = 5
+MAX_CELLS_PER_TASK = 200_000
 
 
-def rake(cells: DataFrame, block: str, row: str, column: str, categories: Sequence[str], sweeps: int) -> DataFrame:
+def rake(
+    cells: DataFrame, block: str, row: str, column: str, sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_TASK
+) -> DataFrame:
     """Scale the cells of each block's table in turn to its column targets and its row targets.
 
-    `cells` has one row per `block`, `row` and `column`, with a positive `seed`, `row_target` and
-    `column_target`. `categories` lists the values of `column`. The result has the three keys and the
-    `estimate` after `sweeps` sweeps; rows are scaled last, so their targets hold.
+    `cells` has one row per non-null `block`, `row` and `column`, with a positive `seed`, `row_target`
+    and `column_target`. A table may have any number of rows but few columns. The result has the three
+    keys and the `estimate` after `sweeps` sweeps; rows are scaled last, so their targets hold.
 
-    A cell is always its seed times a row factor times a column factor. Each table row is held as one
-    array, from which its factor follows on the spot, so only the column factors pass from sweep to
-    sweep. While they are few enough to broadcast, the cells are never shuffled again and a large
-    block is worked on by as many tasks as hold its rows.
+    If no block has more than `max_cells_per_task` cells, each is fitted in memory by one task.
+    Otherwise all tasks share each sweep, whatever the sizes of the blocks.
     """
     if sweeps < 1:
         raise ValueError(f"raking takes at least one sweep, got {sweeps}")
-    if not categories:
-        return cells.select(block, row, column, F.col("seed").alias("estimate")).limit(0)
-
-    def each(template: str) -> list[str]:
-        return [template.format(i=place) for place in range(len(categories))]
-
-    def array_of(template: str) -> Column:
-        return F.expr(f"array({', '.join(each(template))})")
-
-    table = materialize(
-        cells.withColumn("place", F.array_position(text_array(categories), F.col(column)) - 1)
-        .groupBy(block, row, "row_target")
-        .agg(
-            array_of("max(if(place = {i}, seed, NULL))").alias("seeds"),
-            array_of("max(if(place = {i}, column_target, NULL))").alias("targets"),
-        )
-    )
-    column_factors = array_of("max(targets[{i}]) / sum(seeds[{i}] * row_factor)").alias("factors")
-    row_factor = F.col("row_target") / F.expr(" + ".join(each("coalesce(seeds[{i}] * factors[{i}], 0)")))
-    few_factors = table.select(block).distinct().count() * len(categories) <= MAX_BROADCAST_FACTORS
-
-    scaled = table.withColumn("row_factor", F.lit(1.0))
-    for sweep in range(1, sweeps + 1):
-        factors = scaled.groupBy(block).agg(column_factors)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            factors = materialize(factors)
-        joined = table.join(F.broadcast(factors) if few_factors else factors, block)
-        scaled = joined.withColumn("row_factor", row_factor)
-
-    estimates = scaled.select(block, row, array_of("seeds[{i}] * factors[{i}] * row_factor").alias("estimate"))
-    return unpack(estimates, "estimate", categories, column)
+    cells = materialize(cells.select(block, row, column, "seed", "row_target", "column_target"))
+    oversized = cells.groupBy(block).count().where(F.col("count") > max_cells_per_task)
+    fit = _fit_block_by_block if oversized.isEmpty() else _fit_across_tasks
+    return fit(cells, block, row, column, sweeps)
+
+
+def _fit_block_by_block(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
+    def fit(table: pd.DataFrame) -> pd.DataFrame:
+        margins = [(table[column].factorize()[0], table.column_target), (table[row].factorize()[0], table.row_target)]
+        estimate = table.seed
+        for _ in range(sweeps):
+            for members, target in margins:
+                estimate = estimate / estimate.groupby(members).transform("sum") * target
+        return table[[block, row, column]].assign(estimate=estimate)
+
+    result = cells.select(block, row, column, F.lit(0.0).alias("estimate")).schema.toNullable()
+    return cells.groupBy(block).applyInPandas(fit, result)
+
+
+def _fit_across_tasks(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
+    """Fit without ever gathering a block.
+
+    A cell is always its seed times a row factor times a column factor. Each table row is stored as one
+    array, from which its factor follows on the spot. Only the column factors pass from sweep to sweep,
+    so as long as those can be broadcast the cells are not shuffled again.
+    """
+    entries = F.collect_list(F.struct(column, "seed", "column_target")).alias("entries")
+    table = materialize(cells.groupBy(block, row, "row_target").agg(entries))
+    column_factor = (F.max("column_target") / F.sum(F.col("seed") * F.col("row_factor"))).alias("factor")
+    by_column = F.map_from_entries(F.collect_list(F.struct(column, "factor"))).alias("factors")
+
+    def add_entry(total: Column, entry: Column) -> Column:
+        return total + entry["seed"] * F.col("factors")[entry[column]]
+
+    row_factor = F.col("row_target") / F.aggregate("entries", F.lit(0.0), add_entry)
+
+    scaled = table.withColumn("row_factor", F.lit(1.0)).select("*", F.inline("entries"))
+    for _ in range(sweeps):
+        factors = materialize(scaled.groupBy(block, column).agg(column_factor).groupBy(block).agg(by_column))
+        scaled = table.join(factors, block).withColumn("row_factor", row_factor).select("*", F.inline("entries"))
+    estimate = F.col("seed") * F.col("factors")[F.col(column)] * F.col("row_factor")
+    return scaled.select(block, row, column, estimate.alias("estimate"))

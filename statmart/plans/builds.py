@@ -17,7 +17,6 @@ from statmart.operators.quality import ERROR, REPORT_SCHEMA, WARN, check_report
 from statmart.plans.checks import write_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Model, Tables
-from statmart.plans.marts import seeded_tables
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
 
@@ -102,7 +101,7 @@ def compact_build(
     used. Failures block nothing: they are stored as ``audit.compact_checks`` and counted per table
     in the result.
     """
-    tables, store = seeded_tables(spark, source, key_list), Warehouse(spark, warehouse)
+    tables, store = Tables(spark, source, seeds={"indicadores_clave": key_list}), Warehouse(spark, warehouse)
     row_counts = _build(COMPACT_MODELS, tables, store)
     results = write_report("compact_checks", COMPACT_MODELS, tables, store).collect()
     summary = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statmart.models import allocations, catalogs, economic, indicators, population
 from statmart.sources.layout import FLAT, Layout
 from statmart.sources.raw import read_raw
-from statmart.sources.schemas import RAW_COLUMNS
+from statmart.sources.schemas import RAW_COLUMNS, raw_schema
+from statmart.sources.seeds import read_seed
 from statmart.sources.warehouse import Warehouse
 
 CENSUS_LAYOUT = Layout(("anio", "nivel_geografico"), sort_by=("nivel_scian", "cve_ent", "codigo_sector"))
@@ -96,18 +97,28 @@ class Tables(dict[str, DataFrame]):
     """Every raw table and model by name, declared on first use.
 
     A model is read from `warehouse` if one is given and holds it; otherwise it is derived lazily
-    from the raw tables in `source`. Assigning a frame to a name makes later models build on it.
+    from the raw tables in `source`. `seeds` names CSV files that stand in for hand-kept raw tables.
+    Assigning a frame to a name makes later models build on it.
     """
 
-    def __init__(self, spark: SparkSession, source: str, warehouse: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        warehouse: str | None = None,
+        seeds: Mapping[str, str | None] | None = None,
+    ):
         super().__init__()
         self.spark = spark
         self._source = source
+        self._seeds = seeds or {}
         self._published = Warehouse(spark, warehouse) if warehouse else None
         self._stored: set[str] = set()
 
     def __missing__(self, name: str) -> DataFrame:
-        if name in RAW_COLUMNS:
+        if seed := self._seeds.get(name):
+            df = read_seed(self.spark, seed, raw_schema(name))
+        elif name in RAW_COLUMNS:
             df = read_raw(self.spark, self._source, name)
         elif self._published and (release := self._published.current(mart(name))):
             df = self._published.scan(release)

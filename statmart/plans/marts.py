@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.plans.lineage import Tables
-from statmart.sources.schemas import raw_schema
-from statmart.sources.seeds import read_seed
 from statmart.sources.warehouse import Warehouse
 
 
@@ -85,7 +83,8 @@ def dim_ce_indicadores_seeded(
 
     `key_list` is the path of that list as headed CSV; without it the source's own table is used.
     """
-    return seeded_tables(spark, source, key_list).store("dim_ce_indicadores_seeded", Warehouse(spark, warehouse))
+    tables = Tables(spark, source, seeds={"indicadores_clave": key_list})
+    return tables.store("dim_ce_indicadores_seeded", Warehouse(spark, warehouse))
 
 
 def fct_censo_economico_compact(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -101,13 +100,5 @@ def fct_presupuesto_mensual(spark: SparkSession, source: str, warehouse: str | N
     return tables.store("fct_presupuesto_mensual", Warehouse(spark, warehouse))
 
 
-def seeded_tables(spark: SparkSession, source: str, key_list: str | None) -> Tables:
-    """The source's tables, with the key indicators taken from the CSV file `key_list` if there is one."""
-    tables = Tables(spark, source)
-    if key_list:
-        tables["indicadores_clave"] = read_seed(spark, key_list, raw_schema("indicadores_clave"))
-    return tables
-
-
 def _rebuild(name: str, spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
     return Tables(spark, source).store(name, Warehouse(spark, warehouse))
