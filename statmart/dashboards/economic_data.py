@@ -127,10 +127,12 @@ class EconomicDashboard(Dashboard):
         """The selected fact rows, aggregated while still wide to a grain at least as fine as `keys`.
 
         Labels that filter are looked up before the aggregation, and labels that are only shown after it.
+        The state is looked up in any case, because one that is spelt in two ways counts twice.
         """
         row_filters = {column: values for column, values in active.items() if column != _INDICATOR}
-        rows = select_rows(self._labelled(self._scan(active), row_filters), **row_filters)
         shown = {key: codes for key, codes in _CODES_BEHIND.items() if key in keys and key not in active}
+        early = {"nombre_entidad", *row_filters}.difference(shown)
+        rows = select_rows(self._labelled(self._scan(active), early), **row_filters)
         grain = dict.fromkeys(column for key in keys if key != _INDICATOR for column in shown.get(key, [key]))
         return self._labelled(rows.groupBy(*grain).agg(aggregate), shown)
 

@@ -44,13 +44,7 @@ def municipality_clusters(
     features = materialize(features.dropna(subset=list(FEATURES)))
 
     scaling = _scaling(features)
-    assigned, centres = features.withColumn("cluster_id", F.lit(0)), []
-    if scaling:
-        scores = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
-        points = features.withColumn("features", array_to_vector(F.array(*scores)))
-        model = KMeans(k=types, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
-        centres = [(number, *centre.tolist()) for number, centre in enumerate(model.clusterCenters())]
+    assigned, centres = _cluster(features, scaling, types, seed)
 
     store = Warehouse(spark, warehouse)
     store.replace(SCALING, inline_table(spark, scaling, "feature string, mean double, deviation double"))
@@ -65,3 +59,16 @@ def _scaling(features: DataFrame) -> list[tuple[str, float, float]]:
         F.count("*"), pack(FEATURES, "avg({})"), pack(FEATURES, "if(min({0}) = max({0}), 0, stddev_pop({0}))")
     ).first()
     return list(zip(FEATURES, means, deviations)) if rows else []
+
+
+def _cluster(features: DataFrame, scaling: list[tuple], types: int, seed: int) -> tuple[DataFrame, list[tuple]]:
+    """The rows with their `cluster_id`, and each cluster's number and centre."""
+    if not any(deviation for _, _, deviation in scaling):
+        # There is at most one distinct point, which k-means cannot handle.
+        origin = (0, *[0.0] * len(FEATURES))
+        return features.withColumn("cluster_id", F.lit(0)), [origin] if scaling else []
+    scores = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
+    points = features.withColumn("features", array_to_vector(F.array(*scores)))
+    model = KMeans(k=types, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
+    centres = [(number, *centre.tolist()) for number, centre in enumerate(model.clusterCenters())]
+    return model.transform(points), centres

@@ -11,10 +11,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed CSV file under a declared schema. A wrong header or a malformed value is an error."""
-    return spark.read.csv(
-        path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, escape='"'
-    )
+    """Read a headed CSV file under a declared schema. A wrong header or a malformed value is an error.
+
+    An empty field is null, and a quoted one (``""``) is empty text.
+    """
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, multiLine=True, escape='"', nullValue=r"\N", **strict)
 
 
 def write_seed(df: DataFrame, path: str) -> None:

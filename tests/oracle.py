@@ -34,6 +34,8 @@ def assert_matches_sql(df: DataFrame, source: str, sql: str) -> None:
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
-        assert actual[name].to_pylist() == expected[name].to_pylist(), name
+        if not actual[name].equals(expected[name]):
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            raise AssertionError(f"{name} differs, first in {next(pair for pair in pairs if pair[0] != pair[1])}")
     for name in doubles:
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
