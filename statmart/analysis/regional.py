@@ -20,7 +20,7 @@ from statmart.operators.ranking import top_rows
 from statmart.operators.reshape import aggregate_and_unpivot, measures_of
 from statmart.operators.selection import select_rows
 from statmart.plans.lineage import Tables
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import materialize, with_true_size
 
 
 def all_sizes(tables: Tables, **selection: Any) -> DataFrame:
@@ -75,17 +75,14 @@ def intercensal_growth(
     measures = ("ue", "h001a")
     rows = all_sizes(Tables(spark, source, warehouse), anio=[before, after], nivel_geografico="municipio")
 
-    def total(measure: str, year: int) -> Column:
-        return F.sum(F.when(F.col("anio") == year, F.col(measure)))
-
     def growth(measure: str) -> Column:
-        return F.try_divide(total(measure, after) - total(measure, before), total(measure, before))
+        return F.try_divide(_total_in(after, measure) - _total_in(before, measure), _total_in(before, measure))
 
     def only_in(year: int) -> Column:
         return F.bool_and(F.col("anio") == year)
 
     return rows.groupBy("cve_ent", "cve_mun", "codigo_actividad").agg(
-        *(total(measure, year).alias(f"{measure}_{year}") for measure in measures for year in (before, after)),
+        *(_total_in(year, measure).alias(f"{measure}_{year}") for measure in measures for year in (before, after)),
         *(growth(measure).alias(f"{measure}_growth") for measure in measures),
         F.when(only_in(after), "new").when(only_in(before), "gone").otherwise("both").alias("presence"),
     )
@@ -94,8 +91,7 @@ def intercensal_growth(
 def sector_specialization(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Give each municipality's location quotients: a sector's local share over its share everywhere.
 
-    The overall shares have a row per year and sector. They are computed first, so that Spark sees
-    their size and does not shuffle all municipalities by so few keys.
+    Both shares are taken of the municipal rows with establishments, not of the published totals.
     """
     rows = all_sizes(Tables(spark, source, warehouse), nivel_geografico="municipio", nivel_scian="sector")
     rows = rows.where(F.col("anio").isNotNull() & (F.col("ue") > 0))
@@ -105,12 +101,47 @@ def sector_specialization(spark: SparkSession, source: str, warehouse: str | Non
         all_sectors = F.sum("establishments").over(Window.partitionBy("anio", *area))
         return sectors.withColumn("local_share", F.col("establishments") / all_sectors)
 
-    overall = materialize(shares().select("anio", "codigo_sector", F.col("local_share").alias("overall_share")))
+    overall = with_true_size(shares().select("anio", "codigo_sector", F.col("local_share").alias("overall_share")))
     local = shares("cve_ent", "cve_mun")
     quotient = F.col("local_share") / F.col("overall_share")
     return local.join(overall, ["anio", "codigo_sector"]).select(*local.columns, quotient.alias("location_quotient"))
 
 
+def employment_shift_share(
+    spark: SparkSession, source: str, warehouse: str | None = None, before: int = 2019, after: int = 2024
+) -> DataFrame:
+    """Split each municipality's change in jobs between two censuses into three effects that add up to it.
+
+    `national_effect` is the change had it grown like all municipalities, `mix_effect` the rest of the
+    change had each of its sectors grown like that sector everywhere, and `local_effect` what remains.
+    A sector counts only where both censuses publish jobs for it, so withholding is not read as change.
+    """
+    tables = Tables(spark, source, warehouse)
+    rows = all_sizes(tables, anio=[before, after], nivel_geografico="municipio", nivel_scian="sector")
+    cells = materialize(
+        rows.groupBy("cve_ent", "cve_mun", "codigo_sector")
+        .agg(_total_in(before, "h001a").alias("before"), _total_in(after, "h001a").alias("after"))
+        .where("before > 0 AND after > 0")
+    )
+    jobs_before, jobs_after = F.sum("before"), F.sum("after")
+    growth = jobs_after / jobs_before
+    sectors = with_true_size(cells.groupBy("codigo_sector").agg(growth.alias("sector_growth")))
+    like_nation = F.sum(F.col("before") * F.col("national_growth"))
+    like_sectors = F.sum(F.col("before") * F.col("sector_growth"))
+    return (
+        cells.join(sectors, "codigo_sector")
+        .withColumn("national_growth", cells.agg(growth).scalar())
+        .groupBy("cve_ent", "cve_mun")
+        .agg(
+            jobs_before.alias("jobs_before"),
+            jobs_after.alias("jobs_after"),
+            (like_nation - jobs_before).alias("national_effect"),
+            (like_sectors - like_nation).alias("mix_effect"),
+            (jobs_after - like_sectors).alias("local_effect"),
+        )
+    )
+
+
 def top_municipalities_by_indicator(
     spark: SparkSession, source: str, warehouse: str | None = None, limit: int = 5
 ) -> DataFrame:
@@ -148,3 +179,7 @@ def industry_rollup(spark: SparkSession, source: str, warehouse: str | None = No
         .groupBy("anio", "cve_ent", "codigo", "nivel")
         .agg(F.count("*").alias("class_count"), F.sum("ue").alias("ue_total"), F.sum("h001a").alias("h001a_total"))
     )
+
+
+def _total_in(year: int, measure: str) -> Column:
+    return F.sum(F.when(F.col("anio") == year, F.col(measure)))

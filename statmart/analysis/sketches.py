@@ -17,7 +17,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _KLL_SIZE = 800
 # HyperLogLog with 2^13 buckets has a standard error of about 1.2%.
 _HLL_BUCKET_BITS = 13
-_MERGE_LANES = 64
 
 
 def approx_block_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +29,7 @@ def approx_block_quantiles(spark: SparkSession, source: str) -> DataFrame:
     blocks = select_rows(Tables(spark, source)["stg_cp__datos"], nivel_geografico="manzana")
     measures = measures_of(blocks, population.IDENTIFIERS)
     lanes = (
-        blocks.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        blocks.withColumn("lane", F.spark_partition_id() % int(spark.conf.get("spark.sql.shuffle.partitions")))
         .groupBy("anio", "cve_ent", "lane")
         .agg(pack(measures, f"kll_sketch_agg_double({{}}, {_KLL_SIZE})").alias("sketch"))
     )

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.functions.columns import ColumnLike, as_column
-from statmart.functions.geography import ECONOMIC_LEVELS, municipality_key
+from statmart.functions.geography import ECONOMIC_LEVELS, POPULATION_LEVELS
 from statmart.functions.industry import SCIAN
 from statmart.models.economic import GRAIN
 from statmart.operators.joins import orphans
 from statmart.operators.quality import missing_values, repeated_keys, unaccepted_values
 from statmart.operators.reshape import stack
+from statmart.operators.selection import Selection, select_rows
 from statmart.plans.lineage import Tables
 
 ACCEPTED_LEVELS = {
@@ -21,6 +22,15 @@ ACCEPTED_LEVELS = {
     "dim_scian": {"nivel": SCIAN.levels},
 }
 
+_TO_ACTIVITY = {"key": ["codigo_actividad"], "parent": "dim_scian", "parent_key": "codigo"}
+_TO_MUNICIPALITY = {"key": ["cve_ent", "cve_mun"], "parent": "dim_municipios", "parent_key": "cvegeo"}
+_WITHIN_A_MUNICIPALITY = {"nivel_geografico": POPULATION_LEVELS[2:]}
+CENSUS_RELATIONS = {
+    "ce_activity": {"child": "stg_ce__datos", **_TO_ACTIVITY},
+    "ce_municipality": {"child": "stg_ce__datos", **_TO_MUNICIPALITY},
+    "cp_municipality": {"child": "stg_cp__datos", "selection": _WITHIN_A_MUNICIPALITY, **_TO_MUNICIPALITY},
+}
+
 
 def check_not_null(
     spark: SparkSession,
@@ -58,21 +68,32 @@ def check_accepted_values(
     return stack({model: unaccepted_values(tables[model], lists) for model, lists in accepted.items()}, "model")
 
 
-def check_relationships(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """List the census rows whose activity or municipality is missing from its dimension."""
+def check_relationships(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    relations: Mapping[str, Mapping[str, Any]] = CENSUS_RELATIONS,
+) -> DataFrame:
+    """List the rows whose key is missing from its dimension, by default for activities and municipalities.
+
+    `relations` maps a name to the arguments of `missing_keys`.
+    """
     tables = Tables(spark, source, warehouse)
-    economic, places = tables["stg_ce__datos"], tables["dim_municipios"]
-    local_areas = tables["stg_cp__datos"].where(~F.col("nivel_geografico").isin("nacional", "entidad"))
-    relations = {
-        "ce_activity": missing_keys(economic, "codigo_actividad", tables["dim_scian"], "codigo"),
-        "ce_municipality": missing_keys(economic, municipality_key(), places, "cvegeo"),
-        "cp_municipality": missing_keys(local_areas, municipality_key(), places, "cvegeo"),
-    }
-    return stack(relations, "relation")
+    return stack({name: missing_keys(tables, **relation) for name, relation in relations.items()}, "relation")
 
 
 def missing_keys(
-    child: DataFrame, key: ColumnLike, parent: DataFrame, parent_key: str, row_id: str = "id_fuente"
+    tables: Tables,
+    child: str,
+    key: Sequence[str],
+    parent: str,
+    parent_key: str,
+    selection: Selection | None = None,
+    row_id: str = "id_fuente",
 ) -> DataFrame:
-    """The id and the `missing_key` of each child row whose non-null key the parent lacks."""
-    return orphans(child.select(row_id, as_column(key).alias("missing_key")), "missing_key", parent, parent_key)
+    """The id and the `missing_key` of each selected child row whose key the parent lacks.
+
+    The `key` columns are concatenated. If one of them is null, the row has no key and is no violation.
+    """
+    rows = select_rows(tables[child], **(selection or {})).select(row_id, F.concat(*key).alias("missing_key"))
+    return orphans(rows, "missing_key", tables[parent], parent_key)

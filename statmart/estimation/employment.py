@@ -15,6 +15,7 @@ from statmart.functions.industry import SCIAN
 from statmart.functions.text import as_label
 from statmart.operators.joins import lookup
 from statmart.plans.lineage import Tables
+from statmart.sources.scratch import with_true_size
 from statmart.sources.warehouse import Warehouse
 
 MODEL = "model.staff_per_establishment"
@@ -23,7 +24,7 @@ ACCURACY = "audit.employment_accuracy"
 
 # The enclosing segment's estimate weighs as much as this many of a segment's own rows.
 _PRIOR_ROWS = 4.0
-_WHOLE = "all"
+# The exponential of this is still a finite double.
 _MAX_LOG = 700.0
 
 
@@ -62,19 +63,26 @@ def estimate_withheld_employment(
 
 
 def fit_staffing(training: DataFrame) -> DataFrame:
-    """The `row_count` and `mean_log_size` of every segment at every depth, from one aggregation."""
-    log_size = F.log1p("h001a") - F.log("ue")
-    memberships = training.select(F.explode(F.array(*_segments())).alias("segment"), log_size.alias("log_size"))
-    return memberships.groupBy("segment").agg(F.count("*").alias("row_count"), F.avg("log_size").alias("mean_log_size"))
+    """The `row_count` and `mean_log_size` of every `segment` at every `depth`, from one aggregation."""
+    log_size = (F.log1p("h001a") - F.log("ue")).alias("log_size")
+    return (
+        training.select(F.posexplode(F.array(*_segments())).alias("depth", "segment"), log_size)
+        .groupBy("depth", "segment")
+        .agg(F.count("*").alias("row_count"), F.avg("log_size").alias("mean_log_size"))
+    )
 
 
 def predict_staff(cells: DataFrame, model: DataFrame) -> DataFrame:
     """Append a finite, non-negative `estimate` of the staff of each cell that has establishments."""
-    whole = model.where(F.col("segment") == _WHOLE).agg(F.max("mean_log_size")).scalar()
-    log_size, joined = F.coalesce(whole, F.lit(0.0)), cells
-    for depth, segment in enumerate(_segments()[1:]):
+    _, *segments = _segments()
+    # Most of the model is its deepest level. The few, hot segments above it stay small enough to broadcast.
+    coarse = with_true_size(model.where(F.col("depth") < len(segments)))
+    log_size = F.coalesce(coarse.where("depth = 0").agg(F.max("mean_log_size")).scalar(), F.lit(0.0))
+    joined = cells
+    for depth, segment in enumerate(segments, 1):
         seen = f"_seen_{depth}"
-        joined = lookup(joined, model, {"segment": segment}, [F.struct("row_count", "mean_log_size").alias(seen)])
+        statistics = F.struct("row_count", "mean_log_size").alias(seen)
+        joined = lookup(joined, coarse if depth < len(segments) else model, {"segment": segment}, [statistics])
         rows, mean = F.col(seen)["row_count"], F.col(seen)["mean_log_size"]
         log_size = (F.zeroifnull(rows * mean) + _PRIOR_ROWS * log_size) / (F.zeroifnull(rows) + _PRIOR_ROWS)
     log_staff = F.least(F.greatest(log_size + F.log("ue"), F.lit(0.0)), F.lit(_MAX_LOG))
@@ -85,5 +93,5 @@ def _segments() -> list[Column]:
     """The names of the segments that hold a cell, from the whole census inwards, such as ``all/2/46``."""
     activity = "codigo_actividad"
     steps = ["id_estrato", SCIAN.sector_code(activity), SCIAN.code_at(activity, "subsector"), activity, "cve_ent"]
-    path = [F.lit(_WHOLE), *map(as_label, steps)]
+    path = [F.lit("all"), *map(as_label, steps)]
     return [F.concat_ws("/", *path[: depth + 1]) for depth in range(len(path))]

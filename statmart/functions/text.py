@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statmart.functions.columns import ColumnLike, as_column
+from statmart.functions.columns import ColumnLike, as_column, quote_name
 
 # The Unicode space separators (category Zs). Tabs and line breaks are not among them.
 SPACES = "".join(map(chr, [0x0020, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
@@ -19,9 +19,13 @@ _WHITE_SPACE = r"[ \t\n\f\r]"
 def trim(text: ColumnLike) -> Column:
     """Strip Unicode space separators from both ends.
 
-    Spark's plain `trim` knows only U+0020 but is several times faster, so it serves for ASCII text.
+    Spark's plain `trim` knows only U+0020 but is several times faster, so a named column, which is
+    cheap to test, uses it for ASCII values.
     """
-    return F.when(_is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(SPACES))
+    name = quote_name(text)
+    return F.expr(f"if({_is_ascii(text)}, trim({name}), btrim({name}, '{SPACES}'))")
 
 
 def blank_to_null(text: ColumnLike) -> Column:
@@ -51,10 +55,10 @@ def fold_accents(text: ColumnLike, first_only: bool = True) -> Column:
     return folded
 
 
-def normalize_name(text: ColumnLike) -> Column:
+def normalize_name(column: str) -> Column:
     """The form in which a printed name is compared with the accepted spellings."""
-    unmarked = strip_marker(F.lower(collapse_spaces(trim(text))))
-    return F.when(_is_ascii(text), unmarked).otherwise(fold_accents(unmarked))
+    unmarked = strip_marker(F.lower(collapse_spaces(trim(column))))
+    return F.when(F.expr(_is_ascii(column)), unmarked).otherwise(fold_accents(unmarked))
 
 
 def short_description(text: ColumnLike, stops: str = "(:") -> Column:
@@ -79,5 +83,5 @@ def as_label(value: ColumnLike) -> Column:
     return F.coalesce(as_column(value).cast("string"), F.lit(""))
 
 
-def _is_ascii(text: ColumnLike) -> Column:
-    return F.length(text) == F.octet_length(text)
+def _is_ascii(column: str) -> str:
+    return f"length({quote_name(column)}) = octet_length({quote_name(column)})"

@@ -11,7 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from statmart.analysis import adhoc, audits, listings, profiles, regional, sketches, violations
+from statmart.analysis import adhoc, audits, listings, profiles, regional, revisions, sketches, violations
 from statmart.dashboards import allocations, economic
 from statmart.estimation import employment, forecast, residents, typology
 from statmart.plans import builds, checks, incremental, marts, publishing, views
@@ -22,7 +22,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(builds, views, marts, checks, publishing, incremental),
     *(economic, allocations),
-    *(profiles, violations, audits, listings, adhoc, regional, sketches),
+    *(profiles, violations, audits, revisions, listings, adhoc, regional, sketches),
     *(residents, typology, employment, forecast),
     *(gazette, census),
 )

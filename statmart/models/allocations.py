@@ -16,6 +16,7 @@ from statmart.functions.dates import printed_date
 from statmart.functions.keys import label_codes, surrogate_key
 from statmart.functions.text import normalize_name, trim
 from statmart.models.catalogs import with_state_name
+from statmart.models.states import COMPACT_STATE_CODES
 from statmart.operators.ranking import first_per_key
 from statmart.operators.reshape import unpivot
 from statmart.sources.measures import MONTHS
@@ -28,9 +29,6 @@ GRAIN = ("anio", *FUND, "cve_ent")
 # The budget branches that carry money to the states, and their names.
 BRANCH_TYPES = {28: "Participaciones", 33: "Aportaciones", 23: "Provisiones salariales y económicas"}
 
-# The five states of the compact variant: normalised name and state code.
-COMPACT_STATES = {"ciudad de mexico": "09", "guanajuato": "11", "jalisco": "14", "nuevo leon": "19", "puebla": "21"}
-
 
 def with_state_code(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append the normalised state name and the `cve_ent` of the alias that equals it exactly, else null."""
@@ -57,7 +55,7 @@ def alias_table(spark: SparkSession, codes: Mapping[str, str]) -> DataFrame:
 
 def resolve_compact_states(raw: DataFrame) -> DataFrame:
     """Like `resolve_states`, knowing only the five states of the compact variant."""
-    return resolve_states(raw, alias_table(raw.sparkSession, COMPACT_STATES))
+    return resolve_states(raw, alias_table(raw.sparkSession, COMPACT_STATE_CODES))
 
 
 def is_state_line() -> Column:

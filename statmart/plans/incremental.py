@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,12 +52,11 @@ def upsert_allocations(spark: SparkSession, source: str, warehouse: str | None =
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
     tables, store = Tables(spark, source), Warehouse(spark, warehouse)
-    raw, lines = tables["dof_asignaciones"], dated_lines(tables["int_dof__asignaciones"])
-    applied = applied_batches(store)
+    raw, applied = tables["dof_asignaciones"], applied_batches(store)
     pending = raw.where(F.col("id") > max(last for _, last in applied)) if applied else raw
     for first, last in id_ranges(pending, batches):
-        merge_batch(store, lines, first, last)
-    return store.read_or_create(CURRENT_ALLOCATIONS, lines.schema, _BY_YEAR)
+        merge_batch(tables, store, first, last)
+    return store.read_or_create(CURRENT_ALLOCATIONS, dated_lines(tables["int_dof__asignaciones"]).schema, _BY_YEAR)
 
 
 def applied_batches(store: Warehouse) -> list[list[int]]:
@@ -64,8 +64,8 @@ def applied_batches(store: Warehouse) -> list[list[int]]:
     return store.progress(CURRENT_ALLOCATIONS).get("batches", [])
 
 
-def merge_batch(store: Warehouse, lines: DataFrame, first: int, last: int) -> None:
-    """Merge the dated lines with ids from `first` to `last`, rewriting only the fiscal years they touch.
+def merge_batch(tables: Tables, store: Warehouse, first: int, last: int) -> None:
+    """Merge the gazette lines with ids from `first` to `last`, rewriting only the fiscal years they touch.
 
     A batch that is already recorded is skipped. Which line wins does not depend on the order of
     arrival, so overlapping batches are harmless too.
@@ -73,8 +73,8 @@ def merge_batch(store: Warehouse, lines: DataFrame, first: int, last: int) -> No
     applied = applied_batches(store)
     if [first, last] in applied:
         return
-    contenders = lines.where(F.col("id_fuente").between(first, last))
-    years = years_in(contenders)
+    years = years_in(tables["dof_asignaciones"].where(F.col("id").between(first, last)))
+    contenders = dated_lines(tables["int_dof__asignaciones"]).where(F.col("id_fuente").between(first, last))
     if release := store.current(CURRENT_ALLOCATIONS):
         contenders = contenders.unionByName(store.scan(release).where(_in_years(years)))
     store.replace_partitions(
@@ -87,30 +87,22 @@ def dictionary_history(spark: SparkSession, source: str, warehouse: str | None =
 
     Editions are applied to the stored history year by year, beginning again with the newest one
     already applied. An edition that turns up behind that one cannot be slotted in, so the history is
-    then rebuilt from the oldest.
+    then rebuilt, for which the source must still hold all earlier editions.
     """
     tables, store = Tables(spark, source), Warehouse(spark, warehouse)
     keys = ["census", "nombre_columna"]
     entries = stack({census: tables[name] for census, name in DICTIONARIES.items()}, "census").dropna(subset="anio")
     texts = entries.groupBy(*keys, F.col("anio").alias("valid_from")).agg(F.min("descripcion").alias("descripcion"))
 
-    offered = sorted([row.anio, row.census] for row in entries.select("anio", "census").distinct().collect())
-    applied = store.progress(DICTIONARY_HISTORY).get("editions", [])
-    history, pending = None, offered
-    if applied:
-        newest = max(year for year, _ in applied)
-        if all(edition in applied for edition in offered if edition[0] < newest):
-            history, pending = store.read(DICTIONARY_HISTORY), [e for e in offered if e[0] >= newest]
-        else:
-            applied = []
-
-    for year in sorted({year for year, _ in pending}):
-        applied += [edition for edition in pending if edition[0] == year and edition not in applied]
+    offered = set(map(tuple, entries.select("anio", "census").distinct().collect()))
+    applied = _editions_to_keep(store, offered)
+    newest = max(applied)[0] if applied else -math.inf
+    for year in sorted({year for year, _ in offered if year >= newest}):
+        history = store.read(DICTIONARY_HISTORY) if applied else None
         versions = apply_edition(history, texts.where(F.col("valid_from") == year), keys, "descripcion")
-        history = store.replace(DICTIONARY_HISTORY, versions, editions=applied)
-    if history is None:
-        return store.replace(DICTIONARY_HISTORY, apply_edition(None, texts, keys, "descripcion"))
-    return history
+        applied |= {edition for edition in offered if edition[0] == year}
+        store.replace(DICTIONARY_HISTORY, versions, editions=sorted(applied))
+    return store.read_or_create(DICTIONARY_HISTORY, apply_edition(None, texts, keys, "descripcion").schema)
 
 
 def years_in(df: DataFrame) -> list[int | None]:
@@ -129,6 +121,15 @@ def id_ranges(raw: DataFrame, count: int) -> list[tuple[int, int]]:
     return list(zip([lowest, *(end + 1 for end in ends)], ends))
 
 
+def _editions_to_keep(store: Warehouse, offered: set[tuple[int, str]]) -> set[tuple[int, str]]:
+    """The year and census of each edition in the stored history; none if the history must be rebuilt."""
+    applied = set(map(tuple, store.progress(DICTIONARY_HISTORY).get("editions", [])))
+    belated = sorted(edition for edition in offered - applied if applied and edition[0] < max(applied)[0])
+    if belated and (missing := sorted(applied - offered)):
+        raise ValueError(f"editions {belated} call for a rebuild of the history, but the source lacks {missing}")
+    return set() if belated else applied
+
+
 def _in_years(years: Sequence[int | None]) -> Column:
     known = F.col("anio").isin([year for year in years if year is not None])
     return known | F.col("anio").isNull() if None in years else known

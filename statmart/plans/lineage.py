@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.models import allocations, catalogs, economic, indicators, population
+from statmart.models.states import STATE_CODES
 from statmart.sources.layout import FLAT, Layout
-from statmart.sources.raw import read_raw
+from statmart.sources.raw import has_raw, read_raw
 from statmart.sources.schemas import RAW_COLUMNS, raw_schema
+from statmart.sources.scratch import with_true_size
 from statmart.sources.seeds import read_seed
 from statmart.sources.warehouse import Warehouse
 
@@ -21,11 +23,15 @@ MONTHLY_LAYOUT = Layout(("anio",), sort_by=("cve_ent", "ramo", "mes_numero"), or
 
 @dataclass(frozen=True)
 class Model:
-    """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view."""
+    """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view.
+
+    A `summary` has far fewer rows than its inputs, which the planner cannot know.
+    """
 
     build: Callable[..., DataFrame]
     inputs: list[str]
     layout: Layout | None = None
+    summary: bool = False
 
 
 def _as_is(df: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ MAIN_MODELS = {
     "int_cp__datos_entidad": Model(population.state_totals, ["stg_cp__datos"]),
     "int_cp__datos_municipio": Model(population.municipal_totals, ["stg_cp__datos"]),
     "int_dof__asignaciones": Model(allocations.valid_lines, ["stg_dof__asignaciones"]),
-    "dim_entidades": Model(catalogs.states, ["stg_ce__entidades_municipios"], FLAT),
+    "dim_entidades": Model(catalogs.states, ["stg_ce__entidades_municipios"], FLAT, summary=True),
     "dim_municipios": Model(catalogs.municipalities, ["stg_ce__entidades_municipios"], FLAT),
     "dim_estratos": Model(catalogs.size_bands, ["stg_ce__estratos"], FLAT),
     "dim_scian": Model(catalogs.industry_tree, ["stg_ce__actividades"], FLAT),
@@ -118,13 +124,15 @@ class Tables(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         if seed := self._seeds.get(name):
             df = read_seed(self.spark, seed, raw_schema(name))
+        elif name == "alias_entidades" and not has_raw(self.spark, self._source, name):
+            df = allocations.alias_table(self.spark, STATE_CODES)
         elif name in RAW_COLUMNS:
             df = read_raw(self.spark, self._source, name)
         elif self._published and (release := self._published.current(mart(name))):
             df = self._published.scan(release)
             self._stored.add(name)
         else:
-            df = self.derive(name)
+            df = with_true_size(self.derive(name)) if MODELS[name].summary else self.derive(name)
         return self.setdefault(name, df)
 
     def derive(self, name: str) -> DataFrame:

@@ -23,9 +23,9 @@ class Layout:
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Distribute and sort rows for writing. A hot key is spread over several tasks either way."""
-        keys = (*self.partition_by, *self.sort_by)
-        if not keys:
+        if not self.sort_by:
             return df
+        keys = (*self.partition_by, *self.sort_by)
         if self.ordered:
             # The input partition breaks ties. Unlike a random salt, it is the same on a retry.
             return df.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)

@@ -26,6 +26,13 @@ def raw_path(source: str, table: str) -> str:
     return f"{source.rstrip('/')}/{table}.parquet"
 
 
+def has_raw(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether the source holds the table."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
+    return Folder(spark, source).exists(f"{table}.parquet")
+
+
 def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a raw table under its declared schema. A declared column that a delivery lacks is null."""
     if not source.startswith(CATALOG_PREFIX):
@@ -50,8 +57,8 @@ def stream_raw(spark: SparkSession, source: str, table: str, landing: str | None
 def register_raw(spark: SparkSession, source: str, tables: Iterable[str]) -> str:
     """Make the source's tables available in one catalog schema, and return the schema's name.
 
-    The name is derived from the folder, so registering again changes nothing and two sources never
-    meet. The tables are external: dropping them leaves the files alone.
+    The name is derived from the folder, so two sources never meet, and registering again only picks
+    up new files. The tables are external: dropping them leaves the files alone.
     """
     if source.startswith(CATALOG_PREFIX):
         return source.removeprefix(CATALOG_PREFIX)
@@ -63,6 +70,7 @@ def register_raw(spark: SparkSession, source: str, tables: Iterable[str]) -> str
             f"CREATE TABLE IF NOT EXISTS {schema}.{table} ({raw_schema(table)}) "
             f"USING parquet LOCATION {quote_text(raw_path(folder, table))}"
         )
+        spark.catalog.refreshTable(f"{schema}.{table}")
     return schema
 
 

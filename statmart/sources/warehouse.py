@@ -139,6 +139,13 @@ class Warehouse:
         """Add rows to the table, creating it if need be. Returns the whole table."""
         return self._amend(table, df, layout, set(), progress)
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's data folders that its current release does not use, for a retention job to expire."""
+        release = self.current(table)
+        used = {folder.partition("/")[0] for folder in release.folders} if release else set()
+        loads = (name for name in self._folder.children(_relative(table)) if name.startswith("load="))
+        return [f"{self._location(table)}/{load}" for load in loads if load not in used]
+
     def register(self, release: Release) -> None:
         """Point the catalog view of the table's name at a release."""
         schema, _ = release.table.split(".")

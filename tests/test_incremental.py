@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import pytest
 
-from statmart.models.allocations import dated_lines
 from statmart.plans import incremental
 from statmart.plans.incremental import CENSUS_FACT, CURRENT_ALLOCATIONS, applied_batches, merge_batch
 from statmart.plans.lineage import Tables
@@ -68,9 +67,8 @@ def test_an_upsert_resumes_after_a_stop_and_takes_only_new_lines(spark, make_sou
 def test_neither_order_nor_overlap_nor_replay_of_batches_matters(spark, make_source, warehouse):
     store = Warehouse(spark, warehouse)
     source = make_source(alias_entidades=ALIASES, dof_asignaciones=NOTICES)
-    lines = dated_lines(Tables(spark, source)["int_dof__asignaciones"])
     for first, last in [(3, 6), (1, 4), (3, 6)]:
-        merge_batch(store, lines, first, last)
+        merge_batch(Tables(spark, source), store, first, last)
     assert bag(store.read(CURRENT_ALLOCATIONS).select("id_fuente", "anual")) == bag(IN_FORCE)
     assert store.current(CURRENT_ALLOCATIONS).number == 2
 
@@ -86,4 +84,6 @@ def test_history_takes_new_repeated_and_belated_editions(spark, make_source, war
     changed = [(1, "a", 2014, 2024), (2, "b", 2024, None)]
     assert versions((2024, "b")) == changed
     assert versions((2014, "a"), (2024, "b")) == changed
+    with pytest.raises(ValueError, match="rebuild"):
+        versions((2019, "b"))
     assert versions((2014, "a"), (2019, "b"), (2024, "b")) == [(1, "a", 2014, 2019), (2, "b", 2019, None)]

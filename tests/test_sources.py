@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.analysis.profiles import table_row_counts
+from statmart.plans.lineage import Tables
 from statmart.plans.marts import fct_censo_economico_compact
 from statmart.sources.layout import Layout
 from statmart.sources.raw import read_raw, register_raw
-from statmart.sources.schemas import RAW_COLUMNS, raw_schema
+from statmart.sources.schemas import PUBLISHED_TABLES, RAW_COLUMNS, raw_schema
 from statmart.sources.scratch import materialize, shared_folder
 from statmart.sources.seeds import read_seed, write_seed
 from statmart.sources.warehouse import Warehouse
 from tests.frames import bag, frame, plan
-from tests.samples import CLEAN, raw_table
+from tests.samples import CLEAN, raw_table, write_source
 
 BY_YEAR = Layout(("year",), sort_by=("code",))
 COLUMNS = "code string, year int"
@@ -42,6 +44,16 @@ def test_a_narrow_delivery_with_integer_measures_builds_the_compact_fact(spark,
     assert bag(fact.select("cve_ent", "nivel_scian", "ue", "h001a")) == bag([("09", "subsector", 7.0, None)])
 
 
+def test_the_built_in_aliases_serve_where_the_source_has_none(spark, sample, tmp_path):
+    assert bag(Tables(spark, str(tmp_path))["alias_entidades"]) == bag(read_raw(spark, sample, "alias_entidades"))
+
+
+def test_row_counts_follow_a_source_that_changes(spark, tmp_path):
+    for tables in ({}, CLEAN):
+        counts = dict(table_row_counts(spark, write_source(tmp_path, tables)).collect())
+        assert counts == {table: len(tables.get(table, [])) for table in PUBLISHED_TABLES}
+
+
 def test_a_seed_survives_the_trip_through_csv(spark, tmp_path):
     schema = raw_schema("indicadores_clave")
     rows = [(" ue ", True), ('a,"b"\nc\\', False), ("", None), (None, True), (None, None), ("#año", True)]
@@ -91,10 +103,13 @@ def test_neither_a_failed_write_nor_a_staged_one_is_visible(spark, warehouse):
     store.replace("lab.t", spark.range(3))
     with pytest.raises(Exception, match="disk on fire"):
         store.replace("lab.t", spark.range(99).where(F.assert_true(F.col("id") < 98, "disk on fire").isNull()))
-    store.stage("lab.t", spark.range(5))
+    staged = store.stage("lab.t", spark.range(5))
     store.stage("lab.unpublished", spark.range(5))
     assert store.read("lab.t").count() == spark.table("lab.t").count() == 3
     assert store.tables("lab") == ["lab.t"]
+    failed_and_staged = {folder.rpartition("/")[2] for folder in store.unused_folders("lab.t")}
+    assert len(failed_and_staged) == 2 and failed_and_staged > set(staged.folders)
+    assert failed_and_staged.isdisjoint(store.current("lab.t").folders)
     with pytest.raises(LookupError):
         store.read("lab.unpublished")
 
