@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from statmart.plans.lineage import MODELS, Tables, mart
+from statmart.plans.lineage import MODELS, Tables
 from statmart.sources.warehouse import Warehouse
 
 # Each municipality's share of its state's value of one population indicator.
@@ -28,6 +28,8 @@ WHERE town.anio = :anio AND town.indicador = :indicador
 
 POPULATION_IN_2020 = {"anio": 2020, "indicador": "pobtot"}
 
+_POSSIBLE_TABLE = re.compile(r"[a-z_]\w*(?:\.[a-z_]\w*)?", re.ASCII)
+
 
 def query_marts(
     spark: SparkSession,
@@ -36,20 +38,23 @@ def query_marts(
     sql: str = SHARE_OF_STATE,
     parameters: Mapping[str, Any] = POPULATION_IN_2020,
 ) -> DataFrame:
-    """Answer an SQL query over the models, which it calls by their names.
+    """Answer a read-only SQL query over the models and stored tables that it names.
 
-    Those stored in `warehouse` are read from there and also answer to ``mart.<name>``; the others are
-    derived from `source`. `parameters` fill the ``:name`` markers as values, never as statement text.
-    Anything but a single query is refused. That guards against mistakes and is no access control: a
-    query can still read whatever the session can.
+    A model's plain name is read from `warehouse` if it is stored there, and else derived from `source`.
+    Every stored table also answers to its full name, such as ``mart.dim_scian``. `parameters` fill the
+    ``:name`` markers as values, never as statement text. Anything but a single query is refused. That
+    guards against mistakes and is no access control: a query can still reach whatever the session can.
     """
     require_query(spark, sql)
+    names = set(_POSSIBLE_TABLE.findall(sql.lower().replace("`", "")))
     tables = Tables(spark, source, warehouse)
-    for name in sorted(MODELS.keys() & re.findall(r"\w+", sql.lower())):
+    for name in MODELS.keys() & names:
         tables.expose(name)
-        if tables.is_stored(name):
-            store = Warehouse(spark, warehouse)
-            store.register(store.current(mart(name)))
+    if warehouse:
+        store = Warehouse(spark, warehouse)
+        for name in names:
+            if "." in name:
+                store.attach(name)
     return spark.sql(sql, args=dict(parameters))
 
 

@@ -16,6 +16,7 @@ from statmart.operators.hierarchy import reconcile_totals
 from statmart.operators.joins import lookup, nearest_spelling
 from statmart.operators.profiling import count_rows
 from statmart.operators.reshape import stack
+from statmart.operators.sizing import broadcast_if_small
 from statmart.plans.lineage import Tables
 from statmart.sources.measures import MONTHS
 from statmart.sources.warehouse import Warehouse
@@ -62,9 +63,11 @@ def reconcile_industry_totals(spark: SparkSession, source: str, warehouse: str |
     tree = tables["dim_scian"]
     cell = ["anio", "nivel_geografico", "cve_ent", "cve_mun", "id_estrato"]
     rows = tables["fct_censo_economico"].select(*cell, "codigo_actividad", "ue")
-    rows = lookup(rows, tree, {"codigo": "codigo_actividad"}, [F.col("codigo_padre").alias("above")])
-    parents = tree.select("codigo_padre").distinct()
-    rows = lookup(rows, parents, {"codigo_padre": "codigo_actividad"}, [F.col("codigo_padre").alias("as_parent")])
+    parent = F.col("codigo_padre")
+    rows = lookup(rows, broadcast_if_small(tree), {"codigo": "codigo_actividad"}, [parent.alias("above")])
+    # Most activities have no children; their own figures need not be shuffled.
+    parents = broadcast_if_small(tree.select(parent).distinct())
+    rows = lookup(rows, parents, {"codigo_padre": "codigo_actividad"}, [parent.alias("as_parent")])
 
     def key(code: str) -> Column:
         return F.when(F.col(code).isNotNull(), F.struct(*cell, F.col(code).alias("codigo_padre")))

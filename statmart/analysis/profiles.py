@@ -11,8 +11,9 @@ from statmart.operators.profiling import count_rows, find_padding, profile_measu
 from statmart.operators.ranking import number_rows
 from statmart.operators.reshape import stack
 from statmart.operators.selection import select_rows
+from statmart.sources.catalog import list_tables, register_raw
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
-from statmart.sources.raw import list_tables, read_raw, register_raw
+from statmart.sources.raw import read_raw
 from statmart.sources.schemas import PUBLISHED_TABLES
 
 

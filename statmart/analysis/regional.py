@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from statmart.functions.geography import municipality_key
 from statmart.models import population
 from statmart.models.catalogs import with_municipality_name
+from statmart.models.economic import all_sizes
 from statmart.operators.hierarchy import lineage
 from statmart.operators.joins import as_of_join, lookup
 from statmart.operators.ranking import top_rows
 from statmart.operators.reshape import aggregate_and_unpivot, measures_of
 from statmart.operators.selection import select_rows
+from statmart.operators.sizing import broadcast_if_small, with_true_size
 from statmart.plans.lineage import Tables
-from statmart.sources.scratch import materialize, with_true_size
-
-
-def all_sizes(tables: Tables, **selection: Any) -> DataFrame:
-    """The selected rows of the economic fact that stand for all firm sizes together."""
-    return select_rows(tables["fct_censo_economico"], **selection).where(F.col("id_estrato").isNull())
+from statmart.sources.scratch import materialize
 
 
 def allocations_per_capita(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -53,7 +50,7 @@ def municipal_profile(
     """Put each catalogued municipality's establishments, jobs and value added beside its population."""
     tables = Tables(spark, source, warehouse)
     key = municipality_key().alias("cvegeo")
-    sectors = all_sizes(tables, anio=economic_year, nivel_geografico="municipio", nivel_scian="sector")
+    sectors = _municipal_cells(tables, anio=economic_year, nivel_scian="sector")
     economy = sectors.groupBy(key).agg(
         F.sum("ue").alias("establishments"), F.sum("h001a").alias("employed"), F.sum("a111a").alias("value_added")
     )
@@ -73,7 +70,7 @@ def intercensal_growth(
     `presence` says whether a cell has rows in both censuses, is new or is gone.
     """
     measures = ("ue", "h001a")
-    rows = all_sizes(Tables(spark, source, warehouse), anio=[before, after], nivel_geografico="municipio")
+    rows = _municipal_cells(Tables(spark, source, warehouse), anio=[before, after])
 
     def growth(measure: str) -> Column:
         return F.try_divide(_total_in(after, measure) - _total_in(before, measure), _total_in(before, measure))
@@ -93,7 +90,7 @@ def sector_specialization(spark: SparkSession, source: str, warehouse: str | Non
 
     Both shares are taken of the municipal rows with establishments, not of the published totals.
     """
-    rows = all_sizes(Tables(spark, source, warehouse), nivel_geografico="municipio", nivel_scian="sector")
+    rows = _municipal_cells(Tables(spark, source, warehouse), nivel_scian="sector")
     rows = rows.where(F.col("anio").isNotNull() & (F.col("ue") > 0))
 
     def shares(*area: str) -> DataFrame:
@@ -104,7 +101,8 @@ def sector_specialization(spark: SparkSession, source: str, warehouse: str | Non
     overall = with_true_size(shares().select("anio", "codigo_sector", F.col("local_share").alias("overall_share")))
     local = shares("cve_ent", "cve_mun")
     quotient = F.col("local_share") / F.col("overall_share")
-    return local.join(overall, ["anio", "codigo_sector"]).select(*local.columns, quotient.alias("location_quotient"))
+    compared = local.join(broadcast_if_small(overall), ["anio", "codigo_sector"])
+    return compared.select(*local.columns, quotient.alias("location_quotient"))
 
 
 def employment_shift_share(
@@ -117,7 +115,7 @@ def employment_shift_share(
     A sector counts only where both censuses publish jobs for it, so withholding is not read as change.
     """
     tables = Tables(spark, source, warehouse)
-    rows = all_sizes(tables, anio=[before, after], nivel_geografico="municipio", nivel_scian="sector")
+    rows = _municipal_cells(tables, anio=[before, after], nivel_scian="sector")
     cells = materialize(
         rows.groupBy("cve_ent", "cve_mun", "codigo_sector")
         .agg(_total_in(before, "h001a").alias("before"), _total_in(after, "h001a").alias("after"))
@@ -129,7 +127,7 @@ def employment_shift_share(
     like_nation = F.sum(F.col("before") * F.col("national_growth"))
     like_sectors = F.sum(F.col("before") * F.col("sector_growth"))
     return (
-        cells.join(sectors, "codigo_sector")
+        cells.join(broadcast_if_small(sectors), "codigo_sector")
         .withColumn("national_growth", cells.agg(growth).scalar())
         .groupBy("cve_ent", "cve_mun")
         .agg(
@@ -154,10 +152,9 @@ def top_municipalities_by_indicator(
     totals = tables["int_cp__datos_municipio"]
     measures = measures_of(totals, population.IDENTIFIERS)
     values = aggregate_and_unpivot(totals, ["anio", "cve_ent", "cve_mun"], measures, "max", "indicador", "valor")
-    group = ["anio", "cve_ent", "indicador"]
-    leaders = top_rows(values, ["-valor", "cve_mun"], limit, per=group)
+    leaders = top_rows(values, ["-valor", "cve_mun"], limit, per=["indicador", "cve_ent", "anio"])
     named = with_municipality_name(leaders, tables["dim_municipios"])
-    return named.select(*group, "ordinal", "cve_mun", "nombre_municipio", "valor")
+    return named.select("anio", "cve_ent", "indicador", "ordinal", "cve_mun", "nombre_municipio", "valor")
 
 
 def industry_rollup(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -169,7 +166,7 @@ def industry_rollup(spark: SparkSession, source: str, warehouse: str | None = No
     tables = Tables(spark, source, warehouse)
     tree = tables["dim_scian"]
     classes = (
-        all_sizes(tables, nivel_geografico="municipio", nivel_scian="clase")
+        _municipal_cells(tables, nivel_scian="clase")
         .groupBy("anio", "cve_ent", F.col("codigo_actividad").alias("member"))
         .agg(F.sum("ue").alias("ue"), F.sum("h001a").alias("h001a"))
     )
@@ -181,5 +178,9 @@ def industry_rollup(spark: SparkSession, source: str, warehouse: str | None = No
     )
 
 
+def _municipal_cells(tables: Tables, **selection: Any) -> DataFrame:
+    return select_rows(all_sizes(tables["fct_censo_economico"]), nivel_geografico="municipio", **selection)
+
+
 def _total_in(year: int, measure: str) -> Column:
     return F.sum(F.when(F.col("anio") == year, F.col(measure)))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from statmart.functions.columns import pack
 from statmart.models import allocations, economic
 from statmart.operators.reshape import unpack
+from statmart.operators.sizing import with_true_size
 from statmart.plans.lineage import Tables
 from statmart.sources.measures import ECONOMIC_MEASURES
-from statmart.sources.scratch import with_true_size
 
 
 def census_revisions(spark: SparkSession, source: str) -> DataFrame:

@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with help texts taken from the jobs' own documentation."""
-    parser = argparse.ArgumentParser(prog="statmart", description="Build, check and query marts of official statistics.")
+    parser = argparse.ArgumentParser(prog="statmart", description="Build, check and query statistical marts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)

@@ -20,8 +20,9 @@ from statmart.functions.presence import any_filled, filled_masks, keep_filled
 from statmart.models.catalogs import with_municipality_name, with_state_name
 from statmart.models.economic import FACT_IDENTIFIERS
 from statmart.operators.joins import lookup
-from statmart.operators.reshape import measures_of, unpack, use_all_cores
+from statmart.operators.reshape import measures_of, unpack
 from statmart.operators.selection import Selection, facet_values, select_rows
+from statmart.operators.sizing import broadcast_if_small, spread
 from statmart.plans.lineage import Tables
 
 FACT = "fct_censo_economico"
@@ -83,7 +84,7 @@ class EconomicDashboard(Dashboard):
         if unknown := sorted(set(measures) - set(self.measures)):
             raise ValueError(f"the economic census has no indicator {unknown}")
         named = self._labelled(self._scan({}), ROW_COLUMNS)
-        packed = use_all_cores(named.select(*ROW_COLUMNS, pack(measures).alias("valor")))
+        packed = spread(named.select(*ROW_COLUMNS, pack(measures).alias("valor")))
         labels, units = zip(*(self._described[name] for name in measures))
         return unpack(packed, "valor", measures, "indicador", position="position").select(
             *ROW_COLUMNS,
@@ -115,6 +116,10 @@ class EconomicDashboard(Dashboard):
         indicators = cells.select("filled").distinct().select(F.lit(_INDICATOR), F.explode(labels))
         return places.union(indicators.distinct()).toDF("filter_name", "option_value")
 
+    @cached_property
+    def _industries(self) -> DataFrame:
+        return broadcast_if_small(self._tables["dim_scian"])
+
     @cached_property
     def _described(self) -> dict[str, tuple[str | None, str | None]]:
         """The short label and unit of every measure. At most one row per column of the fact is fetched."""
@@ -157,10 +162,10 @@ class EconomicDashboard(Dashboard):
         if "nombre_entidad" in labels:
             df = with_state_name(df, self._tables["dim_entidades"])
         if "descripcion_sector" in labels:
-            df = lookup(df, self._tables["dim_scian"], {"codigo": "codigo_sector"}, ["descripcion_sector"])
+            df = lookup(df, self._industries, {"codigo": "codigo_sector"}, ["descripcion_sector"])
         if "descripcion_actividad" in labels:
             activity = F.col("descripcion").alias("descripcion_actividad")
-            df = lookup(df, self._tables["dim_scian"], {"codigo": "codigo_actividad"}, [activity])
+            df = lookup(df, self._industries, {"codigo": "codigo_actividad"}, [activity])
         if "nombre_municipio" in labels:
             df = with_municipality_name(df, self._tables["dim_municipios"])
         return df

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from statmart.functions.industry import SCIAN
 from statmart.functions.text import as_label
 from statmart.operators.joins import lookup
+from statmart.operators.sizing import broadcast_if_small, with_true_size
 from statmart.plans.lineage import Tables
-from statmart.sources.scratch import with_true_size
 from statmart.sources.warehouse import Warehouse
 
 MODEL = "model.staff_per_establishment"
@@ -82,7 +82,8 @@ def predict_staff(cells: DataFrame, model: DataFrame) -> DataFrame:
     for depth, segment in enumerate(segments, 1):
         seen = f"_seen_{depth}"
         statistics = F.struct("row_count", "mean_log_size").alias(seen)
-        joined = lookup(joined, coarse if depth < len(segments) else model, {"segment": segment}, [statistics])
+        known = broadcast_if_small(coarse) if depth < len(segments) else model
+        joined = lookup(joined, known, {"segment": segment}, [statistics])
         rows, mean = F.col(seen)["row_count"], F.col(seen)["mean_log_size"]
         log_size = (F.zeroifnull(rows * mean) + _PRIOR_ROWS * log_size) / (F.zeroifnull(rows) + _PRIOR_ROWS)
     log_staff = F.least(F.greatest(log_size + F.log("ue"), F.lit(0.0)), F.lit(_MAX_LOG))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.analysis.regional import all_sizes
+from statmart.models.economic import all_sizes
 from statmart.operators.raking import rake
 from statmart.operators.selection import select_rows
 from statmart.plans.lineage import Tables
@@ -26,7 +26,7 @@ def employment_raking(
     residents from the population census. A cell takes part only if all three are positive.
     """
     tables = Tables(spark, source, warehouse)
-    sectors = all_sizes(tables, anio=economic_year, nivel_scian="sector")
+    sectors = select_rows(all_sizes(tables["fct_censo_economico"]), anio=economic_year, nivel_scian="sector")
     seeds = (
         select_rows(sectors, nivel_geografico="municipio")
         .groupBy("cve_ent", "cve_mun", "codigo_sector")

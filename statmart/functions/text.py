@@ -30,7 +30,8 @@ def trim(text: ColumnLike) -> Column:
 
 def blank_to_null(text: ColumnLike) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.nullif(trim(text), F.lit(""))
+    trimmed = trim(text)
+    return F.when(trimmed != "", trimmed)
 
 
 def collapse_spaces(text: ColumnLike) -> Column:

@@ -19,6 +19,7 @@ from statmart.models.catalogs import with_state_name
 from statmart.models.states import COMPACT_STATE_CODES
 from statmart.operators.ranking import first_per_key
 from statmart.operators.reshape import unpivot
+from statmart.operators.sizing import broadcast_if_small
 from statmart.sources.measures import MONTHS
 from statmart.sources.schemas import raw_schema
 from statmart.sources.seeds import inline_table
@@ -36,7 +37,7 @@ def with_state_code(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     known = aliases.select("nombre_normalizado", "cve_ent").where(F.col("nombre_normalizado").isNotNull())
     # From a plain equality Spark would infer a null test, and normalise every name a second time for it.
     same_name = F.col("entidad_normalizada").eqNullSafe(F.col("nombre_normalizado"))
-    return normalized.join(known, same_name, "left").drop("nombre_normalizado")
+    return normalized.join(broadcast_if_small(known), same_name, "left").drop("nombre_normalizado")
 
 
 def resolve_states(raw: DataFrame, aliases: DataFrame) -> DataFrame:

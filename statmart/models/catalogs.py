@@ -9,6 +9,7 @@ from statmart.functions.geography import municipality_key
 from statmart.functions.industry import COMPACT_SCIAN, SCIAN, Classification
 from statmart.functions.text import trim
 from statmart.operators.joins import lookup
+from statmart.operators.sizing import broadcast_if_small
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
@@ -54,9 +55,9 @@ def compact_industry_tree(activities: DataFrame) -> DataFrame:
 
 def with_state_name(df: DataFrame, state_dimension: DataFrame) -> DataFrame:
     """Append `nombre_entidad` by `cve_ent`."""
-    return lookup(df, state_dimension, {"cve_ent": "cve_ent"}, ["nombre_entidad"])
+    return lookup(df, broadcast_if_small(state_dimension), {"cve_ent": "cve_ent"}, ["nombre_entidad"])
 
 
 def with_municipality_name(df: DataFrame, municipality_dimension: DataFrame) -> DataFrame:
-    """Append `nombre_municipio` by `cve_ent` and `cve_mun`."""
+    """Append `nombre_municipio` by `cve_ent` and `cve_mun`. This dimension grows, so Spark picks the join."""
     return lookup(df, municipality_dimension, {"cvegeo": municipality_key()}, ["nombre_municipio"])

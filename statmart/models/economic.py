@@ -17,6 +17,7 @@ from statmart.functions.industry import SCIAN
 from statmart.functions.keys import surrogate_key
 from statmart.functions.text import blank_to_null
 from statmart.operators.joins import lookup
+from statmart.operators.sizing import broadcast_if_small
 from statmart.sources.measures import COMPACT_MEASURES
 
 COMPACT_GRAIN = ("anio", "nivel_geografico", "cve_ent", "cve_mun", "codigo_actividad")
@@ -44,10 +45,14 @@ def clean_census(raw: DataFrame) -> DataFrame:
     )
 
 
+def all_sizes(census: DataFrame) -> DataFrame:
+    """The rows that stand for all firm sizes together."""
+    return census.where(F.col("id_estrato").isNull())
+
+
 def clean_compact_census(raw: DataFrame) -> DataFrame:
     """The all-sizes rows with ten measures, for the compact variant, which has no size bands."""
-    all_sizes = clean_census(raw).where(F.col("id_estrato").isNull())
-    return all_sizes.select(
+    return all_sizes(clean_census(raw)).select(
         "id_fuente", "anio", "cve_ent", "cve_mun", "codigo_actividad", "nivel_geografico", *COMPACT_MEASURES
     )
 
@@ -68,12 +73,12 @@ def classify_compact_census(census: DataFrame, activities: DataFrame) -> DataFra
 
 def uncatalogued(census: DataFrame, activities: DataFrame) -> DataFrame:
     """The rows that `classify_census` drops: their activity is null or not in the catalogue."""
-    return lookup(census, activities, {"codigo": "codigo_actividad"}, [], how="left_anti")
+    return lookup(census, broadcast_if_small(activities), {"codigo": "codigo_actividad"}, [], how="left_anti")
 
 
 def _classify(census: DataFrame, activities: DataFrame, grain: Sequence[str], levels: Sequence[str]) -> DataFrame:
     level = F.lower("clasificador").alias("nivel_scian")
-    catalogued = lookup(census, activities, {"codigo": "codigo_actividad"}, [level], how="inner")
+    catalogued = lookup(census, broadcast_if_small(activities), {"codigo": "codigo_actividad"}, [level], how="inner")
     return catalogued.select(
         surrogate_key(*grain).alias("censo_economico_sk"),
         *grain,

@@ -19,6 +19,7 @@ from statmart.models.catalogs import with_municipality_name, with_state_name
 from statmart.operators.joins import lookup
 from statmart.operators.reshape import measures_of, unpack
 from statmart.operators.selection import select_rows
+from statmart.operators.sizing import broadcast_if_small, spread
 
 # Raw text columns and their staged names.
 _CODES = {"entidad": "cve_ent", "mun": "cve_mun", "loc": "cve_loc", "ageb": "cve_ageb", "mza": "cve_mza"}
@@ -89,6 +90,6 @@ def _one_row_per_indicator(
 ) -> DataFrame:
     # Totals are a thin, uneven slice of the census. Rebalancing evens out the work of unpivoting them,
     # and lets an ordered write take its sample from the shuffle instead of scanning the census twice.
-    values = unpack(areas.hint("rebalance"), "valor", measures, "indicador")
-    described = lookup(values, indicators, {"nombre_columna": "indicador"}, ["descripcion"])
+    values = unpack(spread(areas, rebalance=True), "valor", measures, "indicador")
+    described = lookup(values, broadcast_if_small(indicators), {"nombre_columna": "indicador"}, ["descripcion"])
     return described.select(*columns, "indicador", "descripcion", "valor")

@@ -1,7 +1,6 @@
 """Joins between facts, dimensions and lists.
 
-None carries a broadcast hint. Spark broadcasts a side only while its size is under
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
+None forces a broadcast. A side that is too large for one is shuffled, and adaptive execution splits
 the partitions of hot keys.
 """
 

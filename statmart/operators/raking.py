@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,14 @@ def rake(
 
 def _fit_block_by_block(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
     def fit(table: pd.DataFrame) -> pd.DataFrame:
-        margins = [(table[column].factorize()[0], table.column_target), (table[row].factorize()[0], table.row_target)]
-        estimate = table.seed
+        margins = [
+            (table[key].factorize()[0], table[target].to_numpy())
+            for key, target in ((column, "column_target"), (row, "row_target"))
+        ]
+        estimate = table["seed"].to_numpy()
         for _ in range(sweeps):
-            for members, target in margins:
-                estimate = estimate / estimate.groupby(members).transform("sum") * target
+            for margin, target in margins:
+                estimate = estimate / np.bincount(margin, estimate)[margin] * target
         return table[[block, row, column]].assign(estimate=estimate)
 
     result = cells.select(block, row, column, F.lit(0.0).alias("estimate")).schema.toNullable()

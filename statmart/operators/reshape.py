@@ -54,12 +54,6 @@ def aggregate_and_unpivot(
     return unpack(wide, value, measures, name)
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a frame that reads fewer files than there are cores, ahead of a step that multiplies its rows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df._jdf.inputFiles()) < cores else df
-
-
 def measures_of(df: DataFrame, identifiers: Iterable[str]) -> list[str]:
     """Every column that is not an identifier, in table order."""
     excluded = set(identifiers)

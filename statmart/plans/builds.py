@@ -8,14 +8,12 @@ not at all, so after a stop it is enough to run the job again.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from statmart.concurrency import Result, run_side_by_side
-from statmart.operators.quality import ERROR, REPORT_SCHEMA, WARN, check_report
-from statmart.plans.checks import write_report
-from statmart.plans.expectations import checks_of
+from statmart.operators.quality import REPORT_SCHEMA
+from statmart.plans.checks import Inspection, inspect_model, write_report
 from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Model, Tables
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
@@ -25,28 +23,6 @@ FAILED = "failed"
 SKIPPED = "skipped"
 
 
-@dataclass(frozen=True)
-class Inspection:
-    """A model's size and the rows of its check report."""
-
-    row_count: int
-    results: list[Row]
-
-    @property
-    def errors(self) -> int:
-        return sum(result.status == ERROR for result in self.results)
-
-    @property
-    def warnings(self) -> int:
-        return sum(result.status == WARN for result in self.results)
-
-
-def inspect_model(tables: Tables, name: str) -> Inspection:
-    """Count a model's rows and run its declared checks."""
-    checks = checks_of([name])
-    return Inspection(tables[name].count(), check_report(tables, checks).collect() if checks else [])
-
-
 def rebuild_marts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the seven dimensions and five facts from the raw tables, without checking them.
 

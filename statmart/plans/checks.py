@@ -7,10 +7,11 @@ A failing check never stops the others. Each job replaces its report in schema `
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from statmart.operators.quality import check_report
+from statmart.operators.quality import ERROR, WARN, check_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Tables
 from statmart.sources.warehouse import Warehouse
@@ -46,5 +47,27 @@ def write_report(name: str, models: Iterable[str], tables: Tables, store: Wareho
     return store.replace(f"audit.{name}", check_report(tables, checks_of(models)))
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """A model's size and the rows of its check report."""
+
+    row_count: int
+    results: list[Row]
+
+    @property
+    def errors(self) -> int:
+        return sum(result.status == ERROR for result in self.results)
+
+    @property
+    def warnings(self) -> int:
+        return sum(result.status == WARN for result in self.results)
+
+
+def inspect_model(tables: Tables, name: str) -> Inspection:
+    """Count a model's rows and run its declared checks."""
+    checks = checks_of([name])
+    return Inspection(tables[name].count(), check_report(tables, checks).collect() if checks else [])
+
+
 def _layer(prefix: str) -> list[str]:
     return [name for name in MAIN_MODELS if name.startswith(prefix)]

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmart.models import allocations, catalogs, economic, indicators, population
 from statmart.models.states import STATE_CODES
+from statmart.operators.sizing import with_true_size
 from statmart.sources.layout import FLAT, Layout
 from statmart.sources.raw import has_raw, read_raw
 from statmart.sources.schemas import RAW_COLUMNS, raw_schema
-from statmart.sources.scratch import with_true_size
 from statmart.sources.seeds import read_seed
 from statmart.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statmart.concurrency import run_side_by_side
 from statmart.operators.quality import REPORT_SCHEMA
-from statmart.plans.builds import inspect_model
+from statmart.plans.checks import inspect_model
 from statmart.plans.lineage import MODELS, Tables, mart
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse

@@ -6,15 +6,10 @@ A source is a folder, on any file system that Spark reaches, with one Parquet fi
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from statmart.functions.columns import quote_text
 from statmart.sources.files import Folder
 from statmart.sources.schemas import RAW_COLUMNS, raw_schema
-from statmart.sources.scratch import shared_folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -52,33 +47,3 @@ def stream_raw(spark: SparkSession, source: str, table: str, landing: str | None
     reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(landing or raw_path(source, "{" + table + "}"))
-
-
-def register_raw(spark: SparkSession, source: str, tables: Iterable[str]) -> str:
-    """Make the source's tables available in one catalog schema, and return the schema's name.
-
-    The name is derived from the folder, so two sources never meet, and registering again only picks
-    up new files. The tables are external: dropping them leaves the files alone.
-    """
-    if source.startswith(CATALOG_PREFIX):
-        return source.removeprefix(CATALOG_PREFIX)
-    folder = Folder(spark, source).uri
-    schema = "raw_" + hashlib.sha256(folder.encode()).hexdigest()[:12]
-    create_schema(spark, schema, f"{shared_folder(spark)}/{schema}")
-    for table in tables:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {schema}.{table} ({raw_schema(table)}) "
-            f"USING parquet LOCATION {quote_text(raw_path(folder, table))}"
-        )
-        spark.catalog.refreshTable(f"{schema}.{table}")
-    return schema
-
-
-def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create a catalog schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quote_text(location)}")
-
-
-def list_tables(spark: SparkSession, schema: str) -> list[str]:
-    """The names of the tables and views that the catalog holds in a schema."""
-    return sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect() if not row.isTemporary)

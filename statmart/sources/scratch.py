@@ -40,14 +40,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def with_true_size(df: DataFrame) -> DataFrame:
-    """Materialize a summary of a large table unless the planner already deems it small enough to broadcast.
-
-    Spark takes an aggregate to be about as large as its input. It would shuffle the other side of a
-    join in full before it learns better. If the summary does prove large, the join stays a shuffle.
-    """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df if estimate <= limit else materialize(df)

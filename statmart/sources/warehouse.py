@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statmart.functions.columns import quote_name, quote_text
+from statmart.sources.catalog import create_schema
 from statmart.sources.files import Folder
 from statmart.sources.layout import FLAT, Layout
-from statmart.sources.raw import create_schema
 from statmart.sources.scratch import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -118,7 +118,7 @@ class Warehouse:
         """
         note = f"{_relative(release.table)}/_releases/{release.number:08}.json"
         self._folder.create_text(note, json.dumps(asdict(release), indent=1))
-        self.register(release)
+        self._point_view_at(release)
         return self.scan(release)
 
     def replace(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> DataFrame:
@@ -146,8 +146,12 @@ class Warehouse:
         loads = (name for name in self._folder.children(_relative(table)) if name.startswith("load="))
         return [f"{self._location(table)}/{load}" for load in loads if load not in used]
 
-    def register(self, release: Release) -> None:
-        """Point the catalog view of the table's name at a release."""
+    def attach(self, table: str) -> None:
+        """Make a table that another session published known to this session's catalog, if there is one."""
+        if release := self.current(table):
+            self._point_view_at(release)
+
+    def _point_view_at(self, release: Release) -> None:
         schema, _ = release.table.split(".")
         create_schema(self.spark, schema, f"{self.root}/{schema}")
         command = "ALTER VIEW" if self.spark.catalog.tableExists(release.table) else "CREATE OR REPLACE VIEW"

@@ -33,7 +33,8 @@ def stream_census_intake(
     """Append arriving census rows to the economic fact, setting aside those with no catalogued activity.
 
     Each of the two tables records the last batch it received, so a stop between the two appends
-    neither loses nor doubles rows. Returns control totals of both by year, level and state.
+    neither loses nor doubles rows. To extend a fact that a batch job built, let only new files land.
+    Returns control totals of both tables by year, level and state.
     """
     store = Warehouse(spark, warehouse)
     activities = Tables(spark, source)["stg_ce__actividades"]

@@ -9,7 +9,7 @@ from statmart.models.allocations import GRAIN, by_month, dated_lines
 from statmart.plans.lineage import Tables, mart
 from statmart.sources.raw import stream_raw
 from statmart.sources.warehouse import Warehouse
-from statmart.streaming.runner import FILES_PER_BATCH, LARGE_STATE, drain, first_arrivals, is_replay
+from statmart.streaming.runner import FILES_PER_BATCH, SMALL_STATE, drain, first_arrivals, is_replay, large_state
 
 MONTHLY_TOTALS = mart("monthly_allocation_totals")
 PUBLICATION_TOTALS = mart("publication_month_totals")
@@ -34,7 +34,11 @@ def stream_monthly_allocations(
         .groupBy(*keys, "mes_numero")
         .agg(F.count("*").alias("amount_count"), F.sum("monto").alias("total"))
     )
-    drain(totals, store, "monthly_allocations", lambda batch, _: store.replace(MONTHLY_TOTALS, batch), "complete")
+
+    def store_totals(batch: DataFrame, batch_id: int) -> None:
+        store.replace(MONTHLY_TOTALS, batch, last_batch=batch_id)
+
+    drain(totals, store, "monthly_allocations", store_totals, "complete", SMALL_STATE)
     return store.read_or_create(MONTHLY_TOTALS, totals.schema)
 
 
@@ -74,7 +78,7 @@ def stream_publication_months(
         )
         store.replace(PUBLICATION_TOTALS, totals, last_batch=batch_id)
 
-    drain(announcements, store, "publication_months", add_batch, "update", LARGE_STATE)
+    drain(announcements, store, "publication_months", add_batch, "update", large_state(spark))
     return stored_totals()
 
 

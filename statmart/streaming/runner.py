@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.session import temporary_settings
 from statmart.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
-# Keeps state that grows with the stream on the executors' disks instead of their heaps.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# For state of a fixed, small size, which would otherwise be cut into as many stores as a large shuffle.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep growing state on the executors' disks, unless the session names its own provider."""
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return {
+        STATE_PROVIDER: spark.conf.get(STATE_PROVIDER, rocksdb),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def drain(
@@ -27,12 +33,12 @@ def drain(
     name: str,
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-    defaults: Mapping[str, str] | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass all available input to `write_batch`, batch by batch, resuming from the checkpoint `name`.
 
     After a stop, Spark delivers the unfinished batch again under the same number, so `write_batch`
-    must tolerate a replay. `defaults` are settings for this stream that the session may override.
+    must tolerate a replay. `settings` apply to this stream only.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -40,7 +46,8 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(write_batch)
     )
-    with _unless_set(stream.sparkSession, defaults or {}):
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -49,8 +56,11 @@ def drain(
 
 
 def is_replay(store: Warehouse, table: str, batch_id: int) -> bool:
-    """Whether the table was already published with this batch as its `last_batch`, or with a later one."""
-    return store.progress(table).get("last_batch", -1) >= batch_id
+    """Whether the table was already published with this batch as its `last_batch`."""
+    last_batch = store.progress(table).get("last_batch", -1)
+    if last_batch > batch_id:
+        raise RuntimeError(f"{table} holds batch {last_batch}, but the stream's checkpoint is back at {batch_id}")
+    return last_batch == batch_id
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,16 +73,3 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*key).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks for the duration of the block; a stream copies them at its start."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import itertools
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from statmart.session import get_session
+from statmart.session import get_session, temporary_settings
 from tests.samples import write_source
 
 
@@ -19,9 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Many short queries run faster without the optimising compiler and with their code cached.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Many short queries run faster without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -54,16 +54,5 @@ def make_source(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the duration of a test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

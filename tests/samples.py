@@ -171,11 +171,16 @@ AWKWARD = {
         line(fondo=None, ramo=None, year=None, enero=2.0),
         line(fondo=_LONG, date="31/12/9999", anual=0.0, enero=0.0),
         line(fondo=_LONG, date="9999-12-31", anual=-0.0),
-        *(line(date=date, enero=3.0) for date in ["1500-03-01", "0000-01-01", "2025-1-5", "2025-01-15\n", "29/02/2023"]),
+        *(line(date=day, enero=3.0) for day in ["1500-03-01", "0000-01-01", "2025-1-5", "2025-01-15\n", "29/02/2023"]),
         *(line(name, enero=4.0) for name in ["", "***", "Jalisco\n", "jalisc\N{GRINNING FACE}", "Más Allá", _LONG]),
         {},
     ],
-    "dof_presupuesto": [line(year=2024, fondo=None, enero=1.0), line("\N{GRINNING FACE}"), line("\N{LATIN SMALL LIGATURE FI}"), {}],
+    "dof_presupuesto": [
+        line(year=2024, fondo=None, enero=1.0),
+        line("\N{GRINNING FACE}"),
+        line("\N{LATIN SMALL LIGATURE FI}"),
+        {},
+    ],
 }
 
 

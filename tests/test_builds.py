@@ -76,7 +76,8 @@ def test_a_failing_model_stops_its_branch_and_spares_the_old_tables(spark, make_
 
     skipped = ["fct_censo_poblacion_entidad", "fct_censo_poblacion_municipio", "fct_dof_asignaciones_mensuales"]
     second = spark.read.parquet(str(tmp_path / "out")).where("status <> 'ok'")
-    assert bag(second) == bag([("dim_entidades", "failed", 3, 1, 0), *((n, "skipped", None, None, None) for n in skipped)])
+    unbuilt = [(name, "skipped", None, None, None) for name in skipped]
+    assert bag(second) == bag([("dim_entidades", "failed", 3, 1, 0), *unbuilt])
     untouched = [table for table in store.tables("mart") if store.current(table).number == 1]
     assert untouched == [f"mart.{name}" for name in skipped]
     assert store.read("audit.checked_build").count() == 82 - len(checks_of(skipped))

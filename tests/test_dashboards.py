@@ -29,7 +29,10 @@ def marts(spark, tmp_path_factory):
     ("keys", "selection"),
     [
         (["nombre_municipio", "descripcion_corta"], {"descripcion_corta": [], "nombre_entidad": []}),
-        (["descripcion_actividad", "anio"], {"anio": [2019, 2024], "nivel_scian": [], "nombre_municipio": "Villa Alta"}),
+        (
+            ["descripcion_actividad", "anio"],
+            {"anio": [2019, 2024], "nivel_scian": [], "nombre_municipio": "Villa Alta"},
+        ),
         (["nombre_entidad"], {"nivel_geografico": [], "nombre_entidad": [], "descripcion_sector": ["Tiendas"]}),
         (["descripcion_sector"], {"descripcion_corta": ["Personal", UNITS_LABEL, None]}),
         ([], {"descripcion_corta": "Sin tal rótulo"}),
@@ -70,7 +73,8 @@ def test_picked_sectors_filter_the_municipalities(marts):
 
 
 def test_options_follow_the_parent_filter(marts):
-    towns = economic.ce_filter_options(*marts, {"nombre_entidad": "Nuevo León"}).where("filter_name = 'nombre_municipio'")
+    options = economic.ce_filter_options(*marts, {"nombre_entidad": "Nuevo León"})
+    towns = options.where("filter_name = 'nombre_municipio'")
     funds = allocations.dof_filter_options(*marts, ["Participaciones"]).where("filter_name = 'fondo'")
     assert [row.option_value for row in towns.union(funds).collect()] == ["Puerto Seco", "Fondo Uno"]
 
@@ -100,6 +104,7 @@ def test_the_command_line_passes_a_selection(marts, capsys):
 
 
 def test_parameters_are_values_and_never_statement_text(marts):
+    marts[0].sql("DROP VIEW mart.dim_entidades")
     sql = "SELECT cve_ent FROM mart.dim_entidades WHERE nombre_entidad = :name;"
     assert bag(query_marts(*marts, sql, {"name": "Jalisco"})) == bag([("14",)])
     # A made-up injection attempt.

@@ -15,7 +15,7 @@ from statmart.operators.raking import rake
 from statmart.specifications import Specifications
 from tests.frames import bag, frame
 from tests.oracle import connect
-from tests.samples import ALIASES, CLEAN, area, cell, extended, line, raw_table, read_source
+from tests.samples import ALIASES, area, cell, extended, line, raw_table, read_source
 
 
 def by_sql(source, name):
@@ -56,7 +56,8 @@ def test_block_quantiles_keep_their_rank_error_on_groups_beyond_the_sketch(spark
 
 
 def test_activity_reach_is_within_a_tenth(spark, sample, make_source):
-    wide = [cell(f"{n % 7:02}", f"{n // 7:04}", year=year) for year, start in [(2019, 0), (2024, 6000)] for n in range(start, start + 12_000)]
+    towns = {2019: range(12_000), 2024: range(6000, 18_000)}
+    wide = [cell(f"{n % 7:02}", f"{n // 7:04}", year=year) for year, numbers in towns.items() for n in numbers]
     source = make_source(**extended(read_source(sample), ce_datos=wide))
     rows = by_sql(source, "fct_censo_economico").query("nivel_geografico == 'municipio'").dropna(subset="anio")
     places = defaultdict(list)
@@ -89,11 +90,13 @@ def test_employment_raking_equals_twenty_sweeps_by_hand(spark, sample):
     fact = by_sql(sample, "fct_censo_economico_compact").query("anio == 2024 and nivel_scian == 'sector'")
     seeds = fact.query("nivel_geografico == 'municipio'").groupby(["cve_ent", "cve_mun", "codigo_sector"]).ue.sum()
     jobs = fact.query("nivel_geografico == 'entidad'").groupby(["cve_ent", "codigo_sector"]).h001a.sum()
-    people = by_sql(sample, "int_cp__datos_municipio").query("anio == 2020").groupby(["cve_ent", "cve_mun"]).pocupada.max()
+    totals = by_sql(sample, "int_cp__datos_municipio").query("anio == 2020")
+    people = totals.groupby(["cve_ent", "cve_mun"]).pocupada.max()
     cells = [(*key, seed, people.get(key[:2], 0), jobs.get(key[::2], 0)) for key, seed in seeds.items()]
     expected = fit_by_hand([row for row in cells if all(value > 0 for value in row[3:])], 20)
     assert len(expected) > 100
-    assert {tuple(row[:3]): row.estimate for row in employment_raking(spark, sample).collect()} == pytest.approx(expected)
+    found = {tuple(row[:3]): row.estimate for row in employment_raking(spark, sample).collect()}
+    assert found == pytest.approx(expected)
 
 
 def test_clusters_are_tight_and_their_centres_are_stored(spark, sample):
@@ -101,7 +104,8 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, sample):
     rows = by_sql(sample, "int_cp__datos_municipio").query("anio == 2020 and pobtot > 0 and tvivparhab > 0")
     rows = rows.set_index("id_fuente")
     features = rows[["pob0_14", "pob65_mas", "pocupada", "psinder"]].div(rows.pobtot, axis=0)
-    features = features.join(rows[["vph_inter", "vph_drenaj"]].div(rows.tvivparhab, axis=0)).join(rows.graproes).dropna()
+    services = rows[["vph_inter", "vph_drenaj"]].div(rows.tvivparhab, axis=0)
+    features = features.join(services).join(rows.graproes).dropna()
     assert sorted(found.index) == sorted(features.index) and set(found) == set(range(5))
 
     points = (features - features.mean()) / features.std(ddof=0)
@@ -138,7 +142,7 @@ def test_employment_estimates_beat_the_median_on_the_held_out_census(spark, samp
 
 def test_employment_estimates_ignore_their_own_labels_and_cover_unseen_codes(spark, make_source):
     def estimates(label):
-        earlier = [cell(year=2019, ue=10.0, h001a=49.0), cell(year=2019, ue=1.0, h001a=-5.0), cell(year=None, ue=1.0, h001a=label)]
+        earlier = [cell(year=year, ue=10.0, h001a=staff) for year, staff in [(2019, 49.0), (2019, -5.0), (None, label)]]
         wanted = [cell(ue=2.0, h001a=label), cell(None, None, None, None, ue=4.0), cell(ue=1e-9), cell(ue=0.0)]
         found = employment.estimate_withheld_employment(spark, make_source(ce_datos=earlier + wanted))
         return [row.estimate for row in found.orderBy("id_fuente").collect()]

@@ -72,13 +72,14 @@ def test_label_and_unit_of_a_description(spark):
 
 
 def test_search_ignores_case_but_not_accents_and_has_no_wildcards(spark):
-    cases = {"Producción 5%_": True, "PRODUCCIÓN 5%_": True, "Produccion 5%_": False, "producción 5ab": False, None: None}
+    cases = {"Fracción 5%_": True, "FRACCIÓN 5%_": True, "Fraccion 5%_": False, "fracción 5ab": False, None: None}
     assert_maps(spark, text.contains_ignoring_case("x", "CIÓN 5%_"), cases)
 
 
 def test_only_real_dates_in_the_two_formats_are_read(spark):
     real = {"2024-02-29": date(2024, 2, 29), "\xa005/01/2024 ": date(2024, 1, 5)}
-    unreal = ["2023-02-29", "13/13/2024", "2024-1-5", "2024", "2024-01-05 10:00", "2024-01-05\n", "0000-01-01", "", None]
+    unreal = ["2023-02-29", "13/13/2024", "0000-01-01", "", None]
+    unreal += ["2024-1-5", "2024", "2024-01-05 10:00", "2024-01-05\n"]
     assert_maps(spark, printed_date("x"), {**real, **dict.fromkeys(unreal)})
 
 
@@ -96,7 +97,8 @@ def test_level_from_zero_codes(spark):
 
 
 def test_a_total_has_no_municipality_key(spark):
-    assert_maps(spark, municipality_key(), {("14", "039"): "14039", ("14", None): None}, "cve_ent string, cve_mun string")
+    cases = {("14", "039"): "14039", ("14", None): None}
+    assert_maps(spark, municipality_key(), cases, "cve_ent string, cve_mun string")
 
 
 def test_sector_parent_and_ancestor_codes(spark):
@@ -126,7 +128,8 @@ def test_text_constants_survive_quoting(spark):
 
 
 def test_row_sum_skips_nulls(spark):
-    assert_maps(spark, row_sum(["a", "b"]), {(1.0, 2.0): 3.0, (None, 0.0): 0.0, (None, None): None}, "a double, b double")
+    cases = {(1.0, 2.0): 3.0, (None, 0.0): 0.0, (None, None): None}
+    assert_maps(spark, row_sum(["a", "b"]), cases, "a double, b double")
 
 
 def test_presence_masks_cover_more_measures_than_one_word(spark):

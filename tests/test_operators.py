@@ -37,7 +37,8 @@ def test_lookup_keeps_unmatched_rows_and_never_matches_null(spark):
 
 
 def test_membership_flags_and_orphans(spark):
-    rows, listed = frame(spark, "k string", [("a",), ("b",), (None,)]), frame(spark, "k string", [("a",), ("a",), (None,)])
+    rows = frame(spark, "k string", [("a",), ("b",), (None,)])
+    listed = frame(spark, "k string", [("a",), ("a",), (None,)])
     assert bag(flag_members(rows, listed, "k", "flag")) == bag([("a", True), ("b", False), (None, False)])
     assert bag(orphans(rows, "k", listed, "k")) == bag([("b",)])
 
@@ -77,7 +78,8 @@ def test_nearest_spelling_agrees_with_brute_force(spark):
 def test_nulls_sort_last_in_both_directions(spark):
     rows = frame(spark, "k string, year int", [("a", 2019), ("a", None), ("a", 2024), (None, None), (None, 2010)])
     assert bag(first_per_key(rows, ["k"], ["-year"])) == bag([("a", 2024), (None, 2010)])
-    assert bag(top_rows(rows, ["year", "k"], 4).select("ordinal", "k")) == bag([(1, None), (2, "a"), (3, "a"), (4, "a")])
+    earliest = top_rows(rows, ["year", "k"], 4)
+    assert bag(earliest) == bag([(1, None, 2010), (2, "a", 2019), (3, "a", 2024), (4, "a", None)])
 
 
 def test_top_rows_cut_each_task_before_the_shuffle(spark):
@@ -117,7 +119,8 @@ def test_lineage_stops_at_gaps_and_cycles(spark):
 
 
 def test_reconciliation_lets_null_keys_agree(spark):
-    rows = [(None, "p", None, 10.0), (None, "a", "p", 4.0), (None, "b", "p", None), (1, "a", "p", 2.0), (1, "q", None, 1.0)]
+    rows = [(None, "p", None, 10.0), (None, "a", "p", 4.0), (None, "b", "p", None)]
+    rows += [(1, "a", "p", 2.0), (1, "q", None, 1.0)]
     df = frame(spark, "year int, code string, parent string, v double", rows)
     parent_key = F.when(F.col("parent").isNotNull(), F.struct("year", F.col("parent").alias("code")))
     compared = reconcile_totals(df, F.struct("year", "code"), parent_key, "v")

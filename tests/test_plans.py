@@ -7,11 +7,12 @@ import re
 import pytest
 
 from statmart.jobs import JOBS
+from statmart.operators import sizing
 from statmart.operators.quality import check_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import Tables
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
-from tests.frames import plan, scanned_columns
+from tests.frames import bag, plan, scanned_columns
 from tests.samples import CLEAN, extended, place
 
 
@@ -44,10 +45,20 @@ def test_all_checks_of_a_table_share_one_scan(spark, sample):
     assert plan(report).count("ce_datos.parquet") == 1
 
 
-def test_a_large_catalogue_is_shuffled_while_its_states_are_still_broadcast(spark, make_source, configure):
+def test_a_large_catalogue_is_shuffled_while_its_states_are_still_broadcast(spark, make_source, configure, monkeypatch):
     places = [place("14", str(number), "Jalisco", f"Pueblo {number}") for number in range(1000, 21_000)]
     source = make_source(**extended(CLEAN, ce_catalogos_entidades_municipios=places))
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 20 * 1024)
     tables = Tables(spark, source)
     assert "Exchange" not in operators(tables["fct_dof_asignaciones_mensuales"])
     assert operators(tables["fct_censo_poblacion_municipio"]).count("SortMergeJoin") == 1
+
+
+def test_a_catalogue_is_broadcast_only_within_the_size_limit(spark, sample, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    within = Tables(spark, sample)["fct_censo_economico_compact"]
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 100)
+    beyond = Tables(spark, sample)["fct_censo_economico_compact"]
+    assert "BroadcastHashJoin" in operators(within) and "SortMergeJoin" in operators(beyond)
+    assert bag(within) == bag(beyond)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from statmart.analysis.profiles import table_row_counts
 from statmart.plans.lineage import Tables
 from statmart.plans.marts import fct_censo_economico_compact
+from statmart.sources.catalog import register_raw
 from statmart.sources.layout import Layout
-from statmart.sources.raw import read_raw, register_raw
+from statmart.sources.raw import read_raw
 from statmart.sources.schemas import PUBLISHED_TABLES, RAW_COLUMNS, raw_schema
 from statmart.sources.scratch import materialize, shared_folder
 from statmart.sources.seeds import read_seed, write_seed
@@ -94,7 +95,8 @@ def test_replacing_switches_new_readers_and_spares_old_ones(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", [Layout(), BY_YEAR])
 def test_an_empty_table_keeps_its_columns(spark, warehouse, layout):
-    for table in (Warehouse(spark, warehouse).replace("lab.t", frame(spark, COLUMNS, []), layout), spark.table("lab.t")):
+    stored = Warehouse(spark, warehouse).replace("lab.t", frame(spark, COLUMNS, []), layout)
+    for table in (stored, spark.table("lab.t")):
         assert (table.dtypes, table.count()) == ([("code", "string"), ("year", "int")], 0)
 
 

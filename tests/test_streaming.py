@@ -17,7 +17,7 @@ from statmart.streaming.gazette import (
     stream_monthly_allocations,
     stream_publication_months,
 )
-from statmart.streaming.runner import LARGE_STATE
+from statmart.streaming.runner import STATE_PROVIDER, is_replay
 from tests.frames import bag
 from tests.samples import CLEAN, cell, line, raw_table
 
@@ -62,18 +62,27 @@ def test_reloads_count_once_however_late_they_come(spark, run_with_a_stop):
     totals = run_with_a_stop(stream_publication_months, "dof_asignaciones", PUBLICATION_TOTALS, first, second, third)
     january = date(2025, 1, 1)
     assert totals == bag([(january, 28, 3, 11.0), (january, None, 1, None), (date(1999, 12, 1), 28, 1, 1.0)])
-    assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
+    assert spark.conf.get(STATE_PROVIDER, None) is None
 
 
 def test_intake_splits_rows_between_the_fact_and_the_rejects(spark, make_source, run_with_a_stop):
     rows = CLEAN["ce_datos"]
     first, later = [*rows[:4], cell(code="99", ue=1.0)], [*rows[4:], cell(code=" ", ue=2.0), {}]
     totals = run_with_a_stop(stream_census_intake, "ce_datos", REJECTS, first, later)
-    rejected = [row for row in totals if row[0] == "rejected"]
-    assert bag(rejected) == bag([("rejected", 2024, "municipio", "14", 2, 3.0), ("rejected", None, None, None, 1, None)])
-    assert bag(spark.table("mart.fct_censo_economico")) == bag(Tables(spark, make_source(**CLEAN))["fct_censo_economico"])
+    rejected = [row[1:] for row in totals if row[0] == "rejected"]
+    assert bag(rejected) == bag([(2024, "municipio", "14", 2, 3.0), (None, None, None, 1, None)])
+    rebuilt = Tables(spark, make_source(**CLEAN))["fct_censo_economico"]
+    assert bag(spark.table("mart.fct_censo_economico")) == bag(rebuilt)
 
 
 def test_without_a_landing_folder_the_source_itself_is_streamed(spark, make_source):
     totals = stream_monthly_allocations(spark, make_source(**CLEAN))
     assert totals.groupBy().sum("total").first()[0] == 42.0
+
+
+def test_a_checkpoint_that_fell_behind_its_table_is_an_error(spark, warehouse):
+    store = Warehouse(spark, warehouse)
+    store.append("lab.t", spark.range(1), last_batch=3)
+    assert is_replay(store, "lab.t", 3) and not is_replay(store, "lab.t", 4)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        is_replay(store, "lab.t", 0)
