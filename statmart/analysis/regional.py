@@ -91,15 +91,19 @@ def sector_specialization(spark: SparkSession, source: str, warehouse: str | Non
     Both shares are taken of the municipal rows with establishments, not of the published totals.
     """
     rows = _municipal_cells(Tables(spark, source, warehouse), nivel_scian="sector")
-    rows = rows.where(F.col("anio").isNotNull() & (F.col("ue") > 0))
+    cells = materialize(
+        rows.where(F.col("anio").isNotNull() & (F.col("ue") > 0))
+        .groupBy("anio", "cve_ent", "cve_mun", "codigo_sector")
+        .agg(F.sum("ue").alias("establishments"))
+    )
 
-    def shares(*area: str) -> DataFrame:
-        sectors = rows.groupBy("anio", *area, "codigo_sector").agg(F.sum("ue").alias("establishments"))
-        all_sectors = F.sum("establishments").over(Window.partitionBy("anio", *area))
-        return sectors.withColumn("local_share", F.col("establishments") / all_sectors)
+    def share_within(*area: str) -> Column:
+        """A window here has one row per sector."""
+        return F.col("establishments") / F.sum("establishments").over(Window.partitionBy("anio", *area))
 
-    overall = with_true_size(shares().select("anio", "codigo_sector", F.col("local_share").alias("overall_share")))
-    local = shares("cve_ent", "cve_mun")
+    sectors = cells.groupBy("anio", "codigo_sector").agg(F.sum("establishments").alias("establishments"))
+    overall = with_true_size(sectors.select("anio", "codigo_sector", share_within().alias("overall_share")))
+    local = cells.withColumn("local_share", share_within("cve_ent", "cve_mun"))
     quotient = F.col("local_share") / F.col("overall_share")
     compared = local.join(broadcast_if_small(overall), ["anio", "codigo_sector"])
     return compared.select(*local.columns, quotient.alias("location_quotient"))

@@ -15,7 +15,7 @@ from statmart.dashboards.base import PAGE_SIZE, Chart, Dashboard, Filter, chart_
 from statmart.models.allocations import BRANCH_TYPES
 from statmart.operators.ranking import paginate, rank_axis, top_rows
 from statmart.operators.reshape import series_matrix
-from statmart.operators.selection import Selection, facet_values, select_rows
+from statmart.operators.selection import Selection, facet_values, search_rows, select_rows
 from statmart.plans.lineage import Tables
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
@@ -146,10 +146,15 @@ def dof_detail_page(
 
 
 def dof_filter_options(
-    spark: SparkSession, source: str, warehouse: str | None = None, branch_types: Sequence[str] = ("Aportaciones",)
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    branch_types: Sequence[str] = ("Aportaciones",),
+    search: str | None = None,
 ) -> DataFrame:
     """List the options of the five filters, offering only the funds of the chosen `branch_types`."""
-    return _dashboard(spark, source, warehouse).options({"tipo_ramo": branch_types})
+    options = _dashboard(spark, source, warehouse).options({"tipo_ramo": branch_types})
+    return search_rows(options, ["option_value"], search)
 
 
 def dof_series_matrix(

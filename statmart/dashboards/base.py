@@ -95,7 +95,7 @@ class Dashboard(ABC):
         """
         keys = list(dict.fromkeys([*per, *chart.keys]))
         totals = self.totals(keys, {**(selection or {}), **chart.pinned})
-        found = search_rows(totals, chart.keys, search) if search else totals
+        found = search_rows(totals, chart.keys, search)
         return top_rows(found, [key for key in chart.order if key not in per], chart.limit, per)
 
     def charts_for_each(self, column: str, charts: Mapping[str, Chart], selection: Selection) -> dict[str, DataFrame]:

@@ -108,10 +108,14 @@ def ce_by_municipality(
 
 
 def ce_filter_options(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    search: str | None = None,
 ) -> DataFrame:
     """List the options of the seven filters: states by the selected level, municipalities by the state."""
-    return _dashboard(spark, source, warehouse).options(selection)
+    return search_rows(_dashboard(spark, source, warehouse).options(selection), ["option_value"], search)
 
 
 def ce_search(

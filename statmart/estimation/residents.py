@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from statmart.models.economic import all_sizes
 from statmart.operators.raking import rake
 from statmart.operators.selection import select_rows
+from statmart.operators.sizing import broadcast_if_small, with_true_size
 from statmart.plans.lineage import Tables
+from statmart.sources.scratch import materialize
 
 
 def employment_raking(
@@ -26,17 +28,15 @@ def employment_raking(
     residents from the population census. A cell takes part only if all three are positive.
     """
     tables = Tables(spark, source, warehouse)
-    sectors = select_rows(all_sizes(tables["fct_censo_economico"]), anio=economic_year, nivel_scian="sector")
-    seeds = (
-        select_rows(sectors, nivel_geografico="municipio")
+    fact = all_sizes(tables["fct_censo_economico"])
+    sectors = materialize(
+        select_rows(fact, anio=economic_year, nivel_scian="sector", nivel_geografico=["entidad", "municipio"])
         .groupBy("cve_ent", "cve_mun", "codigo_sector")
-        .agg(F.sum("ue").alias("seed"))
-    )
-    jobs = (
-        select_rows(sectors, nivel_geografico="entidad")
-        .groupBy("cve_ent", "codigo_sector")
-        .agg(F.sum("h001a").alias("column_target"))
+        .agg(F.sum("ue").alias("seed"), F.sum("h001a").alias("column_target"))
     )
+    is_state = F.col("cve_mun").isNull()
+    seeds = sectors.where(~is_state).drop("column_target")
+    jobs = broadcast_if_small(with_true_size(sectors.where(is_state).drop("cve_mun", "seed")))
     residents = (
         select_rows(tables["int_cp__datos_municipio"], anio=population_year)
         .groupBy("cve_ent", "cve_mun")

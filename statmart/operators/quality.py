@@ -19,6 +19,8 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
+# Every row fails this kind of check, so it counts a table in the scan that checks it.
+NO_ROWS = "no_rows"
 
 PASS = "pass"
 WARN = "warn"
@@ -137,6 +139,8 @@ class _Probe(NamedTuple):
 
 def _suspect_value(check: Check) -> Column:
     """The row's value as text where it could fail the check, else null."""
+    if check.kind == NO_ROWS:
+        return F.lit("")
     if check.kind == NOT_NULL:
         return F.when(F.col(check.column).isNull(), "")
     if check.kind == ACCEPTED_VALUES:

@@ -34,8 +34,10 @@ def select_rows(df: DataFrame, /, **selection: Any) -> DataFrame:
     return df.where(selection_condition(selection)) if selection else df
 
 
-def search_rows(df: DataFrame, columns: Sequence[str], phrase: str) -> DataFrame:
-    """Keep, once, each row in which any of the columns contains the phrase, ignoring case."""
+def search_rows(df: DataFrame, columns: Sequence[str], phrase: str | None) -> DataFrame:
+    """Keep, once, each row in which any of the columns contains the phrase, ignoring case; without one, all."""
+    if not phrase:
+        return df
     return df.where(reduce(operator.or_, (contains_ignoring_case(column, phrase) for column in columns)))
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from statmart.operators.quality import ERROR, WARN, check_report
+from statmart.operators.quality import ERROR, NO_ROWS, WARN, Check, check_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Tables
 from statmart.sources.warehouse import Warehouse
@@ -64,9 +64,10 @@ class Inspection:
 
 
 def inspect_model(tables: Tables, name: str) -> Inspection:
-    """Count a model's rows and run its declared checks."""
-    checks = checks_of([name])
-    return Inspection(tables[name].count(), check_report(tables, checks).collect() if checks else [])
+    """Count a model's rows and run its declared checks, in one scan."""
+    report = check_report(tables, [Check(name, "*", NO_ROWS), *checks_of([name])]).collect()
+    row_count = next(result.failures for result in report if result.kind == NO_ROWS)
+    return Inspection(row_count, [result for result in report if result.kind != NO_ROWS])
 
 
 def _layer(prefix: str) -> list[str]:

@@ -13,10 +13,12 @@ deleted, so running queries keep their files. Each table has one writer at a tim
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,11 @@ from statmart.sources.scratch import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Warehouses that share a session also share its view names.
+_VIEW_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Release:
     """One version of a table.
 
@@ -91,9 +96,9 @@ class Warehouse:
 
     def scan(self, release: Release) -> DataFrame:
         """The rows of a release, whether or not it is published."""
-        if not release.folders:
-            return self.spark.sql(self._select(release))
         base = self._location(release.table)
+        if not release.folders:
+            return self.spark.sql(_as_query(release, base))
         schema = ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in release.columns.items())
         reader = self.spark.read.schema(schema).option("basePath", base)
         files = reader.parquet(*(f"{base}/{folder}" for folder in release.folders))
@@ -117,20 +122,21 @@ class Warehouse:
         Raises `FileExistsError` if another writer has published since it was staged.
         """
         note = f"{_relative(release.table)}/_releases/{release.number:08}.json"
-        self._folder.create_text(note, json.dumps(asdict(release), indent=1))
+        self._folder.create_text(note, json.dumps(dataclasses.asdict(release), indent=1))
         self._point_view_at(release)
         return self.scan(release)
 
     def replace(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> DataFrame:
         """Replace the whole table, and any progress recorded with it. Returns the stored rows."""
-        return self.publish(replace(self.stage(table, df, layout), progress=progress))
+        return self.publish(dataclasses.replace(self.stage(table, df, layout), progress=progress))
 
     def replace_partitions(
         self, table: str, df: DataFrame, layout: Layout, values: Iterable[int | None], **progress: Any
     ) -> DataFrame:
         """Swap the rows whose first partition column holds one of `values` for the rows of `df`.
 
-        The files of all other partitions are neither read nor written. Returns the whole table.
+        `df` must hold no other values there. The files of all other partitions are neither read nor
+        written. Returns the whole table.
         """
         retired = {f"{layout.partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in values}
         return self._amend(table, df, layout, retired, progress)
@@ -154,8 +160,9 @@ class Warehouse:
     def _point_view_at(self, release: Release) -> None:
         schema, _ = release.table.split(".")
         create_schema(self.spark, schema, f"{self.root}/{schema}")
-        command = "ALTER VIEW" if self.spark.catalog.tableExists(release.table) else "CREATE OR REPLACE VIEW"
-        self.spark.sql(f"{command} {release.table} AS {self._select(release)}")
+        with _VIEW_LOCKS[release.table]:
+            command = "ALTER VIEW" if self.spark.catalog.tableExists(release.table) else "CREATE VIEW"
+            self.spark.sql(f"{command} {release.table} AS {_as_query(release, self._location(release.table))}")
 
     def _amend(
         self, table: str, df: DataFrame, layout: Layout, retired: set[str], progress: Mapping[str, Any]
@@ -167,28 +174,25 @@ class Warehouse:
             raise ValueError(f"{table} is stored with other columns or partitions; replace it as a whole")
         staged = self.stage(table, df, layout)
         kept = [folder for folder in previous.folders if folder.rpartition("/")[2] not in retired]
-        return self.publish(
-            replace(
-                previous,
-                number=previous.number + 1,
-                folders=kept + staged.folders,
-                progress={**previous.progress, **progress},
-            )
-        )
+        changes = {"folders": kept + staged.folders, "progress": {**previous.progress, **progress}}
+        return self.publish(dataclasses.replace(previous, number=previous.number + 1, **changes))
 
     def _location(self, table: str) -> str:
         return f"{self.root}/{_relative(table)}"
 
-    def _select(self, release: Release) -> str:
-        """The release as a self-contained SQL query."""
-        types = {quote_name(name): data_type for name, data_type in release.columns.items()}
-        if not release.folders:
-            return f"SELECT {', '.join(f'CAST(NULL AS {t}) AS {name}' for name, t in types.items())} LIMIT 0"
-        in_paths = set(map(quote_name, release.partition_by))
-        columns = [f"CAST({name} AS {t}) AS {name}" if name in in_paths else name for name, t in types.items()]
-        base = self._location(release.table)
-        files = quote_name(base + "/{" + ",".join(release.folders) + "}")
-        return f"SELECT {', '.join(columns)} FROM parquet.{files} WITH ('basePath' = {quote_text(base)})"
+
+def _as_query(release: Release, base: str) -> str:
+    """The release, stored under `base`, as a self-contained SQL query."""
+    types = {quote_name(name): data_type for name, data_type in release.columns.items()}
+    if not release.folders:
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in types.items())} LIMIT 0"
+    in_paths = set(map(quote_name, release.partition_by))
+    columns = [f"CAST({name} AS {kind}) AS {name}" if name in in_paths else name for name, kind in types.items()]
+    # The first folder is named apart from the rest, because Spark logs a stack trace for a lone pattern.
+    first, *rest = release.folders
+    options = {"basePath": base, **({"path": base + "/{" + ",".join(rest) + "}"} if rest else {})}
+    settings = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in options.items())
+    return f"SELECT {', '.join(columns)} FROM parquet.{quote_name(f'{base}/{first}')} WITH ({settings})"
 
 
 def _relative(table: str) -> str:

@@ -19,12 +19,13 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings that keep growing state on the executors' disks, unless the session names its own provider."""
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    return {
-        STATE_PROVIDER: spark.conf.get(STATE_PROVIDER, rocksdb),
+    """Settings for growing state: on the executors' disks, one store per core. The session's own values win."""
+    defaults = {
+        STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
 
 def drain(

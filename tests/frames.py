@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 from collections import Counter
 
@@ -30,9 +28,8 @@ def bag(rows) -> Counter:
 
 
 def plan(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """The text that ``df.explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def scanned_columns(df: DataFrame) -> set[str]:

@@ -79,6 +79,10 @@ def test_options_follow_the_parent_filter(marts):
     assert [row.option_value for row in towns.union(funds).collect()] == ["Puerto Seco", "Fondo Uno"]
 
 
+def test_options_can_be_searched(marts):
+    assert bag(allocations.dof_filter_options(*marts, search="LEÓN")) == bag([("nombre_entidad", "Nuevo León")])
+
+
 def test_tables_are_searched_before_they_are_numbered(marts):
     found = allocations.dof_detail(*marts, search="FONDO d")
     assert bag(found.select("ordinal", "fondo", "total")) == bag([(1, "Fondo Dos", 5.0)])
