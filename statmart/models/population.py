@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.columns import columns_except, pack
@@ -49,16 +49,16 @@ def clean_census(raw: DataFrame) -> DataFrame:
     )
 
 
-def state_totals(census: DataFrame) -> DataFrame:
-    """The state rows, keyed by year and state."""
+def state_totals(raw: DataFrame) -> DataFrame:
+    """The cleaned state rows, keyed by year and state."""
     key = surrogate_key("anio", "cve_ent").alias(STATE_KEY)
-    return select_rows(census, nivel_geografico="entidad").select(key, "*")
+    return _totals(raw, "entidad", F.col("mun").contains("000")).select(key, "*")
 
 
-def municipal_totals(census: DataFrame) -> DataFrame:
-    """The municipal rows, keyed by year, state and municipality."""
+def municipal_totals(raw: DataFrame) -> DataFrame:
+    """The cleaned municipal rows, keyed by year, state and municipality."""
     key = surrogate_key("anio", "cve_ent", "cve_mun").alias(MUNICIPAL_KEY)
-    return select_rows(census, nivel_geografico="municipio").select(key, "*")
+    return _totals(raw, "municipio", F.col("loc").contains("0000")).select(key, "*")
 
 
 def state_fact(totals: DataFrame, indicators: DataFrame, states: DataFrame) -> DataFrame:
@@ -85,6 +85,15 @@ def municipal_fact(
     return _one_row_per_indicator(named, columns, measures, indicators)
 
 
+def _totals(raw: DataFrame, level: str, has_zero_code: Column) -> DataFrame:
+    """The cleaned rows of one level.
+
+    The level implies `has_zero_code`. But that test is on the raw code, so it reaches the scan, where
+    Parquet's dictionaries rule out the many row groups that hold no such total.
+    """
+    return select_rows(clean_census(raw.where(has_zero_code)), nivel_geografico=level)
+
+
 def _one_row_per_indicator(
     areas: DataFrame, columns: Sequence[str], measures: Sequence[str], indicators: DataFrame
 ) -> DataFrame:

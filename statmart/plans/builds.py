@@ -1,7 +1,7 @@
 """Jobs that build a whole star schema.
 
 Views are exposed by name and tables are replaced in schema `mart`. A model starts as soon as its
-inputs are done and reads those that were stored from the warehouse. Every table changes wholly or
+parents are done and reads those that were stored from the warehouse. Every table changes wholly or
 not at all, so after a stop it is enough to run the job again.
 """
 
@@ -52,7 +52,7 @@ def checked_build(spark: SparkSession, source: str, warehouse: str | None = None
 
     def build(name: str) -> tuple:
         model = MAIN_MODELS[name]
-        if any(status(parent) != OK for parent in model.inputs if parent in MAIN_MODELS):
+        if any(status(parent) != OK for parent in model.parents):
             return name, SKIPPED, None, None, None
         if model.layout:
             tables.store(name, store)
@@ -103,4 +103,4 @@ def _build(models: Mapping[str, Model], tables: Tables, store: Warehouse) -> dic
 def _parents_first(
     spark: SparkSession, models: Mapping[str, Model], step: Callable[[str], Result]
 ) -> dict[str, Result]:
-    return run_side_by_side(spark, step, models, after={name: model.inputs for name, model in models.items()})
+    return run_side_by_side(spark, step, models, after={name: model.parents for name, model in models.items()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +25,27 @@ MONTHLY_LAYOUT = Layout(("anio",), sort_by=("cve_ent", "ramo", "mes_numero"), or
 class Model:
     """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view.
 
-    A `summary` has far fewer rows than its inputs, which the planner cannot know.
+    `relies_on` names models that it does not read, but that must be sound for it to be. A `summary` has
+    far fewer rows than its inputs, which the planner cannot know.
     """
 
     build: Callable[..., DataFrame]
-    inputs: list[str]
+    inputs: Sequence[str]
     layout: Layout | None = None
+    relies_on: Sequence[str] = ()
     summary: bool = False
 
+    @property
+    def parents(self) -> list[str]:
+        """The models that are built and checked before this one."""
+        return [name for name in (*self.inputs, *self.relies_on) if name not in RAW_COLUMNS]
+
 
 def _as_is(df: DataFrame) -> DataFrame:
     return df
 
 
-# Every model comes after its inputs.
+# Every model comes after its parents.
 MAIN_MODELS = {
     "stg_ce__datos": Model(economic.clean_census, ["ce_datos"]),
     "stg_ce__actividades": Model(catalogs.clean_catalog, ["ce_catalogos_actividades"]),
@@ -49,8 +56,8 @@ MAIN_MODELS = {
     "stg_cp__diccionarios": Model(indicators.clean_population_dictionary, ["cp_diccionarios_datos"]),
     "stg_dof__asignaciones": Model(allocations.resolve_states, ["dof_asignaciones", "alias_entidades"]),
     "int_ce__datos": Model(economic.classify_census, ["stg_ce__datos", "stg_ce__actividades"]),
-    "int_cp__datos_entidad": Model(population.state_totals, ["stg_cp__datos"]),
-    "int_cp__datos_municipio": Model(population.municipal_totals, ["stg_cp__datos"]),
+    "int_cp__datos_entidad": Model(population.state_totals, ["cp_datos"], relies_on=["stg_cp__datos"]),
+    "int_cp__datos_municipio": Model(population.municipal_totals, ["cp_datos"], relies_on=["stg_cp__datos"]),
     "int_dof__asignaciones": Model(allocations.valid_lines, ["stg_dof__asignaciones"]),
     "dim_entidades": Model(catalogs.states, ["stg_ce__entidades_municipios"], FLAT, summary=True),
     "dim_municipios": Model(catalogs.municipalities, ["stg_ce__entidades_municipios"], FLAT),
@@ -70,7 +77,10 @@ MAIN_MODELS = {
     ),
     "fct_asignaciones_federales": Model(allocations.annual_fact, ["int_dof__asignaciones"], FLAT),
     "fct_dof_asignaciones_mensuales": Model(
-        allocations.monthly_fact, ["fct_asignaciones_federales", "dim_entidades"], MONTHLY_LAYOUT
+        allocations.monthly_fact,
+        ["fct_asignaciones_federales", "dim_entidades"],
+        MONTHLY_LAYOUT,
+        relies_on=["dim_fondos_federales"],
     ),
 }
 

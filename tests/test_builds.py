@@ -22,7 +22,7 @@ from tests.samples import CLEAN, cell, extended, line, place
 def test_models_follow_their_inputs_and_have_their_checks(models, kinds):
     known = set(RAW_COLUMNS)
     for name, model in models.items():
-        assert known.issuperset(model.inputs)
+        assert known.issuperset([*model.inputs, *model.parents])
         known.add(name)
     expected = dict(zip(["not_null", "unique", "accepted_values", "relationships"], kinds))
     assert Counter(check.kind for check in checks_of(models)) == expected

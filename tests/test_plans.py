@@ -40,6 +40,11 @@ def test_the_selected_year_reaches_the_raw_scan(spark, sample, name, year):
     assert f"EqualTo(anio,{year})" in plan(JOBS[name](spark, sample))
 
 
+def test_a_level_of_totals_is_narrowed_down_in_the_scan(spark, sample):
+    assert "StringContains(mun,000)" in plan(Tables(spark, sample)["fct_censo_poblacion_entidad"])
+    assert "StringContains(loc,0000)" in plan(Tables(spark, sample)["fct_censo_poblacion_municipio"])
+
+
 def test_all_checks_of_a_table_share_one_scan(spark, sample):
     report = check_report(Tables(spark, sample), checks_of(["int_ce__datos"]))
     assert plan(report).count("ce_datos.parquet") == 1
