@@ -28,6 +28,12 @@ FAILING_ROWS = {
     **dict.fromkeys(_VIOLATION_LISTS, "true"),
 }
 
+_OPTION_HELP = {
+    "warehouse": "folder of stored tables; without it, anything written goes under spark.checkpoint.dir",
+    "selection": "filters that differ from the dashboard's defaults; an empty list clears one",
+    "landing": "folder in which new files arrive",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or export its result. Returns `EXIT_BAD_DATA` if the data failed its checks."""
@@ -70,7 +76,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             type=str if is_text else json.loads,
             default=argparse.SUPPRESS,
             metavar="TEXT" if is_text else "JSON",
-            help=None if parameter.default is None else f"default: {default}",
+            help=f"{_OPTION_HELP.get(parameter.name, '')} (default: {default})",
         )
 
 

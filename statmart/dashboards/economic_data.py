@@ -83,8 +83,8 @@ class EconomicDashboard(Dashboard):
         measures = list(dict.fromkeys(indicators or self.measures))
         if unknown := sorted(set(measures) - set(self.measures)):
             raise ValueError(f"the economic census has no indicator {unknown}")
-        named = self._labelled(self._scan({}), ROW_COLUMNS)
-        packed = spread(named.select(*ROW_COLUMNS, pack(measures).alias("valor")))
+        codes = [column for column in ROW_COLUMNS if column not in _CODES_BEHIND]
+        packed = self._labelled(spread(self._scan({}).select(*codes, pack(measures).alias("valor"))), ROW_COLUMNS)
         labels, units = zip(*(self._described[name] for name in measures))
         return unpack(packed, "valor", measures, "indicador", position="position").select(
             *ROW_COLUMNS,

@@ -1,7 +1,6 @@
 """Joins between facts, dimensions and lists.
 
-None forces a broadcast. A side that is too large for one is shuffled, and adaptive execution splits
-the partitions of hot keys.
+A side that is too large to broadcast is shuffled, and adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.columns import ColumnLike, as_column
+from statmart.operators.sizing import broadcast_if_small, is_small, with_true_size
 
 
 def lookup(
@@ -25,7 +25,7 @@ def lookup(
 
     `on` maps each key of the dimension to a column or expression of the fact. A null key matches
     nothing, and a key that the dimension repeats repeats the fact row. Unmatched rows stay, with
-    null labels, unless `how` is ``"inner"``.
+    null labels, unless `how` names another type of join.
     """
     aliases = {key: f"_key_{key}" for key in on}
     labels = dimension.select(*(F.col(key).alias(alias) for key, alias in aliases.items()), *columns)
@@ -39,10 +39,17 @@ def flag_members(df: DataFrame, members: DataFrame, on: str, flag: str) -> DataF
     return listed.withColumn(flag, F.col(flag).isNotNull())
 
 
-def orphans(child: DataFrame, key: ColumnLike, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The child rows whose key is not null and is missing from the parent."""
-    keyed = child.where(as_column(key).isNotNull())
-    return lookup(keyed, parent, {parent_key: key}, [], how="left_anti")
+def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """The child rows whose key is not null and is missing from the parent.
+
+    A large parent is compared with the child's distinct keys only. The missing ones are usually few
+    enough to broadcast, so the child's rows are not shuffled in either case.
+    """
+    keyed, known = child.where(F.col(key).isNotNull()), parent.select(parent_key)
+    if is_small(known):
+        return lookup(keyed, F.broadcast(known), {parent_key: key}, [], how="left_anti")
+    missing = with_true_size(lookup(keyed.select(key).distinct(), known, {parent_key: key}, [], how="left_anti"))
+    return lookup(keyed, broadcast_if_small(missing), {key: key}, [], how="left_semi")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, by: str, time: str, right_time: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.operators import sizing
 from statmart.operators.hierarchy import lineage, reconcile_totals
 from statmart.operators.history import apply_edition
 from statmart.operators.joins import as_of_join, flag_members, lookup, nearest_spelling, orphans
@@ -36,7 +37,9 @@ def test_lookup_keeps_unmatched_rows_and_never_matches_null(spark):
     assert bag(labelled) == bag([(1, "x", "one"), (1, "x", "uno"), (1, None, None), (2, "x", None)])
 
 
-def test_membership_flags_and_orphans(spark):
+@pytest.mark.parametrize("small_bytes", [sizing.SMALL_BYTES, 0])
+def test_membership_flags_and_orphans(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)
     rows = frame(spark, "k string", [("a",), ("b",), (None,)])
     listed = frame(spark, "k string", [("a",), ("a",), (None,)])
     assert bag(flag_members(rows, listed, "k", "flag")) == bag([("a", True), ("b", False), (None, False)])
