@@ -1,9 +1,14 @@
--- Every printed state name with its normalised form. Each step of the fold respells one first occurrence.
+-- Every printed state name with its normalised form. Only the first occurrence of each accented letter is respelt.
+WITH printed AS (SELECT entidad FROM dof_asignaciones UNION SELECT entidad FROM dof_presupuesto),
+     spaced AS (SELECT entidad, lower(regexp_replace(trim(entidad), '[ \t\n\f\r]+', ' ', 'g')) AS name FROM printed)
 SELECT entidad,
-       list_reduce(
-           ['áa', 'ée', 'íi', 'óo', 'úu', 'üu', 'ñni'],
-           lambda name, rule: regexp_replace(name, rule[1], rule[2:]),
-           regexp_replace(lower(array_to_string(regexp_split_to_array(trim(entidad), '[ \t\n\f\r]+'), ' ')), '^[*]+ ?', '')
-       ) AS entidad_normalizada
-FROM (SELECT entidad FROM dof_asignaciones UNION SELECT entidad FROM dof_presupuesto)
+       name.regexp_replace('^[*]+ ?', '')
+           .regexp_replace('á', 'a')
+           .regexp_replace('é', 'e')
+           .regexp_replace('í', 'i')
+           .regexp_replace('ó', 'o')
+           .regexp_replace('ú', 'u')
+           .regexp_replace('ü', 'u')
+           .regexp_replace('ñ', 'ni') AS entidad_normalizada
+FROM spaced
 WHERE entidad IS NOT NULL

@@ -1,7 +1,11 @@
 SELECT id AS id_fuente, anio,
-       nullif(trim(COLUMNS('^(cve_ent|cve_mun|codigo_actividad|id_estrato|(sub)?sector|(sub)?rama|clase|cvegeo)$')), ''),
-       CASE (trim(raw.cve_ent) <> '')::INT * 10 + (trim(raw.cve_mun) <> '')::INT
-           WHEN 0 THEN 'nacional' WHEN 10 THEN 'entidad' WHEN 11 THEN 'municipio'
+       nullif(trim(entidad), '') AS cve_ent,
+       nullif(trim(municipio), '') AS cve_mun,
+       nullif(trim(codigo), '') AS codigo_actividad,
+       nullif(trim(COLUMNS(['id_estrato', 'sector', 'subsector', 'rama', 'subrama', 'clase', 'cvegeo'])), ''),
+       CASE WHEN trim(entidad) = '' AND trim(municipio) = '' THEN 'nacional'
+            WHEN trim(entidad) <> '' AND trim(municipio) = '' THEN 'entidad'
+            WHEN trim(entidad) <> '' AND trim(municipio) <> '' THEN 'municipio'
        END AS nivel_geografico,
-       COLUMNS('^(ue|[a-z]\d{3}[a-z])$')
-FROM (SELECT * RENAME (entidad AS cve_ent, municipio AS cve_mun, codigo AS codigo_actividad) FROM ce_datos) AS raw
+       * EXCLUDE (id, anio, entidad, municipio, codigo, id_estrato, sector, subsector, rama, subrama, clase, cvegeo)
+FROM ce_datos

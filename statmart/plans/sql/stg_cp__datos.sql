@@ -1,14 +1,13 @@
-SELECT area.*,
-       coalesce(
-           if(cve_ent = '00', 'nacional', NULL),
-           if(cve_mun = '000' AND cve_loc = '0000', 'entidad', NULL),
-           if(cve_loc = '0000' AND cve_ageb = '0000' AND cve_mza = '000', 'municipio', NULL),
-           if(cve_ageb = '0000' AND cve_mza = '000', 'localidad', NULL),
-           if(cve_mza = '000', 'ageb', 'manzana')
-       ) AS nivel_geografico,
-       raw.* EXCLUDE (id, anio, entidad, mun, loc, ageb, mza, nom_ent, nom_mun, nom_loc, cvegeo)
-FROM (
-    SELECT id, anio, trim(COLUMNS('^(entidad|mun|loc|ageb|mza|nom_ent|nom_mun|nom_loc|cvegeo)$')) FROM cp_datos
-) AS area(id_fuente, anio, cve_ent, cve_mun, cve_loc, cve_ageb, cve_mza,
-          nombre_entidad, nombre_municipio, nombre_localidad, cvegeo)
-JOIN cp_datos AS raw ON raw.id = area.id_fuente
+SELECT id AS id_fuente, anio,
+       trim(entidad) AS cve_ent, trim(mun) AS cve_mun, trim(loc) AS cve_loc, trim(ageb) AS cve_ageb, trim(mza) AS cve_mza,
+       trim(nom_ent) AS nombre_entidad, trim(nom_mun) AS nombre_municipio, trim(nom_loc) AS nombre_localidad,
+       trim(cvegeo) AS cvegeo,
+       CASE WHEN cve_ent = '00' THEN 'nacional'
+            WHEN cve_mun = '000' AND cve_loc = '0000' THEN 'entidad'
+            WHEN cve_loc = '0000' AND cve_ageb = '0000' AND cve_mza = '000' THEN 'municipio'
+            WHEN cve_ageb = '0000' AND cve_mza = '000' THEN 'localidad'
+            WHEN cve_mza = '000' THEN 'ageb'
+            ELSE 'manzana'
+       END AS nivel_geografico,
+       * EXCLUDE (id, anio, entidad, mun, loc, ageb, mza, nom_ent, nom_mun, nom_loc, cvegeo)
+FROM cp_datos
