@@ -20,7 +20,7 @@ from statmart.operators.joins import as_of_join, lookup
 from statmart.operators.ranking import top_rows
 from statmart.operators.reshape import aggregate_and_unpivot, measures_of
 from statmart.operators.selection import select_rows
-from statmart.operators.sizing import broadcast_if_small, with_true_size
+from statmart.operators.sizing import broadcast_if_few
 from statmart.plans.lineage import Tables
 from statmart.sources.scratch import materialize
 
@@ -102,10 +102,10 @@ def sector_specialization(spark: SparkSession, source: str, warehouse: str | Non
         return F.col("establishments") / F.sum("establishments").over(Window.partitionBy("anio", *area))
 
     sectors = cells.groupBy("anio", "codigo_sector").agg(F.sum("establishments").alias("establishments"))
-    overall = with_true_size(sectors.select("anio", "codigo_sector", share_within().alias("overall_share")))
+    overall = sectors.select("anio", "codigo_sector", share_within().alias("overall_share"))
     local = cells.withColumn("local_share", share_within("cve_ent", "cve_mun"))
     quotient = F.col("local_share") / F.col("overall_share")
-    compared = local.join(broadcast_if_small(overall), ["anio", "codigo_sector"])
+    compared = local.join(broadcast_if_few(overall), ["anio", "codigo_sector"])
     return compared.select(*local.columns, quotient.alias("location_quotient"))
 
 
@@ -127,11 +127,11 @@ def employment_shift_share(
     )
     jobs_before, jobs_after = F.sum("before"), F.sum("after")
     growth = jobs_after / jobs_before
-    sectors = with_true_size(cells.groupBy("codigo_sector").agg(growth.alias("sector_growth")))
+    sectors = cells.groupBy("codigo_sector").agg(growth.alias("sector_growth"))
     like_nation = F.sum(F.col("before") * F.col("national_growth"))
     like_sectors = F.sum(F.col("before") * F.col("sector_growth"))
     return (
-        cells.join(broadcast_if_small(sectors), "codigo_sector")
+        cells.join(broadcast_if_few(sectors), "codigo_sector")
         .withColumn("national_growth", cells.agg(growth).scalar())
         .groupBy("cve_ent", "cve_mun")
         .agg(

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from statmart.functions.columns import pack
 from statmart.models import allocations, economic
 from statmart.operators.reshape import unpack
-from statmart.operators.sizing import with_true_size
 from statmart.plans.lineage import Tables
 from statmart.sources.measures import ECONOMIC_MEASURES
+from statmart.sources.scratch import materialize
 
 
 def census_revisions(spark: SparkSession, source: str) -> DataFrame:
@@ -29,7 +29,7 @@ def census_revisions(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("id_fuente").alias("first_id"), F.max("id_fuente").alias("last_id"))
         .where("first_id < last_id")
     )
-    ends = with_true_size(repeated.select("first_id", "last_id"))
+    ends = materialize(repeated.select("first_id", "last_id"))
     ends = ends.withColumn("id_fuente", F.explode(F.array("first_id", "last_id")))
     deliveries = census.select("id_fuente", *economic.GRAIN, pack(ECONOMIC_MEASURES).alias("values"))
 

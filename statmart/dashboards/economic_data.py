@@ -22,7 +22,7 @@ from statmart.models.economic import FACT_IDENTIFIERS
 from statmart.operators.joins import lookup
 from statmart.operators.reshape import measures_of, unpack
 from statmart.operators.selection import Selection, facet_values, select_rows
-from statmart.operators.sizing import broadcast_if_small, spread
+from statmart.operators.sizing import broadcast_if_small
 from statmart.plans.lineage import Tables
 
 FACT = "fct_censo_economico"
@@ -84,7 +84,7 @@ class EconomicDashboard(Dashboard):
         if unknown := sorted(set(measures) - set(self.measures)):
             raise ValueError(f"the economic census has no indicator {unknown}")
         codes = [column for column in ROW_COLUMNS if column not in _CODES_BEHIND]
-        packed = self._labelled(spread(self._scan({}).select(*codes, pack(measures).alias("valor"))), ROW_COLUMNS)
+        packed = self._labelled(self._scan({}).select(*codes, pack(measures).alias("valor")), ROW_COLUMNS)
         labels, units = zip(*(self._described[name] for name in measures))
         return unpack(packed, "valor", measures, "indicador", position="position").select(
             *ROW_COLUMNS,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from statmart.functions.industry import SCIAN
 from statmart.functions.text import as_label
 from statmart.operators.joins import lookup
-from statmart.operators.sizing import broadcast_if_small, with_true_size
+from statmart.operators.sizing import broadcast_if_small
 from statmart.plans.lineage import Tables
+from statmart.sources.scratch import materialize
 from statmart.sources.warehouse import Warehouse
 
 MODEL = "model.staff_per_establishment"
@@ -76,7 +77,7 @@ def predict_staff(cells: DataFrame, model: DataFrame) -> DataFrame:
     """Append a finite, non-negative `estimate` of the staff of each cell that has establishments."""
     _, *segments = _segments()
     # Most of the model is its deepest level. The few, hot segments above it stay small enough to broadcast.
-    coarse = with_true_size(model.where(F.col("depth") < len(segments)))
+    coarse = materialize(model.where(F.col("depth") < len(segments)))
     log_size = F.coalesce(coarse.where("depth = 0").agg(F.max("mean_log_size")).scalar(), F.lit(0.0))
     joined = cells
     for depth, segment in enumerate(segments, 1):

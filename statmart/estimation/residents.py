@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statmart.models.economic import all_sizes
 from statmart.operators.raking import rake
 from statmart.operators.selection import select_rows
-from statmart.operators.sizing import broadcast_if_small, with_true_size
+from statmart.operators.sizing import broadcast_if_few
 from statmart.plans.lineage import Tables
 from statmart.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def employment_raking(
     )
     is_state = F.col("cve_mun").isNull()
     seeds = sectors.where(~is_state).drop("column_target")
-    jobs = broadcast_if_small(with_true_size(sectors.where(is_state).drop("cve_mun", "seed")))
+    jobs = broadcast_if_few(sectors.where(is_state).drop("cve_mun", "seed"))
     residents = (
         select_rows(tables["int_cp__datos_municipio"], anio=population_year)
         .groupBy("cve_ent", "cve_mun")

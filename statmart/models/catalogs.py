@@ -9,7 +9,7 @@ from statmart.functions.geography import municipality_key
 from statmart.functions.industry import COMPACT_SCIAN, SCIAN, Classification
 from statmart.functions.text import trim
 from statmart.operators.joins import lookup
-from statmart.operators.sizing import broadcast_if_small
+from statmart.operators.sizing import broadcast_if_few
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def compact_industry_tree(activities: DataFrame) -> DataFrame:
 
 def with_state_name(df: DataFrame, state_dimension: DataFrame) -> DataFrame:
     """Append `nombre_entidad` by `cve_ent`."""
-    return lookup(df, broadcast_if_small(state_dimension), {"cve_ent": "cve_ent"}, ["nombre_entidad"])
+    return lookup(df, broadcast_if_few(state_dimension), {"cve_ent": "cve_ent"}, ["nombre_entidad"])
 
 
 def with_municipality_name(df: DataFrame, municipality_dimension: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.columns import ColumnLike, as_column
-from statmart.operators.sizing import broadcast_if_small, is_small, with_true_size
+from statmart.operators.sizing import broadcast_if_few
 
 
 def lookup(
@@ -40,16 +40,9 @@ def flag_members(df: DataFrame, members: DataFrame, on: str, flag: str) -> DataF
 
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The child rows whose key is not null and is missing from the parent.
-
-    A large parent is compared with the child's distinct keys only. The missing ones are usually few
-    enough to broadcast, so the child's rows are not shuffled in either case.
-    """
-    keyed, known = child.where(F.col(key).isNotNull()), parent.select(parent_key)
-    if is_small(known):
-        return lookup(keyed, F.broadcast(known), {parent_key: key}, [], how="left_anti")
-    missing = with_true_size(lookup(keyed.select(key).distinct(), known, {parent_key: key}, [], how="left_anti"))
-    return lookup(keyed, broadcast_if_small(missing), {key: key}, [], how="left_semi")
+    """The child rows whose key is not null and is missing from the parent."""
+    keyed, known = child.where(F.col(key).isNotNull()), broadcast_if_few(parent.select(parent_key))
+    return lookup(keyed, known, {parent_key: key}, [], how="left_anti")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, by: str, time: str, right_time: str) -> DataFrame:

@@ -2,59 +2,28 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmart.operators.sizing import has_few_rows
 from statmart.sources.scratch import materialize
 
-MAX_CELLS_PER_TASK = 200_000
+SWEEPS_PER_CHECKPOINT = 5
 
 
-def rake(
-    cells: DataFrame, block: str, row: str, column: str, sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_TASK
-) -> DataFrame:
+def rake(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
     """Scale the cells of each block's table in turn to its column targets and its row targets.
 
     `cells` has one row per non-null `block`, `row` and `column`, with a positive `seed`, `row_target`
     and `column_target`. A table may have any number of rows but few columns. The result has the three
     keys and the `estimate` after `sweeps` sweeps; rows are scaled last, so their targets hold.
 
-    If no block has more than `max_cells_per_task` cells, each is fitted in memory by one task.
-    Otherwise all tasks share each sweep, whatever the sizes of the blocks.
+    No task gathers a block. A cell is always its seed times a row factor times a column factor. Each table
+    row is stored as one array, from which its factor follows on the spot. Only the column factors pass from
+    sweep to sweep, so as long as those can be broadcast the cells are not shuffled again.
     """
     if sweeps < 1:
         raise ValueError(f"raking takes at least one sweep, got {sweeps}")
-    cells = materialize(cells.select(block, row, column, "seed", "row_target", "column_target"))
-    oversized = cells.groupBy(block).count().where(F.col("count") > max_cells_per_task)
-    fit = _fit_block_by_block if oversized.isEmpty() else _fit_across_tasks
-    return fit(cells, block, row, column, sweeps)
-
-
-def _fit_block_by_block(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        margins = [
-            (table[key].factorize()[0], table[target].to_numpy())
-            for key, target in ((column, "column_target"), (row, "row_target"))
-        ]
-        estimate = table["seed"].to_numpy()
-        for _ in range(sweeps):
-            for margin, target in margins:
-                estimate = estimate / np.bincount(margin, estimate)[margin] * target
-        return table[[block, row, column]].assign(estimate=estimate)
-
-    result = cells.select(block, row, column, F.lit(0.0).alias("estimate")).schema.toNullable()
-    return cells.groupBy(block).applyInPandas(fit, result)
-
-
-def _fit_across_tasks(cells: DataFrame, block: str, row: str, column: str, sweeps: int) -> DataFrame:
-    """Fit without ever gathering a block.
-
-    A cell is always its seed times a row factor times a column factor. Each table row is stored as one
-    array, from which its factor follows on the spot. Only the column factors pass from sweep to sweep,
-    so as long as those can be broadcast the cells are not shuffled again.
-    """
     entries = F.collect_list(F.struct(column, "seed", "column_target")).alias("entries")
     table = materialize(cells.groupBy(block, row, "row_target").agg(entries))
     column_factor = (F.max("column_target") / F.sum(F.col("seed") * F.col("row_factor"))).alias("factor")
@@ -66,8 +35,12 @@ def _fit_across_tasks(cells: DataFrame, block: str, row: str, column: str, sweep
     row_factor = F.col("row_target") / F.aggregate("entries", F.lit(0.0), add_entry)
 
     scaled = table.withColumn("row_factor", F.lit(1.0)).select("*", F.inline("entries"))
-    for _ in range(sweeps):
-        factors = materialize(scaled.groupBy(block, column).agg(column_factor).groupBy(block).agg(by_column))
-        scaled = table.join(factors, block).withColumn("row_factor", row_factor).select("*", F.inline("entries"))
+    few_factors = has_few_rows(scaled.select(block, column).distinct())
+    for sweep in range(1, sweeps + 1):
+        factors = scaled.groupBy(block, column).agg(column_factor).groupBy(block).agg(by_column)
+        if sweep % SWEEPS_PER_CHECKPOINT == 0:
+            factors = materialize(factors)
+        joined = table.join(F.broadcast(factors) if few_factors else factors, block)
+        scaled = joined.withColumn("row_factor", row_factor).select("*", F.inline("entries"))
     estimate = F.col("seed") * F.col("factors")[F.col(column)] * F.col("row_factor")
     return scaled.select(block, row, column, estimate.alias("estimate"))

@@ -1,13 +1,12 @@
-"""Physical choices that depend on how large a frame is. None of them changes a result."""
+"""Broadcast hints behind a check of size. They change how a join is run, and nothing else."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.sources.scratch import materialize
-
 SMALL_BYTES = 10 * 2**20
+FEW_ROWS = 10_000
 
 
 def is_small(df: DataFrame) -> bool:
@@ -15,13 +14,9 @@ def is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
 
 
-def with_true_size(df: DataFrame) -> DataFrame:
-    """Materialize a summary of a large table, unless it is known to be small as it is.
-
-    Spark takes an aggregate to be about as large as its input. It would shuffle the other side of a
-    join in full before it learns better.
-    """
-    return df if is_small(df) else materialize(df)
+def has_few_rows(df: DataFrame) -> bool:
+    """Whether the frame has at most `FEW_ROWS` rows, by counting them."""
+    return df.limit(FEW_ROWS + 1).count() <= FEW_ROWS
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -32,13 +27,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def spread(df: DataFrame, rebalance: bool = False) -> DataFrame:
-    """Share a frame's rows among the cores ahead of a step that multiplies them.
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small` for a narrow summary, which Spark takes to be as large as the table behind it.
 
-    A frame that reads at least as many files as there are cores is left alone, unless `rebalance` asks
-    for partitions of even size.
+    Where the estimate does not already settle it, the rows are counted.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df._jdf.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df.hint("rebalance") if rebalance else df
+    return F.broadcast(df) if is_small(df) or has_few_rows(df) else df

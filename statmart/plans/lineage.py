@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmart.models import allocations, catalogs, economic, indicators, population
 from statmart.models.states import STATE_CODES
-from statmart.operators.sizing import with_true_size
 from statmart.sources.layout import FLAT, Layout
 from statmart.sources.raw import has_raw, read_raw
 from statmart.sources.schemas import RAW_COLUMNS, raw_schema
@@ -25,15 +24,13 @@ MONTHLY_LAYOUT = Layout(("anio",), sort_by=("cve_ent", "ramo", "mes_numero"), or
 class Model:
     """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view.
 
-    `relies_on` names models that it does not read, but that must be sound for it to be. A `summary` has
-    far fewer rows than its inputs, which the planner cannot know.
+    `relies_on` names models that it does not read, but that must be sound for it to be.
     """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     layout: Layout | None = None
     relies_on: Sequence[str] = ()
-    summary: bool = False
 
     @property
     def parents(self) -> list[str]:
@@ -59,7 +56,7 @@ MAIN_MODELS = {
     "int_cp__datos_entidad": Model(population.state_totals, ["cp_datos"], relies_on=["stg_cp__datos"]),
     "int_cp__datos_municipio": Model(population.municipal_totals, ["cp_datos"], relies_on=["stg_cp__datos"]),
     "int_dof__asignaciones": Model(allocations.valid_lines, ["stg_dof__asignaciones"]),
-    "dim_entidades": Model(catalogs.states, ["stg_ce__entidades_municipios"], FLAT, summary=True),
+    "dim_entidades": Model(catalogs.states, ["stg_ce__entidades_municipios"], FLAT),
     "dim_municipios": Model(catalogs.municipalities, ["stg_ce__entidades_municipios"], FLAT),
     "dim_estratos": Model(catalogs.size_bands, ["stg_ce__estratos"], FLAT),
     "dim_scian": Model(catalogs.industry_tree, ["stg_ce__actividades"], FLAT),
@@ -142,7 +139,7 @@ class Tables(dict[str, DataFrame]):
             df = self._published.scan(release)
             self._stored.add(name)
         else:
-            df = with_true_size(self.derive(name)) if MODELS[name].summary else self.derive(name)
+            df = self.derive(name)
         return self.setdefault(name, df)
 
     def derive(self, name: str) -> DataFrame:

@@ -72,8 +72,8 @@ def test_activity_reach_is_within_a_tenth(spark, sample, make_source):
         assert found[key].municipalities == pytest.approx(len(set(seen)), rel=0.1, abs=3)
 
 
-@pytest.mark.parametrize("max_cells_per_task", [1000, 5])
-def test_raking_in_one_task_and_across_tasks_equals_raking_by_hand(spark, max_cells_per_task):
+@pytest.mark.parametrize("sweeps", [3, 7])
+def test_raking_equals_raking_by_hand(spark, sweeps):
     cells = [
         (block, f"r{row}", f"c{column}", 1.0 + (row * 7 + column * 3) % 11, 10.0 + row, 500.0 * (column + 1))
         for block, rows in [("large", 30), ("single", 1)]
@@ -82,8 +82,9 @@ def test_raking_in_one_task_and_across_tasks_equals_raking_by_hand(spark, max_ce
         if (row + column) % 5
     ]
     schema = "b string, r string, c string, seed double, row_target double, column_target double"
-    raked = rake(frame(spark, schema, cells), "b", "r", "c", 3, max_cells_per_task)
-    assert {tuple(row[:3]): row.estimate for row in raked.collect()} == pytest.approx(fit_by_hand(cells, 3), rel=1e-10)
+    raked = rake(frame(spark, schema, cells), "b", "r", "c", sweeps)
+    found = {tuple(row[:3]): row.estimate for row in raked.collect()}
+    assert found == pytest.approx(fit_by_hand(cells, sweeps), rel=1e-10)
 
 
 def test_employment_raking_equals_twenty_sweeps_by_hand(spark, sample):

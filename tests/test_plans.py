@@ -11,6 +11,7 @@ from statmart.operators import sizing
 from statmart.operators.quality import check_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import Tables
+from statmart.sources import scratch
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
 from tests.frames import bag, plan, scanned_columns
 from tests.samples import CLEAN, extended, place
@@ -67,3 +68,16 @@ def test_a_catalogue_is_broadcast_only_within_the_size_limit(spark, sample, conf
     beyond = Tables(spark, sample)["fct_censo_economico_compact"]
     assert "BroadcastHashJoin" in operators(within) and "SortMergeJoin" in operators(beyond)
     assert bag(within) == bag(beyond)
+
+
+@pytest.mark.parametrize("name", ["ce_switchboard", "ce_by_municipality", "dof_by_fund", "query_marts"])
+def test_charts_and_views_write_nothing_however_large_their_tables(spark, make_source, monkeypatch, name):
+    source = make_source(**CLEAN)
+    expected = bag(JOBS[name](spark, source))
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: pytest.fail("asked for a folder to write to"))
+    assert bag(JOBS[name](spark, source)) == expected
+
+
+def test_the_long_economic_view_does_not_shuffle_the_fact(spark, sample):
+    assert "RoundRobinPartitioning" not in plan(JOBS["ce_switchboard"](spark, sample))
