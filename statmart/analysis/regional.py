@@ -116,17 +116,25 @@ def employment_shift_share(
 
     `national_effect` is the change had it grown like all municipalities, `mix_effect` the rest of the
     change had each of its sectors grown like that sector everywhere, and `local_effect` what remains.
-    A sector counts only where both censuses publish jobs for it, so withholding is not read as change.
+    A sector that a census does not list in a municipality has no jobs there, so openings and closures fall into
+    the local effect. One whose jobs either census withholds is left out of the sums, so that withholding is
+    not read as change, and is counted in `withheld_sectors`. Every municipality with a sector gets a row.
     """
-    tables = Tables(spark, source, warehouse)
-    rows = _municipal_cells(tables, anio=[before, after], nivel_scian="sector")
+    rows = _municipal_cells(Tables(spark, source, warehouse), anio=[before, after], nivel_scian="sector")
+
+    def jobs_in(year: int) -> Column:
+        return F.when(F.bool_or(F.col("anio") == year), _total_in(year, "h001a")).otherwise(0.0)
+
+    withheld = jobs_in(before).isNull() | jobs_in(after).isNull()
     cells = materialize(
-        rows.groupBy("cve_ent", "cve_mun", "codigo_sector")
-        .agg(_total_in(before, "h001a").alias("before"), _total_in(after, "h001a").alias("after"))
-        .where("before > 0 AND after > 0")
+        rows.groupBy("cve_ent", "cve_mun", "codigo_sector").agg(
+            F.when(withheld, 0.0).otherwise(jobs_in(before)).alias("before"),
+            F.when(withheld, 0.0).otherwise(jobs_in(after)).alias("after"),
+            withheld.alias("withheld"),
+        )
     )
     jobs_before, jobs_after = F.sum("before"), F.sum("after")
-    growth = jobs_after / jobs_before
+    growth = F.coalesce(F.try_divide(jobs_after, jobs_before), F.lit(1.0))
     sectors = cells.groupBy("codigo_sector").agg(growth.alias("sector_growth"))
     like_nation = F.sum(F.col("before") * F.col("national_growth"))
     like_sectors = F.sum(F.col("before") * F.col("sector_growth"))
@@ -140,6 +148,7 @@ def employment_shift_share(
             (like_nation - jobs_before).alias("national_effect"),
             (like_sectors - like_nation).alias("mix_effect"),
             (jobs_after - like_sectors).alias("local_effect"),
+            F.count_if("withheld").alias("withheld_sectors"),
         )
     )
 

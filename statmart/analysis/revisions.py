@@ -20,10 +20,12 @@ from statmart.sources.scratch import materialize
 def census_revisions(spark: SparkSession, source: str) -> DataFrame:
     """List each economic measure that differs between the first and the last delivery of its cell.
 
-    A value that appears or is withdrawn counts as a difference. Repeated cells are found from the key
-    columns alone, and only their first and last rows are then fetched with all measures.
+    A value that appears or is withdrawn counts as a difference. A row whose year, area or activity is
+    unknown identifies no cell and pairs with nothing; a blank activity, the total of all, is known. Repeated
+    cells are found from the key columns alone, and only their first and last rows are fetched with all measures.
     """
-    census = Tables(spark, source)["stg_ce__datos"]
+    known = Tables(spark, source)["ce_datos"].dropna(subset=["anio", "codigo"])
+    census = economic.clean_census(known).dropna(subset="nivel_geografico")
     repeated = (
         census.groupBy(*economic.GRAIN)
         .agg(F.min("id_fuente").alias("first_id"), F.max("id_fuente").alias("last_id"))
@@ -46,6 +48,8 @@ def census_revisions(spark: SparkSession, source: str) -> DataFrame:
 def allocation_corrections(spark: SparkSession, source: str) -> DataFrame:
     """List the allocations printed more than once, with the first amount, the one in force and the excess.
 
+    The first line is the one published first, and the line in force the one published last; load order breaks
+    ties. An undated line is neither, unless all lines are undated.
     `excess` is by how much the sum of all lines, which the facts hold, overstates the annual amount in force.
     """
     lines = allocations.dated_lines(Tables(spark, source)["int_dof__asignaciones"])
@@ -53,7 +57,7 @@ def allocation_corrections(spark: SparkSession, source: str) -> DataFrame:
     in_force = F.max_by("anual", publication_order)
     summary = lines.groupBy(*allocations.GRAIN).agg(
         F.count("*").alias("line_count"),
-        F.min_by("anual", publication_order).alias("first_amount"),
+        F.min_by("anual", F.struct(F.isnull("published_on"), publication_order)).alias("first_amount"),
         in_force.alias("current_amount"),
         (F.sum("anual") - F.zeroifnull(in_force)).alias("excess"),
     )
