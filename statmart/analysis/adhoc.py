@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from statmart.plans.lineage import MODELS, Tables
+from statmart.plans.lineage import MODELS, Tables, mart
+from statmart.sources.measures import POPULATION_MEASURES
 from statmart.sources.warehouse import Warehouse
 
 # Each municipality's share of its state's value of one population indicator.
@@ -28,7 +29,18 @@ WHERE town.anio = :anio AND town.indicador = :indicador
 
 POPULATION_IN_2020 = {"anio": 2020, "indicador": "pobtot"}
 
-_POSSIBLE_TABLE = re.compile(r"[a-z_]\w*(?:\.[a-z_]\w*)?", re.ASCII)
+# The schemas that warehouses publish to. All warehouses of a session share these names in its catalog.
+_WAREHOUSE_SCHEMAS = ("mart", "audit", "model", "dashboard")
+
+# Text constants and comments come first, so that nothing inside them is taken for a name.
+_STORED_TABLE = re.compile(
+    rf"""
+    \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | --[^\n]* | /\*.*?\*/
+    | (?<![\w.`]) (?:`?spark_catalog`?\s*\.\s*)?
+      `?(?P<schema>{"|".join(_WAREHOUSE_SCHEMAS)})`? \s*\.\s* `?(?P<table>[a-z_]\w*)`?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 def query_marts(
@@ -37,25 +49,52 @@ def query_marts(
     warehouse: str | None = None,
     sql: str = SHARE_OF_STATE,
     parameters: Mapping[str, Any] = POPULATION_IN_2020,
+    indicators: Sequence[str] | None = None,
 ) -> DataFrame:
     """Answer a read-only SQL query over the models and stored tables that it names.
 
-    A model's plain name is read from `warehouse` if it is stored there, and else derived from `source`.
-    Every stored table also answers to its full name, such as ``mart.dim_scian``. `parameters` fill the
-    ``:name`` markers as values, never as statement text. Anything but a single query is refused. That
-    guards against mistakes and is no access control: a query can still reach whatever the session can.
+    A model, as ``dim_scian`` or ``mart.dim_scian``, is read from `warehouse` if it is stored there, and else
+    derived from `source`. Any other stored table, such as ``audit.fact_checks``, must be in `warehouse`.
+    `parameters` fill the ``:name`` markers as values, never as statement text. `indicators` names the
+    population measures that the query needs, so that derived facts read no others; the default question
+    needs only its own.
+
+    Anything but a single query is refused. That guards against mistakes and is no access control: a query
+    can still reach whatever the session can.
     """
     require_query(spark, sql)
-    names = set(_POSSIBLE_TABLE.findall(sql.lower().replace("`", "")))
-    tables = Tables(spark, source, warehouse)
-    for name in MODELS.keys() & names:
+    if indicators is None and sql == SHARE_OF_STATE:
+        indicators = [parameters.get("indicador")]
+    sql = _STORED_TABLE.sub(lambda found: _resolve(spark, warehouse, found), sql)
+    named = MODELS.keys() & set(re.findall(r"\w+", sql.lower()))
+
+    needed = set(POPULATION_MEASURES).intersection(indicators or ())
+    unread = set(POPULATION_MEASURES) - needed if needed else ()
+    tables = Tables(spark, source, warehouse, unread=unread)
+    for name in named:
         tables.expose(name)
-    if warehouse:
-        store = Warehouse(spark, warehouse)
-        for name in names:
-            if "." in name:
-                store.attach(name)
-    return spark.sql(sql, args=dict(parameters))
+    try:
+        return spark.sql(sql, args=dict(parameters))
+    finally:
+        if unread:
+            # The statement keeps the narrow models, and the names go back to the whole ones.
+            whole = Tables(spark, source, warehouse)
+            for name in named:
+                whole.expose(name)
+
+
+def _resolve(spark: SparkSession, warehouse: str | None, found: re.Match) -> str:
+    """The name under which a table of a warehouse schema means this call's table, and no other warehouse's."""
+    if not found["schema"]:
+        return found[0]
+    schema, table = found["schema"].lower(), found["table"].lower()
+    name = f"{schema}.{table}"
+    if table in MODELS and name == mart(table):
+        return table
+    is_attached = bool(warehouse) and Warehouse(spark, warehouse).attach(name)
+    if not is_attached and spark.catalog.tableExists(name):
+        raise LookupError(f"{name} is not published in the warehouse given ({warehouse})")
+    return found[0]
 
 
 def require_query(spark: SparkSession, sql: str) -> None:

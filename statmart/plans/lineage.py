@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +111,7 @@ class Tables(dict[str, DataFrame]):
 
     A model is read from `warehouse` if one is given and holds it; otherwise it is derived lazily
     from the raw tables in `source`. `seeds` names CSV files that stand in for hand-kept raw tables.
-    Assigning a frame to a name makes later models build on it.
+    Raw measures named in `unread` are left out. Assigning a frame to a name makes later models build on it.
     """
 
     def __init__(
@@ -120,11 +120,13 @@ class Tables(dict[str, DataFrame]):
         source: str,
         warehouse: str | None = None,
         seeds: Mapping[str, str | None] | None = None,
+        unread: Collection[str] = (),
     ):
         super().__init__()
         self.spark = spark
         self._source = source
         self._seeds = seeds or {}
+        self._unread = unread
         self._published = Warehouse(spark, warehouse) if warehouse else None
         self._stored: set[str] = set()
 
@@ -135,6 +137,7 @@ class Tables(dict[str, DataFrame]):
             df = allocations.alias_table(self.spark, STATE_CODES)
         elif name in RAW_COLUMNS:
             df = read_raw(self.spark, self._source, name)
+            df = df.drop(*self._unread) if self._unread else df
         elif self._published and (release := self._published.current(mart(name))):
             df = self._published.scan(release)
             self._stored.add(name)

@@ -152,10 +152,11 @@ class Warehouse:
         loads = (name for name in self._folder.children(_relative(table)) if name.startswith("load="))
         return [f"{self._location(table)}/{load}" for load in loads if load not in used]
 
-    def attach(self, table: str) -> None:
-        """Make a table that another session published known to this session's catalog, if there is one."""
+    def attach(self, table: str) -> bool:
+        """Point the session's catalog at this warehouse's table, and say whether there is one."""
         if release := self.current(table):
             self._point_view_at(release)
+        return release is not None
 
     def _point_view_at(self, release: Release) -> None:
         schema, _ = release.table.split(".")

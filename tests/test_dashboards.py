@@ -12,9 +12,10 @@ from statmart.dashboards.economic_data import EconomicDashboard
 from statmart.operators.selection import select_rows
 from statmart.plans.builds import rebuild_marts
 from statmart.plans.lineage import Tables
-from statmart.sources.measures import ECONOMIC_MEASURES
+from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
+from statmart.sources.warehouse import Warehouse
 from tests.frames import bag, plan, scanned_columns
-from tests.samples import CLEAN, UNITS_LABEL, write_source
+from tests.samples import CLEAN, UNITS_LABEL, extended, line, place, write_source
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,27 @@ def test_parameters_are_values_and_never_statement_text(marts):
 def test_statements_that_write_are_refused(marts, sql):
     with pytest.raises(ValueError, match="read-only"):
         query_marts(*marts, sql)
+
+
+@pytest.mark.parametrize("name", ["mart.dim_entidades", "`MART` . `dim_entidades`", "spark_catalog.mart.dim_entidades"])
+def test_a_full_name_never_reads_another_warehouse(spark, marts, make_source, warehouse, name):
+    other = make_source(ce_catalogos_entidades_municipios=[place("05", "001", "Coahuila", "Villa Seca")])
+    sql = f"SELECT cve_ent, 'mart.dim_entidades' FROM {name} -- it's a comment"
+    Warehouse(spark, marts[2]).attach("mart.dim_entidades")
+    for elsewhere in (warehouse, None):
+        assert bag(query_marts(spark, other, elsewhere, sql, {})) == bag([("05", "mart.dim_entidades")])
+    assert {row.cve_ent for row in query_marts(*marts, sql, {}).collect()} == {"14", "19"}
+
+
+def test_a_report_of_another_warehouse_is_refused(spark, marts, warehouse):
+    Warehouse(spark, warehouse).replace("audit.visits", spark.range(3))
+    assert query_marts(spark, marts[1], warehouse, "SELECT * FROM audit.visits", {}).count() == 3
+    with pytest.raises(LookupError, match="audit.visits"):
+        query_marts(*marts, "SELECT * FROM audit.visits", {})
+
+
+def test_the_default_question_reads_one_raw_measure_and_leaves_whole_models_behind(spark, make_source):
+    shares = query_marts(spark, make_source(**CLEAN))
+    assert scanned_columns(shares) & set(POPULATION_MEASURES) == {"pobtot"}
+    assert bag(shares.select("cve_mun", "share")) == bag([("001", 0.25), ("002", 0.75)])
+    assert {row.indicador for row in spark.table("fct_censo_poblacion_entidad").collect()} == {"pobtot", "vivtot"}
