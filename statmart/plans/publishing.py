@@ -43,6 +43,7 @@ def _attempt(name: str, tables: Tables, store: Warehouse) -> tuple:
 
     attempt = {"checked_at": F.current_timestamp(), "accepted": F.lit(sound)}
     store.append(f"audit.{name}_checks", inline_table(store.spark, found.results, REPORT_SCHEMA).withColumns(attempt))
+    store.attach(f"audit.{name}_checks")
 
     if sound:
         store.publish(candidate)

@@ -121,11 +121,15 @@ class Warehouse:
 
         Raises `FileExistsError` if another writer has published since it was staged.
         """
-        note = f"{_relative(release.table)}/_releases/{release.number:08}.json"
-        self._folder.create_text(note, json.dumps(dataclasses.asdict(release), indent=1))
+        self.record(release)
         self._point_view_at(release)
         return self.scan(release)
 
+    def record(self, release: Release) -> None:
+        """Like `publish`, without listing the table's files. Its catalog view lags until `attach` is called."""
+        note = f"{_relative(release.table)}/_releases/{release.number:08}.json"
+        self._folder.create_text(note, json.dumps(dataclasses.asdict(release), indent=1))
+
     def replace(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> DataFrame:
         """Replace the whole table, and any progress recorded with it. Returns the stored rows."""
         return self.publish(dataclasses.replace(self.stage(table, df, layout), progress=progress))
@@ -139,11 +143,11 @@ class Warehouse:
         written. Returns the whole table.
         """
         retired = {f"{layout.partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in values}
-        return self._amend(table, df, layout, retired, progress)
+        return self.publish(self._amended(table, df, layout, retired, progress))
 
-    def append(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> DataFrame:
-        """Add rows to the table, creating it if need be. Returns the whole table."""
-        return self._amend(table, df, layout, set(), progress)
+    def append(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> None:
+        """Add rows to the table, creating it if need be. No earlier folder is listed; see `record`."""
+        self.record(self._amended(table, df, layout, set(), progress))
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's data folders that its current release does not use, for a retention job to expire."""
@@ -165,18 +169,18 @@ class Warehouse:
             command = "ALTER VIEW" if self.spark.catalog.tableExists(release.table) else "CREATE VIEW"
             self.spark.sql(f"{command} {release.table} AS {_as_query(release, self._location(release.table))}")
 
-    def _amend(
+    def _amended(
         self, table: str, df: DataFrame, layout: Layout, retired: set[str], progress: Mapping[str, Any]
-    ) -> DataFrame:
+    ) -> Release:
         previous = self.current(table)
         if previous is None:
-            return self.replace(table, df, layout, **progress)
+            return dataclasses.replace(self.stage(table, df, layout), progress=progress)
         if dict(df.dtypes) != previous.columns or list(layout.partition_by) != previous.partition_by:
             raise ValueError(f"{table} is stored with other columns or partitions; replace it as a whole")
         staged = self.stage(table, df, layout)
         kept = [folder for folder in previous.folders if folder.rpartition("/")[2] not in retired]
         changes = {"folders": kept + staged.folders, "progress": {**previous.progress, **progress}}
-        return self.publish(dataclasses.replace(previous, number=previous.number + 1, **changes))
+        return dataclasses.replace(previous, number=previous.number + 1, **changes)
 
     def _location(self, table: str) -> str:
         return f"{self.root}/{_relative(table)}"

@@ -9,16 +9,18 @@ from statmart.concurrency import run_side_by_side
 from statmart.models.economic import classify_census, clean_census, uncatalogued
 from statmart.operators.reshape import stack
 from statmart.plans.lineage import CENSUS_LAYOUT, Tables, mart
+from statmart.sources.files import Folder
 from statmart.sources.layout import FLAT
-from statmart.sources.raw import stream_raw
+from statmart.sources.raw import CATALOG_PREFIX, raw_path, stream_raw
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.runner import FILES_PER_BATCH, drain, is_replay
 
+FACT = mart("fct_censo_economico")
 REJECTS = "audit.rejected_census_rows"
 
 # Per outcome: the table, its layout and the model that picks and shapes its rows.
 _DESTINATIONS = {
-    "accepted": (mart("fct_censo_economico"), CENSUS_LAYOUT, classify_census),
+    "accepted": (FACT, CENSUS_LAYOUT, classify_census),
     "rejected": (REJECTS, FLAT, uncatalogued),
 }
 
@@ -33,10 +35,15 @@ def stream_census_intake(
     """Append arriving census rows to the economic fact, setting aside those with no catalogued activity.
 
     Each of the two tables records the last batch it received, so a stop between the two appends
-    neither loses nor doubles rows. To extend a fact that a batch job built, let only new files land.
+    neither loses nor doubles rows. To extend a fact that a batch job built, let only new files land:
+    streaming the source itself into such a fact is refused, since the fact already holds those rows.
     Returns control totals of both tables by year, level and state.
     """
     store = Warehouse(spark, warehouse)
+    fact = store.current(FACT)
+    only_streamed = fact is None or not fact.folders or fact.progress.get("only_streamed", False)
+    if not only_streamed and _is_the_source(spark, source, landing):
+        raise ValueError(f"{FACT} was built from the source already; give a landing folder with new files only")
     activities = Tables(spark, source)["stg_ce__actividades"]
     census = clean_census(stream_raw(spark, source, "ce_datos", landing, files_per_batch))
 
@@ -44,11 +51,20 @@ def stream_census_intake(
         def append(outcome: str) -> None:
             table, layout, rows_of = _DESTINATIONS[outcome]
             if not is_replay(store, table, batch_id):
-                store.append(table, rows_of(batch, activities), layout, last_batch=batch_id)
+                rows = rows_of(batch, activities)
+                store.append(table, rows, layout, last_batch=batch_id, only_streamed=only_streamed)
 
-        run_side_by_side(spark, append, _DESTINATIONS)
+        batch.persist()
+        try:
+            run_side_by_side(spark, append, _DESTINATIONS)
+        finally:
+            batch.unpersist()
 
-    drain(census, store, "census_intake", route_batch)
+    try:
+        drain(census, store, "census_intake", route_batch)
+    finally:
+        for table, _, _ in _DESTINATIONS.values():
+            store.attach(table)
 
     keys = ["anio", "nivel_geografico", "cve_ent"]
     stored = {
@@ -60,3 +76,9 @@ def stream_census_intake(
         .groupBy("outcome", *keys)
         .agg(F.count("*").alias("row_count"), F.sum("ue").alias("ue_total"))
     )
+
+
+def _is_the_source(spark: SparkSession, source: str, landing: str | None) -> bool:
+    if not landing or source.startswith(CATALOG_PREFIX):
+        return not landing
+    return Folder(spark, landing).uri == Folder(spark, raw_path(source, "ce_datos")).uri

@@ -9,7 +9,7 @@ from statmart.models.allocations import GRAIN, by_month, dated_lines
 from statmart.plans.lineage import Tables, mart
 from statmart.sources.raw import stream_raw
 from statmart.sources.warehouse import Warehouse
-from statmart.streaming.runner import FILES_PER_BATCH, SMALL_STATE, drain, first_arrivals, is_replay, large_state
+from statmart.streaming.runner import FILES_PER_BATCH, drain, first_arrivals, is_replay, large_state, small_state
 
 MONTHLY_TOTALS = mart("monthly_allocation_totals")
 PUBLICATION_TOTALS = mart("publication_month_totals")
@@ -38,7 +38,7 @@ def stream_monthly_allocations(
     def store_totals(batch: DataFrame, batch_id: int) -> None:
         store.replace(MONTHLY_TOTALS, batch, last_batch=batch_id)
 
-    drain(totals, store, "monthly_allocations", store_totals, "complete", SMALL_STATE)
+    drain(totals, store, "monthly_allocations", store_totals, "complete", small_state(spark))
     return store.read_or_create(MONTHLY_TOTALS, totals.schema)
 
 
@@ -56,7 +56,9 @@ def stream_publication_months(
     """
     store = Warehouse(spark, warehouse)
     dated = dated_lines(_valid_lines(spark, source, landing, files_per_batch)).dropna(subset="published_on")
-    announcements = first_arrivals(dated, [*GRAIN, "published_on", "anual"]).select(
+    # Adding zero turns -0.0 into 0.0; the stream's state would tell them apart.
+    dated = dated.withColumn("anual", F.col("anual") + 0.0)
+    announcements = first_arrivals(dated, [*GRAIN, "published_on", "anual"], "id_fuente").select(
         F.trunc("published_on", "month").alias("month_start"),
         "ramo",
         F.lit(1).cast("long").alias("line_count"),
@@ -78,7 +80,7 @@ def stream_publication_months(
         )
         store.replace(PUBLICATION_TOTALS, totals, last_batch=batch_id)
 
-    drain(announcements, store, "publication_months", add_batch, "update", large_state(spark))
+    drain(announcements, store, "publication_months", add_batch, "append", large_state(spark))
     return stored_totals()
 
 

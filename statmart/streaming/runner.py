@@ -14,8 +14,13 @@ FILES_PER_BATCH = 1000
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# For state of a fixed, small size, which would otherwise be cut into as many stores as a large shuffle.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SALTS = 64
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state of a fixed, small size: a few stores, unless the session asks for a number."""
+    return {_PARTITIONS: spark.conf.get(_PARTITIONS, "4")}
 
 
 def large_state(spark: SparkSession) -> dict[str, str]:
@@ -23,7 +28,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     defaults = {
         STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
     }
     return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
@@ -64,13 +69,11 @@ def is_replay(store: Warehouse, table: str, batch_id: int) -> bool:
     return last_batch == batch_id
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct key once, in the batch that first brings it. Needs output mode ``update``.
+def first_arrivals(stream: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Each distinct key once, in the batch that first brings it. There is no watermark, so no key is too late.
 
-    `dropDuplicates` would shuffle every copy of a key to one task. An aggregation merges the copies
-    in each task first. A key is new exactly when all its copies carry the same batch time. There is
-    no watermark, so no key is ever too late.
+    The copies of a key are first thinned out in several tasks, by their `row_id`, so that only a few of them
+    meet in the task that has the last word.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    salted = stream.select(*key, F.pmod(F.xxhash64(row_id), F.lit(_SALTS)).alias("_salt"))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()

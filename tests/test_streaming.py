@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from statmart.plans.lineage import Tables
+from statmart.plans.marts import fct_censo_economico
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.census import REJECTS, stream_census_intake
 from statmart.streaming.gazette import (
@@ -25,19 +26,18 @@ from tests.samples import CLEAN, cell, line, raw_table
 @pytest.fixture
 def run_with_a_stop(spark, make_source, warehouse, tmp_path, monkeypatch):
     """Deliver `first`, stop once `stop_after` holds rows, deliver each of `later` and resume."""
-    source, landing, publish = make_source(**CLEAN), tmp_path / "landing", Warehouse.publish
+    source, landing, record = make_source(**CLEAN), tmp_path / "landing", Warehouse.record
     landing.mkdir()
 
     def run(job, table, stop_after, first, *later):
         def publish_then_stop(store, release):
-            stored = publish(store, release)
+            record(store, release)
             if release.table == stop_after and release.folders:
                 raise InterruptedError
-            return stored
 
         pq.write_table(raw_table(table, first), landing / "first.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Warehouse, "publish", publish_then_stop)
+            patch.setattr(Warehouse, "record", publish_then_stop)
             job(spark, source, warehouse, str(landing))
         for number, rows in enumerate(later):
             pq.write_table(raw_table(table, rows), landing / f"later-{number}.parquet")
@@ -86,3 +86,34 @@ def test_a_checkpoint_that_fell_behind_its_table_is_an_error(spark, warehouse):
     assert is_replay(store, "lab.t", 3) and not is_replay(store, "lab.t", 4)
     with pytest.raises(RuntimeError, match="checkpoint"):
         is_replay(store, "lab.t", 0)
+
+
+def test_a_built_fact_takes_new_files_but_never_its_own_source_again(spark, make_source, warehouse, tmp_path):
+    source, landing = make_source(**CLEAN), tmp_path / "new"
+    built = fct_censo_economico(spark, source, warehouse).count()
+    for same in (None, f"{source}/ce_datos.parquet"):
+        with pytest.raises(ValueError, match="new files only"):
+            stream_census_intake(spark, source, warehouse, same)
+
+    landing.mkdir()
+    pq.write_table(raw_table("ce_datos", [cell("19", "002", ue=1.0)]), landing / "late.parquet")
+    stream_census_intake(spark, source, warehouse, str(landing))
+    assert spark.table("mart.fct_censo_economico").count() == built + 1
+    with pytest.raises(ValueError, match="new files only"):
+        stream_census_intake(spark, source, warehouse)
+
+
+def test_streaming_the_source_twice_adds_nothing(spark, make_source, warehouse):
+    source = make_source(**CLEAN)
+    first = bag(stream_census_intake(spark, source, warehouse))
+    assert bag(stream_census_intake(spark, source, warehouse)) == first
+
+
+def test_an_append_does_not_list_the_earlier_folders(spark, warehouse, monkeypatch):
+    store = Warehouse(spark, warehouse)
+    with monkeypatch.context() as patch:
+        for lister in ("scan", "_point_view_at"):
+            patch.setattr(Warehouse, lister, lambda *_: pytest.fail("listed the table's folders"))
+        store.append("lab.t", spark.range(1))
+        store.append("lab.t", spark.range(2))
+    assert store.attach("lab.t") and spark.table("lab.t").count() == 3
