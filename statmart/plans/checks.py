@@ -1,5 +1,6 @@
-"""Jobs that run the declared checks of one layer on what the raw tables would give now.
+"""Jobs that run the declared checks of one layer.
 
+A model that `warehouse` holds is checked as it is stored; any other as the raw tables would give it now.
 A failing check never stops the others. Each job replaces its report in schema `audit` of
 `warehouse` and returns it, passing checks included.
 """
@@ -19,27 +20,27 @@ from statmart.sources.warehouse import Warehouse
 
 def staging_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check years, levels and catalogue keys of the eight cleaned source tables."""
-    return write_report("staging_checks", _layer("stg_"), Tables(spark, source), Warehouse(spark, warehouse))
+    return _report("staging_checks", _layer("stg_"), spark, source, warehouse)
 
 
 def intermediate_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check the grain, levels and keys of the four intermediate models."""
-    return write_report("intermediate_checks", _layer("int_"), Tables(spark, source), Warehouse(spark, warehouse))
+    return _report("intermediate_checks", _layer("int_"), spark, source, warehouse)
 
 
 def dimension_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check that the dimensions have unique keys and complete labels."""
-    return write_report("dimension_checks", _layer("dim_"), Tables(spark, source), Warehouse(spark, warehouse))
+    return _report("dimension_checks", _layer("dim_"), spark, source, warehouse)
 
 
 def fact_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check that the five facts are complete and point to rows of their dimensions."""
-    return write_report("fact_checks", _layer("fct_"), Tables(spark, source), Warehouse(spark, warehouse))
+    return _report("fact_checks", _layer("fct_"), spark, source, warehouse)
 
 
 def compact_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check all eleven models of the compact variant."""
-    return write_report("compact_checks", COMPACT_MODELS, Tables(spark, source), Warehouse(spark, warehouse))
+    return _report("compact_checks", COMPACT_MODELS, spark, source, warehouse)
 
 
 def write_report(name: str, models: Iterable[str], tables: Tables, store: Warehouse) -> DataFrame:
@@ -70,5 +71,9 @@ def inspect_model(tables: Tables, name: str) -> Inspection:
     return Inspection(row_count, [result for result in report if result.kind != NO_ROWS])
 
 
+def _report(name: str, models: Iterable[str], spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
+    return write_report(name, models, Tables(spark, source, warehouse), Warehouse(spark, warehouse))
+
+
 def _layer(prefix: str) -> list[str]:
     return [name for name in MAIN_MODELS if name.startswith(prefix)]
