@@ -6,7 +6,7 @@ areas, because several indicators are ratios and small areas are withheld.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ STATE_KEY = "censo_poblacion_ent_sk"
 MUNICIPAL_KEY = "censo_poblacion_mun_sk"
 IDENTIFIERS = (STATE_KEY, MUNICIPAL_KEY, "id_fuente", "anio", *_TEXTS.values(), "nivel_geografico")
 
+Distribute = Callable[[DataFrame], DataFrame] | None
+"""A shuffle for the long rows to go through before they are given their descriptions, which are long texts."""
+
 
 def clean_census(raw: DataFrame) -> DataFrame:
     """Trim codes and names and tell each row's geographic level."""
@@ -61,15 +64,19 @@ def municipal_totals(raw: DataFrame) -> DataFrame:
     return _totals(raw, "municipio", F.col("loc").contains("0000")).select(key, "*")
 
 
-def state_fact(totals: DataFrame, indicators: DataFrame, states: DataFrame) -> DataFrame:
+def state_fact(totals: DataFrame, indicators: DataFrame, states: DataFrame, distribute: Distribute = None) -> DataFrame:
     """One labelled row per state total and non-null measure. Names come from the dimension."""
     measures = measures_of(totals, IDENTIFIERS)
     areas = with_state_name(totals.select("anio", "cve_ent", pack(measures).alias("valor")), states)
-    return _one_row_per_indicator(areas, ["anio", "cve_ent", "nombre_entidad"], measures, indicators)
+    return _one_row_per_indicator(areas, ["anio", "cve_ent", "nombre_entidad"], measures, indicators, distribute)
 
 
 def municipal_fact(
-    totals: DataFrame, indicators: DataFrame, states: DataFrame, municipalities: DataFrame
+    totals: DataFrame,
+    indicators: DataFrame,
+    states: DataFrame,
+    municipalities: DataFrame,
+    distribute: Distribute = None,
 ) -> DataFrame:
     """One labelled row per municipal total and non-null measure.
 
@@ -82,7 +89,7 @@ def municipal_fact(
     )
     named = with_municipality_name(with_state_name(areas, states), municipalities)
     columns = ["anio", "cve_ent", "nombre_entidad", "cve_mun", "nombre_municipio", "cvegeo_municipio"]
-    return _one_row_per_indicator(named, columns, measures, indicators)
+    return _one_row_per_indicator(named, columns, measures, indicators, distribute)
 
 
 def _totals(raw: DataFrame, level: str, has_zero_code: Column) -> DataFrame:
@@ -95,10 +102,11 @@ def _totals(raw: DataFrame, level: str, has_zero_code: Column) -> DataFrame:
 
 
 def _one_row_per_indicator(
-    areas: DataFrame, columns: Sequence[str], measures: Sequence[str], indicators: DataFrame
+    areas: DataFrame, columns: Sequence[str], measures: Sequence[str], indicators: DataFrame, distribute: Distribute
 ) -> DataFrame:
     # Totals are a thin, uneven slice of the census. Rebalancing evens out the work of unpivoting them,
     # and lets an ordered write take its sample from the shuffle instead of scanning the census twice.
     values = unpack(areas.hint("rebalance"), "valor", measures, "indicador")
+    values = distribute(values) if distribute else values
     described = lookup(values, broadcast_if_small(indicators), {"nombre_columna": "indicador"}, ["descripcion"])
     return described.select(*columns, "indicador", "descripcion", "valor")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from statmart.sources.layout import FLAT, Layout
 from statmart.sources.raw import has_raw, read_raw
 from statmart.sources.schemas import RAW_COLUMNS, raw_schema
 from statmart.sources.seeds import read_seed
-from statmart.sources.warehouse import Warehouse
+from statmart.sources.warehouse import Release, Warehouse
 
 CENSUS_LAYOUT = Layout(("anio", "nivel_geografico"), sort_by=("nivel_scian", "cve_ent", "codigo_sector"))
 INDICATOR_LAYOUT = Layout(sort_by=("indicador", "cve_ent", "anio"), ordered=True)
@@ -24,13 +24,15 @@ MONTHLY_LAYOUT = Layout(("anio",), sort_by=("cve_ent", "ramo", "mes_numero"), or
 class Model:
     """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view.
 
-    `relies_on` names models that it does not read, but that must be sound for it to be.
+    `relies_on` names models that it does not read, but that must be sound for it to be. A model that
+    `distributes` takes its layout's shuffle as an argument, and applies it while its rows are still narrow.
     """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     layout: Layout | None = None
     relies_on: Sequence[str] = ()
+    distributes: bool = False
 
     @property
     def parents(self) -> list[str]:
@@ -65,12 +67,16 @@ MAIN_MODELS = {
     "dim_fondos_federales": Model(allocations.funds, ["int_dof__asignaciones"], FLAT),
     "fct_censo_economico": Model(_as_is, ["int_ce__datos"], CENSUS_LAYOUT),
     "fct_censo_poblacion_entidad": Model(
-        population.state_fact, ["int_cp__datos_entidad", "dim_cp_indicadores", "dim_entidades"], INDICATOR_LAYOUT
+        population.state_fact,
+        ["int_cp__datos_entidad", "dim_cp_indicadores", "dim_entidades"],
+        INDICATOR_LAYOUT,
+        distributes=True,
     ),
     "fct_censo_poblacion_municipio": Model(
         population.municipal_fact,
         ["int_cp__datos_municipio", "dim_cp_indicadores", "dim_entidades", "dim_municipios"],
         INDICATOR_LAYOUT,
+        distributes=True,
     ),
     "fct_asignaciones_federales": Model(allocations.annual_fact, ["int_dof__asignaciones"], FLAT),
     "fct_dof_asignaciones_mensuales": Model(
@@ -145,10 +151,10 @@ class Tables(dict[str, DataFrame]):
             df = self.derive(name)
         return self.setdefault(name, df)
 
-    def derive(self, name: str) -> DataFrame:
+    def derive(self, name: str, **options) -> DataFrame:
         """The model as a lazy function of its inputs."""
         model = MODELS[name]
-        return model.build(*(self[parent] for parent in model.inputs))
+        return model.build(*(self[parent] for parent in model.inputs), **options)
 
     def is_stored(self, name: str) -> bool:
         """Whether the frame in use for this name reads a stored table."""
@@ -159,8 +165,16 @@ class Tables(dict[str, DataFrame]):
         self[name].createOrReplaceTempView(name)
         return self[name]
 
+    def stage(self, name: str, store: Warehouse) -> Release:
+        """Write the model's next version in its layout, where no reader sees it yet."""
+        layout = MODELS[name].layout
+        if not MODELS[name].distributes:
+            return store.stage(mart(name), self.derive(name), layout)
+        rows = self.derive(name, distribute=layout.distribute)
+        return store.stage(mart(name), rows, replace(layout, distributed=True))
+
     def store(self, name: str, store: Warehouse) -> DataFrame:
         """Replace the model's table in schema `mart`. Models declared afterwards read the stored rows."""
-        self[name] = store.replace(mart(name), self.derive(name), MODELS[name].layout)
+        self[name] = store.publish(self.stage(name, store))
         self._stored.add(name)
         return self[name]

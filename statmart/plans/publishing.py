@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statmart.concurrency import run_side_by_side
 from statmart.operators.quality import REPORT_SCHEMA
 from statmart.plans.checks import inspect_model
-from statmart.plans.lineage import MODELS, Tables, mart
+from statmart.plans.lineage import Tables, mart
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def publish_checked(
 
 
 def _attempt(name: str, tables: Tables, store: Warehouse) -> tuple:
-    candidate = store.stage(mart(name), tables.derive(name), MODELS[name].layout)
+    candidate = tables.stage(name, store)
     tables[name] = store.scan(candidate)
     found = inspect_model(tables, name)
     sound = found.errors == 0

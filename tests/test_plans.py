@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from statmart.jobs import JOBS
 from statmart.operators import sizing
 from statmart.operators.quality import check_report
 from statmart.plans.expectations import checks_of
-from statmart.plans.lineage import Tables
+from statmart.plans.lineage import INDICATOR_LAYOUT, Tables
 from statmart.sources import scratch
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
 from tests.frames import bag, plan, scanned_columns
@@ -81,3 +83,16 @@ def test_charts_and_views_write_nothing_however_large_their_tables(spark, make_s
 
 def test_the_long_economic_view_does_not_shuffle_the_fact(spark, sample):
     assert "RoundRobinPartitioning" not in plan(JOBS["ce_switchboard"](spark, sample))
+
+
+def test_descriptions_are_attached_after_the_range_shuffle_and_the_order_holds(spark, sample, warehouse, configure):
+    name = "fct_censo_poblacion_municipio"
+    rows = Tables(spark, sample).derive(name, distribute=INDICATOR_LAYOUT.distribute)
+    (shuffled,) = re.findall(r"Exchange\nInput (.*)\nArguments: rangepartitioning", plan(rows))
+    assert "valor" in shuffled and "descripcion" not in shuffled
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    JOBS[name](spark, sample, warehouse)
+    files = sorted(Path(warehouse).rglob("part-*.parquet"))
+    indicators = [value for file in files for value in pq.ParquetFile(file).read()["indicador"].to_pylist()]
+    assert len(files) > 1 and indicators == sorted(indicators)
