@@ -31,6 +31,7 @@ FAILING_ROWS = {
 _OPTION_HELP = {
     "warehouse": "folder of stored tables; without it, anything written goes under spark.checkpoint.dir",
     "selection": "filters that differ from the dashboard's defaults; an empty list clears one",
+    "aggregate": "sum, min, max, count or avg",
     "landing": "folder in which new files arrive",
 }
 

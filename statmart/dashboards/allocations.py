@@ -2,6 +2,7 @@
 
 The default selection is Jalisco in 2025. Sums count reloaded, corrected and negative amounts alike.
 A chart reads the monthly fact stored in `warehouse`; without one it derives it from `source`.
+Where a job takes an `aggregate`, that replaces the sum: ``min``, ``max``, ``count`` or ``avg``.
 """
 
 from __future__ import annotations
@@ -11,16 +12,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.dashboards.base import PAGE_SIZE, Chart, Dashboard, Filter, chart_table, joined_in_order
-from statmart.models.allocations import BRANCH_TYPES
+from statmart.dashboards.base import (
+    PAGE_SIZE,
+    Chart,
+    Dashboard,
+    Filter,
+    chart_table,
+    cross_filtered,
+    joined_in_order,
+    over,
+)
+from statmart.models.allocations import BRANCH_TYPES, labelled_lines
 from statmart.operators.ranking import paginate, rank_axis, top_rows
-from statmart.operators.reshape import series_matrix
+from statmart.operators.reshape import pivot_series, series_matrix, unpack
 from statmart.operators.selection import Selection, facet_values, search_rows, select_rows
 from statmart.plans.lineage import Tables
+from statmart.sources.measures import MONTHS
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
 
 FACT = "fct_dof_asignaciones_mensuales"
+_MONTH_COLUMNS = ("mes_nombre", "mes_numero")
 
 ALL_STATES: Selection = {"nombre_entidad": ()}
 ALL_STATES_AND_YEARS: Selection = {**ALL_STATES, "anio": ()}
@@ -48,7 +60,7 @@ CHARTS = {
 
 
 class AllocationsDashboard(Dashboard):
-    """Sums over the monthly fact, which already carries every label."""
+    """Sums over the monthly fact. Where that is not stored, the lines are summed before their months become rows."""
 
     filters = (
         Filter("anio", default=(2025,)),
@@ -58,25 +70,30 @@ class AllocationsDashboard(Dashboard):
         Filter("mes_nombre"),
     )
 
-    def __init__(self, fact: DataFrame):
-        self._fact = fact
-
-    def rows(self, selection: Selection | None = None) -> DataFrame:
-        """The fact rows under a selection."""
-        return select_rows(self._fact, **self.active_filters(selection))
+    def __init__(self, tables: Tables, aggregate: str = "sum"):
+        super().__init__(aggregate)
+        self._tables = tables
 
     def sums(self, keys: Sequence[str], active: Selection) -> DataFrame:
-        return select_rows(self._fact, **active).groupBy(*keys).agg(F.sum("monto").alias("total"))
+        if self._tables.is_stored(FACT):
+            rows = select_rows(self._tables[FACT], **active)
+            return rows.groupBy(*keys).agg(self.aggregate.of("monto").alias("total"))
+        lines = labelled_lines(self._tables["fct_asignaciones_federales"], self._tables["dim_entidades"])
+        lines = select_rows(lines, **{column: active[column] for column in active if column not in _MONTH_COLUMNS})
+        groups = lines.groupBy(*(key for key in keys if key not in _MONTH_COLUMNS))
+        months = unpack(groups.agg(self.aggregate.partials(MONTHS).alias("monto")), "monto", MONTHS, *_MONTH_COLUMNS)
+        rows = select_rows(months, mes_nombre=active.get("mes_nombre", ()))
+        return rows.groupBy(*keys).agg(self.aggregate.merged("monto").alias("total"))
 
     def options(self, selection: Selection | None = None) -> DataFrame:
         """Every filter's options as `filter_name` and `option_value`."""
         facets = {name: (name, scope) for name, scope in self.option_scopes(selection).items()}
-        return facet_values(self._fact, facets).toDF("filter_name", "option_value")
+        return facet_values(self._tables[FACT], facets).toDF("filter_name", "option_value")
 
     def states_in(self, selections: Mapping[str, Selection]) -> DataFrame:
         """The distinct `nombre_entidad` under each named `selection`."""
         facets = {name: ("nombre_entidad", self.active_filters(chosen)) for name, chosen in selections.items()}
-        return facet_values(self._fact, facets).toDF("selection", "nombre_entidad")
+        return facet_values(self._tables[FACT], facets).toDF("selection", "nombre_entidad")
 
 
 def dof_heading(
@@ -93,32 +110,44 @@ def dof_heading(
 
 
 def dof_by_branch_type(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Sum the selected allocations by type of budget branch and year, largest first."""
-    return _dashboard(spark, source, warehouse).chart(CHARTS["dof_by_branch_type"], selection)
+    return _dashboard(spark, source, warehouse, aggregate).chart(CHARTS["dof_by_branch_type"], selection)
 
 
 def dof_monthly_series(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Show how much the selected states received in each month, by type of budget branch."""
-    return _dashboard(spark, source, warehouse).chart(CHARTS["dof_monthly_series"], selection)
+    return _dashboard(spark, source, warehouse, aggregate).chart(CHARTS["dof_monthly_series"], selection)
 
 
 def dof_by_state(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = ALL_STATES
+    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
 ) -> DataFrame:
     """Compare the states by type of budget branch: the fifty largest bars, and each state's rank by them."""
-    bars = _dashboard(spark, source, warehouse).chart(CHARTS["dof_by_state"], selection)
+    bars = _dashboard(spark, source, warehouse).chart(CHARTS["dof_by_state"], over(ALL_STATES, selection))
     return rank_axis(bars, "nombre_entidad", "total", total="state_total", rank="state_rank")
 
 
 def dof_by_fund(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Rank the fifty funds that give the selected states the most. A name's annexes merge."""
-    return _dashboard(spark, source, warehouse).chart(CHARTS["dof_by_fund"], selection)
+    return _dashboard(spark, source, warehouse, aggregate).chart(CHARTS["dof_by_fund"], selection)
 
 
 def dof_detail(
@@ -138,11 +167,11 @@ def dof_detail_page(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    selection: Selection | None = RECENT_TRANSFERS,
+    selection: Selection | None = None,
     page: int = 2,
 ) -> DataFrame:
     """Fetch one page of the detail table. The order has no ties, so pages neither overlap nor skip rows."""
-    return dof_detail(spark, source, warehouse, selection, page).drop("page_no")
+    return dof_detail(spark, source, warehouse, over(RECENT_TRANSFERS, selection), page).drop("page_no")
 
 
 def dof_filter_options(
@@ -158,7 +187,7 @@ def dof_filter_options(
 
 
 def dof_series_matrix(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = ALL_STATES_AND_YEARS
+    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
 ) -> DataFrame:
     """Lay out the allocations for plotting: a row per state and month, a column per type of branch."""
     kind = F.col("tipo_ramo")
@@ -169,8 +198,42 @@ def dof_series_matrix(
         "otros": ~kind.isin(*BRANCH_TYPES.values()),
         "sin_tipo": kind.isNull(),
     }
-    rows = _dashboard(spark, source, warehouse).rows(selection)
-    return series_matrix(rows, ["nombre_entidad", "anio", "mes_numero"], series, "monto")
+    axis = ["nombre_entidad", "anio", "mes_numero"]
+    totals = _dashboard(spark, source, warehouse).totals([*axis, "tipo_ramo"], over(ALL_STATES_AND_YEARS, selection))
+    return series_matrix(totals, axis, series, "total")
+
+
+def dof_yearly_matrix(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
+) -> DataFrame:
+    """Lay out the chart of branch types for plotting: a row per type, a column per selected year that has data."""
+    bars = dof_by_branch_type(spark, source, warehouse, selection, aggregate)
+    return pivot_series(bars, ["tipo_ramo"], ["anio"], "total")
+
+
+def dof_monthly_matrix(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
+) -> DataFrame:
+    """Lay out the monthly series for plotting: a row per month, a column per year and branch type that has data."""
+    points = dof_monthly_series(spark, source, warehouse, selection, aggregate)
+    return pivot_series(points, ["mes_numero"], ["anio", "tipo_ramo"], "total")
+
+
+def dof_cross_filter(
+    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None, funds: int = 3
+) -> DataFrame:
+    """Compare the states counting only the largest `funds`, as if those were picked in the fund chart."""
+    chart = CHARTS["dof_by_state"]
+    cells = _dashboard(spark, source, warehouse).totals(["fondo", *chart.keys], over(ALL_STATES, selection))
+    return cross_filtered(cells, "fondo", funds, chart)
 
 
 def dof_dashboard_refresh(
@@ -180,13 +243,14 @@ def dof_dashboard_refresh(
 
     The result replaces ``dashboard.allocation_charts``. The caption of a single state is its name.
     """
-    store = Warehouse(spark, warehouse)
-    dashboard = AllocationsDashboard(Tables(spark, source).store(FACT, store))
-    every_state = {**ALL_STATES, **(selection or {})}
+    tables, store = Tables(spark, source), Warehouse(spark, warehouse)
+    tables.store(FACT, store)
+    dashboard = AllocationsDashboard(tables)
+    every_state = over(ALL_STATES, selection)
     charts = dashboard.charts_for_each("nombre_entidad", CHARTS, every_state)
     captions = dashboard.totals(["nombre_entidad"], every_state).withColumn("caption", F.col("nombre_entidad"))
     return store.replace("dashboard.allocation_charts", chart_table("nombre_entidad", "dof_heading", captions, charts))
 
 
-def _dashboard(spark: SparkSession, source: str, warehouse: str | None) -> AllocationsDashboard:
-    return AllocationsDashboard(Tables(spark, source, warehouse)[FACT])
+def _dashboard(spark: SparkSession, source: str, warehouse: str | None, aggregate: str = "sum") -> AllocationsDashboard:
+    return AllocationsDashboard(Tables(spark, source, warehouse), aggregate)

@@ -9,10 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.aggregates import Aggregate
 from statmart.functions.text import as_label
 from statmart.operators.ranking import top_rows
 from statmart.operators.reshape import stack
-from statmart.operators.selection import Selection, search_rows, selected_values
+from statmart.operators.selection import Selection, cross_filter, search_rows, selected_values
 
 PAGE_SIZE = 100
 
@@ -54,10 +55,14 @@ class Dashboard(ABC):
     """A dataset with a set of filters.
 
     A selection names only the filters that differ from their defaults; an empty list clears one.
+    A `total` is the sum of the values, unless `aggregate` is ``min``, ``max``, ``count`` or ``avg``.
     """
 
     filters: tuple[Filter, ...]
 
+    def __init__(self, aggregate: str = "sum"):
+        self.aggregate = Aggregate.named(aggregate)
+
     @abstractmethod
     def sums(self, keys: Sequence[str], active: Selection) -> DataFrame:
         """The `total` per `keys` over the rows that pass the `active` filters; null is a group."""
@@ -106,6 +111,19 @@ class Dashboard(ABC):
         }
 
 
+def over(preset: Selection, selection: Selection | None) -> Selection:
+    """A job's own `preset`, changed only in the filters that the caller's `selection` names."""
+    return {**preset, **(selection or {})}
+
+
+def cross_filtered(cells: DataFrame, picked_from: str, picks: int, chart: Chart) -> DataFrame:
+    """Sum `cells` into a chart, counting only the `picks` non-null values of `picked_from` with the largest sums."""
+    cells, total = cells.where(F.col(picked_from).isNotNull()), F.sum("total").alias("total")
+    picked = top_rows(cells.groupBy(picked_from).agg(total), ["-total", picked_from], picks)
+    kept = cross_filter(cells, picked, [picked_from])
+    return top_rows(kept.groupBy(*chart.keys).agg(total), chart.order, chart.limit)
+
+
 def joined_in_order(value: str, separator: str = ", ") -> Column:
     """Aggregate the values of already capped rows into one text, by `ordinal` and with null as empty."""
     numbered = F.sort_array(F.collect_list(F.struct("ordinal", as_label(value).alias("text"))))

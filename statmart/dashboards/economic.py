@@ -2,6 +2,7 @@
 
 The default selection is the number of establishments per sector in Jalisco's municipalities in
 2024. A chart reads the marts stored in `warehouse`; without one it derives them from `source`.
+Where a job takes an `aggregate`, that replaces the sum: ``min``, ``max``, ``count`` or ``avg``.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.concurrency import run_side_by_side
-from statmart.dashboards.base import PAGE_SIZE, Chart, chart_table, joined_in_order
+from statmart.dashboards.base import PAGE_SIZE, Chart, chart_table, cross_filtered, joined_in_order, over
 from statmart.dashboards.economic_data import DIMENSIONS, FACT, EconomicDashboard
 from statmart.functions.text import as_label
-from statmart.operators.ranking import paginate, top_rows
-from statmart.operators.selection import Selection, cross_filter, search_rows
+from statmart.operators.ranking import paginate
+from statmart.operators.selection import Selection, search_rows
 from statmart.plans.lineage import Tables
 from statmart.sources.warehouse import Warehouse
 
@@ -51,38 +52,47 @@ def ce_switchboard(
 
 
 def ce_heading(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = ALL_INDICATORS
+    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
 ) -> DataFrame:
     """Compose the caption: the selected state, then up to fifty indicators that have data there."""
-    return _caption(_dashboard(spark, source, warehouse), selection)
+    return _caption(_dashboard(spark, source, warehouse), over(ALL_INDICATORS, selection))
 
 
 def ce_total(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Give the headline sum of the selected indicator; null if nothing is selected.
 
     Size bands are added to their all-sizes rows, so an establishment can count twice.
     """
-    return _dashboard(spark, source, warehouse).totals([], selection)
+    return _dashboard(spark, source, warehouse, aggregate).totals([], selection)
 
 
 def ce_by_sector(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Rank the sectors by the selected indicator, whichever industry level is selected."""
-    return _dashboard(spark, source, warehouse).chart(CHARTS["ce_by_sector"], selection)
+    return _dashboard(spark, source, warehouse, aggregate).chart(CHARTS["ce_by_sector"], selection)
 
 
 def ce_sector_summary(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    selection: Selection | None = ALL_INDICATORS,
+    selection: Selection | None = None,
     page: int | None = None,
     search: str | None = None,
 ) -> DataFrame:
     """Tabulate the indicators by sector, largest first, in pages of a hundred."""
+    selection = over(ALL_INDICATORS, selection)
     table = _dashboard(spark, source, warehouse).chart(CHARTS["ce_sector_summary"], selection, search)
     return paginate(table, PAGE_SIZE, page)
 
@@ -91,20 +101,25 @@ def ce_activity_detail(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    selection: Selection | None = CLASS_LEVEL,
+    selection: Selection | None = None,
     page: int | None = None,
     search: str | None = None,
 ) -> DataFrame:
     """Drill down to the activities of the selected industry level, in pages of a hundred."""
+    selection = over(CLASS_LEVEL, selection)
     table = _dashboard(spark, source, warehouse).chart(CHARTS["ce_activity_detail"], selection, search)
     return paginate(table, PAGE_SIZE, page)
 
 
 def ce_by_municipality(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    aggregate: str = "sum",
 ) -> DataFrame:
     """Rank the top 200 municipalities by the selected indicator. Namesakes merge."""
-    return _dashboard(spark, source, warehouse).chart(CHARTS["ce_by_municipality"], selection)
+    return _dashboard(spark, source, warehouse, aggregate).chart(CHARTS["ce_by_municipality"], selection)
 
 
 def ce_filter_options(
@@ -122,10 +137,11 @@ def ce_search(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    selection: Selection | None = ALL_MUNICIPAL_RESULTS,
+    selection: Selection | None = None,
     text: str = "CIÓN DE",
 ) -> DataFrame:
     """Sum every activity and indicator that has `text` in either label, ignoring case."""
+    selection = over(ALL_MUNICIPAL_RESULTS, selection)
     totals = _dashboard(spark, source, warehouse).totals(CHARTS["ce_activity_detail"].keys, selection)
     return search_rows(totals, ["descripcion_actividad", "descripcion_corta"], text)
 
@@ -136,11 +152,7 @@ def ce_cross_filter(
     """Rank the municipalities counting only the largest `sectors`, as if picked in the sector chart."""
     chart = CHARTS["ce_by_municipality"]
     cells = _dashboard(spark, source, warehouse).totals(["descripcion_sector", *chart.keys], selection)
-    cells = cells.where(F.col("descripcion_sector").isNotNull())
-    total = F.sum("total").alias("total")
-    picked = top_rows(cells.groupBy("descripcion_sector").agg(total), CHARTS["ce_by_sector"].order, sectors)
-    kept = cross_filter(cells, picked, ["descripcion_sector"])
-    return top_rows(kept.groupBy(*chart.keys).agg(total), chart.order, chart.limit)
+    return cross_filtered(cells, "descripcion_sector", sectors, chart)
 
 
 def ce_dashboard_refresh(
@@ -154,14 +166,14 @@ def ce_dashboard_refresh(
     tables, store = Tables(spark, source), Warehouse(spark, warehouse)
     run_side_by_side(spark, lambda name: tables.store(name, store), [FACT, *DIMENSIONS])
     dashboard = EconomicDashboard(tables)
-    every_state = {"nombre_entidad": (), **(selection or {})}
+    every_state = over({"nombre_entidad": ()}, selection)
     charts = dashboard.charts_for_each("nombre_entidad", CHARTS, every_state)
     captions = _caption(dashboard, every_state, per=["nombre_entidad"])
     return store.replace("dashboard.economic_charts", chart_table("nombre_entidad", "ce_heading", captions, charts))
 
 
-def _dashboard(spark: SparkSession, source: str, warehouse: str | None) -> EconomicDashboard:
-    return EconomicDashboard(Tables(spark, source, warehouse))
+def _dashboard(spark: SparkSession, source: str, warehouse: str | None, aggregate: str = "sum") -> EconomicDashboard:
+    return EconomicDashboard(Tables(spark, source, warehouse), aggregate)
 
 
 def _caption(dashboard: EconomicDashboard, selection: Selection | None, per: Sequence[str] = ()) -> DataFrame:

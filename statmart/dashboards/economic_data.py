@@ -71,7 +71,8 @@ class EconomicDashboard(Dashboard):
         Filter("descripcion_sector"),
     )
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, aggregate: str = "sum"):
+        super().__init__(aggregate)
         self._tables = tables
 
     @cached_property
@@ -99,11 +100,12 @@ class EconomicDashboard(Dashboard):
         if wanted := active.get(_INDICATOR):
             labels = {name: label for name, label in labels.items() if label is not None and label in wanted}
         if not labels:
-            return self.dataset(self.measures[:1]).limit(0).groupBy(*keys).agg(F.sum("valor").alias("total"))
+            nothing = self.dataset(self.measures[:1]).limit(0)
+            return nothing.groupBy(*keys).agg(self.aggregate.of("valor").alias("total"))
 
-        cells = self._cells(keys, active, pack(labels, "sum({})").alias("valor"))
+        cells = self._cells(keys, active, self.aggregate.partials(labels).alias("valor"))
         values = unpack(cells, "valor", list(labels.values()), _INDICATOR)
-        return values.groupBy(*keys).agg(F.sum("valor").alias("total"))
+        return values.groupBy(*keys).agg(self.aggregate.merged("valor").alias("total"))
 
     def options(self, selection: Selection | None = None) -> DataFrame:
         """Every filter's options as `filter_name` and `option_value`. Each has a non-null measure behind it."""

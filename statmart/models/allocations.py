@@ -97,15 +97,19 @@ def by_month(lines: DataFrame, keep: list[str]) -> DataFrame:
     return unpivot(lines, keep, MONTHS, "mes_nombre", "monto", position="mes_numero")
 
 
-def monthly_fact(annual: DataFrame, states: DataFrame) -> DataFrame:
-    """The long fact, labelled with the state's name and the branch type.
+def labelled_lines(annual: DataFrame, states: DataFrame) -> DataFrame:
+    """The wide fact, labelled with the state's name and the branch type.
 
     The fund dimension is derived from these same lines, so a line finds its fund there exactly when
     branch, annex and fund are all known. Testing that directly saves a join of two growing tables.
     """
     fund_is_known = F.col("anexo").isNotNull() & F.col("fondo").isNotNull()
-    labelled = with_state_name(annual, states).withColumn("tipo_ramo", F.when(fund_is_known, branch_type()))
-    return by_month(labelled, ["anio", "cve_ent", "nombre_entidad", *FUND, "tipo_ramo"])
+    return with_state_name(annual, states).withColumn("tipo_ramo", F.when(fund_is_known, branch_type()))
+
+
+def monthly_fact(annual: DataFrame, states: DataFrame) -> DataFrame:
+    """The long fact: one row per labelled line and month."""
+    return by_month(labelled_lines(annual, states), ["anio", "cve_ent", "nombre_entidad", *FUND, "tipo_ramo"])
 
 
 def monthly_budget(lines: DataFrame, states: DataFrame) -> DataFrame:

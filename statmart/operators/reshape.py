@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.columns import pack, text_array
+from statmart.functions.text import as_label
+
+MAX_SERIES = 1000
 
 
 def unpack(
@@ -69,6 +72,20 @@ def series_matrix(df: DataFrame, axis: Sequence[str], series: Mapping[str, Colum
     return df.groupBy(*axis).agg(*cells)
 
 
+def pivot_series(df: DataFrame, axis: Sequence[str], series: Sequence[str], value: str) -> DataFrame:
+    """Turn rows with one `value` per axis value and series into a row per axis value and a column per series.
+
+    The series are those that have a value in the data, at most `MAX_SERIES`, in ascending order. Each is named
+    after its keys, joined by commas, with null as empty text.
+    """
+    named = df.where(F.col(value).isNotNull()).withColumn("_series", F.concat_ws(", ", *map(as_label, series)))
+    found = named.select(*series, "_series").distinct().orderBy(*map(F.asc_nulls_last, series)).take(MAX_SERIES + 1)
+    if len(found) > MAX_SERIES:
+        raise ValueError(f"{list(series)} make more than {MAX_SERIES} series; narrow the selection")
+    names = list(dict.fromkeys(row["_series"] for row in found))
+    return named.groupBy(*axis).pivot("_series", names).agg(F.max(value))
+
+
 def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Append frames of the same shape, with each one's key in a first column called `name`."""
     tagged = (df.select(F.lit(key).alias(name), "*") for key, df in frames.items())

@@ -157,8 +157,10 @@ class Tables(dict[str, DataFrame]):
         return model.build(*(self[parent] for parent in model.inputs), **options)
 
     def is_stored(self, name: str) -> bool:
-        """Whether the frame in use for this name reads a stored table."""
-        return name in self._stored
+        """Whether this name stands for a stored table."""
+        if name in self:
+            return name in self._stored
+        return bool(self._published and self._published.current(mart(name)))
 
     def expose(self, name: str) -> DataFrame:
         """Make the model available to SQL under its name, without storing it."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +158,58 @@ def test_the_default_question_reads_one_raw_measure_and_leaves_whole_models_behi
     assert scanned_columns(shares) & set(POPULATION_MEASURES) == {"pobtot"}
     assert bag(shares.select("cve_mun", "share")) == bag([("001", 0.25), ("002", 0.75)])
     assert {row.indicador for row in spark.table("fct_censo_poblacion_entidad").collect()} == {"pobtot", "vivtot"}
+
+
+@pytest.mark.parametrize(
+    ("job", "restated"),
+    [
+        (economic.ce_heading, {"anio": 2024}),
+        (economic.ce_sector_summary, {"anio": 2024}),
+        (economic.ce_activity_detail, {"anio": 2024}),
+        (partial(economic.ce_search, text="tiendas"), {"anio": 2024}),
+        (allocations.dof_by_state, {"anio": 2025}),
+        (partial(allocations.dof_detail_page, page=1), {"fondo": []}),
+        (allocations.dof_series_matrix, {"fondo": []}),
+    ],
+)
+def test_restating_a_default_changes_nothing(marts, job, restated):
+    assert bag(job(*marts, restated)) == bag(job(*marts))
+
+
+@pytest.mark.parametrize(
+    ("aggregate", "establishments", "amounts"),
+    [("sum", 39.0, 30.0), ("MIN", 4.0, 10.0), ("max", 20.0, 20.0), ("count", 4, 2), ("avg", 9.75, 15.0)],
+)
+def test_each_aggregate_on_stored_and_on_derived_facts(spark, marts, make_source, aggregate, establishments, amounts):
+    for place_of_data in (marts, (spark, make_source(**CLEAN), None)):
+        assert economic.ce_total(*place_of_data, aggregate=aggregate).first().total == establishments
+        assert allocations.dof_by_fund(*place_of_data, {"fondo": "Fondo Uno"}, aggregate).first().total == amounts
+
+
+def test_an_unknown_aggregate_is_refused(marts):
+    with pytest.raises(ValueError, match="no aggregate"):
+        economic.ce_total(*marts, aggregate="median")
+
+
+def test_series_are_taken_from_the_data_and_empty_ones_are_dropped(spark, make_source):
+    source = make_source(**extended(CLEAN, dof_asignaciones=[line(year=2024, enero=1.0), line(year=2023, anual=9.0)]))
+    years = allocations.dof_yearly_matrix(spark, source, selection={"anio": []})
+    assert years.columns == ["tipo_ramo", "2024", "2025"]
+    assert bag(years) == bag([("Participaciones", 1.0, 30.0), ("Aportaciones", None, 5.0)])
+
+    months = allocations.dof_monthly_matrix(spark, source, selection={"anio": []})
+    assert months.columns == ["mes_numero", "2024, Participaciones", "2025, Aportaciones", "2025, Participaciones"]
+    assert bag(months) == bag([(1, 1.0, 5.0, 10.0), (2, None, None, 20.0)])
+    assert allocations.dof_monthly_matrix(spark, source, selection={"anio": 1999}).collect() == []
+
+
+def test_picking_funds_filters_the_states(marts):
+    expected = [(1, "Jalisco", "Participaciones", 30.0), (2, "Nuevo León", "Participaciones", 7.0)]
+    assert bag(allocations.dof_cross_filter(*marts, funds=1)) == bag(expected)
+
+
+def test_a_month_can_be_selected_while_the_lines_are_still_wide(spark, marts, make_source):
+    january = {"mes_nombre": "enero"}
+    expected = bag([(1, "Fondo Uno", "Participaciones", 10.0), (2, "Fondo Dos", "Aportaciones", 5.0)])
+    assert bag(allocations.dof_by_fund(spark, make_source(**CLEAN), selection=january)) == expected
+    assert bag(allocations.dof_by_fund(*marts, january)) == expected
