@@ -80,7 +80,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as lists of columns: Arrow, NumPy or plain lists."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, names = to_arrow_schema(schema), df.columns
 
     def as_arrow(column, data_type: pa.DataType) -> pa.Array:
         if isinstance(column, pa.Array):
@@ -90,12 +90,13 @@ def map_batches(
         return pa.array(column, data_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
+        for columns in compute(batch.rename_columns(names) for batch in batches):
             arrays = [as_arrow(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
         pa.default_memory_pool().release_unused()
 
-    return df.mapInArrow(run, schema)
+    # Spark cannot pass on a column with a dot in its name.
+    return df.toDF(*(f"column_{index}" for index in range(len(names)))).mapInArrow(run, schema)
 
 
 def annotate(

@@ -148,12 +148,12 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, **tuning: int) -> DataFrame:
     """Keep one row of each component of `jaccard_join`: that with the smallest ``doc_id``, nulls last.
 
     Documents without words are linked with nothing, and stay. Of rows with the same id and text, one stays.
     """
-    firsts = jaccard_join(docs, width, threshold).where("doc = first_doc")
+    firsts = jaccard_join(docs, width, threshold, **tuning).where("doc = first_doc")
     key = unused_name(docs, "first_doc")
     marked = attach(docs, stored(firsts.select("doc", "first_doc").distinct()), key)
     return marked.where(F.col(key).isNotNull()).dropDuplicates([key]).drop(key)
