@@ -20,9 +20,12 @@ from statmart.llm.frames import attach, row_key, stored, unused_name
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHES = 2
-_LANE_BITS = 32
-_LANES = 1 << _LANE_BITS | 1
+_LANE_BITS = 16
+_LANES = 0x0001_0001_0001_0001
+_FLAG_BIT = 14
+FEATURES = 2**_FLAG_BIT - 1
 SIMHASH_BITS = 64 * _HASHES
+_PIECE_CHARACTERS = 256
 
 
 def deduplicate_lines(
@@ -55,39 +58,31 @@ def deduplicate_lines(
 def line_signatures(docs: DataFrame) -> DataFrame:
     """Each line with words: its ``doc`` and ``position``, a hash of its normalised ``content``, and its ``simhash``.
 
-    Each distinct word votes on every bit. One 64-bit sum counts the votes for two bits, in its two halves.
+    Words are hashed to a fixed set of features, and each distinct feature votes for or against every bit. That
+    bounds the votes of a line of any length, so one 64-bit sum can tally four bits in lanes side by side.
     """
     lines = docs.select(row_key().alias("doc"), "text").select(
         "doc.*", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
     # A generator's output is computed once, however many expressions use it.
     worded = lines.select("id", "text_hash", "position", F.explode(F.array(_words(F.col("line")))).alias("words"))
+    features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
     line = ["id", "text_hash", "position", "content"]
     votes = (
         worded.withColumn("content", F.xxhash64("words"))
-        .select(*line, F.explode(F.array_distinct("words")).alias("word"))
-        .select(*line, *(F.xxhash64(F.lit(part), "word").alias(f"hash_{part}") for part in range(_HASHES)))
-    )
-    tallies = [
-        F.expr(f"sum(shiftright(hash_{part}, {bit}) & {_LANES}L) AS votes_{part}_{bit}")
-        for part in range(_HASHES)
-        for bit in range(_LANE_BITS)
-    ]
-    # Adding this to a half carries into its top bit exactly when more than half of the words voted.
-    bias = F.expr(f"({2 ** (_LANE_BITS - 2) - 1}L - count(*) div 2) * {_LANES}L AS bias")
-    halves = [
-        " | ".join(
-            f"shiftleft(shiftright(votes_{part}_{bit} + bias, {_LANE_BITS - 2}) & {_LANES}L, {bit})"
-            for bit in range(_LANE_BITS)
-        )
-        for part in range(_HASHES)
-    ]
-    return (
-        votes.groupBy(*line)
-        .agg(bias, *tallies)
-        .selectExpr("struct(id, text_hash) AS doc", "position", "content", f"array({', '.join(halves)}) AS simhash")
+        .select(*line, F.explode(features).alias("feature"))
+        .select(*line, *(F.xxhash64(F.lit(part), "feature").alias(f"hash_{part}") for part in range(_HASHES)))
     )
 
+    def majority(part: int, bit: int) -> str:
+        """The bias carries into a lane's flag exactly when the balance there is positive."""
+        balances = f"sum(shiftleft(shiftright(hash_{part}, {bit}) & {_LANES}L, 1) - {_LANES}L)"
+        return f"shiftleft(shiftright({balances} + {(2**_FLAG_BIT - 1) * _LANES}L, {_FLAG_BIT}) & {_LANES}L, {bit})"
+
+    parts = (F.expr(" | ".join(majority(part, bit) for bit in range(_LANE_BITS))) for part in range(_HASHES))
+    signed = votes.groupBy(*line).agg(F.array(*parts).alias("simhash"))
+    return signed.select(F.struct("id", "text_hash").alias("doc"), "position", "content", "simhash")
+
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
@@ -158,7 +153,35 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
 def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     # The small addend keeps a product such as 0.2 * 10 from falling just short of 2.
     allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", one, other, allowed) >= 0
+    # The exact distance takes quadratic time. Two cheap upper bounds on it settle most similar pairs first.
+    exact = F.call_function("levenshtein", one, other, allowed) >= 0
+    return (_word_by_word(one, other) <= allowed) | (_piece_by_piece(one, other) <= allowed) | exact
+
+
+def _total(costs: Column) -> Column:
+    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+
+
+def _word_by_word(one: Column, other: Column) -> Column:
+    """The edits that retyping every word that differs from the one at the same place would take."""
+
+    def cost(word: Column, other_word: Column) -> Column:
+        return F.when(word == other_word, 0).otherwise(F.greatest(F.length(word), F.length(other_word)) + 1)
+
+    return _total(F.zip_with(F.split(one, " "), F.split(other, " "), cost))
+
+
+def _piece_by_piece(one: Column, other: Column) -> Column:
+    """The sum of the edit distances between corresponding pieces of two texts."""
+    pieces = F.ceil(F.length(one) / _PIECE_CHARACTERS)
+
+    def cut(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.format_string(".{1,%d}", F.ceil(F.length(text) / pieces)), 0)
+
+    def cost(piece: Column, other_piece: Column) -> Column:
+        return F.levenshtein(F.coalesce(piece, F.lit("")), F.coalesce(other_piece, F.lit("")))
+
+    return _total(F.zip_with(cut(one), cut(other), cost))
 
 
 def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
