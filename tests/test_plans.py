@@ -59,7 +59,8 @@ def test_a_large_catalogue_is_shuffled_while_its_states_are_still_broadcast(spar
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     monkeypatch.setattr(sizing, "SMALL_BYTES", 20 * 1024)
     tables = Tables(spark, source)
-    assert "Exchange" not in operators(tables["fct_dof_asignaciones_mensuales"])
+    shuffles = re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plan(tables["fct_dof_asignaciones_mensuales"]))
+    assert shuffles == [("cve_ent", "nombre_entidad")], "only the distinct states are shuffled"
     assert operators(tables["fct_censo_poblacion_municipio"]).count("SortMergeJoin") == 1
 
 
