@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.frames import stored
+from statmart.llm.frames import stored, with_group_aggregates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other")
     links = _stored_links(ends.select(F.greatest("one", "other"), F.least("one", "other")))
-    while not _are_stars(links):
-        links = _stored_links(_small_star(_stored_links(_large_star(links))))
-    return links
+    while True:
+        nodes = stored(_rooted_nodes(links))
+        if nodes.where("unsettled").isEmpty():
+            return links
+        links = _stored_links(_small_star(_stored_links(_large_star(links, nodes))))
 
 
 def _stored_links(pairs: DataFrame) -> DataFrame:
@@ -30,21 +32,20 @@ def _stored_links(pairs: DataFrame) -> DataFrame:
     return stored(links.distinct())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _rooted_nodes(links: DataFrame) -> DataFrame:
+    """Each node that has a root, its ``lowest`` one, and whether it has several or is a root itself."""
+    roles = links.select(F.stack(F.lit(2), "node", "root", "root").alias("node", "root"))
+    nodes = roles.groupBy("node").agg(F.min("root").alias("lowest"), (F.count("*") > 1).alias("unsettled"))
+    return nodes.where("lowest IS NOT NULL")
+
+
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to the smallest of its neighbours and itself."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = nodes.select(F.col("node").alias("root"), "lowest")
     return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved, "lowest")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a root has only that one, and is no root itself."""
-    roles = links.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("id", "has_root"))
-    unsettled = F.bool_or("has_root") & (F.count("*") > 1)
-    return roles.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return with_group_aggregates(links, "node", F.min("root").alias("lowest")).select(moved, "lowest")

@@ -22,6 +22,7 @@ SLICE_BYTES = 2**19
 _STEP_SETTINGS = {
     # Once a step's result is stored nothing reads its shuffle files again, so executors may release them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -32,6 +33,15 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def with_group_aggregates(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Give each row aggregates of all rows with its `key`, without bringing a large group into one task.
+
+    The aggregates are stored first. Adaptive execution splits a hot key only where both sides of a join come
+    straight from a shuffle.
+    """
+    return df.join(stored(df.groupBy(key).agg(*aggregates)), key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

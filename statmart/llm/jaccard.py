@@ -36,7 +36,7 @@ from statmart.llm.arrays import (
 )
 from statmart.llm.components import connected_components
 from statmart.llm.counting import hashed_counts
-from statmart.llm.frames import annotate, attach, map_batches, row_key, stored, unused_name
+from statmart.llm.frames import annotate, attach, map_batches, row_key, stored, unused_name, with_group_aggregates
 from statmart.llm.set_relations import Tile, prefix_lengths, probe_lists, summarize_links
 from statmart.llm.words import NON_SPACE, Words
 
@@ -136,8 +136,8 @@ def jaccard_join(
         F.coalesce("component", "set_id").alias("component"),
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
     )
-    firsts = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("doc").alias("first_doc"))
-    found = grouped.join(firsts, "component").select("digest", "n_links", "component_id", "first_doc")
+    firsts = F.min("doc_id").alias("component_id"), F.min("doc").alias("first_doc")
+    found = with_group_aggregates(stored(grouped), "component", *firsts).drop("doc", "doc_id")
     return profiles.join(found, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -167,8 +167,8 @@ def _distinct_sets(profiles: DataFrame, sets_per_tile: int) -> DataFrame:
         .agg(F.min("doc").alias("doc"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     share_of_tile = F.greatest(F.col("size"), F.lit(_SHINGLES_PER_TILE // sets_per_tile))
-    tiles = sets.groupBy("family").agg(F.ceil(F.sum(share_of_tile) / _SHINGLES_PER_TILE).alias("tiles"))
-    tiled = sets.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles")))
+    tiles = F.ceil(F.sum(share_of_tile) / _SHINGLES_PER_TILE).alias("tiles")
+    tiled = with_group_aggregates(sets, "family", tiles).withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles")))
     return tiled.drop("tiles").withColumn("set_id", F.monotonically_increasing_id())
 
 
@@ -223,7 +223,7 @@ def _tiles(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, shingler: _Shing
                 contents.append(tile.to_fields())
             yield [batch["family"], batch["tile"], contents]
 
-    wanted = sets.join(pairs.select(F.explode(F.array("one", "other")).alias("family")).distinct(), "family")
+    wanted = sets.join(pairs.select(F.explode(F.array("one", "other")).alias("family")), "family", "left_semi")
     texts = keyed.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"])
     member = F.struct("set_id", "copies", "text")
     gathered = texts.groupBy("family", "tile").agg(F.collect_list(member).alias("members"))

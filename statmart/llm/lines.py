@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.components import connected_components
-from statmart.llm.frames import attach, row_key, stored, unused_name
+from statmart.llm.frames import attach, row_key, stored, unused_name, with_group_aggregates
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHES = 2
@@ -133,8 +133,8 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
         both = ends.distinct().join(texts, "line").join(_as_other(texts), "other_line")
         return both.where(_is_similar(F.col("text"), F.col("other_text"), min_similarity)).select("line", "other_line")
 
-    leaders = entries.groupBy("bucket").agg(F.min(F.struct("line", "simhash")).alias("leader"))
-    led = entries.join(_as_other(leaders.select("bucket", "leader.*")), "bucket")
+    leader = F.min(F.expr("struct(line AS other_line, simhash AS other_simhash)")).alias("leader")
+    led = with_group_aggregates(entries, "bucket", leader).select(*entries.columns, "leader.*")
     first_groups = connected_components(links(led))
 
     followers = led.where(F.col("line") != F.col("other_line"))
@@ -144,7 +144,7 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
         )
     )
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
+    largest = stored(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group")))
     outsiders = grouped.join(largest, ["bucket", "group"], "left_anti")
     apart = outsiders.join(_as_other(grouped), "bucket").where(F.col("group") != F.col("other_group"))
     return connected_components(links(apart).union(first_groups))
