@@ -96,6 +96,12 @@ def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def interleave(choice: np.ndarray, if_true: pa.Array, if_false: pa.Array) -> pa.Array:
+    """Take the next value of one column or the other, as `choice` says."""
+    source = np.where(choice, np.cumsum(choice), len(if_true) + np.cumsum(~choice)) - 1
+    return pa.concat_arrays([if_true, if_false.cast(if_true.type)]).take(source)
+
+
 def unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of Spark's signed 64-bit integers as unsigned ones."""
     return column.to_numpy().view(np.uint64)

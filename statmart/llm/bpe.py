@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmart.llm.arrays import from_lists, offsets_of, pack, row_sums, to_lists, unpack
+from statmart.llm.arrays import from_lists, interleave, offsets_of, pack, row_sums, to_lists, unpack
 from statmart.llm.counting import count_floor
 from statmart.llm.frames import annotate, map_batches, row_key, slices, stored, unused_name
 from statmart.llm.tokenizer_files import encode_texts, load_tokenizer, read_definition
@@ -151,8 +151,6 @@ def _ids_by_position(rank_rows: list[np.ndarray], frequent_ids: pa.ListArray, ra
     # A document that was delivered several times lists each position as often.
     is_first = np.diff(entries.field("position").to_numpy(), prepend=-1) != 0
     is_first[entry_offsets[entry_offsets < len(entries)]] = True
-    of_frequent = frequent_ids.take(ranks[~is_rare] - 1)
-    of_rare = entries.field("ids").filter(is_first).cast(of_frequent.type)
-    source = np.where(is_rare, len(of_frequent) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
-    ids, word_offsets = from_lists(pa.concat_arrays([of_frequent, of_rare]).take(source))
+    by_word = interleave(is_rare, entries.field("ids").filter(is_first), frequent_ids.take(ranks[~is_rare] - 1))
+    ids, word_offsets = from_lists(by_word)
     return to_lists(ids, word_offsets[offsets_of([len(row) for row in rank_rows])])

@@ -6,12 +6,15 @@ between an ASCII letter and a comma or full stop. Texts cut at those places enco
 
 from __future__ import annotations
 
+import re
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from statmart.llm.arrays import from_lists, to_lists
+from statmart.llm.arrays import from_lists, interleave, to_lists
 from statmart.llm.tokenizer_files import encode_texts, load_tokenizer
 from statmart.llm.words import utf8_bytes
 
@@ -25,13 +28,19 @@ _ALLOWS = bytes(
 )
 _ASKS = bytes({" ": _AT_SPACE, ",": _AT_STOP, ".": _AT_STOP}.get(chr(byte), 0) for byte in range(256))
 
+# A chunk of Latin or Cyrillic letters is one piece, so it can go to the tokenizer's model without being split.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# The model spells a visible byte as its Latin-1 character, and the other bytes as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 def require_byte_level(settings: dict) -> None:
     """Refuse a tokenizer for which cutting a text could change its ids."""
     splitter = settings["pre_tokenizer"] or {}
     plain_split = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" ,.")
+    plain_specials = all(
+        re.fullmatch(r"<[^ ,.]+>", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in settings["added_tokens"]
     )
     if settings["normalizer"] is not None or not plain_split or not plain_specials:
@@ -58,9 +67,19 @@ class ByteLevelEncoder:
 
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh = encode_texts(self._tokenizer, coded.dictionary[known:].to_pylist())
-        table = pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
+        table = pa.concat_arrays([self._ids, self._encode_chunks(coded.dictionary[known:])])
         self._chunks, self._ids = coded.dictionary[:_REMEMBERED_CHUNKS], table[:_REMEMBERED_CHUNKS]
 
         ids, chunk_offsets = from_lists(table.take(coded.indices[known:]))
         return to_lists(ids, chunk_offsets[np.searchsorted(cuts, bounds)])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        is_piece = pc.match_substring_regex(chunks, _ONE_PIECE).to_numpy(zero_copy_only=False)
+        data, bounds = utf8_bytes(chunks.filter(is_piece))
+        spelt, tokenize = data.decode("latin-1").translate(_SPELLING), self._tokenizer.model.tokenize
+        ids, offsets = [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelt[start:end])]
+            offsets.append(len(ids))
+        others = encode_texts(self._tokenizer, chunks.filter(~is_piece).to_pylist())
+        return interleave(is_piece, to_lists(pa.array(ids, pa.int32()), offsets), pa.array(others, self._ids.type))
