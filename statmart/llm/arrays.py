@@ -127,8 +127,9 @@ class SortedHashes:
         self._keys = np.append(keys, np.uint64(2**64 - 1))
         bits = self.size.bit_length() + 1
         self._shift = 64 - bits
-        per_slot = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
-        self._directory = offsets_of(per_slot).astype(np.int32)
+        self._directory = np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(self._directory[1:], (keys >> self._shift).view(np.int64), np.int32(1))
+        np.cumsum(self._directory, dtype=np.int32, out=self._directory)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each wanted hash, or -1."""

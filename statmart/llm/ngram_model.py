@@ -75,7 +75,7 @@ class NgramModel:
         states = stored(states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS))
         return cls(states, order, tokens, vocabulary, pseudo_count)
 
-    def score(self, docs: DataFrame, resident_states: int = 2**21) -> DataFrame:
+    def score(self, docs: DataFrame, resident_states: int = 2**20) -> DataFrame:
         """Add ``score``, the text's base-10 log-probability, and ``base_score``, that under the unigrams alone.
 
         Also adds ``n_tokens``, with the end token, and ``n_known``, those seen in training. A null or empty text is
