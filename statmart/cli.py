@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -36,11 +36,11 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and show or export its result. Returns `EXIT_BAD_DATA` if the data failed its checks."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, rows, output, file_format = map(options.pop, ("job", "master", "show", "output", "format"))
-    result = JOBS[name](get_session(master), **options)
+    result = jobs[name](get_session(master), **options)
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:
@@ -48,11 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return EXIT_BAD_DATA if _has_failed(name, result) else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser, with help texts taken from the jobs' own documentation."""
     parser = argparse.ArgumentParser(prog="statmart", description="Build, check and query statistical marts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(

@@ -28,7 +28,8 @@ _MODULES = (
 )
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
     return {
         name: function
         for name, function in vars(module).items()
@@ -39,4 +40,4 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_in(module).items()}
