@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from statmart.llm.arrays import weighted_slices
 from statmart.session import temporary_settings
+from statmart.sources.raw import raw_path
 from statmart.sources.scratch import materialize
 
 # Working arrays are some twenty times the size of their text; slices of this size keep them near the processor.
@@ -27,6 +28,11 @@ _STEP_SETTINGS = {
 }
 
 
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read one table of the corpus in the folder `source`."""
+    return spark.read.parquet(raw_path(source, table))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute a step once into the shared folder, where it outlives any executor, and read it from there."""
     with temporary_settings(df.sparkSession, _STEP_SETTINGS):

@@ -19,25 +19,19 @@ from pyspark.sql import functions as F
 from statmart.llm.arrays import from_lists
 from statmart.llm.bpe import WordTokenizer
 from statmart.llm.decontamination import find_contamination
-from statmart.llm.frames import annotate
+from statmart.llm.frames import annotate, read_table
 from statmart.llm.jaccard import jaccard_join
 from statmart.llm.language import LanguageIdentifier
 from statmart.llm.lines import deduplicate_lines
 from statmart.llm.ngram_model import NgramModel
 from statmart.llm.token_store import read_token_store, write_token_store
 from statmart.llm.toxicity import ToxicityModel
-from statmart.sources.raw import raw_path
 from statmart.sources.scratch import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one table of a corpus."""
-    return spark.read.parquet(raw_path(source, table))
-
-
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.llm.frames import read_table
 from statmart.llm.language import KneserNey, LanguageIdentifier
-from statmart.llm.queries import language_predictions, read_table
+from statmart.llm.queries import language_predictions
 from tests.frames import frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary
 

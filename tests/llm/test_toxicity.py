@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from statmart.llm.queries import read_table, toxicity_scores
+from statmart.llm.frames import read_table
+from statmart.llm.queries import toxicity_scores
 from statmart.llm.toxicity import FEATURES, ToxicityModel
 from tests.frames import frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary
