@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from statmart.llm.bpe import WordTokenizer
 from statmart.llm.decontamination import decontaminate
-from statmart.llm.frames import stored
+from statmart.llm.frames import read_table, stored
 from statmart.llm.jaccard import drop_near_duplicates
 from statmart.llm.language import LanguageIdentifier
 from statmart.llm.lines import deduplicate_lines
-from statmart.llm.queries import WORD_TOKENIZER, read_table
+from statmart.llm.queries import WORD_TOKENIZER
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
