@@ -55,6 +55,8 @@ _LEAST_TOXIC_DOCUMENTS = 3
 _LEAST_LOG_ODDS = 2.0
 # The G statistic that a word with no bearing on the label reaches about once in a million times.
 _LEAST_EVIDENCE = 24.0
+# About the most that a split gains, summed over its rows, from a few wrong labels alone.
+_GAIN_BY_CHANCE = 8.0
 
 
 def _index_of(words: Sequence[str]) -> SortedHashes:
@@ -166,8 +168,9 @@ class ToxicityModel:
         # The empty text is a harmless example for both sides, so neither is ever without one.
         blank = docs.sparkSession.sql("SELECT '' AS text, 0d AS label, explode(array(false, true)) AS aside")
         rows = stored(_with_features(examples.union(blank), features, "features").drop("text"))
+        training = rows.where("NOT aside")
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0)
-        boosted = learner.fit(rows.where("NOT aside"))
+        boosted = learner.setMinInfoGain(_GAIN_BY_CHANCE / training.count()).fit(training)
         outputs = _with_output(rows.where("aside"), boosted, "features", "output")
         return cls(features, boosted, IsotonicRegression(featuresCol="output").fit(outputs))
 

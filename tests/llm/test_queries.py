@@ -26,7 +26,8 @@ def corpus(data_dir):
 
 @pytest.fixture(scope="module")
 def texts(corpus):
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus}/documents.parquet").sort_by("doc_id").to_pylist()}
+    rows = pq.read_table(f"{corpus}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] for row in rows}
 
 
 def as_bytes(ids):

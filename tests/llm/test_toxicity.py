@@ -76,5 +76,6 @@ def test_with_nothing_to_learn_from_every_score_is_zero(spark):
 
 
 def test_held_out_quality_on_the_sample_corpus(spark, sample):
-    rows = toxicity_scores(spark, sample).where("held_out").join(read_table(spark, sample, "labels"), "doc_id").toPandas()
+    held_out = toxicity_scores(spark, sample).where("held_out")
+    rows = held_out.join(read_table(spark, sample, "labels"), "doc_id").toPandas()
     assert rows[rows.predicted == 1].toxic.mean() > 0.8 and rows[rows.toxic == 1].predicted.mean() > 0.5
