@@ -12,12 +12,16 @@ from tests.frames import frame
 from tests.llm.corpus import prose, vocabulary
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, rejected string, others string"
+GIBBERISH = "qwrx plfgh jjjy xcvnn " * 20
 
 
 @pytest.fixture
 def write_corpus(spark, tmp_path):
     def write(texts, items):
-        rows = [(doc_id, text, "aa", None, text and len(text) or 0, "mine", "mine") for doc_id, text in texts]
+        rows = [
+            (doc_id, text, None if text == GIBBERISH else "aa", None, len(text or ""), "mine", "mine")
+            for doc_id, text in texts
+        ]
         frame(spark, COLUMNS, rows).coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
         frame(spark, "item_id long, text string", enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
@@ -30,7 +34,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, write_corp
     texts = {number: "\n".join(prose(rng, words, 40) for _ in range(3)) for number in range(100)}
     item, own_line, frame_text = (prose(rng, words, length) for length in (15, 30, 50))
     planted = {
-        200: "qwrx plfgh jjjy xcvnn " * 20,
+        200: GIBBERISH,
         201: None,
         202: f"{own_line}\n{texts[0].splitlines()[1]}",
         203: texts[1],
