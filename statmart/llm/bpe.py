@@ -76,7 +76,7 @@ class WordTokenizer:
             .select("doc", F.posexplode("words").alias("position", "word"))
             .join(table.where(~is_frequent), "word")
             .groupBy("doc")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))))
+            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
             .toDF(key, rare)
         )
 
@@ -147,10 +147,6 @@ def _ids_by_position(rank_rows: list[np.ndarray], frequent_ids: pa.ListArray, ra
     """Concatenate each document's ids: by rank for frequent words, and from its `rare` list for the others."""
     ranks = np.concatenate(rank_rows)
     is_rare = ranks == _RARE
-    entries, entry_offsets = from_lists(rare)
-    # A document that was delivered several times lists each position as often.
-    is_first = np.diff(entries.field("position").to_numpy(), prepend=-1) != 0
-    is_first[entry_offsets[entry_offsets < len(entries)]] = True
-    by_word = interleave(is_rare, entries.field("ids").filter(is_first), frequent_ids.take(ranks[~is_rare] - 1))
+    by_word = interleave(is_rare, rare.flatten(), frequent_ids.take(ranks[~is_rare] - 1))
     ids, word_offsets = from_lists(by_word)
     return to_lists(ids, word_offsets[offsets_of([len(row) for row in rank_rows])])
