@@ -96,6 +96,12 @@ def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def to_packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each row of a ragged array as the bytes of little-endian unsigned 32-bit integers."""
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def interleave(choice: np.ndarray, if_true: pa.Array, if_false: pa.Array) -> pa.Array:
     """Take the next value of one column or the other, as `choice` says."""
     source = np.where(choice, np.cumsum(choice), len(if_true) + np.cumsum(~choice)) - 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmart.llm.arrays import from_lists, interleave, offsets_of, pack, row_sums, to_lists, unpack
+from statmart.llm.arrays import from_lists, interleave, offsets_of, pack, row_sums, to_lists, to_packed_ids, unpack
 from statmart.llm.counting import count_floor
 from statmart.llm.frames import annotate, map_batches, row_key, slices, stored, unused_name
 from statmart.llm.tokenizer_files import encode_texts, load_tokenizer, read_definition
@@ -56,11 +56,14 @@ class WordTokenizer:
         words = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
         return map_batches(words, encode, "word string, count long, ids array<int>")
 
-    def encode(self, docs: DataFrame, broadcast_words: int = 2**19) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, packed: bool = False, decode: bool = False, broadcast_words: int = 2**19
+    ) -> DataFrame:
         """Replace ``text`` by ``ids``, as the tokenizer encodes it with no special tokens added.
 
-        A null, empty or blank text has no ids. `broadcast_words` bounds the frequent words that every executor
-        holds; it changes the plan's cost and never the result.
+        A null, empty or blank text has no ids. They are a list, or with `packed` the bytes of little-endian unsigned
+        32-bit integers. `decode` also does the work of the method of that name, in the same pass.
+        `broadcast_words` bounds the frequent words that every executor holds; it never changes the result.
         """
         table = stored(self.word_table(docs))
         short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
@@ -80,12 +83,17 @@ class WordTokenizer:
             .toDF(key, rare)
         )
 
+        pieces = self._piece_table() if decode else None
+
         def assemble(batch: pa.RecordBatch) -> list:
-            rows = [unpack(packed, np.uint32) for packed in batch[ranks].to_pylist()]
-            return [_ids_by_position(rows, frequent_ids, batch[rare])]
+            rows = [unpack(row, np.uint32) for row in batch[ranks].to_pylist()]
+            ids, offsets = _ids_by_position(rows, frequent_ids, batch[rare])
+            column = (to_packed_ids if packed else to_lists)(ids, offsets)
+            return [column, _joined_pieces(ids, offsets, pieces)] if decode else [column]
 
         joined = ranker.packed_ranks(split, ranks).join(rare_ids, key, "left").drop(key)
-        return annotate(joined, assemble, "ids array<int>", by=ranks, drop=[ranks, rare])
+        schema = ("ids binary" if packed else "ids array<int>") + (", decoded string" if decode else "")
+        return annotate(joined, assemble, schema, by=ranks, drop=[ranks, rare])
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``: the pieces of ``ids`` joined by spaces, special tokens and word-end marks included.
@@ -93,19 +101,19 @@ class WordTokenizer:
         The id-to-piece table is as small as the vocabulary, so it is joined where the ids are, without a shuffle.
         Null and unknown ids are skipped, and a null list gives the empty text.
         """
-        vocabulary = load_tokenizer(self.definition).get_vocab()
-        piece_of = {token_id: piece for piece, token_id in vocabulary.items()}
-        pieces = pa.array([piece_of.get(token_id) for token_id in range(max(piece_of) + 2)], pa.string())
+        pieces = self._piece_table()
 
         def join_pieces(batch: pa.RecordBatch) -> list:
             ids, offsets = from_lists(batch["ids"])
-            found = pieces.take(np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), len(pieces) - 1))
-            if found.null_count:
-                offsets = offsets_of(row_sums(found.is_valid().to_numpy(zero_copy_only=False), offsets))
-            return [pc.binary_join(to_lists(found.drop_null(), offsets), " ")]
+            return [_joined_pieces(ids.fill_null(-1).to_numpy(), offsets, pieces)]
 
         return annotate(encoded, join_pieces, "decoded string", by="ids")
 
+    def _piece_table(self) -> pa.Array:
+        """The piece of each id, and then a null that stands for every other number."""
+        piece_of = {token_id: piece for piece, token_id in load_tokenizer(self.definition).get_vocab().items()}
+        return pa.array([piece_of.get(token_id) for token_id in range(max(piece_of) + 2)], pa.string())
+
 
 def _words() -> Column:
     return F.split(F.coalesce("text", F.lit("")), _ASCII_SPACE)
@@ -143,10 +151,17 @@ class _WordRanker:
             yield batch, words, (found + 1).astype(np.uint32), offsets
 
 
-def _ids_by_position(rank_rows: list[np.ndarray], frequent_ids: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
-    """Concatenate each document's ids: by rank for frequent words, and from its `rare` list for the others."""
+def _ids_by_position(rank_rows: list[np.ndarray], frequent_ids: pa.ListArray, rare: pa.ListArray) -> tuple:
+    """Each document's ids as a ragged array: by rank for frequent words, and from its `rare` list for the others."""
     ranks = np.concatenate(rank_rows)
     is_rare = ranks == _RARE
     by_word = interleave(is_rare, rare.flatten(), frequent_ids.take(ranks[~is_rare] - 1))
     ids, word_offsets = from_lists(by_word)
-    return to_lists(ids, word_offsets[offsets_of([len(row) for row in rank_rows])])
+    return ids.to_numpy(), word_offsets[offsets_of([len(row) for row in rank_rows])]
+
+
+def _joined_pieces(ids: np.ndarray, offsets: np.ndarray, pieces: pa.Array) -> pa.Array:
+    found = pieces.take(np.minimum(ids.astype(np.uint64), len(pieces) - 1))
+    if found.null_count:
+        offsets = offsets_of(row_sums(found.is_valid().to_numpy(zero_copy_only=False), offsets))
+    return pc.binary_join(to_lists(found.drop_null(), offsets), " ")

@@ -151,6 +151,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     found = stored(find_contamination(docs.select(others.alias("others"), "text"), benchmark, window))
     repairable = found.where((F.col("n_hit") > 0) & (F.col("n_hit") <= max_coverage * F.col("n_words")))
-    repaired = annotate(repairable.select("others", "text", "spans"), cut, "text string", drop=["spans"])
+    repaired = stored(annotate(repairable.select("others", "text", "spans"), cut, "text string", drop=["spans"]))
     clean = found.unionByName(find_contamination(repaired, benchmark, window)).where("n_hit = 0")
     return clean.select("others.*", "text").select(*(f"`{name}`" for name in docs.columns))

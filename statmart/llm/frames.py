@@ -20,6 +20,9 @@ from statmart.sources.scratch import materialize
 # Working arrays are some twenty times the size of their text; slices of this size keep them near the processor.
 SLICE_BYTES = 2**19
 
+# Spark's default lets a batch of long texts take hundreds of megabytes, across the copies on its way to Python.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _STEP_SETTINGS = {
     # Once a step's result is stored nothing reads its shuffle files again, so executors may release them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -94,7 +97,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its results as lists of columns: Arrow, NumPy or plain lists."""
+    """``mapInArrow`` for a function that yields its results as lists of columns: Arrow, NumPy or plain lists.
+
+    This lowers the session's limit on the size of Arrow batches, unless one was set.
+    """
+    settings = df.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, names = to_arrow_schema(schema), df.columns
 

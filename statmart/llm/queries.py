@@ -7,19 +7,12 @@ so that their quality can be measured from the report.
 
 from __future__ import annotations
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import from_lists
 from statmart.llm.bpe import WordTokenizer
 from statmart.llm.decontamination import find_contamination
-from statmart.llm.frames import annotate, read_table
+from statmart.llm.frames import read_table
 from statmart.llm.jaccard import jaccard_join
 from statmart.llm.language import LanguageIdentifier
 from statmart.llm.lines import deduplicate_lines
@@ -41,29 +34,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _with_ids_digest(encoded: DataFrame, digest: Callable[[bytes], object], column: str) -> DataFrame:
-    """Replace ``ids`` by ``n_tokens`` and a digest of them as little-endian unsigned 32-bit integers."""
-
-    def compute(batch: pa.RecordBatch) -> list:
-        ids, offsets = from_lists(batch["ids"])
-        rows = np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])
-        return [np.diff(offsets), [digest(row.tobytes()) for row in rows]]
-
-    return annotate(encoded, compute, f"n_tokens long, {column}", by="ids", drop=["ids"])
-
-
-def round_trip_digests(docs: DataFrame, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
-    """Encode and decode each text: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
-    tokenizer = WordTokenizer.from_file(tokenizer_file)
-    decoded = tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text")))
-    hashed = decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    digests = _with_ids_digest(hashed, lambda ids: hashlib.sha256(ids).hexdigest(), "ids_sha256 string")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+def _packed_id_count() -> Column:
+    return F.expr("octet_length(ids) div 4 AS n_tokens")
 
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
     """Each document's number of word-level BPE tokens, with digests of its ids and of their decoded text."""
-    return round_trip_digests(_texts(spark, source), tokenizer_file)
+    encoded = WordTokenizer.from_file(tokenizer_file).encode(_texts(spark, source), packed=True, decode=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return encoded.select("doc_id", _packed_id_count(), *digests)
 
 
 def jaccard_components(spark: SparkSession, source: str, width: int = 3, threshold: float = 0.9) -> DataFrame:
@@ -106,7 +85,8 @@ def token_store_round_trip(
     """Write all documents to a token store, by default in the shared folder, and report what its files hold."""
     path = path or new_folder(spark, "tokens")
     write_token_store(_texts(spark, source), path, tokenizer_file, end_id)
-    return _with_ids_digest(read_token_store(spark, path), zlib.crc32, "ids_crc32 long")
+    stored = read_token_store(spark, path, packed=True)
+    return stored.select("doc_id", "start", _packed_id_count(), F.crc32("ids").alias("ids_crc32"))
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import from_lists, offsets_of, to_lists, weighted_slices
+from statmart.llm.arrays import from_lists, offsets_of, to_lists, to_packed_ids, weighted_slices
 from statmart.llm.byte_level import ByteLevelEncoder, require_byte_level
 from statmart.llm.elias_fano import EliasFano
 from statmart.llm.frames import SLICE_BYTES, map_batches, shuffle_partitions, slices, stored
@@ -123,8 +123,12 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/manifest")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of a store: ``doc_id``, ``start`` (the number of ids before it) and ``ids``."""
+def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Each document of a store: ``doc_id``, ``start`` (the number of ids before it) and ``ids``.
+
+    The ids are a list, or with `packed` the bytes of little-endian unsigned 32-bit integers.
+    """
+    as_column, ids_type = (to_packed_ids, "binary") if packed else (to_lists, "array<int>")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         files, folder = _shard_folder(path)
@@ -136,11 +140,11 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             bounds = shard.boundaries.select(0, len(shard) + 1)
             for part in weighted_slices(np.diff(bounds), SLICE_BYTES):
                 offsets = bounds[part.start : part.stop + 1]
-                ids = to_lists(shard.ids[offsets[0] : offsets[-1]].astype(np.int32), offsets - offsets[0])
+                ids = as_column(shard.ids[offsets[0] : offsets[-1]].astype(np.int32), offsets - offsets[0])
                 yield [doc_ids[part], entry["start"] + offsets[:-1], ids]
 
     entries = read_manifest(spark, path).select("file", "start").repartition(shuffle_partitions(spark))
-    return map_batches(entries, read_shards, "doc_id long, start long, ids array<int>")
+    return map_batches(entries, read_shards, f"doc_id long, start long, ids {ids_type}")
 
 
 def _shard_folder(path: str) -> tuple[FileSystem, str]:

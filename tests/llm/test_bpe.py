@@ -24,7 +24,7 @@ def test_ids_and_decoded_texts_equal_the_librarys_on_whole_texts(spark, tokenize
     rng, library = random.Random(3), load_tokenizer(tokenizer.definition)
     rows = ODD_ROWS + [(number, "".join(rng.choices(PIECES, k=30))) for number in range(200)]
     docs = documents(spark, rows).withColumns({name: F.lit(7) for name in ("ids", "ranks", "rare", "row_key")})
-    result = tokenizer.decode(tokenizer.encode(docs, broadcast_words))
+    result = tokenizer.decode(tokenizer.encode(docs, broadcast_words=broadcast_words))
     assert result.columns == ["doc_id", "ranks", "rare", "row_key", "ids", "decoded"]
 
     encoded = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
