@@ -42,8 +42,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number ``n_tokens``, and the digest of the text they decode to."""
-    tokenizer = WordTokenizer.from_file(WORD_TOKENIZER)
-    decoded = tokenizer.decode(tokenizer.encode(docs))
+    decoded = WordTokenizer.from_file(WORD_TOKENIZER).encode(docs, decode=True)
     results = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(results).drop("decoded")
 
