@@ -39,13 +39,20 @@ class NgramModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, min_count: int = 10, discount: float = 0.75, pseudo_count: float = 0.1
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        min_count: int = 3,
+        min_share: float = 1e-7,
+        discount: float = 0.75,
+        pseudo_count: float = 0.1,
     ) -> NgramModel:
         """Count all texts exactly and smooth the counts by interpolated absolute discounting.
 
         Every word is a state, with `pseudo_count` added to its count and to that of one unknown word. A longer
-        n-gram is a state if it occurs `min_count` times. The probability of rarer ones, and `discount` of each
-        state's count, goes to the failure arc, so the probabilities after any history add up to 1.
+        n-gram is a state if it occurs `min_count` times, and at the share `min_share` of all positions. The
+        probability of rarer ones, and `discount` of each state's count, goes to the failure arc, so the
+        probabilities after any history add up to 1.
         """
         if order < 1 or not 0 < discount < 1 or pseudo_count <= 0:
             raise ValueError("order must be at least 1, discount between 0 and 1, and pseudo_count positive")
@@ -54,10 +61,10 @@ class NgramModel:
         smoothed = (F.col("count") + pseudo_count) / (tokens + pseudo_count * (vocabulary + 1))
         level = words.select("key", F.lit(ROOT).cast("long").alias("failure"), "count", smoothed.alias("probability"))
 
-        finished = []
+        cutoff, finished = max(min_count, math.ceil(min_share * tokens)), []
         for length in range(2, order + 1):
-            frequent = BloomFilter.of(level.where(F.col("count") >= min_count), "key")
-            ngrams = stored(_count_ngrams(docs, length, frequent, min_count))
+            frequent = BloomFilter.of(level.where(F.col("count") >= cutoff), "key")
+            ngrams = stored(_count_ngrams(docs, length, frequent, cutoff))
             kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
             contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
             contexts = stored(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
@@ -75,7 +82,7 @@ class NgramModel:
         states = stored(states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS))
         return cls(states, order, tokens, vocabulary, pseudo_count)
 
-    def score(self, docs: DataFrame, resident_states: int = 2**20) -> DataFrame:
+    def score(self, docs: DataFrame, resident_states: int = 2**21) -> DataFrame:
         """Add ``score``, the text's base-10 log-probability, and ``base_score``, that under the unigrams alone.
 
         Also adds ``n_tokens``, with the end token, and ``n_known``, those seen in training. A null or empty text is
@@ -112,9 +119,8 @@ class NgramModel:
         keyed = docs.select(row_key().alias("doc"), "text")
         listed = annotate(keyed, wanted_keys, "keys array<long>", drop=["text"])
         wanted = listed.select("doc", F.explode("keys").alias("key"))
-        # A document that was delivered many times asks for its states once.
-        found = wanted.join(others, "key").repartition("doc").dropDuplicates(["doc", "key"])
-        return stored(found.groupBy("doc").agg(F.collect_list(F.struct(*STATE_COLUMNS)).alias("states")))
+        found = wanted.join(others, "key").repartition("doc")
+        return stored(found.groupBy("doc").agg(F.collect_set(F.struct(*STATE_COLUMNS)).alias("states")))
 
 
 def _count_ngrams(docs: DataFrame, length: int, frequent: BloomFilter, min_count: int) -> DataFrame:
