@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from statmart.llm.arrays import SortedHashes, chain, row_sums, unsigned
+from statmart.llm.arrays import GOLDEN_GAMMA, SortedHashes, chain, row_sums, unsigned
 from statmart.llm.words import NON_SPACE, Words
 
 # The empty history, and the token that ends a text and is the history of its first word.
 ROOT = 0
-BOUNDARY = 1
+BOUNDARY = GOLDEN_GAMMA
 STATE_COLUMNS = ("key", "failure", "count", "weight", "backoff")
 
 _STEPS_PER_LANE = 16
@@ -41,7 +41,7 @@ class Tokens:
 
         The key is `ROOT` where the n-gram would begin before the boundary that precedes its text.
         """
-        keys = [chain(np.full(len(self.hashes), ROOT, np.uint64), self.hashes)]
+        keys = [self.hashes]
         while len(keys) < order:
             contexts = self.context_keys(keys)
             keys.append(np.where(contexts == ROOT, np.uint64(ROOT), chain(contexts, self.hashes)))
@@ -90,9 +90,8 @@ class BackoffAutomaton:
         """
         size, lead = len(tokens.hashes), self.order - 1
         lane_starts = np.arange(0, size, _STEPS_PER_LANE)
-        word_keys = chain(np.full(size, ROOT, np.uint64), tokens.hashes)
-        is_known, word_states = self._find(word_keys)
-        word_keys[~is_known] = ROOT
+        is_known, word_states = self._find(tokens.hashes)
+        word_keys = np.where(is_known, tokens.hashes, np.uint64(ROOT))
         word_states["weight"][~is_known] = self.unknown_weight
 
         keys, states = np.full(len(lane_starts), ROOT, np.uint64), np.zeros(len(lane_starts), word_states.dtype)

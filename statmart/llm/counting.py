@@ -22,13 +22,18 @@ Columns = Sequence[np.ndarray]
 
 
 def count_keys(
-    docs: DataFrame, extract: Callable[[pa.Array], Columns], names: Sequence[str], min_count: int = 1
+    docs: DataFrame,
+    extract: Callable[[pa.Array], Columns],
+    names: Sequence[str],
+    min_count: int = 1,
+    rehash: Callable[[Columns], np.ndarray] | None = None,
 ) -> DataFrame:
     """Count the keys that `extract` finds in the texts, and return those seen `min_count` times or more.
 
     `extract` gives one unsigned 64-bit column per name: a hash first, then anything that the hash determines.
     The result has these columns and ``count``. Tasks add up their own keys and ship them as compressed arrays,
-    one per range of hashes, so a frequent key weighs no more on its reducer than a rare one.
+    one per range of hashes, so a frequent key weighs no more on its reducer than a rare one. If `rehash` can
+    compute the hash from the other columns, only those are shipped.
     """
     shards = 8 * shuffle_partitions(docs.sparkSession)
     shard_starts = np.arange(shards, dtype=np.uint64) * (2**64 // shards)
@@ -39,13 +44,18 @@ def count_keys(
         for table in map(_add_up, _buffered(counted)):
             bounds = np.append(np.searchsorted(table[0], shard_starts), len(table[0]))
             filled = np.flatnonzero(np.diff(bounds))
-            yield [filled, [[pack(column[bounds[i] : bounds[i + 1]]) for column in table] for i in filled]]
+            shipped = table[1:] if rehash else table
+            yield [filled, [[pack(column[bounds[i] : bounds[i + 1]]) for column in shipped] for i in filled]]
+
+    def received(packed: pa.ListScalar) -> Columns:
+        columns = [unpack(column, np.uint64) for column in packed.as_py()]
+        return [rehash(columns), *columns] if rehash else columns
 
     def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["columns"]))
         for _, parts in groupby(rows, key=lambda row: row[0]):
             total = []
-            for buffer in _buffered([unpack(column, np.uint64) for column in part.as_py()] for _, part in parts):
+            for buffer in _buffered(received(part) for _, part in parts):
                 total = [_add_up(total + buffer)]
             frequent = total[0][-1] >= min_count
             yield [column[frequent] for column in total[0]]

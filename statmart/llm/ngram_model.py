@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import offsets_of, row_sums, sorted_sets, to_lists
+from statmart.llm.arrays import chain, offsets_of, row_sums, sorted_sets, to_lists
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
 from statmart.llm.counting import BloomFilter, count_floor, count_keys
 from statmart.llm.frames import annotate, attach, row_key, stored, unused_name
@@ -128,12 +128,16 @@ def _count_ngrams(docs: DataFrame, length: int, frequent: BloomFilter, min_count
 
     An n-gram is no more frequent than its parts, so only those whose two parts may be `frequent` are counted.
     """
+    # A bigram's failure arc leads to its last word.
+    names = ["key", "context", "failure"] if length == 2 else ["key", "context", "word", "failure"]
 
     def extract(texts: pa.Array) -> list[np.ndarray]:
         tokens = Tokens.of(texts)
         *shorter, keys = tokens.ngram_keys(length)
         may_be_frequent = frequent.may_hold(shorter[-1])
         counted = np.flatnonzero(may_be_frequent & np.roll(may_be_frequent, 1) & (keys != ROOT))
-        return [keys[counted], tokens.context_keys(shorter)[counted], shorter[-1][counted]]
+        columns = [keys, tokens.context_keys(shorter), tokens.hashes, shorter[-1]]
+        return [column[counted] for column in columns[: len(names)]]
 
-    return count_keys(docs, extract, ["key", "context", "failure"], min_count)
+    counts = count_keys(docs, extract, names, min_count, rehash=lambda columns: chain(*columns[:2]))
+    return counts.drop("word")
