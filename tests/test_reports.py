@@ -63,7 +63,11 @@ def test_a_state_missing_from_a_funds_next_year_is_a_gap(spark, make_source):
 @pytest.mark.parametrize(
     ("job", "damage", "expected"),
     [
-        (checks.staging_checks, {"cp_datos": [area(year=None)] * 2}, [("stg_cp__datos", "anio", "not_null", 2, "error")]),
+        (
+            checks.staging_checks,
+            {"cp_datos": [area(year=None)] * 2},
+            [("stg_cp__datos", "anio", "not_null", 2, "error")],
+        ),
         (
             checks.intermediate_checks,
             {"ce_datos": [cell(), cell()]},
