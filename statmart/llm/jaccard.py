@@ -168,8 +168,8 @@ def _distinct_sets(profiles: DataFrame, sets_per_tile: int) -> DataFrame:
     )
     share_of_tile = F.greatest(F.col("size"), F.lit(_SHINGLES_PER_TILE // sets_per_tile))
     tiles = F.ceil(F.sum(share_of_tile) / _SHINGLES_PER_TILE).alias("tiles")
-    tiled = with_group_aggregates(sets, "family", tiles).withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles")))
-    return tiled.drop("tiles").withColumn("set_id", F.monotonically_increasing_id())
+    names = {"tile": F.pmod(F.xxhash64("digest"), F.col("tiles")), "set_id": F.monotonically_increasing_id()}
+    return with_group_aggregates(sets, "family", tiles).withColumns(names).drop("tiles")
 
 
 def _candidate_families(profiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import SortedHashes, row_numbers, row_sums, sorted_sets, starts_run, to_lists, unsigned
+from statmart.llm.arrays import SortedHashes, row_numbers, sorted_sets, starts_run, to_lists, unsigned
 from statmart.llm.frames import annotate, map_batches, one_text_in, slices, stored, unused_name
 from statmart.llm.words import ALPHANUMERIC, Words, utf8_bytes
 

@@ -16,7 +16,7 @@ ODD_ROWS = [
     (9001, ""),
     (9002, " \t\n\n\r "),
     (9003, "Solo"),
-    (9004, "ÉCOLE ΟΔΟΣ İstanbul é ß 😀😀 中文 a b c\u0085d\x1ce\x00f"),
+    (9004, "ÉCOLE ΟΔΟΣ İstanbul e\u0301 ß 😀😀 中文 a\u00a0b\u2003c\u0085d\x1ce\x00f"),
     (9005, "it's  <|endoftext|> we'll,  go... 3.14,\n\n  x \n"),
     (9006, "one row that comes twice"),
     (9006, "one row that comes twice"),

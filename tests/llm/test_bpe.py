@@ -11,7 +11,7 @@ from statmart.llm.tokenizer_files import load_tokenizer
 from tests.frames import bag, frame
 from tests.llm.corpus import ODD_ROWS, documents
 
-PIECES = [*"ab Σς'.,1\n\t ́ é😀", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "The", "  "]
+PIECES = [*"ab Σς'.,1\n\t\u00a0\u0301\u2028é😀", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "The", "  "]
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,7 @@ def test_a_language_that_was_never_learnt_is_rejected(spark, identifier):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, identifier):
-    docs = documents(spark, [*ODD_ROWS, (1, "12 ?! ́ 😀")]).withColumn("score", F.lit("mine"))
+    docs = documents(spark, [*ODD_ROWS, (1, "12 ?! \u0301 😀")]).withColumn("score", F.lit("mine"))
     rows = identifier.identify(docs).collect()
     undetermined = {(row.doc_id, row.score, row.rejected) for row in rows if row.lang_pred == "und"}
     assert undetermined == {(doc_id, 0.0, True) for doc_id in (1, 9000, 9001, 9002)}

@@ -20,7 +20,7 @@ from statmart.llm.tokenizer_files import load_tokenizer, read_definition
 from tests.frames import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary
 
-PIECES = [*"ab    '.,!1\n\t\r\x1c\u0085  　᠎​àé😀", "'s", "'ll", "<|endoftext|>", "The"]
+PIECES = [*"ab    '.,!1\n\t\r\x1c\u0085\u00a0\u2003\u3000\u180e\u200bàé😀", "'s", "'ll", "<|endoftext|>", "The"]
 
 
 @pytest.fixture(scope="module")
