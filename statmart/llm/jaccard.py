@@ -40,46 +40,76 @@ from statmart.llm.frames import annotate, attach, map_batches, row_key, stored,
 from statmart.llm.set_relations import Tile, prefix_lengths, probe_lists, summarize_links
 from statmart.llm.words import NON_SPACE, Words
 
-_CLASS_SHIFT = 60
+_CLASS_SHIFT = 59
+_REPEATED_CLASSES = 12
+_UNREPEATED_CLASSES = 2 ** (64 - _CLASS_SHIFT) - _REPEATED_CLASSES
 _SHINGLES_PER_TILE = 2**18
 
 
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every `width` consecutive words of each text, or of all words of a shorter one, as a ragged array."""
-    words = Words.of(texts, NON_SPACE)
-    # Zeros after each text keep its last shingle, if that is short, clear of the next text.
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
-    sums = padded[: len(padded) - width + 1].copy()
-    for shift in range(1, width):
-        sums *= GOLDEN_GAMMA
-        sums += padded[shift : shift + len(sums)]
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return mix(sums[ranges(words.offsets[:-1] + width * np.arange(len(counts)), counts)]), offsets_of(counts)
+@dataclass(frozen=True)
+class _Shingles:
+    """Every `width` consecutive words of some texts, or all words of a shorter one."""
+
+    words: Words
+    width: int
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.maximum(self.words.counts - self.width + 1, self.words.counts > 0)
+
+    def hashes(self, word_hashes: np.ndarray) -> np.ndarray:
+        return mix(self.polynomials(word_hashes, GOLDEN_GAMMA))
+
+    def polynomials(self, of_words: np.ndarray, base: int) -> np.ndarray:
+        """Read the values of each shingle's words as the digits of a number."""
+        # Zeros after each text keep its last shingle, if that is short, clear of the next text.
+        padded = np.insert(of_words, np.repeat(self.words.offsets[1:], self.width), 0)
+        sums = padded[: len(padded) - self.width + 1].copy()
+        for shift in range(1, self.width):
+            sums *= base
+            sums += padded[shift : shift + len(sums)]
+        return sums[ranges(self.words.offsets[:-1] + self.width * np.arange(len(self.counts)), self.counts)]
 
 
 @dataclass(frozen=True)
 class _Shingler:
-    """Turns texts into sorted sets of tokens. A token is a shingle's frequency class, then 60 bits of its hash."""
+    """Turns texts into sorted sets of tokens. A token is a shingle's frequency class, then 59 bits of its hash.
+
+    A fixed table of counters tells which words and shingles are frequent. It cannot rank the other shingles of a
+    large corpus, so those take the lower classes by how common their words are.
+    """
 
     width: int
-    classes: np.ndarray
+    levels: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, width: int, counter_bits: int) -> _Shingler:
-        """Class 0 holds the counters that chance collisions explain; each class above covers a factor of four."""
-        counts = hashed_counts(docs, lambda texts: shingle_hashes(texts, width)[0], counter_bits)
-        classes = np.zeros(len(counts), np.uint8)
+        """Level 0 holds the counters that chance collisions explain; each level above covers a factor of four."""
+
+        def words_and_shingles(texts: pa.Array) -> np.ndarray:
+            words = Words.of(texts, NON_SPACE)
+            word_hashes = words.hashes()
+            return np.append(word_hashes, _Shingles(words, width).hashes(word_hashes))
+
+        counts = hashed_counts(docs, words_and_shingles, counter_bits)
+        levels = np.zeros(len(counts), np.uint8)
         noise = counts.mean() + 4 * counts.mean() ** 0.5 + 4
-        for level in range(15):
-            if (bound := int(noise * 4**level)) >= counts.max():
-                break
-            classes += counts > bound
-        return cls(width, classes)
+        for level in range(_REPEATED_CLASSES):
+            levels += counts > min(int(noise * 4**level), 2**32 - 1)
+        return cls(width, levels)
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offsets = shingle_hashes(texts, self.width)
-        classes = self.classes.take((hashes & (len(self.classes) - 1)).view(np.int64))
-        return sorted_sets(classes.astype(np.uint64) << _CLASS_SHIFT | hashes >> (64 - _CLASS_SHIFT), offsets)
+        shingles = _Shingles(Words.of(texts, NON_SPACE), self.width)
+        word_hashes = shingles.words.hashes()
+        hashes = shingles.hashes(word_hashes)
+        levels = self._levels_of(hashes)
+        by_words = 2 * shingles.polynomials(self._levels_of(word_hashes).astype(np.int32), 1) // self.width
+        classes = np.where(levels > 0, _UNREPEATED_CLASSES - 1 + levels, np.minimum(by_words, _UNREPEATED_CLASSES - 1))
+        tokens = classes.astype(np.uint64) << _CLASS_SHIFT | hashes >> (64 - _CLASS_SHIFT)
+        return sorted_sets(tokens, offsets_of(shingles.counts))
+
+    def _levels_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self.levels.take((hashes & (len(self.levels) - 1)).view(np.int64))
 
     def profiles(self, texts: pa.Array, threshold: Fraction) -> list:
         """Each set's size, digest, family and prefix.
