@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.frames import stored, with_group_aggregates
+from statmart.llm.frames import stored_narrow, with_group_aggregates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("one", "other")
     links = _stored_links(ends.select(F.greatest("one", "other"), F.least("one", "other")))
     while True:
-        nodes = stored(_rooted_nodes(links))
+        nodes = stored_narrow(_rooted_nodes(links))
         if nodes.where("unsettled").isEmpty():
             return links
         links = _stored_links(_small_star(_stored_links(_large_star(links, nodes))))
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _stored_links(pairs: DataFrame) -> DataFrame:
     links = pairs.toDF("node", "root").where(F.col("node") != F.col("root"))
-    return stored(links.distinct())
+    return stored_narrow(links.distinct())
 
 
 def _rooted_nodes(links: DataFrame) -> DataFrame:

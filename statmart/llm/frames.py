@@ -23,6 +23,8 @@ SLICE_BYTES = 2**19
 # Spark's default lets a batch of long texts take hundreds of megabytes, across the copies on its way to Python.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
+_FILES_PER_CORE = 3
+
 _STEP_SETTINGS = {
     # Once a step's result is stored nothing reads its shuffle files again, so executors may release them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -42,13 +44,18 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def stored_narrow(df: DataFrame) -> DataFrame:
+    """`stored`, in a few files per core, for ids and counts; a session's partitions are sized for whole texts."""
+    return stored(df.coalesce(_FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism))
+
+
 def with_group_aggregates(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Give each row aggregates of all rows with its `key`, without bringing a large group into one task.
 
     The aggregates are stored first. Adaptive execution splits a hot key only where both sides of a join come
     straight from a shuffle.
     """
-    return df.join(stored(df.groupBy(key).agg(*aggregates)), key)
+    return df.join(stored_narrow(df.groupBy(key).agg(*aggregates)), key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

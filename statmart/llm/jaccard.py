@@ -36,7 +36,16 @@ from statmart.llm.arrays import (
 )
 from statmart.llm.components import connected_components
 from statmart.llm.counting import hashed_counts
-from statmart.llm.frames import annotate, attach, map_batches, row_key, stored, unused_name, with_group_aggregates
+from statmart.llm.frames import (
+    annotate,
+    attach,
+    map_batches,
+    row_key,
+    stored,
+    stored_narrow,
+    unused_name,
+    with_group_aggregates,
+)
 from statmart.llm.set_relations import Tile, prefix_lengths, probe_lists, summarize_links
 from statmart.llm.words import NON_SPACE, Words
 
@@ -152,8 +161,8 @@ def jaccard_join(
     schema = "size long, digest binary, family long, prefix array<long>"
     profiles = stored(annotate(keyed, lambda batch: shingler.profiles(batch["text"], ratio), schema, drop=["text"]))
 
-    sets = stored(_distinct_sets(profiles, sets_per_tile))
-    pairs = stored(_candidate_families(profiles, sets, ratio))
+    sets = stored_narrow(_distinct_sets(profiles, sets_per_tile))
+    pairs = stored_narrow(_candidate_families(profiles, sets, ratio))
     links = stored(_verified_links(pairs, stored(_tiles(keyed, sets, pairs, shingler)), ratio))
 
     components = connected_components(links.select("set_id", "reaches")).toDF("set_id", "component")
@@ -167,7 +176,7 @@ def jaccard_join(
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
     )
     firsts = F.min("doc_id").alias("component_id"), F.min("doc").alias("first_doc")
-    found = with_group_aggregates(stored(grouped), "component", *firsts).drop("doc", "doc_id")
+    found = with_group_aggregates(stored_narrow(grouped), "component", *firsts).drop("doc", "doc_id")
     return profiles.join(found, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -185,13 +194,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     firsts = jaccard_join(docs, width, threshold, **tuning).where("doc = first_doc")
     key = unused_name(docs, "first_doc")
-    marked = attach(docs, stored(firsts.select("doc", "first_doc").distinct()), key)
+    marked = attach(docs, stored_narrow(firsts.select("doc", "first_doc").distinct()), key)
     return marked.where(F.col(key).isNotNull()).dropDuplicates([key]).drop(key)
 
 
 def _distinct_sets(profiles: DataFrame, sets_per_tile: int) -> DataFrame:
     """One row per non-empty set: its first document, its number of ``copies``, and its ``tile`` in its family."""
-    sets = stored(
+    sets = stored_narrow(
         profiles.where("size > 0")
         .groupBy("digest", "family", "size")
         .agg(F.min("doc").alias("doc"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.arrays import GOLDEN_GAMMA, SortedHashes, mix, offsets_of, ranges, row_sums, to_lists
-from statmart.llm.frames import annotate, map_batches, one_text_in, slices, stored
+from statmart.llm.frames import annotate, map_batches, one_text_in, slices, stored, stored_narrow
 
 UNDETERMINED = "und"
 _SPACE, _BEFORE_TEXT = 0x20, 0x02
@@ -183,7 +183,8 @@ class LanguageIdentifier:
         labelled = docs.where(F.col("lang").isNotNull()).select(
             F.col("lang").cast("string"), "text", one_text_in(_CALIBRATION_FOLDS).alias("aside")
         )
-        languages, ngrams, counts, counts_aside = _bounded_counts(stored(_count_ngrams(labelled, order)), max_weights)
+        counted = stored_narrow(_count_ngrams(labelled, order))
+        languages, ngrams, counts, counts_aside = _bounded_counts(counted, max_weights)
         trial = cls(languages, KneserNey.estimate(ngrams, counts - counts_aside), np.full(len(languages), np.inf))
         calibrated = trial._calibrated(labelled.where("aside").select("text"), false_rejections)
         return replace(calibrated, models=KneserNey.estimate(ngrams, counts))

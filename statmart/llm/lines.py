@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.components import connected_components
-from statmart.llm.frames import attach, row_key, stored, unused_name, with_group_aggregates
+from statmart.llm.frames import attach, row_key, stored, stored_narrow, unused_name, with_group_aggregates
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHES = 2
@@ -42,7 +42,7 @@ def deduplicate_lines(
         raise ValueError(f"blocks must be 2, 4, 8 or 16, not {blocks}")
     occurrences = stored(line_signatures(docs))
     place = F.struct("doc", "position")
-    distinct = stored(
+    distinct = stored_narrow(
         occurrences.groupBy("content", "simhash").agg(F.min(place).alias("line"), F.count("*").alias("copies"))
     )
     repeats = occurrences.join(distinct.where("copies > 1"), ["content", "simhash"]).where(place != F.col("line"))
@@ -138,13 +138,13 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
     first_groups = connected_components(links(led))
 
     followers = led.where(F.col("line") != F.col("other_line"))
-    grouped = stored(
+    grouped = stored_narrow(
         followers.join(first_groups.toDF("line", "root"), "line", "left").select(
             "bucket", "line", "simhash", F.coalesce("root", "line").alias("group")
         )
     )
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = stored(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group")))
+    largest = stored_narrow(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group")))
     outsiders = grouped.join(largest, ["bucket", "group"], "left_anti")
     apart = outsiders.join(_as_other(grouped), "bucket").where(F.col("group") != F.col("other_group"))
     return connected_components(links(apart).union(first_groups))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from statmart.llm.arrays import chain, offsets_of, row_sums, sorted_sets, to_lists
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
 from statmart.llm.counting import BloomFilter, count_floor, count_keys
-from statmart.llm.frames import annotate, attach, row_key, stored, unused_name
+from statmart.llm.frames import annotate, attach, row_key, stored, stored_narrow, unused_name
 
 
 @dataclass(frozen=True)
@@ -67,19 +67,19 @@ class NgramModel:
             ngrams = stored(_count_ngrams(docs, length, frequent, cutoff))
             kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
             contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
-            contexts = stored(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
+            contexts = stored_narrow(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
             finished.append(level.join(contexts.selectExpr("context AS key", "left_over"), "key", "left"))
 
             shorter = level.select("key", "probability").toDF("failure", "shorter")
             interpolated = (F.col("count") - discount) / F.col("total") + F.col("left_over") * F.col("shorter")
             level = ngrams.join(contexts, "context").join(shorter, "failure")
-            level = stored(level.select("key", "failure", "count", interpolated.alias("probability")))
+            level = stored_narrow(level.select("key", "failure", "count", interpolated.alias("probability")))
 
         states = level.withColumn("left_over", F.lit(1.0))
         for lower in finished:
             states = states.unionByName(lower.fillna({"left_over": 1.0}))
         weights = [F.log10(name).cast("float") for name in ("probability", "left_over")]
-        states = stored(states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS))
+        states = stored_narrow(states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS))
         return cls(states, order, tokens, vocabulary, pseudo_count)
 
     def score(self, docs: DataFrame, resident_states: int = 2**21) -> DataFrame:
