@@ -15,6 +15,7 @@ from statmart.sources.catalog import list_tables, register_raw
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
 from statmart.sources.raw import read_raw
 from statmart.sources.schemas import PUBLISHED_TABLES
+from statmart.sources.scratch import materialize
 
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -73,5 +74,6 @@ def source_freshness(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(F.col("date").isNull()).alias("undated_lines"),
         F.max("date").alias("newest_date"),
     )
-    newest_of_all = lines.select("fecha_publicacion").distinct().agg(F.max(date))
+    funds = materialize(funds)
+    newest_of_all = funds.agg(F.max("newest_date"))
     return funds.withColumn("days_behind", F.datediff(newest_of_all.scalar(), "newest_date"))

@@ -24,6 +24,7 @@ _VIOLATION_LISTS = ("check_not_null", "check_unique", "check_accepted_values", "
 FAILING_ROWS = {
     "checked_build": "status <> 'ok'",
     "publish_checked": "NOT published",
+    "audit_stored_marts": "status = 'error'",
     **dict.fromkeys(_CHECK_REPORTS, "status = 'error'"),
     **dict.fromkeys(_VIOLATION_LISTS, "true"),
 }

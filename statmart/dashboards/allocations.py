@@ -9,22 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.dashboards.base import (
-    PAGE_SIZE,
-    Chart,
-    Dashboard,
-    Filter,
-    chart_table,
-    cross_filtered,
-    joined_in_order,
-    over,
-)
+from statmart.dashboards.base import PAGE_SIZE, Chart, Dashboard, Filter, chart_table, joined_in_order, over
 from statmart.models.allocations import BRANCH_TYPES, labelled_lines
 from statmart.operators.ranking import paginate, rank_axis, top_rows
-from statmart.operators.reshape import pivot_series, series_matrix, unpack
+from statmart.operators.reshape import pivot_series, series_cells, series_matrix, stack, unpack
 from statmart.operators.selection import Selection, facet_values, search_rows, select_rows
 from statmart.plans.lineage import Tables
 from statmart.sources.measures import MONTHS
@@ -45,6 +36,7 @@ SAVED_VIEWS: Mapping[str, Selection] = {
 
 HEADING_LIMIT = 50
 NATIONAL_FROM = 6
+DEFAULT_PICKS = 3
 
 CHARTS = {
     "dof_by_branch_type": Chart(("tipo_ramo", "anio"), limit=50),
@@ -57,10 +49,14 @@ CHARTS = {
         sort_by=("anio", "mes_numero"),
     ),
 }
+GRAPHS = {name: chart.keys for name, chart in CHARTS.items() if name != "dof_detail"}
 
 
 class AllocationsDashboard(Dashboard):
-    """Sums over the monthly fact. Where that is not stored, the lines are summed before their months become rows."""
+    """Sums over the monthly fact. Where that is not stored, the lines are summed before their months become rows.
+
+    Only rows with the `picked` values count, whatever the filters select.
+    """
 
     filters = (
         Filter("anio", default=(2025,)),
@@ -70,20 +66,25 @@ class AllocationsDashboard(Dashboard):
         Filter("mes_nombre"),
     )
 
-    def __init__(self, tables: Tables, aggregate: str = "sum"):
+    def __init__(self, tables: Tables, aggregate: str = "sum", picked: Selection | None = None):
         super().__init__(aggregate)
         self._tables = tables
+        self._picked = picked or {}
 
     def sums(self, keys: Sequence[str], active: Selection) -> DataFrame:
+        def narrowed(rows: DataFrame, by_month: bool) -> DataFrame:
+            for column, values in [*active.items(), *self._picked.items()]:
+                if (column in _MONTH_COLUMNS) == by_month:
+                    rows = select_rows(rows, **{column: values})
+            return rows
+
         if self._tables.is_stored(FACT):
-            rows = select_rows(self._tables[FACT], **active)
+            rows = select_rows(select_rows(self._tables[FACT], **active), **self._picked)
             return rows.groupBy(*keys).agg(self.aggregate.of("monto").alias("total"))
         lines = labelled_lines(self._tables["fct_asignaciones_federales"], self._tables["dim_entidades"])
-        lines = select_rows(lines, **{column: active[column] for column in active if column not in _MONTH_COLUMNS})
-        groups = lines.groupBy(*(key for key in keys if key not in _MONTH_COLUMNS))
+        groups = narrowed(lines, by_month=False).groupBy(*(key for key in keys if key not in _MONTH_COLUMNS))
         months = unpack(groups.agg(self.aggregate.partials(MONTHS).alias("monto")), "monto", MONTHS, *_MONTH_COLUMNS)
-        rows = select_rows(months, mes_nombre=active.get("mes_nombre", ()))
-        return rows.groupBy(*keys).agg(self.aggregate.merged("monto").alias("total"))
+        return narrowed(months, by_month=True).groupBy(*keys).agg(self.aggregate.merged("monto").alias("total"))
 
     def options(self, selection: Selection | None = None) -> DataFrame:
         """Every filter's options as `filter_name` and `option_value`."""
@@ -102,9 +103,7 @@ def dof_heading(
     """Compose the caption of each named selection: its states by name, or 'Nacional' from six on."""
     states = _dashboard(spark, source, warehouse).states_in(selections)
     listed = top_rows(states, ["nombre_entidad"], HEADING_LIMIT, per=["selection"])
-    state_count = F.count("*")
-    caption = F.when(state_count >= NATIONAL_FROM, "Nacional").otherwise(joined_in_order("nombre_entidad"))
-    captions = listed.groupBy("selection").agg(state_count.alias("state_count"), caption.alias("caption"))
+    captions = listed.groupBy("selection").agg(F.count("*").alias("state_count"), _caption())
     names = inline_table(spark, [[name] for name in selections], "selection string")
     return names.join(captions, "selection", "left").fillna({"state_count": 0, "caption": ""})
 
@@ -212,7 +211,7 @@ def dof_yearly_matrix(
 ) -> DataFrame:
     """Lay out the chart of branch types for plotting: a row per type, a column per selected year that has data."""
     bars = dof_by_branch_type(spark, source, warehouse, selection, aggregate)
-    return pivot_series(bars, ["tipo_ramo"], ["anio"], "total")
+    return pivot_series(bars, "tipo_ramo", ["anio"], "total")
 
 
 def dof_monthly_matrix(
@@ -224,16 +223,59 @@ def dof_monthly_matrix(
 ) -> DataFrame:
     """Lay out the monthly series for plotting: a row per month, a column per year and branch type that has data."""
     points = dof_monthly_series(spark, source, warehouse, selection, aggregate)
-    return pivot_series(points, ["mes_numero"], ["anio", "tipo_ramo"], "total")
+    return pivot_series(points, "mes_numero", ["anio", "tipo_ramo"], "total")
+
+
+def dof_chart_series(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    graphs: Mapping[str, Sequence[str]] = GRAPHS,
+) -> DataFrame:
+    """Lay out graphs of all allocations as tables with a column for each series that occurs in the data.
+
+    `graphs` gives each table's axis and then its series columns. A table is exposed in wide form as the view
+    ``<name>_series``; the result lists the cells of all of them, empty ones included.
+    """
+    dashboard, cells = _dashboard(spark, source, warehouse), {}
+    for name, (axis, *series) in graphs.items():
+        totals = dashboard.totals([axis, *series], over(ALL_STATES_AND_YEARS, selection))
+        wide = pivot_series(totals, axis, series, "total")
+        wide.createOrReplaceTempView(f"{name}_series")
+        cells[name] = series_cells(wide)
+    return stack(cells, "chart")
 
 
 def dof_cross_filter(
-    spark: SparkSession, source: str, warehouse: str | None = None, selection: Selection | None = None, funds: int = 3
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    selection: Selection | None = None,
+    picked_in: str = "dof_by_fund",
+    picks: Sequence | None = None,
 ) -> DataFrame:
-    """Compare the states counting only the largest `funds`, as if those were picked in the fund chart."""
-    chart = CHARTS["dof_by_state"]
-    cells = _dashboard(spark, source, warehouse).totals(["fondo", *chart.keys], over(ALL_STATES, selection))
-    return cross_filtered(cells, "fondo", funds, chart)
+    """Compute all six charts for all states, letting the values picked in one chart filter the five others.
+
+    `picks` are values on the axis of the chart `picked_in`; by default the three with the greatest sums. An
+    empty pick filters nothing.
+    """
+    if picked_in not in CHARTS:
+        raise ValueError(f"nothing can be picked in {picked_in!r}; the charts are {list(CHARTS)}")
+    tables, selection, axis = Tables(spark, source, warehouse), over(ALL_STATES, selection), CHARTS[picked_in].keys[0]
+    whole = AllocationsDashboard(tables)
+    if picks is None:
+        offered = whole.totals([axis], selection).dropna(subset=axis)
+        picks = [row[axis] for row in top_rows(offered, ["-total", axis], DEFAULT_PICKS).collect()]
+    narrowed = AllocationsDashboard(tables, picked={axis: picks})
+
+    states = top_rows(narrowed.totals(["nombre_entidad"], selection), ["nombre_entidad"], HEADING_LIMIT)
+    heading = states.agg(_caption()).selectExpr("1L AS ordinal", "caption AS label", "double(NULL) AS total")
+    charts = {"dof_heading": heading}
+    for name, chart in CHARTS.items():
+        dashboard = whole if name == picked_in else narrowed
+        charts[name] = dashboard.chart(chart, selection).select("ordinal", chart.label(), "total")
+    return stack(charts, "chart")
 
 
 def dof_dashboard_refresh(
@@ -254,3 +296,8 @@ def dof_dashboard_refresh(
 
 def _dashboard(spark: SparkSession, source: str, warehouse: str | None, aggregate: str = "sum") -> AllocationsDashboard:
     return AllocationsDashboard(Tables(spark, source, warehouse), aggregate)
+
+
+def _caption() -> Column:
+    names = joined_in_order("nombre_entidad")
+    return F.when(F.count("*") >= NATIONAL_FROM, "Nacional").otherwise(names).alias("caption")

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.concurrency import run_side_by_side
-from statmart.dashboards.base import PAGE_SIZE, Chart, chart_table, cross_filtered, joined_in_order, over
+from statmart.dashboards.base import PAGE_SIZE, Chart, chart_table, joined_in_order, over
 from statmart.dashboards.economic_data import DIMENSIONS, FACT, EconomicDashboard
 from statmart.functions.text import as_label
-from statmart.operators.ranking import paginate
-from statmart.operators.selection import Selection, search_rows
+from statmart.operators.ranking import paginate, top_rows
+from statmart.operators.selection import Selection, cross_filter, search_rows
 from statmart.plans.lineage import Tables
 from statmart.sources.warehouse import Warehouse
 
@@ -152,7 +152,11 @@ def ce_cross_filter(
     """Rank the municipalities counting only the largest `sectors`, as if picked in the sector chart."""
     chart = CHARTS["ce_by_municipality"]
     cells = _dashboard(spark, source, warehouse).totals(["descripcion_sector", *chart.keys], selection)
-    return cross_filtered(cells, "descripcion_sector", sectors, chart)
+    cells = cells.where(F.col("descripcion_sector").isNotNull())
+    total = F.sum("total").alias("total")
+    picked = top_rows(cells.groupBy("descripcion_sector").agg(total), CHARTS["ce_by_sector"].order, sectors)
+    kept = cross_filter(cells, picked, ["descripcion_sector"])
+    return top_rows(kept.groupBy(*chart.keys).agg(total), chart.order, chart.limit)
 
 
 def ce_dashboard_refresh(

@@ -11,9 +11,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from statmart.analysis import adhoc, audits, listings, profiles, regional, revisions, sketches, violations
-from statmart.dashboards import allocations, economic
-from statmart.estimation import employment, forecast, residents, typology
+from statmart.analysis import adhoc, audits, industries, listings, profiles, regional, revisions, sketches, violations
+from statmart.dashboards import allocations, custom, economic
+from statmart.estimation import deprivation, employment, forecast, residents, typology
 from statmart.plans import builds, checks, incremental, marts, publishing, views
 from statmart.streaming import census, gazette
 
@@ -21,9 +21,9 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(builds, views, marts, checks, publishing, incremental),
-    *(economic, allocations),
-    *(profiles, violations, audits, revisions, listings, adhoc, regional, sketches),
-    *(residents, typology, employment, forecast),
+    *(economic, allocations, custom),
+    *(profiles, violations, audits, revisions, listings, adhoc, regional, industries, sketches),
+    *(residents, typology, deprivation, employment, forecast),
     *(gazette, census),
 )
 

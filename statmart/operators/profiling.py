@@ -40,3 +40,12 @@ def profile_measures(df: DataFrame, by: Sequence[str], measures: Sequence[str],
     }
     profile = cells.groupBy(*by, "_place").agg(*(result.alias(key) for key, result in statistics.items()))
     return profile.select(*by, text_array(measures)[F.col("_place")].alias(name), *statistics)
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The numbers of rows `added` and `removed` between two versions of a table, as multisets of whole rows."""
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.selectExpr(
+        "coalesce(sum(greatest(_balance, 0)), 0) AS added", "coalesce(sum(greatest(-_balance, 0)), 0) AS removed"
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.columns import pack, text_array
-from statmart.functions.text import as_label
 
 MAX_SERIES = 1000
 
@@ -72,18 +71,29 @@ def series_matrix(df: DataFrame, axis: Sequence[str], series: Mapping[str, Colum
     return df.groupBy(*axis).agg(*cells)
 
 
-def pivot_series(df: DataFrame, axis: Sequence[str], series: Sequence[str], value: str) -> DataFrame:
+def pivot_series(df: DataFrame, axis: str, series: Sequence[str], value: str, unknown: str = "sin dato") -> DataFrame:
     """Turn rows with one `value` per axis value and series into a row per axis value and a column per series.
 
-    The series are those that have a value in the data, at most `MAX_SERIES`, in ascending order. Each is named
-    after its keys, joined by commas, with null as empty text.
+    The series are those that occur in the data, at most `MAX_SERIES`. Each is named after its keys, joined by
+    ``" | "`` and with `unknown` for null, and the columns are in the order of those names.
     """
-    named = df.where(F.col(value).isNotNull()).withColumn("_series", F.concat_ws(", ", *map(as_label, series)))
-    found = named.select(*series, "_series").distinct().orderBy(*map(F.asc_nulls_last, series)).take(MAX_SERIES + 1)
-    if len(found) > MAX_SERIES:
+    keys = (F.coalesce(F.col(key).cast("string"), F.lit(unknown)) for key in series)
+    named = df.withColumn("_series", F.concat_ws(" | ", *keys))
+    names = sorted(row[0] for row in named.select("_series").distinct().take(MAX_SERIES + 1))
+    if len(names) > MAX_SERIES:
         raise ValueError(f"{list(series)} make more than {MAX_SERIES} series; narrow the selection")
-    names = list(dict.fromkeys(row["_series"] for row in found))
-    return named.groupBy(*axis).pivot("_series", names).agg(F.max(value))
+    return named.groupBy(axis).pivot("_series", names).agg(F.max(value))
+
+
+def series_cells(wide: DataFrame) -> DataFrame:
+    """Every cell of a result of `pivot_series`, empty or not: `axis_value`, `series_no`, `series` and `total`."""
+    _, *names = wide.columns
+    places = [f"series_{number}" for number in range(len(names))]
+    cells = wide.toDF("axis", *places).select("axis", F.posexplode(pack(places).cast("array<double>")))
+    series = text_array(names)[F.col("pos")]
+    return cells.select(F.col("axis").cast("string"), F.col("pos") + 1, series, "col").toDF(
+        "axis_value", "series_no", "series", "total"
+    )
 
 
 def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:

@@ -7,14 +7,16 @@ not at all, so after a stop it is enough to run the job again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.concurrency import Result, run_side_by_side
+from statmart.operators.profiling import count_changes
 from statmart.operators.quality import REPORT_SCHEMA
 from statmart.plans.checks import Inspection, inspect_model, write_report
-from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Model, Tables
+from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Model, Tables, raw_inputs
+from statmart.sources.schemas import RAW_COLUMNS
 from statmart.sources.seeds import inline_table
 from statmart.sources.warehouse import Warehouse
 
@@ -29,11 +31,39 @@ def rebuild_marts(spark: SparkSession, source: str, warehouse: str | None = None
     Returns the numbers of rows and columns of each table as read back.
     """
     tables = Tables(spark, source)
-    row_counts = _build(MAIN_MODELS, tables, Warehouse(spark, warehouse))
+    row_counts = build_models(MAIN_MODELS, tables, Warehouse(spark, warehouse))
     sizes = [(name, rows, len(tables[name].columns)) for name, rows in row_counts.items()]
     return inline_table(spark, sizes, "table_name string, row_count bigint, column_count int")
 
 
+def refresh_changed_marts(
+    spark: SparkSession, source: str, warehouse: str | None = None, changed: Sequence[str] = tuple(RAW_COLUMNS)
+) -> DataFrame:
+    """Bring the stored star schema up to date after a delivery of the `changed` raw tables, and report what changed.
+
+    Only the marts that are built from one of those tables, or are not stored yet, are rebuilt. Versions are
+    compared as multisets of whole rows, so a row with a new label is one removal and one addition. The report
+    is also stored as ``audit.mart_changes``.
+    """
+    if unknown := sorted(set(changed) - set(RAW_COLUMNS)):
+        raise ValueError(f"no raw table {unknown}; the tables are {list(RAW_COLUMNS)}")
+    store = Warehouse(spark, warehouse)
+    tables = Tables(spark, source, store.root)
+
+    def refresh(name: str) -> tuple:
+        was_stored = tables.is_stored(name)
+        before = tables[name] if was_stored else tables.derive(name).limit(0)
+        is_stale = not was_stored or not raw_inputs(name).isdisjoint(changed)
+        added, removed = count_changes(before, tables.store(name, store)).first() if is_stale else (0, 0)
+        rows = before.count()
+        return name, is_stale, rows, rows + added - removed, added, removed
+
+    changes = _parents_first(spark, {name: model for name, model in MAIN_MODELS.items() if model.layout}, refresh)
+    counts = "rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint"
+    report = inline_table(spark, changes.values(), f"table_name string, refreshed boolean, {counts}")
+    return store.replace("audit.mart_changes", report)
+
+
 def checked_build(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Build and check all 24 models, stopping each branch at the first one that fails a check.
 
@@ -78,7 +108,7 @@ def compact_build(
     in the result.
     """
     tables, store = Tables(spark, source, seeds={"indicadores_clave": key_list}), Warehouse(spark, warehouse)
-    row_counts = _build(COMPACT_MODELS, tables, store)
+    row_counts = build_models(COMPACT_MODELS, tables, store)
     results = write_report("compact_checks", COMPACT_MODELS, tables, store).collect()
     summary = []
     for name, rows in row_counts.items():
@@ -87,7 +117,7 @@ def compact_build(
     return inline_table(spark, summary, "table_name string, row_count bigint, errors bigint, warnings bigint")
 
 
-def _build(models: Mapping[str, Model], tables: Tables, store: Warehouse) -> dict[str, int]:
+def build_models(models: Mapping[str, Model], tables: Tables, store: Warehouse) -> dict[str, int]:
     """Expose or store every model, and return the row counts of the stored ones."""
 
     def build(name: str) -> int | None:

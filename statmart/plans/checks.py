@@ -11,12 +11,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.operators.quality import ERROR, NO_ROWS, WARN, Check, check_report
 from statmart.plans.expectations import checks_of
-from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Tables
+from statmart.plans.lineage import COMPACT_MODELS, MAIN_MODELS, Tables, mart
 from statmart.sources.warehouse import Warehouse
 
+STORED_AUDIT = "audit.stored_marts"
+
 
 def staging_checks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Check years, levels and catalogue keys of the eight cleaned source tables."""
@@ -43,6 +46,21 @@ def compact_checks(spark: SparkSession, source: str, warehouse: str | None = Non
     return _report("compact_checks", COMPACT_MODELS, spark, source, warehouse)
 
 
+def audit_stored_marts(spark: SparkSession, source: str) -> DataFrame:
+    """Check the twelve marts as they are stored, and show which checks have got worse since the last audit.
+
+    Here `source` is the warehouse; no raw table is read and no mart changed. The first audit has no
+    `previous_failures`. Each audit replaces ``audit.stored_marts``.
+    """
+    store, key = Warehouse(spark, source), ["model", "column_name", "kind"]
+    marts = {name: store.read(mart(name)) for name, model in MAIN_MODELS.items() if model.layout}
+    report = check_report(marts, checks_of(marts))
+    previous = store.read(STORED_AUDIT) if store.current(STORED_AUDIT) else report.limit(0)
+    compared = report.join(previous.select(*key, F.col("failures").alias("previous_failures")), key, "left")
+    worsened = F.expr("(failures > previous_failures) IS TRUE AS worsened")
+    return store.replace(STORED_AUDIT, compared.select(*key, "previous_failures", "failures", "status", worsened))
+
+
 def write_report(name: str, models: Iterable[str], tables: Tables, store: Warehouse) -> DataFrame:
     """Run the checks of `models` and store the outcome as ``audit.<name>``."""
     return store.replace(f"audit.{name}", check_report(tables, checks_of(models)))

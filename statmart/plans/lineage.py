@@ -107,6 +107,11 @@ COMPACT_MODELS = {
 MODELS = {**MAIN_MODELS, **COMPACT_MODELS}
 
 
+def raw_inputs(name: str) -> set[str]:
+    """The raw tables that a model is built from, directly or not."""
+    return {name} if name in RAW_COLUMNS else set().union(*map(raw_inputs, MODELS[name].inputs))
+
+
 def mart(name: str) -> str:
     """The name under which a model is stored."""
     return f"mart.{name}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statmart.analysis.adhoc import query_marts
 from statmart.cli import main
 from statmart.dashboards import allocations, economic
+from statmart.dashboards.custom import custom_chart
 from statmart.dashboards.economic_data import EconomicDashboard
 from statmart.operators.selection import select_rows
 from statmart.plans.builds import rebuild_marts
@@ -198,14 +199,42 @@ def test_series_are_taken_from_the_data_and_empty_ones_are_dropped(spark, make_s
     assert bag(years) == bag([("Participaciones", 1.0, 30.0), ("Aportaciones", None, 5.0)])
 
     months = allocations.dof_monthly_matrix(spark, source, selection={"anio": []})
-    assert months.columns == ["mes_numero", "2024, Participaciones", "2025, Aportaciones", "2025, Participaciones"]
+    assert months.columns == ["mes_numero", "2024 | Participaciones", "2025 | Aportaciones", "2025 | Participaciones"]
     assert bag(months) == bag([(1, 1.0, 5.0, 10.0), (2, None, None, 20.0)])
     assert allocations.dof_monthly_matrix(spark, source, selection={"anio": 1999}).collect() == []
 
 
-def test_picking_funds_filters_the_states(marts):
-    expected = [(1, "Jalisco", "Participaciones", 30.0), (2, "Nuevo León", "Participaciones", 7.0)]
-    assert bag(allocations.dof_cross_filter(*marts, funds=1)) == bag(expected)
+def test_a_graph_lists_its_empty_cells_and_is_exposed_in_wide_form(spark, make_source):
+    source = make_source(**extended(CLEAN, dof_asignaciones=[line(year=None, enero=0.0)]))
+    cells = allocations.dof_chart_series(spark, source, graphs={"states": ["nombre_entidad", "anio"]})
+    assert bag(cells.drop("chart")) == bag(
+        [
+            ("Jalisco", 1, "2025", 35.0),
+            ("Jalisco", 2, "sin dato", 0.0),
+            ("Nuevo León", 1, "2025", 7.0),
+            ("Nuevo León", 2, "sin dato", None),
+        ]
+    )
+    assert spark.table("states_series").columns == ["nombre_entidad", "2025", "sin dato"]
+    assert allocations.dof_chart_series(spark, source, selection={"anio": 1999}).collect() == []
+
+
+def test_a_pick_filters_every_chart_but_its_own(spark, marts, make_source):
+    for place_of_data in (marts, (spark, make_source(**CLEAN))):
+        rows = allocations.dof_cross_filter(*place_of_data, picked_in="dof_monthly_series", picks=[3]).collect()
+        assert sum(row.total for row in rows if row.chart == "dof_monthly_series") == 42.0
+        assert {row.total for row in rows if row.chart != "dof_monthly_series"} == {7.0, None}
+        assert ("dof_heading", 1, "Nuevo León", None) in rows
+
+
+def test_a_custom_chart_of_either_dataset(marts):
+    metrics = [("monto", "avg", "mean"), ("fondo", "count_distinct", "funds")]
+    overall = custom_chart(*marts, allocations.FACT, group_by=[], metrics=metrics)
+    assert overall.first().asDict() == {"mean": 10.5, "funds": 2}
+
+    jobs = custom_chart(*marts, selection={"indicador": "h001a", "nivel_geografico": "municipio"}, group_by=["anio"])
+    assert bag(jobs) == bag([(2024, 90.0, 45.0, 40.0, 50.0, 2, 2)])
+    assert scanned_columns(jobs) & set(ECONOMIC_MEASURES) == {"h001a"}
 
 
 def test_a_month_can_be_selected_while_the_lines_are_still_wide(spark, marts, make_source):

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from statmart.analysis.sketches import QUANTILES, approx_activity_reach, approx_block_quantiles
-from statmart.estimation import employment, forecast, typology
+from statmart.estimation import deprivation, employment, forecast, typology
 from statmart.estimation.residents import employment_raking
 from statmart.operators.raking import rake
 from statmart.specifications import Specifications
@@ -174,3 +175,29 @@ def test_forecasts_ignore_later_years_and_cover_new_funds(spark, make_source):
     assert [known.forecast, new.forecast] == [row.forecast for row in other]
     assert bag([(known.fondo, known.actual), (new.fondo, new.actual)]) == bag([("Fondo Uno", 1.0), (None, None)])
     assert 1 < new.forecast / new.previous < known.forecast / known.previous < 1.1
+
+
+def test_deprivation_is_the_first_principal_component_graded_in_fifths(spark, sample):
+    rows = by_sql(sample, "stg_cp__datos").query("anio == 2020 and nivel_geografico == 'manzana'")
+    rows = rows.query("pobtot > 0 and p_15ymas > 0 and tvivparhab > 0").set_index("id_fuente")
+    features = pd.DataFrame({name: rows.eval(rule) for name, rule in deprivation.FEATURES.items()}).dropna()
+    points = (features - features.mean()) / features.std(ddof=0)
+    weights = np.linalg.svd(points, full_matrices=False)[2][0]
+    weights *= np.sign(weights.sum())
+
+    found = deprivation.block_deprivation_index(spark, sample).toPandas().set_index("id_fuente")
+    assert sorted(found.index) == sorted(rows.index)
+    assert found.drop(points.index)[["score", "grade"]].isna().all(axis=None)
+    scored = found.loc[points.index]
+    np.testing.assert_allclose(scored.score, points @ weights, atol=1e-9)
+    assert (scored.grade == 1 + 5 * (scored.score.rank(method="min") - 1) // len(scored)).all()
+    np.testing.assert_allclose([row.weight for row in spark.table(deprivation.WEIGHTS).collect()], weights, atol=1e-9)
+
+
+@pytest.mark.parametrize(("complete_blocks", "expected"), [(0, []), (3, [(0.0, 1)] * 3)])
+def test_deprivation_without_complete_blocks_or_without_differences(spark, make_source, complete_blocks, expected):
+    measures = {name: 3.0 for rule in deprivation.FEATURES.values() for name in rule.split(" / ")}
+    block = area("14", "001", "0001", "0010", "001", **measures)
+    source = make_source(cp_datos=[block] * complete_blocks + [{**block, "psinder": None}])
+    found = deprivation.block_deprivation_index(spark, source).select("score", "grade")
+    assert bag(found) == bag([*expected, (None, None)])

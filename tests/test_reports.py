@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from statmart.analysis import audits, regional, revisions
+from statmart.analysis import audits, industries, regional, revisions
+from statmart.cli import EXIT_BAD_DATA, main
 from statmart.dashboards import allocations, economic
-from statmart.plans import checks
+from statmart.plans import builds, checks
 from statmart.plans.lineage import Tables, mart
 from statmart.sources.warehouse import Warehouse
 from tests.frames import bag
@@ -191,3 +192,38 @@ def test_both_refreshes_compute_every_chart_of_a_state(spark, make_source):
             ("dof_detail", "Nuevo León | 2025 | Participaciones | Fondo Uno | 3 | marzo", 7.0),
         ]
     )
+
+
+def test_a_refresh_touches_only_dependent_marts_and_an_audit_sees_what_it_broke(spark, make_source, warehouse):
+    store = Warehouse(spark, warehouse)
+    builds.rebuild_marts(spark, make_source(**CLEAN), warehouse)
+    first = checks.audit_stored_marts(spark, warehouse)
+    assert {row[3:] for row in first.collect()} == {(None, 0, "pass", False)}
+
+    delivered = make_source(**extended(CLEAN, ce_datos=[CLEAN["ce_datos"][0]], cp_datos=[area("19", pobtot=1.0)]))
+    changes = builds.refresh_changed_marts(spark, delivered, warehouse, ["ce_datos"])
+    assert bag(changes.where("refreshed")) == bag([("fct_censo_economico", True, 9, 10, 1, 0)])
+    assert [table for table in store.tables("mart") if store.current(table).number > 1] == [mart("fct_censo_economico")]
+
+    assert main(["audit_stored_marts", "--source", warehouse]) == EXIT_BAD_DATA
+    worsened = store.read(checks.STORED_AUDIT).where("worsened")
+    assert bag(worsened) == bag([("fct_censo_economico", "censo_economico_sk", "unique", 0, 1, "error", True)])
+
+
+def test_size_bands_share_their_sector_and_cover_part_of_its_total(spark, make_source):
+    rows = [cell("14", "002", band="1", ue=8.0, h001a=10.0, a111a=50.0), cell(band="7", ue=3.0, a111a=99.0)]
+    found = industries.size_band_structure(spark, make_source(**extended(CLEAN, ce_datos=rows)))
+    assert bag(found.drop("anio", "cve_ent", "codigo_sector")) == bag(
+        [("1", "Micro", 12.0, 10.0, 1, 5.0, 0.8, 0.5), ("7", None, 3.0, None, 1, None, 0.2, 0.5)]
+    )
+
+
+def test_classes_that_meet_in_a_municipality_are_related(spark, make_source):
+    classes = {"001": "1122", "002": "13", "003": "3", "004": "3"}
+    rows = [cell("14", town, f"46111{digit}", ue=1.0) for town, digits in classes.items() for digit in digits]
+    tree = [activity(f"46111{digit}", "Clase") for digit in "123"]
+    source = make_source(ce_datos=[*rows, cell("14", "004", "461112", ue=0.0)], ce_catalogos_actividades=tree)
+    assert sorted(industries.activity_colocation(spark, source).collect()) == [
+        (2024, "461111", "461112", 2, 1, 1, 0.5, 2.0),
+        (2024, "461111", "461113", 2, 3, 1, pytest.approx(1 / 3), pytest.approx(2 / 3)),
+    ]
