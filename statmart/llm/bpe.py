@@ -74,15 +74,8 @@ class WordTokenizer:
         key, ranks, rare = (unused_name(docs, name) for name in ("row_key", "ranks", "rare"))
         split = docs.withColumn(key, row_key()).withColumn("text", _words())
         ranker = _WordRanker(frequent["word"].combine_chunks())
-        rare_ids = stored(
-            ranker.rare_words(split.select(F.col(key).alias("doc"), "text"))
-            .select("doc", F.posexplode("words").alias("position", "word"))
-            .join(table.where(~is_frequent), "word")
-            .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
-            .toDF(key, rare)
-        )
-
+        rare_words = ranker.rare_words(split.select(F.col(key).alias("doc"), "text"))
+        rare_ids = _looked_up(rare_words, table.where(~is_frequent)).toDF(key, rare)
         pieces = self._piece_table() if decode else None
 
         def assemble(batch: pa.RecordBatch) -> list:
@@ -151,6 +144,14 @@ class _WordRanker:
             yield batch, words, (found + 1).astype(np.uint32), offsets
 
 
+def _looked_up(word_lists: DataFrame, table: DataFrame) -> DataFrame:
+    """Each distinct ``doc`` with the ids of its ``words``, in order. Storing the join frees its shuffle files."""
+    occurrences = word_lists.select("doc", F.posexplode("words").alias("position", "word"))
+    joined = stored(occurrences.join(table, "word").select("doc", "position", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    return stored(joined.groupBy("doc").agg(in_order["ids"].alias("ids")))
+
+
 def _ids_by_position(rank_rows: list[np.ndarray], frequent_ids: pa.ListArray, rare: pa.ListArray) -> tuple:
     """Each document's ids as a ragged array: by rank for frequent words, and from its `rare` list for the others."""
     ranks = np.concatenate(rank_rows)
