@@ -130,6 +130,7 @@ def test_partitions_are_swapped_emptied_and_appended_to(spark, warehouse):
     store.replace("lab.t", frame(spark, COLUMNS, [("a", 1), ("b", 2), ("c", None)]), BY_YEAR, step=1, origin="x")
     store.replace_partitions("lab.t", frame(spark, COLUMNS, [("B", 2)]), BY_YEAR, [2, None], step=2)
     store.append("lab.t", frame(spark, COLUMNS, [("a", 1)]), BY_YEAR)
+    store.attach("lab.t")
     assert bag(store.read("lab.t")) == bag(spark.table("lab.t")) == bag([("a", 1), ("a", 1), ("B", 2)])
     assert store.progress("lab.t") == {"step": 2, "origin": "x"}
     with pytest.raises(ValueError, match="other columns"):
