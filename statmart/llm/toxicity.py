@@ -172,7 +172,8 @@ class ToxicityModel:
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0)
         boosted = learner.setMinInfoGain(_GAIN_BY_CHANCE / training.count()).fit(training)
         outputs = _with_output(rows.where("aside"), boosted, "features", "output")
-        return cls(features, boosted, IsotonicRegression(featuresCol="output").fit(outputs))
+        rates = outputs.groupBy("output").agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+        return cls(features, boosted, IsotonicRegression(featuresCol="output", weightCol="examples").fit(rates))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the text is toxic. A null text scores as the empty one."""
