@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -112,6 +114,8 @@ def map_batches(
     settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, names = to_arrow_schema(schema), df.columns
+    # Spark keeps a large function, with the tables that it holds, uncompressed on the disk of every node.
+    shipped = zstandard.compress(cloudpickle.dumps(compute))
 
     def as_arrow(column, data_type: pa.DataType) -> pa.Array:
         if isinstance(column, pa.Array):
@@ -121,7 +125,8 @@ def map_batches(
         return pa.array(column, data_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch.rename_columns(names) for batch in batches):
+        received = cloudpickle.loads(zstandard.decompress(shipped))
+        for columns in received(batch.rename_columns(names) for batch in batches):
             arrays = [as_arrow(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
         pa.default_memory_pool().release_unused()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import chain, offsets_of, row_sums, sorted_sets, to_lists
+from statmart.llm.arrays import SortedHashes, chain, offsets_of, row_sums, sorted_sets, to_lists
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
 from statmart.llm.counting import BloomFilter, count_floor, count_keys
 from statmart.llm.frames import annotate, attach, row_key, stored, stored_narrow, unused_name
@@ -91,7 +91,7 @@ class NgramModel:
         is_resident = F.col("count") >= count_floor(self.states, resident_states)
         resident = States.of(self.states.where(is_resident).toArrow().columns)
         name = unused_name(docs, "states")
-        supplied = attach(docs, self._reachable(docs, resident, self.states.where(~is_resident)), name)
+        supplied = attach(docs, self._reachable(docs, resident.index, self.states.where(~is_resident)), name)
         order, pseudo_count = self.order, self.pseudo_count
         total = self.train_tokens + pseudo_count * (self.vocabulary + 1)
 
@@ -104,7 +104,7 @@ class NgramModel:
 
         return annotate(supplied, traverse, "n_tokens long, n_known long, base_score double, score double", drop=[name])
 
-    def _reachable(self, docs: DataFrame, resident: States, others: DataFrame) -> DataFrame:
+    def _reachable(self, docs: DataFrame, resident: SortedHashes, others: DataFrame) -> DataFrame:
         """For each document's row key, the states among `others` whose n-grams are in its text."""
         order, exists = self.order, BloomFilter.of(others, "key")
 
@@ -112,7 +112,7 @@ class NgramModel:
             tokens = Tokens.of(batch["text"])
             keys = np.column_stack(tokens.ngram_keys(order)).ravel()
             wanted = np.flatnonzero(exists.may_hold(keys))
-            wanted = wanted[resident.index.find(keys[wanted]) < 0]
+            wanted = wanted[resident.find(keys[wanted]) < 0]
             offsets = offsets_of(np.diff(np.searchsorted(wanted, order * tokens.offsets)))
             return [to_lists(*sorted_sets(keys[wanted], offsets))]
 
