@@ -1,9 +1,10 @@
 """Removes repeated and nearly repeated lines across a corpus, with DataFrame functions alone.
 
-A line is normalised to its lower-cased words, which are runs of letters, marks and digits. Two lines are linked if
-their SimHashes agree in one whole block, which by the pigeonhole principle holds whenever they differ in fewer
-bits than there are blocks, and if their edit similarity, ``1 - distance / longer length``, is high enough. Of each
-connected group, the occurrence that comes first by ``doc_id`` and position stays.
+A line is normalised to its lower-cased words, which are runs of letters, marks and digits. Its SimHash has four
+blocks of 32 bits, and is a sparse projection: each distinct word votes on the bits of one block alone. So a changed
+word disturbs at most two blocks, and by the pigeonhole principle, lines that differ in up to three words agree in
+a whole block. Lines that agree in blocks are linked if their edit similarity, ``1 - distance / longer length``, is
+high enough. Of each connected group, the occurrence that comes first by ``doc_id`` and position stays.
 
 Equal lines are merged before any join. Within a bucket, lines are first compared with its leader alone, which
 connects a crowd of near copies in linear work. Only lines that end up outside their bucket's largest group are
@@ -12,6 +13,8 @@ then compared with the rest, so no link that would join two groups is lost.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,35 +22,40 @@ from statmart.llm.components import connected_components
 from statmart.llm.frames import attach, row_key, stored, stored_narrow, unused_name, with_group_aggregates
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Block ``b`` of a SimHash is the ``b``-th lane of 16 bits in each of its two 64-bit parts.
+BLOCKS = 4
 _HASHES = 2
 _LANE_BITS = 16
+_LANE_MASK = 2**_LANE_BITS - 1
 _LANES = 0x0001_0001_0001_0001
 _FLAG_BIT = 14
-FEATURES = 2**_FLAG_BIT - 1
-SIMHASH_BITS = 64 * _HASHES
+FEATURES = BLOCKS * (2**_FLAG_BIT - 1)
 _PIECE_CHARACTERS = 256
 
 
 def deduplicate_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4, max_hamming: int = 24
+    docs: DataFrame, min_similarity: float = 0.8, min_shared_words: int = 6, max_hamming: int = 24
 ) -> DataFrame:
     """Take the surplus lines out of ``text``, and add ``n_lines`` (before) and ``n_lines_removed``.
 
     Every row stays, though its text may become empty. Lines end at ``\\n``. Lines without words, such as blank
     lines and rules, always stay, and a null text stays null. Rows with the same id and text are one document and
-    get the same result. The 128 bits of a SimHash are cut into `blocks`: more blocks find lines that differ more,
-    and make buckets fuller. Lines whose hashes differ in more than `max_hamming` bits are not linked.
+    get the same result.
+
+    Two lines are compared if the blocks in which they agree hold `min_shared_words` words between them; a lower
+    number finds more variants of short lines, and makes buckets fuller. A line with fewer words must agree in all
+    blocks. Lines whose hashes differ in more than `max_hamming` of their 128 bits are not linked.
     """
-    if blocks not in (2, 4, 8, 16):
-        raise ValueError(f"blocks must be 2, 4, 8 or 16, not {blocks}")
+    if min_shared_words < 1:
+        raise ValueError(f"min_shared_words must be at least 1, not {min_shared_words}")
     occurrences = stored(line_signatures(docs))
-    place = F.struct("doc", "position")
+    signature, place = ["content", "simhash", "voters"], F.struct("doc", "position")
     distinct = stored_narrow(
-        occurrences.groupBy("content", "simhash").agg(F.min(place).alias("line"), F.count("*").alias("copies"))
+        occurrences.groupBy(signature).agg(F.min(place).alias("line"), F.count("*").alias("copies"))
     )
-    repeats = occurrences.join(distinct.where("copies > 1"), ["content", "simhash"]).where(place != F.col("line"))
+    repeats = occurrences.join(distinct.where("copies > 1"), signature).where(place != F.col("line"))
 
-    entries = stored(_with_close_mate(_bucket_entries(distinct, blocks), max_hamming))
+    entries = stored(_with_close_mate(_bucket_entries(distinct, min_shared_words), max_hamming))
     texts = stored(_normalised_texts(docs, entries.select("line")))
     variants = _connected_variants(entries, texts, min_similarity, max_hamming)
 
@@ -58,59 +66,73 @@ def deduplicate_lines(
 def line_signatures(docs: DataFrame) -> DataFrame:
     """Each line with words: its ``doc`` and ``position``, a hash of its normalised ``content``, and its ``simhash``.
 
-    Words are hashed to a fixed set of features, and each distinct feature votes for or against every bit. That
-    bounds the votes of a line of any length, so one 64-bit sum can tally four bits in lanes side by side.
+    Words are hashed to a fixed set of features, and each distinct feature votes for or against every bit of its
+    block. That bounds the votes of a line of any length, so one 64-bit sum can tally a bit of all four blocks in
+    lanes side by side. The lanes of ``voters`` count each block's features.
     """
-    lines = docs.select(row_key().alias("doc"), "text").select(
-        "doc.*", F.posexplode(F.split("text", "\n")).alias("position", "line")
-    )
-    # A generator's output is computed once, however many expressions use it.
-    worded = lines.select("id", "text_hash", "position", F.explode(F.array(_words(F.col("line")))).alias("words"))
+    # Repeated rows are merged, or their votes would add up. That shuffle also serves the tally.
+    unique = docs.select(row_key().alias("doc"), "text").select("doc.*", "text").dropDuplicates(["id", "text_hash"])
+    lines = unique.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
     line = ["id", "text_hash", "position", "content"]
+    hashes = (F.xxhash64(F.lit(part), "feature").alias(f"hash_{part}") for part in range(_HASHES))
+    # Before an inner explode, Spark would compute the features once more to filter on their number.
     votes = (
-        worded.withColumn("content", F.xxhash64("words"))
-        .select(*line, F.explode(features).alias("feature"))
-        .select(*line, *(F.xxhash64(F.lit(part), "feature").alias(f"hash_{part}") for part in range(_HASHES)))
+        lines.withColumn("words", _words(F.col("line")))
+        .withColumns({"content": F.xxhash64("words"), "features": features})
+        .select(*line, F.explode_outer("features").alias("feature"))
+        .where("feature IS NOT NULL")
+        .select(*line, *hashes, F.expr(f"shiftleft(1L, feature % {BLOCKS} * {_LANE_BITS}) AS lane"))
     )
 
     def majority(part: int, bit: int) -> str:
-        """The bias carries into a lane's flag exactly when the balance there is positive."""
-        balances = f"sum(shiftleft(shiftright(hash_{part}, {bit}) & {_LANES}L, 1) - {_LANES}L)"
-        return f"shiftleft(shiftright({balances} + {(2**_FLAG_BIT - 1) * _LANES}L, {_FLAG_BIT}) & {_LANES}L, {bit})"
+        """The bias carries into a lane's flag exactly when more than half of its voters have the bit."""
+        biased = f"{(2**_FLAG_BIT - 1) * _LANES}L - sum(lane) + 2 * sum(shiftright(hash_{part}, {bit}) & lane)"
+        return f"shiftleft(shiftright({biased}, {_FLAG_BIT}) & {_LANES}L, {bit})"
 
     parts = (F.expr(" | ".join(majority(part, bit) for bit in range(_LANE_BITS))) for part in range(_HASHES))
-    signed = votes.groupBy(*line).agg(F.array(*parts).alias("simhash"))
-    return signed.select(F.struct("id", "text_hash").alias("doc"), "position", "content", "simhash")
+    signed = votes.groupBy(*line).agg(F.array(*parts).alias("simhash"), F.sum("lane").alias("voters"))
+    return signed.select(F.struct("id", "text_hash").alias("doc"), "position", "content", "simhash", "voters")
 
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _bucket_entries(distinct: DataFrame, blocks: int) -> DataFrame:
-    width = SIMHASH_BITS // blocks
-    buckets = []
-    for block in range(blocks):
-        part, start = divmod(block * width, 64)
-        bits = F.shiftrightunsigned(F.shiftleft(F.col("simhash")[part], start), 64 - width)
-        buckets.append(F.xxhash64(F.lit(block), bits))
-    return distinct.select("line", "simhash", F.explode(F.array(*buckets)).alias("bucket"))
+def _bucket_entries(distinct: DataFrame, min_shared_words: int) -> DataFrame:
+    """Put each line into a bucket for every smallest choice of its blocks that has enough voters: six at most."""
+    voters = {f"voters_{b}": F.shiftright("voters", b * _LANE_BITS).bitwiseAND(_LANE_MASK) for b in range(BLOCKS)}
+    parts = {f"part_{part}": F.col("simhash")[part] for part in range(_HASHES)}
+    needed = F.least(sum(voters.values()), F.lit(min_shared_words))
+    counted = distinct.withColumns({**voters, **parts, "needed": needed})
+
+    def bucket(blocks: tuple[int, ...]) -> Column:
+        counts = [F.col(f"voters_{block}") for block in blocks]
+        spare = sum(counts) - F.col("needed")
+        lanes = sum(_LANE_MASK << block * _LANE_BITS for block in blocks)
+        mask = F.lit(lanes - 2**64 if lanes >= 2**63 else lanes).cast("long")
+        is_smallest = (spare >= 0) & (spare < (F.least(*counts) if len(counts) > 1 else counts[0]))
+        return F.when(is_smallest, F.xxhash64(*(F.col(name).bitwiseAND(mask) for name in [*parts, "voters"])))
+
+    choices = (blocks for size in range(1, BLOCKS + 1) for blocks in combinations(range(BLOCKS), size))
+    entries = counted.select("line", "simhash", F.explode_outer(F.array(*map(bucket, choices))).alias("bucket"))
+    return entries.where("bucket IS NOT NULL")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
     return entries.toDF(*(name if name == "bucket" else f"other_{name}" for name in entries.columns))
 
 
-def _is_close(max_hamming: int) -> Column:
-    differing = (F.col("simhash")[part].bitwiseXOR(F.col("other_simhash")[part]) for part in range(_HASHES))
-    return (F.col("line") != F.col("other_line")) & (sum(map(F.bit_count, differing)) <= max_hamming)
+def _is_close(max_hamming: int, one: str = "", other: str = "other_") -> Column:
+    """Whether two different lines, whose columns have these prefixes, differ in few enough bits."""
+    differing = (F.expr(f"bit_count({one}simhash[{part}] ^ {other}simhash[{part}])") for part in range(_HASHES))
+    return (F.col(f"{one}line") != F.col(f"{other}line")) & (sum(differing) <= max_hamming)
 
 
 def _with_close_mate(entries: DataFrame, max_hamming: int) -> DataFrame:
     """The entries that share their bucket with a close line. Most lines have none, and need no text from here on."""
-    mates = entries.toDF(*(f"other_{name}" for name in entries.columns))
-    return entries.join(mates, (F.col("bucket") == F.col("other_bucket")) & _is_close(max_hamming), "left_semi")
+    are_mates = (F.col("one.bucket") == F.col("other.bucket")) & _is_close(max_hamming, "one.", "other.")
+    return entries.alias("one").join(entries.alias("other"), are_mates, "left_semi")
 
 
 def _normalised_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import duckdb
-import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -22,14 +21,38 @@ def as_number(simhash):
     return sum(part % 2**64 << 64 * place for place, part in enumerate(simhash))
 
 
-@pytest.mark.parametrize("count", [1, 2, 7, 300, 200_000])
-def test_a_simhash_bit_is_set_where_most_distinct_features_have_it(spark, count):
-    words = [f"w{number}" for number in range(count)]
-    features = frame(spark, "word string", zip(words)).selectExpr(f"pmod(hash(word), {lines.FEATURES}) AS feature")
-    hashed = features.distinct().select(F.array(*(F.xxhash64(F.lit(part), "feature") for part in range(2))))
-    hashes = [as_number(row[0]) for row in hashed.collect()]
-    expected = sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(128))
-    assert as_number(line_signatures(documents(spark, [(1, "W0, " + " ".join(words))])).first().simhash) == expected
+def blocks_of(row):
+    """Each block's bits, left in their places, and its number of voters."""
+    lane = 0xFFFF | 0xFFFF << 64
+    return [(as_number(row.simhash) & lane << start, row.voters >> start & 0xFFFF) for start in range(0, 64, 16)]
+
+
+def test_a_simhash_bit_is_set_where_most_features_of_its_block_have_it(spark):
+    counts = [1, 2, 7, 300, 200_000]
+    words = [f"w{number}" for number in range(max(counts))]
+    features = spark.range(len(words)).selectExpr(f"pmod(hash('w' || id), {lines.FEATURES}) AS feature")
+    hashed = features.select("feature", F.array(*(F.xxhash64(F.lit(part), "feature") for part in range(2)))).collect()
+    docs = documents(spark, [(count, "W0, " + " ".join(words[:count])) for count in counts])
+    signatures = {row.doc.id: row for row in line_signatures(docs).collect()}
+    for count in counts:
+        for block, (bits, voters) in enumerate(blocks_of(signatures[count])):
+            votes = {as_number(parts) for feature, parts in hashed[:count] if feature % 4 == block}
+            own = [bit for bit in range(128) if bit // 16 % 4 == block]
+            assert voters == len(votes)
+            assert bits == sum((2 * sum(vote >> bit & 1 for vote in votes) > voters) << bit for bit in own)
+
+
+def test_one_changed_word_is_found_in_long_lines_and_most_short_ones(spark):
+    rng, words = random.Random(11), [f"w{number}" for number in range(10_000, 40_000)]
+    lengths, originals, variants = [12, 20, 40, 60], [], []
+    for length in lengths:
+        text = [prose(rng, words, length) for _ in range(200)]
+        originals.append((-length, "\n".join(text)))
+        changed = (line.replace(rng.choice(line.split()), rng.choice(words)) for line in text)
+        variants.append((length, "\n".join(changed)))
+    removed = dict(deduplicate_lines(documents(spark, originals + variants))["doc_id", "n_lines_removed"].collect())
+    assert [removed[-length] for length in lengths] == [0, 0, 0, 0]
+    assert removed[60] == removed[40] == 200 and removed[20] >= 180 and removed[12] >= 90
 
 
 def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
@@ -44,11 +67,13 @@ def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
     texts = {doc_id: pool[doc_id::30] for doc_id in range(30)}
     docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in texts.items()])
 
-    hashes = {(row.doc.id, row.position): as_number(row.simhash) for row in line_signatures(docs).collect()}
+    hashes = {(row.doc.id, row.position): blocks_of(row) for row in line_signatures(docs).collect()}
 
     def is_linked(one, other):
-        differing = hashes[one] ^ hashes[other]
-        if differing.bit_count() > 24 or all(differing >> start & 0xFFFF for start in range(0, 128, 16)):
+        pairs = list(zip(hashes[one], hashes[other]))
+        differing = sum((bits ^ other_bits).bit_count() for (bits, _), (other_bits, _) in pairs)
+        shared_words = sum(block[1] for block, other_block in pairs if block == other_block)
+        if differing > 24 or (shared_words < 6 and hashes[one] != hashes[other]):
             return False
         a, b = (normalised(texts[doc_id][position]) for doc_id, position in (one, other))
         return a == b or 5 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= max(len(a), len(b))
@@ -59,7 +84,7 @@ def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
         kept = [line for at, line in enumerate(text) if roots.get((doc_id, at), (doc_id, at)) == (doc_id, at)]
         expected.append((doc_id, "\n".join(kept), len(text), len(text) - len(kept)))
     assert len(set(roots.values())) < len({normalised(line) for line in pool}) / 2
-    assert bag(deduplicate_lines(docs, blocks=8)) == bag(expected)
+    assert bag(deduplicate_lines(docs)) == bag(expected)
 
 
 def test_odd_rows_stay_as_they_are_and_no_step_runs_python(spark, monkeypatch):
@@ -72,5 +97,11 @@ def test_odd_rows_stay_as_they_are_and_no_step_runs_python(spark, monkeypatch):
     assert not regex.search("Python|Pandas|InArrow", "".join([*plans, plan(result)]))
 
 
+def test_a_row_has_one_signature_however_often_it_is_repeated(spark):
+    once = documents(spark, [(None, prose(random.Random(12), vocabulary(12, 3000), 60))])
+    repeated = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    assert line_signatures(repeated).collect() == line_signatures(once).collect()
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
