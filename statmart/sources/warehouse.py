@@ -14,6 +14,7 @@ deleted, so running queries keep their files. Each table has one writer at a tim
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 import threading
 import uuid
@@ -31,6 +32,7 @@ from statmart.sources.layout import FLAT, Layout
 from statmart.sources.scratch import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LOADS_PER_MERGE = 16
 
 # Warehouses that share a session also share its view names.
 _VIEW_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -104,10 +106,10 @@ class Warehouse:
         files = reader.parquet(*(f"{base}/{folder}" for folder in release.folders))
         return files.selectExpr(*map(quote_name, release.columns))
 
-    def stage(self, table: str, df: DataFrame, layout: Layout = FLAT) -> Release:
-        """Write the next version of a table where no reader sees it."""
+    def stage(self, table: str, df: DataFrame, layout: Layout = FLAT, prefix: str = "") -> Release:
+        """Write the next version of a table where no reader sees it, as a load whose id begins with `prefix`."""
         previous = self.current(table)
-        load = f"load={uuid.uuid4().hex}"
+        load = f"load={prefix}{uuid.uuid4().hex}"
         layout.write(df, f"{self._location(table)}/{load}")
         folders = [load]
         if layout.partition_by:
@@ -146,8 +148,22 @@ class Warehouse:
         return self.publish(self._amended(table, df, layout, retired, progress))
 
     def append(self, table: str, df: DataFrame, layout: Layout = FLAT, **progress: Any) -> None:
-        """Add rows to the table, creating it if need be. No earlier folder is listed; see `record`."""
-        self.record(self._amended(table, df, layout, set(), progress))
+        """Add rows to the table, creating it if need be. Its catalog view lags; see `record`.
+
+        Every `LOADS_PER_MERGE` appended loads are rewritten as one, and so on for those. The number of a table's
+        folders, and how often a row is rewritten, thus grow with the logarithm of the appends. No other earlier
+        folder is listed or read.
+        """
+        release = self._amended(table, df, layout, set(), progress, prefix="tier0-")
+        for tier in itertools.count():
+            small = [folder for folder in release.folders if folder.startswith(f"load=tier{tier}-")]
+            if len({folder.partition("/")[0] for folder in small}) < LOADS_PER_MERGE:
+                break
+            rows = self.scan(dataclasses.replace(release, folders=small))
+            merged = self.stage(table, rows, layout, prefix=f"tier{tier + 1}-")
+            kept = [folder for folder in release.folders if folder not in small]
+            release = dataclasses.replace(release, folders=kept + merged.folders)
+        self.record(release)
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's data folders that its current release does not use, for a retention job to expire."""
@@ -170,14 +186,20 @@ class Warehouse:
             self.spark.sql(f"{command} {release.table} AS {_as_query(release, self._location(release.table))}")
 
     def _amended(
-        self, table: str, df: DataFrame, layout: Layout, retired: set[str], progress: Mapping[str, Any]
+        self,
+        table: str,
+        df: DataFrame,
+        layout: Layout,
+        retired: set[str],
+        progress: Mapping[str, Any],
+        prefix: str = "",
     ) -> Release:
         previous = self.current(table)
         if previous is None:
-            return dataclasses.replace(self.stage(table, df, layout), progress=progress)
+            return dataclasses.replace(self.stage(table, df, layout, prefix), progress=progress)
         if dict(df.dtypes) != previous.columns or list(layout.partition_by) != previous.partition_by:
             raise ValueError(f"{table} is stored with other columns or partitions; replace it as a whole")
-        staged = self.stage(table, df, layout)
+        staged = self.stage(table, df, layout, prefix)
         kept = [folder for folder in previous.folders if folder.rpartition("/")[2] not in retired]
         changes = {"folders": kept + staged.folders, "progress": {**previous.progress, **progress}}
         return dataclasses.replace(previous, number=previous.number + 1, **changes)

@@ -150,3 +150,17 @@ def test_an_ordered_layout_splits_a_hot_key_and_keeps_the_order(spark, tmp_path,
     in_file_order = [key for file in files for key in file]
     assert in_file_order == sorted(in_file_order) and len(in_file_order) == 8000
     assert max(map(len, files)) < 2500
+
+
+def test_appended_loads_are_merged_in_tiers_and_the_built_one_is_left_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("statmart.sources.warehouse.LOADS_PER_MERGE", 2)
+    store, table, layout = Warehouse(spark, warehouse), "mart.appended", Layout(("anio",))
+    store.replace(table, frame(spark, "anio int, batch int", [(None, 0)]), layout)
+    (built,) = store.current(table).folders
+    sizes = []
+    for batch in range(1, 6):
+        store.append(table, frame(spark, "anio int, batch int", [(None, batch)]), layout, last_batch=batch)
+        sizes.append(len(store.current(table).folders))
+    assert sizes == [2, 2, 3, 2, 3] and store.current(table).folders[0] == built
+    assert store.attach(table) and store.progress(table) == {"last_batch": 5}
+    assert bag(store.read(table)) == bag(spark.table(table)) == bag([(None, batch) for batch in range(6)])
