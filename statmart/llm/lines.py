@@ -13,7 +13,7 @@ then compared with the rest, so no link that would join two groups is lost.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ _HASHES = 2
 _LANE_BITS = 16
 _LANE_MASK = 2**_LANE_BITS - 1
 _LANES = 0x0001_0001_0001_0001
+_OFF_ON = (b"\x00\x00", b"\xff\xff")
 _FLAG_BIT = 14
 FEATURES = BLOCKS * (2**_FLAG_BIT - 1)
 _PIECE_CHARACTERS = 256
@@ -101,22 +102,19 @@ def _words(line: Column) -> Column:
 
 def _bucket_entries(distinct: DataFrame, min_shared_words: int) -> DataFrame:
     """Put each line into a bucket for every smallest choice of its blocks that has enough voters: six at most."""
-    voters = {f"voters_{b}": F.shiftright("voters", b * _LANE_BITS).bitwiseAND(_LANE_MASK) for b in range(BLOCKS)}
-    parts = {f"part_{part}": F.col("simhash")[part] for part in range(_HASHES)}
-    needed = F.least(sum(voters.values()), F.lit(min_shared_words))
-    counted = distinct.withColumns({**voters, **parts, "needed": needed})
-
-    def bucket(blocks: tuple[int, ...]) -> Column:
-        counts = [F.col(f"voters_{block}") for block in blocks]
-        spare = sum(counts) - F.col("needed")
-        lanes = sum(_LANE_MASK << block * _LANE_BITS for block in blocks)
-        mask = F.lit(lanes - 2**64 if lanes >= 2**63 else lanes).cast("long")
-        is_smallest = (spare >= 0) & (spare < (F.least(*counts) if len(counts) > 1 else counts[0]))
-        return F.when(is_smallest, F.xxhash64(*(F.col(name).bitwiseAND(mask) for name in [*parts, "voters"])))
-
-    choices = (blocks for size in range(1, BLOCKS + 1) for blocks in combinations(range(BLOCKS), size))
-    entries = counted.select("line", "simhash", F.explode_outer(F.array(*map(bucket, choices))).alias("bucket"))
-    return entries.where("bucket IS NOT NULL")
+
+    def lanes(packed: Column) -> list[Column]:
+        return [F.shiftright(packed, block * _LANE_BITS).bitwiseAND(_LANE_MASK) for block in range(BLOCKS)]
+
+    # The choices are rows, not columns: code that is generated for all fifteen is too long for the JVM to compile.
+    masks = [int.from_bytes(b"".join(choice), "big", signed=True) for choice in product(_OFF_ON, repeat=BLOCKS)][1:]
+    choices = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    mask, voters = F.col("mask"), F.col("voters")
+    spare = sum(lanes(voters.bitwiseAND(mask))) - F.least(sum(lanes(voters)), F.lit(min_shared_words))
+    fewest = F.least(*lanes(voters.bitwiseOR(F.bitwise_not(mask))))
+    signature = [*(F.col("simhash")[part] for part in range(_HASHES)), voters]
+    bucket = F.xxhash64(*(part.bitwiseAND(mask) for part in signature))
+    return choices.where((spare >= 0) & (spare < fewest)).select("line", "simhash", bucket.alias("bucket"))
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
