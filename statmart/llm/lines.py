@@ -31,6 +31,7 @@ _LANES = 0x0001_0001_0001_0001
 _OFF_ON = (b"\x00\x00", b"\xff\xff")
 _FLAG_BIT = 14
 FEATURES = BLOCKS * (2**_FLAG_BIT - 1)
+_LOOK_AHEAD = 4
 _PIECE_CHARACTERS = 256
 
 
@@ -175,20 +176,33 @@ def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
     # The exact distance takes quadratic time. Two cheap upper bounds on it settle most similar pairs first.
     exact = F.call_function("levenshtein", one, other, allowed) >= 0
-    return (_word_by_word(one, other) <= allowed) | (_piece_by_piece(one, other) <= allowed) | exact
+    return (_unmatched_characters(one, other) <= allowed) | (_piece_by_piece(one, other) <= allowed) | exact
 
 
-def _total(costs: Column) -> Column:
-    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+def _unmatched_characters(one: Column, other: Column) -> Column:
+    """The characters of both texts outside a common subsequence of their words, found greedily in one pass.
 
+    A word is looked for a little way past the last match, and one word further after every miss.
+    """
+
+    def state(passed: Column, reach: Column, matched: Column) -> Column:
+        return F.struct(passed.alias("passed"), reach.alias("reach"), matched.alias("matched"))
+
+    def matched_in(others: Column) -> Column:
+        def advance(before: Column, word: Column) -> Column:
+            passed, reach, matched = before["passed"], before["reach"], before["matched"]
+
+            def match(step: Column | int) -> Column:
+                return state(passed + step, F.lit(_LOOK_AHEAD), matched + F.length(word) + 1)
 
-def _word_by_word(one: Column, other: Column) -> Column:
-    """The edits that retyping every word that differs from the one at the same place would take."""
+            ahead = F.array_position(F.slice(others, passed + 1, reach), word).cast("int")
+            missed = state(passed, reach + 1, matched)
+            return F.when(F.get(others, passed) == word, match(1)).when(ahead > 0, match(ahead)).otherwise(missed)
 
-    def cost(word: Column, other_word: Column) -> Column:
-        return F.when(word == other_word, 0).otherwise(F.greatest(F.length(word), F.length(other_word)) + 1)
+        return F.aggregate(F.split(one, " "), state(F.lit(0), F.lit(_LOOK_AHEAD), F.lit(0)), advance)["matched"]
 
-    return _total(F.zip_with(F.split(one, " "), F.split(other, " "), cost))
+    # Every word counts with one space after it, the last one too.
+    return F.length(one) + F.length(other) + 2 - 2 * F.transform(F.array(F.split(other, " ")), matched_in)[0]
 
 
 def _piece_by_piece(one: Column, other: Column) -> Column:
@@ -201,7 +215,7 @@ def _piece_by_piece(one: Column, other: Column) -> Column:
     def cost(piece: Column, other_piece: Column) -> Column:
         return F.levenshtein(F.coalesce(piece, F.lit("")), F.coalesce(other_piece, F.lit("")))
 
-    return _total(F.zip_with(cut(one), cut(other), cost))
+    return F.aggregate(F.zip_with(cut(one), cut(other), cost), F.lit(0), lambda total, edits: total + edits)
 
 
 def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:

@@ -87,6 +87,18 @@ def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
     assert bag(deduplicate_lines(docs)) == bag(expected)
 
 
+def test_the_cheap_bounds_never_change_whether_two_lines_are_similar(spark):
+    rng, words = random.Random(13), vocabulary(13, 40)
+    texts = [prose(rng, words, rng.choice([1, 3, 10, 80])) for _ in range(600)]
+    pairs = frame(spark, "one string, other string", [(text, edited(rng, text, rng.randrange(25))) for text in texts])
+    one, other = F.col("one"), F.col("other")
+    longer = F.greatest(F.length(one), F.length(other))
+    bound, similar = lines._unmatched_characters(one, other), lines._is_similar(one, other, 0.8)
+    rows = pairs.select(F.levenshtein(one, other), longer, bound, similar).collect()
+    assert {row[3] for row in rows} == {True, False}
+    assert all(most >= edits and is_similar == (5 * edits <= length) for edits, length, most, is_similar in rows)
+
+
 def test_odd_rows_stay_as_they_are_and_no_step_runs_python(spark, monkeypatch):
     plans, store = [], lines.stored
     monkeypatch.setattr(lines, "stored", lambda df: plans.append(plan(df)) or store(df))
