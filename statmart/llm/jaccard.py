@@ -38,7 +38,6 @@ from statmart.llm.components import connected_components
 from statmart.llm.counting import hashed_counts
 from statmart.llm.frames import (
     annotate,
-    attach,
     map_batches,
     row_key,
     stored,
@@ -193,9 +192,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Documents without words are linked with nothing, and stay. Of rows with the same id and text, one stays.
     """
     firsts = jaccard_join(docs, width, threshold, **tuning).where("doc = first_doc")
-    key = unused_name(docs, "first_doc")
-    marked = attach(docs, stored_narrow(firsts.select("doc", "first_doc").distinct()), key)
-    return marked.where(F.col(key).isNotNull()).dropDuplicates([key]).drop(key)
+    key = unused_name(docs, "row_key")
+    # Joining and merging on the same key moves the texts once.
+    kept = docs.withColumn(key, row_key()).join(stored_narrow(firsts.select(F.col("doc").alias(key))), key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def _distinct_sets(profiles: DataFrame, sets_per_tile: int) -> DataFrame:
