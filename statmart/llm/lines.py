@@ -1,10 +1,12 @@
 """Removes repeated and nearly repeated lines across a corpus, with DataFrame functions alone.
 
-A line is normalised to its lower-cased words, which are runs of letters, marks and digits. Its SimHash has four
-blocks of 32 bits, and is a sparse projection: each distinct word votes on the bits of one block alone. So a changed
-word disturbs at most two blocks, and by the pigeonhole principle, lines that differ in up to three words agree in
-a whole block. Lines that agree in blocks are linked if their edit similarity, ``1 - distance / longer length``, is
-high enough. Of each connected group, the occurrence that comes first by ``doc_id`` and position stays.
+A line is normalised to its lower-cased words, which are runs of letters, marks and digits. Its SimHash has 32 blocks
+of 64 bits, and is a sparse projection: each block draws four of the line's words, in a random order of its own,
+to vote on its bits. With a fifth of the words replaced, a block keeps its voters about one time in six however long
+the line is, so over 99 % of such lines still agree in a whole block. Each block names a bucket.
+
+Lines that share a bucket are linked if their edit similarity, ``1 - distance / longer length``, is high enough. Of
+each connected group, the occurrence that comes first by ``doc_id`` and position stays.
 
 Equal lines are merged before any join. Within a bucket, lines are first compared with its leader alone, which
 connects a crowd of near copies in linear work. Only lines that end up outside their bucket's largest group are
@@ -13,7 +15,8 @@ then compared with the rest, so no link that would join two groups is lost.
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,146 +25,170 @@ from statmart.llm.components import connected_components
 from statmart.llm.frames import attach, row_key, stored, stored_narrow, unused_name, with_group_aggregates
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# Block ``b`` of a SimHash is the ``b``-th lane of 16 bits in each of its two 64-bit parts.
-BLOCKS = 4
-_HASHES = 2
-_LANE_BITS = 16
-_LANE_MASK = 2**_LANE_BITS - 1
-_LANES = 0x0001_0001_0001_0001
-_OFF_ON = (b"\x00\x00", b"\xff\xff")
-_FLAG_BIT = 14
-FEATURES = BLOCKS * (2**_FLAG_BIT - 1)
+BLOCKS = 32
+_BLOCKS_PER_PASS = 8
+_VOTERS = 4
+# The lowest bits of a feature's hash hold its length, up to this many characters.
+_WEIGHT_MASK = 15
+# A word dominates a line if it fills more than one in so many of its places. An edit seldom crosses all the limits.
+_DOMINANT_ONE_IN = [4, 8, 16, 32]
 _LOOK_AHEAD = 4
 _PIECE_CHARACTERS = 256
 
 
-def deduplicate_lines(
-    docs: DataFrame, min_similarity: float = 0.8, min_shared_words: int = 6, max_hamming: int = 24
-) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Take the surplus lines out of ``text``, and add ``n_lines`` (before) and ``n_lines_removed``.
 
     Every row stays, though its text may become empty. Lines end at ``\\n``. Lines without words, such as blank
     lines and rules, always stay, and a null text stays null. Rows with the same id and text are one document and
     get the same result.
 
-    Two lines are compared if the blocks in which they agree hold `min_shared_words` words between them; a lower
-    number finds more variants of short lines, and makes buckets fuller. A line with fewer words must agree in all
-    blocks. Lines whose hashes differ in more than `max_hamming` of their 128 bits are not linked.
+    No line is removed without an equal or similar one. The search for similar lines is randomised, and sized for
+    a `min_similarity` of 0.8 or more; it misses more of the pairs that differ in well over a fifth of their words.
     """
-    if min_shared_words < 1:
-        raise ValueError(f"min_shared_words must be at least 1, not {min_shared_words}")
-    occurrences = stored(line_signatures(docs))
-    signature, place = ["content", "simhash", "voters"], F.struct("doc", "position")
+    occurrences = stored(_normalised_lines(docs))
     distinct = stored_narrow(
-        occurrences.groupBy(signature).agg(F.min(place).alias("line"), F.count("*").alias("copies"))
+        occurrences.groupBy("content").agg(F.min("line").alias("first"), F.count("*").alias("copies"))
     )
-    repeats = occurrences.join(distinct.where("copies > 1"), signature).where(place != F.col("line"))
+    repeats = occurrences.join(distinct.where("copies > 1"), "content").where(F.col("line") != F.col("first"))
+    firsts = occurrences.join(distinct.select(F.col("first").alias("line")), "line", "left_semi")
+    texts = stored(firsts.select("line", "text"))
 
-    entries = stored(_with_close_mate(_bucket_entries(distinct, min_shared_words), max_hamming))
-    texts = stored(_normalised_texts(docs, entries.select("line")))
-    variants = _connected_variants(entries, texts, min_similarity, max_hamming)
+    # A few buckets of each line at a time, so that only a part of the entries is in shuffle files at once.
+    passes = (_bucket_entries(texts, buckets) for buckets in _bucket_lists(F.col("text")))
+    entries = reduce(DataFrame.union, (stored(_with_close_mate(part, min_similarity)) for part in passes))
+    variants = _connected_variants(entries, texts, min_similarity)
 
-    surplus = repeats.select("doc", "position").union(variants.select("node.doc", "node.position"))
+    surplus = repeats.select("line.doc", "line.position").union(variants.select("node.doc", "node.position"))
     return _without_lines(docs, surplus)
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """Each line with words: its ``doc`` and ``position``, a hash of its normalised ``content``, and its ``simhash``.
+    """Each line with words: its ``doc`` and ``position``, a hash of its normalised ``content``, and its ``simhash``."""
+    simhash = _simhash(F.split("text", " "), range(BLOCKS))
+    return _normalised_lines(docs).select("line.*", "content", simhash.alias("simhash"))
+
+
+def _normalised_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with words, once for repeated rows, with its normalised ``text`` and that text's hash."""
+    unique = docs.select(row_key()["id"].alias("doc_id"), "text").distinct()
+    lines = unique.select(row_key().alias("doc"), "text").select("doc", F.posexplode(F.split("text", "\n")))
+    text = F.array_join(F.regexp_extract_all(F.lower("col"), F.lit(_WORD), 0), " ")
+    # A filter on the text itself would be pushed down, and compute it once more.
+    normalised = lines.select(
+        F.struct("doc", F.col("pos").alias("position")).alias("line"), F.explode(F.array(text)).alias("text")
+    )
+    return normalised.where("text != ''").withColumn("content", F.xxhash64("text"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
 
-    Words are hashed to a fixed set of features, and each distinct feature votes for or against every bit of its
-    block. That bounds the votes of a line of any length, so one 64-bit sum can tally a bit of all four blocks in
-    lanes side by side. The lanes of ``voters`` count each block's features.
+def _simhash(features: Column, blocks: range) -> Column:
+    """Some blocks of the SimHash of a list of strings. A bit is set where most of the block's voters have it.
+
+    A feature's chance to vote grows with its length, as does its part in the edit distance. Its vote depends on
+    its place among the voters, so lines that merely use the same common words seldom agree.
     """
-    # Repeated rows are merged, or their votes would add up. That shuffle also serves the tally.
-    unique = docs.select(row_key().alias("doc"), "text").select("doc.*", "text").dropDuplicates(["id", "text_hash"])
-    lines = unique.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
-    line = ["id", "text_hash", "position", "content"]
-    hashes = (F.xxhash64(F.lit(part), "feature").alias(f"hash_{part}") for part in range(_HASHES))
-    # Before an inner explode, Spark would compute the features once more to filter on their number.
-    votes = (
-        lines.withColumn("words", _words(F.col("line")))
-        .withColumns({"content": F.xxhash64("words"), "features": features})
-        .select(*line, F.explode_outer("features").alias("feature"))
-        .where("feature IS NOT NULL")
-        .select(*line, *hashes, F.expr(f"shiftleft(1L, feature % {BLOCKS} * {_LANE_BITS}) AS lane"))
-    )
 
-    def majority(part: int, bit: int) -> str:
-        """The bias carries into a lane's flag exactly when more than half of its voters have the bit."""
-        biased = f"{(2**_FLAG_BIT - 1) * _LANES}L - sum(lane) + 2 * sum(shiftright(hash_{part}, {bit}) & lane)"
-        return f"shiftleft(shiftright({biased}, {_FLAG_BIT}) & {_LANES}L, {bit})"
+    def weighted(feature: Column) -> Column:
+        return F.xxhash64(feature).bitwiseAND(~_WEIGHT_MASK).bitwiseOR(F.least(F.length(feature), F.lit(_WEIGHT_MASK)))
+
+    def majority(votes: Column) -> Column:
+        a, b, c, d = (votes[seat] for seat in range(_VOTERS))
+        return a.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(a.bitwiseOR(b)))
+
+    def bits(hashes: Column, block: Column) -> Column:
+        def rank(hashed: Column, place: Column) -> Column:
+            draw = F.shiftrightunsigned(F.xxhash64(hashed, block), 33)
+            return F.shiftleft(F.call_function("div", draw, hashed.bitwiseAND(_WEIGHT_MASK)), 32).bitwiseOR(place)
+
+        def votes(places: Column) -> Column:
+            voters = (F.get(hashes, F.get(places, seat)) for seat in range(_VOTERS))
+            return F.array(*(F.xxhash64(voter, F.lit(seat)) for seat, voter in enumerate(voters)))
 
-    parts = (F.expr(" | ".join(majority(part, bit) for bit in range(_LANE_BITS))) for part in range(_HASHES))
-    signed = votes.groupBy(*line).agg(F.array(*parts).alias("simhash"), F.sum("lane").alias("voters"))
-    return signed.select(F.struct("id", "text_hash").alias("doc"), "position", "content", "simhash", "voters")
+        drawn = F.slice(F.sort_array(F.transform(hashes, rank)), 1, _VOTERS)
+        places = F.sort_array(F.transform(drawn, lambda ranked: ranked.bitwiseAND(2**31 - 1).cast("int")))
+        return _let(_let(places, votes), majority)
 
+    hashed = F.transform(F.array_distinct(features), weighted)
+    return _let(hashed, lambda hashes: F.transform(F.lit(list(blocks)), lambda block: bits(hashes, block)))
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
+def _bucket_lists(text: Column) -> list[Column]:
+    """Lists of the buckets that a normalised line belongs to. Lines meet only within the same list."""
+    words = F.split(text, " ")
+    starts = range(0, BLOCKS, _BLOCKS_PER_PASS)
+    return [*(_simhash(words, range(start, start + _BLOCKS_PER_PASS)) for start in starts), _refrains(words)]
 
-def _bucket_entries(distinct: DataFrame, min_shared_words: int) -> DataFrame:
-    """Put each line into a bucket for every smallest choice of its blocks that has enough voters: six at most."""
 
-    def lanes(packed: Column) -> list[Column]:
-        return [F.shiftright(packed, block * _LANE_BITS).bitwiseAND(_LANE_MASK) for block in range(BLOCKS)]
+def _refrains(words: Column) -> Column:
+    """Buckets for a line that mostly repeats a few words; among its distinct words, stray ones would outvote them."""
 
-    # The choices are rows, not columns: code that is generated for all fifteen is too long for the JVM to compile.
-    masks = [int.from_bytes(b"".join(choice), "big", signed=True) for choice in product(_OFF_ON, repeat=BLOCKS)][1:]
-    choices = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    mask, voters = F.col("mask"), F.col("voters")
-    spare = sum(lanes(voters.bitwiseAND(mask))) - F.least(sum(lanes(voters)), F.lit(min_shared_words))
-    fewest = F.least(*lanes(voters.bitwiseOR(F.bitwise_not(mask))))
-    signature = [*(F.col("simhash")[part] for part in range(_HASHES)), voters]
-    bucket = F.xxhash64(*(part.bitwiseAND(mask) for part in signature))
-    return choices.where((spare >= 0) & (spare < fewest)).select("line", "simhash", bucket.alias("bucket"))
+    def buckets(hashes: Column) -> Column:
+        def dominant(one_in: Column) -> Column:
+            gap = F.greatest(F.lit(1), (F.size(hashes) / one_in).cast("int"))
+            return F.filter(hashes, lambda hashed, at: F.get(hashes, at + gap) == hashed)
+
+        def fills_a_third(size: Column) -> Column:
+            return 3 * size >= F.size(hashes)
+
+        found = F.filter(F.transform(F.lit(_DOMINANT_ONE_IN), dominant), lambda some: fills_a_third(F.size(some)))
+        keys = F.transform(found, lambda some: F.xxhash64(F.array_distinct(some)))
+        return F.when(fills_a_third(F.size(hashes) - F.size(F.array_distinct(hashes))), keys)
+
+    return _let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), buckets)
+
+
+def _bucket_entries(texts: DataFrame, buckets: Column) -> DataFrame:
+    # Before an inner explode, Spark would compute the buckets once more to filter on their number.
+    listed = texts.select("line", F.length("text").alias("length"), F.array_distinct(buckets).alias("buckets"))
+    return listed.select("line", "length", F.explode_outer("buckets").alias("bucket")).where("bucket IS NOT NULL")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
     return entries.toDF(*(name if name == "bucket" else f"other_{name}" for name in entries.columns))
 
 
-def _is_close(max_hamming: int, one: str = "", other: str = "other_") -> Column:
-    """Whether two different lines, whose columns have these prefixes, differ in few enough bits."""
-    differing = (F.expr(f"bit_count({one}simhash[{part}] ^ {other}simhash[{part}])") for part in range(_HASHES))
-    return (F.col(f"{one}line") != F.col(f"{other}line")) & (sum(differing) <= max_hamming)
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    # The small addend keeps a product such as 0.2 * 10 from falling just short of 2.
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _with_close_mate(entries: DataFrame, max_hamming: int) -> DataFrame:
-    """The entries that share their bucket with a close line. Most lines have none, and need no text from here on."""
-    are_mates = (F.col("one.bucket") == F.col("other.bucket")) & _is_close(max_hamming, "one.", "other.")
-    return entries.alias("one").join(entries.alias("other"), are_mates, "left_semi")
+def _is_close(min_similarity: float, one: str = "", other: str = "other_") -> Column:
+    """Whether two different lines, whose columns have these prefixes, are near enough in length to be similar."""
+    length, other_length = F.col(f"{one}length"), F.col(f"{other}length")
+    allowed = _allowed_edits(F.greatest(length, other_length), min_similarity)
+    return (F.col(f"{one}line") != F.col(f"{other}line")) & (F.abs(length - other_length) <= allowed)
 
 
-def _normalised_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    positions = lines.groupBy("line.doc").agg(F.collect_set("line.position").alias("positions"))
-    wanted = docs.select(row_key().alias("doc"), "text").join(positions, "doc").dropDuplicates(["doc"])
-    split = wanted.select("doc", "positions", F.split("text", "\n").alias("lines"))
-    return split.select("doc", "lines", F.explode("positions").alias("position")).select(
-        F.struct("doc", "position").alias("line"),
-        F.array_join(_words(F.col("lines")[F.col("position")]), " ").alias("text"),
-    )
+def _with_close_mate(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """The entries that share their bucket with a close line. Most lines have none."""
+    are_mates = (F.col("one.bucket") == F.col("other.bucket")) & _is_close(min_similarity, "one.", "other.")
+    return entries.alias("one").join(entries.alias("other"), are_mates, "left_semi")
 
 
-def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: float, max_hamming: int) -> DataFrame:
+def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Map every line that is connected to an earlier one to the first line of its group."""
+    texts = stored(texts.join(entries.select("line").distinct(), "line", "left_semi"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        ends = pairs.where(_is_close(max_hamming)).select(
+        ends = pairs.where(_is_close(min_similarity)).select(
             F.least("line", "other_line").alias("line"), F.greatest("line", "other_line").alias("other_line")
         )
         both = ends.distinct().join(texts, "line").join(_as_other(texts), "other_line")
         return both.where(_is_similar(F.col("text"), F.col("other_text"), min_similarity)).select("line", "other_line")
 
-    leader = F.min(F.expr("struct(line AS other_line, simhash AS other_simhash)")).alias("leader")
+    leader = F.min(F.expr("struct(line AS other_line, length AS other_length)")).alias("leader")
     led = with_group_aggregates(entries, "bucket", leader).select(*entries.columns, "leader.*")
     first_groups = connected_components(links(led))
 
     followers = led.where(F.col("line") != F.col("other_line"))
     grouped = stored_narrow(
         followers.join(first_groups.toDF("line", "root"), "line", "left").select(
-            "bucket", "line", "simhash", F.coalesce("root", "line").alias("group")
+            "bucket", "line", "length", F.coalesce("root", "line").alias("group")
         )
     )
     sizes = grouped.groupBy("bucket", "group").count()
@@ -172,8 +199,7 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
 
 
 def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    # The small addend keeps a product such as 0.2 * 10 from falling just short of 2.
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
     # The exact distance takes quadratic time. Two cheap upper bounds on it settle most similar pairs first.
     exact = F.call_function("levenshtein", one, other, allowed) >= 0
     return (_unmatched_characters(one, other) <= allowed) | (_piece_by_piece(one, other) <= allowed) | exact

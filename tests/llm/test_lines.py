@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import regex
@@ -17,29 +17,53 @@ def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def as_number(simhash):
-    return sum(part % 2**64 << 64 * place for place, part in enumerate(simhash))
+def is_similar(one, other):
+    a, b = normalised(one), normalised(other)
+    longer = max(len(a), len(b))
+    if 5 * abs(len(a) - len(b)) > longer:
+        return False
+    return 5 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= longer
 
 
-def blocks_of(row):
-    """Each block's bits, left in their places, and its number of voters."""
-    lane = 0xFFFF | 0xFFFF << 64
-    return [(as_number(row.simhash) & lane << start, row.voters >> start & 0xFFFF) for start in range(0, 64, 16)]
+def replaced(rng, words, line, count):
+    parts = line.split()
+    for at in rng.sample(range(len(parts)), count):
+        parts[at] = rng.choice(words)
+    return " ".join(parts)
+
+
+def recalls(spark, cases):
+    """For each list of lines and their variants, the share of the similar variants that is removed."""
+    cases = [[pair for pair in pairs if is_similar(*pair)] for pairs in cases]
+    texts = ["\n".join(pair[side] for pair in pairs) for side in (0, 1) for pairs in cases]
+    removed = dict(deduplicate_lines(documents(spark, enumerate(texts)))["doc_id", "n_lines_removed"].collect())
+    return [removed[len(cases) + at] / len(pairs) for at, pairs in enumerate(cases)]
 
 
 def test_a_simhash_bit_is_set_where_most_features_of_its_block_have_it(spark):
-    counts = [1, 2, 7, 300, 200_000]
+    counts, blocks = [1, 2, 7, 300, 200_000], range(lines.BLOCKS)
     words = [f"w{number}" for number in range(max(counts))]
-    features = spark.range(len(words)).selectExpr(f"pmod(hash('w' || id), {lines.FEATURES}) AS feature")
-    hashed = features.select("feature", F.array(*(F.xxhash64(F.lit(part), "feature") for part in range(2)))).collect()
+    features = spark.range(len(words)).selectExpr("xxhash64('w' || id) & -16 | length('w' || id) AS feature")
+    hashed = features.select(*(F.xxhash64("feature", F.lit(salt)) for salt in blocks)).toPandas().to_numpy()
+    ranks = (hashed >> 33 & 2**31 - 1) // [[len(word)] for word in words]
+    vacant = spark.range(1).select(*(F.xxhash64(F.lit(seat)) for seat in range(4))).first()
     docs = documents(spark, [(count, "W0, " + " ".join(words[:count])) for count in counts])
-    signatures = {row.doc.id: row for row in line_signatures(docs).collect()}
-    for count in counts:
-        for block, (bits, voters) in enumerate(blocks_of(signatures[count])):
-            votes = {as_number(parts) for feature, parts in hashed[:count] if feature % 4 == block}
-            own = [bit for bit in range(128) if bit // 16 % 4 == block]
-            assert voters == len(votes)
-            assert bits == sum((2 * sum(vote >> bit & 1 for vote in votes) > voters) << bit for bit in own)
+    signatures = {row.doc.id: row.simhash for row in line_signatures(docs).collect()}
+    for count, block in product(counts, blocks):
+        voters = sorted(ranks[:count, block].argsort(kind="stable")[:4])
+        votes = [*(int(hashed[voter, seat]) for seat, voter in enumerate(voters)), *vacant[len(voters) :]]
+        expected = sum((sum(vote >> bit & 1 for vote in votes) > 2) << bit for bit in range(64))
+        assert signatures[count][block] % 2**64 == expected
+
+
+def test_lines_are_found_with_up_to_a_fifth_of_their_words_replaced(spark):
+    rng, words, cases = random.Random(14), vocabulary(14, 5000), []
+    for length, share in product([20, 50, 150], [0.05, 0.1, 0.2]):
+        originals = [prose(rng, words, length) for _ in range(100)]
+        cases.append([(line, replaced(rng, words, line, round(share * length))) for line in originals])
+    refrains = [f"tra{number} " * 30 + f"lala{number} " * 30 for number in range(111, 999, 111)]
+    cases.append([(line, replaced(rng, words, line, 8)) for line in refrains])
+    assert min(recalls(spark, cases)) >= 0.97
 
 
 def test_one_changed_word_is_found_in_long_lines_and_most_short_ones(spark):
@@ -59,7 +83,7 @@ def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
     rng, words = random.Random(10), vocabulary(10, 3000)
     originals = [prose(rng, words, rng.choice([4, 25, 60])) for _ in range(12)]
     pool = [edited(rng, line, rng.randrange(4)) for line in originals for _ in range(8)]
-    # The same words in another order have the same SimHash, and make the first line of a bucket a false lead.
+    # The same words in another order are not a similar line.
     pool += [edited(rng, " ".join(reversed(line.split())), rng.randrange(2)) for line in originals for _ in range(3)]
     link = prose(rng, words, 60)
     pool += [link := edited(rng, link, 1) for _ in range(25)] + [originals[0].upper() + "!"] * 20 + ["", "---"] * 3
@@ -67,18 +91,9 @@ def test_the_first_line_of_each_group_stays_as_by_brute_force(spark):
     texts = {doc_id: pool[doc_id::30] for doc_id in range(30)}
     docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in texts.items()])
 
-    hashes = {(row.doc.id, row.position): blocks_of(row) for row in line_signatures(docs).collect()}
-
-    def is_linked(one, other):
-        pairs = list(zip(hashes[one], hashes[other]))
-        differing = sum((bits ^ other_bits).bit_count() for (bits, _), (other_bits, _) in pairs)
-        shared_words = sum(block[1] for block, other_block in pairs if block == other_block)
-        if differing > 24 or (shared_words < 6 and hashes[one] != hashes[other]):
-            return False
-        a, b = (normalised(texts[doc_id][position]) for doc_id, position in (one, other))
-        return a == b or 5 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= max(len(a), len(b))
-
-    roots = smallest_reachable(hashes, (pair for pair in combinations(hashes, 2) if is_linked(*pair)))
+    places = {(doc_id, at): line for doc_id, text in texts.items() for at, line in enumerate(text) if normalised(line)}
+    links = ((one, other) for one, other in combinations(places, 2) if is_similar(places[one], places[other]))
+    roots = smallest_reachable(places, links)
     expected = []
     for doc_id, text in texts.items():
         kept = [line for at, line in enumerate(text) if roots.get((doc_id, at), (doc_id, at)) == (doc_id, at)]
