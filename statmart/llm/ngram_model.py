@@ -43,16 +43,15 @@ class NgramModel:
         docs: DataFrame,
         order: int = 3,
         min_count: int = 3,
-        min_share: float = 1e-7,
         discount: float = 0.75,
         pseudo_count: float = 0.1,
     ) -> NgramModel:
         """Count all texts exactly and smooth the counts by interpolated absolute discounting.
 
         Every word is a state, with `pseudo_count` added to its count and to that of one unknown word. A longer
-        n-gram is a state if it occurs `min_count` times, and at the share `min_share` of all positions. The
-        probability of rarer ones, and `discount` of each state's count, goes to the failure arc, so the
-        probabilities after any history add up to 1.
+        n-gram is a state if it occurs `min_count` times, whatever the size of the corpus. The probability of
+        rarer ones, and `discount` of each state's count, goes to the failure arc, so the probabilities after any
+        history add up to 1.
         """
         if order < 1 or not 0 < discount < 1 or pseudo_count <= 0:
             raise ValueError("order must be at least 1, discount between 0 and 1, and pseudo_count positive")
@@ -61,10 +60,10 @@ class NgramModel:
         smoothed = (F.col("count") + pseudo_count) / (tokens + pseudo_count * (vocabulary + 1))
         level = words.select("key", F.lit(ROOT).cast("long").alias("failure"), "count", smoothed.alias("probability"))
 
-        cutoff, finished = max(min_count, math.ceil(min_share * tokens)), []
+        finished = []
         for length in range(2, order + 1):
-            frequent = BloomFilter.of(level.where(F.col("count") >= cutoff), "key")
-            ngrams = stored(_count_ngrams(docs, length, frequent, cutoff))
+            frequent = BloomFilter.of(level.where(F.col("count") >= min_count), "key")
+            ngrams = stored(_count_ngrams(docs, length, frequent, min_count))
             kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
             contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
             contexts = stored_narrow(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))

@@ -70,6 +70,14 @@ def test_the_traversal_gives_the_probabilities_of_the_recursion(spark, order, mi
         assert row.states == "mine" and row[-4:] == pytest.approx(by_hand.report(row.text), rel=1e-6)
 
 
+def test_a_phrase_seen_three_times_is_learnt_in_a_large_corpus_too(spark):
+    filler = spark.range(3100, numPartitions=4).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    model = NgramModel.fit(filler.union(documents(spark, enumerate(["one rare phrase"] * 3))))
+    assert model.train_tokens > 30_000_000
+    # Three words, and with the boundaries of the text four bigrams and three trigrams.
+    assert model.states.where("count = 3").count() == 10
+
+
 def test_empty_tables(spark):
     model = NgramModel.fit(documents(spark, []), order=2)
     assert model.score(documents(spark, [(1, "all unknown")])).first()[-4:] == (3, 0, 0.0, 0.0)
