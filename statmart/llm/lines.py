@@ -5,6 +5,9 @@ of 64 bits, and is a sparse projection: each block draws four of the line's word
 to vote on its bits. With a fifth of the words replaced, a block keeps its voters about one time in six however long
 the line is, so over 99 % of such lines still agree in a whole block. Each block names a bucket.
 
+Short lines have too few words for that. They also get a SimHash over character n-grams, and a bucket for whatever
+remains of them without up to two words or, if they are very short, without up to two characters.
+
 Lines that share a bucket are linked if their edit similarity, ``1 - distance / longer length``, is high enough. Of
 each connected group, the occurrence that comes first by ``doc_id`` and position stays.
 
@@ -32,6 +35,12 @@ _VOTERS = 4
 _WEIGHT_MASK = 15
 # A word dominates a line if it fills more than one in so many of its places. An edit seldom crosses all the limits.
 _DOMINANT_ONE_IN = [4, 8, 16, 32]
+_SHORT_WORDS = 12
+_SHORT_CHARACTERS = 24
+_GRAM = "(?=(.{4}))"
+# Where words are longer than this on average, as in scripts without spaces, they are too few to draw from.
+_USUAL_WORD_CHARACTERS = 12
+_CHARACTER_CLASSES = 32
 _LOOK_AHEAD = 4
 _PIECE_CHARACTERS = 256
 
@@ -121,7 +130,37 @@ def _bucket_lists(text: Column) -> list[Column]:
     """Lists of the buckets that a normalised line belongs to. Lines meet only within the same list."""
     words = F.split(text, " ")
     starts = range(0, BLOCKS, _BLOCKS_PER_PASS)
-    return [*(_simhash(words, range(start, start + _BLOCKS_PER_PASS)) for start in starts), _refrains(words)]
+    by_words = [_simhash(words, range(start, start + _BLOCKS_PER_PASS)) for start in starts]
+
+    length, is_short = F.length(text), F.size(words) <= _SHORT_WORDS
+    has_few_words = is_short | (length > _USUAL_WORD_CHARACTERS * F.size(words))
+    grams, characters = F.regexp_extract_all(text, F.lit(_GRAM), 1), F.regexp_extract_all(text, F.lit("."), 0)
+    special = F.array(
+        _refrains(words),
+        F.when(has_few_words & text.rlike(_GRAM), _simhash(grams, range(BLOCKS))),
+        F.when(is_short, _remainders(words, " ", length)),
+        F.when(length <= _SHORT_CHARACTERS, _remainders(characters, "", length)),
+    )
+    return [*by_words, F.flatten(F.array_compact(special))]
+
+
+def _remainders(units: Column, separator: str, length: Column) -> Column:
+    """A bucket for what is left of a text without none, one or two of its units, if that is over half its `length`.
+
+    Two texts share a remainder if at most two units were replaced, dropped or added.
+    """
+
+    def buckets(parts: Column) -> Column:
+        def without(first: Column, second: Column) -> Column:
+            rest = F.array_join(F.filter(parts, lambda _, at: (at != first) & (at != second)), separator)
+            return _let(rest, lambda left: F.when(2 * F.length(left) > length, F.xxhash64(left)))
+
+        def starting_at(first: Column) -> Column:
+            return F.transform(F.sequence(first, F.size(parts)), lambda second: without(first, second))
+
+        return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.size(parts)), starting_at)))
+
+    return _let(units, buckets)
 
 
 def _refrains(words: Column) -> Column:
@@ -172,14 +211,18 @@ def _with_close_mate(entries: DataFrame, min_similarity: float) -> DataFrame:
 
 def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Map every line that is connected to an earlier one to the first line of its group."""
-    texts = stored(texts.join(entries.select("line").distinct(), "line", "left_semi"))
+    wanted = texts.join(entries.select("line").distinct(), "line", "left_semi")
+    texts = stored(wanted.withColumn("tally", _character_tally(F.col("text"))))
+    allowed = _allowed_edits(F.greatest(F.length("text"), F.length("other_text")), min_similarity)
+    may_be_similar = _fewest_edits(F.col("tally"), F.col("other_tally")) <= allowed
+    is_linked = F.when(may_be_similar, _is_similar(F.col("text"), F.col("other_text"), min_similarity))
 
     def links(pairs: DataFrame) -> DataFrame:
         ends = pairs.where(_is_close(min_similarity)).select(
             F.least("line", "other_line").alias("line"), F.greatest("line", "other_line").alias("other_line")
         )
         both = ends.distinct().join(texts, "line").join(_as_other(texts), "other_line")
-        return both.where(_is_similar(F.col("text"), F.col("other_text"), min_similarity)).select("line", "other_line")
+        return both.where(is_linked).select("line", "other_line")
 
     leader = F.min(F.expr("struct(line AS other_line, length AS other_length)")).alias("leader")
     led = with_group_aggregates(entries, "bucket", leader).select(*entries.columns, "leader.*")
@@ -198,6 +241,27 @@ def _connected_variants(entries: DataFrame, texts: DataFrame, min_similarity: fl
     return connected_components(links(apart).union(first_groups))
 
 
+def _character_tally(text: Column) -> Column:
+    """How many characters of a text fall into each of a few classes, by the remainder of their code points."""
+
+    def tally(classes: Column) -> Column:
+        names = F.lit([chr(code) for code in range(_CHARACTER_CLASSES)])
+        return F.transform(names, lambda name: F.octet_length(classes) - F.octet_length(F.replace(classes, name)))
+
+    characters = F.regexp_extract_all(text, F.lit("."), 0)
+    return _let(F.array_join(F.transform(characters, lambda one: F.char(F.ascii(one) % _CHARACTER_CLASSES)), ""), tally)
+
+
+def _fewest_edits(tally: Column, other_tally: Column) -> Column:
+    """A lower bound on the edit distance: an edit takes at most one character from a class, and adds at most one."""
+
+    def surplus(one: Column, other: Column) -> Column:
+        extras = F.zip_with(one, other, lambda count, other_count: F.greatest(count - other_count, F.lit(0)))
+        return F.aggregate(extras, F.lit(0), lambda total, extra: total + extra)
+
+    return F.greatest(surplus(tally, other_tally), surplus(other_tally, tally))
+
+
 def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
     # The exact distance takes quadratic time. Two cheap upper bounds on it settle most similar pairs first.

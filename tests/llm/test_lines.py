@@ -66,6 +66,18 @@ def test_lines_are_found_with_up_to_a_fifth_of_their_words_replaced(spark):
     assert min(recalls(spark, cases)) >= 0.97
 
 
+def test_short_lines_are_found_after_a_typo_or_a_replaced_word(spark):
+    rng, words = random.Random(15), vocabulary(15, 5000, "bar den kil lom mus rat sev tip vox zug qua wy")
+    cases = [[("copyright 2023", "Copyright 2024"), ("hello", "hallo"), ("版权所有请勿转载", "版权所有请勿转发")]]
+    for length in range(3, 12):
+        originals = [f"{prose(rng, words, length - 1)} {rng.randrange(10**5, 10**6)}" for _ in range(80)]
+        # Typos made up for the test.
+        typos = ((line, rng.randrange(len(line))) for line in originals[:40])
+        cases.append([(line, f"{line[:at]}j{line[at + 1 :]}") for line, at in typos])
+        cases.append([(line, replaced(rng, words, line, 1)) for line in originals[40:]])
+    assert set(recalls(spark, cases)) == {1}
+
+
 def test_one_changed_word_is_found_in_long_lines_and_most_short_ones(spark):
     rng, words = random.Random(11), [f"w{number}" for number in range(10_000, 40_000)]
     lengths, originals, variants = [12, 20, 40, 60], [], []
@@ -112,6 +124,9 @@ def test_the_cheap_bounds_never_change_whether_two_lines_are_similar(spark):
     rows = pairs.select(F.levenshtein(one, other), longer, bound, similar).collect()
     assert {row[3] for row in rows} == {True, False}
     assert all(most >= edits and is_similar == (5 * edits <= length) for edits, length, most, is_similar in rows)
+    fewest = lines._fewest_edits(lines._character_tally(one), lines._character_tally(other))
+    rows = pairs.select(fewest, F.levenshtein(one, other)).collect()
+    assert all(least <= edits for least, edits in rows) and any(least == edits > 0 for least, edits in rows)
 
 
 def test_odd_rows_stay_as_they_are_and_no_step_runs_python(spark, monkeypatch):
