@@ -4,20 +4,20 @@ A text gets the language whose model needs the fewest bits per character for it.
 model finds it stranger than nearly all of the documents that were set aside to calibrate it.
 
 Models see letters in lower case, and one space for each run of anything else. Their n-grams are stored as sorted
-arrays of hashes with a column of weights per language, so one lookup serves all languages.
+arrays of hashes with a weight for each language that has them, so one lookup serves all languages.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.arrays import GOLDEN_GAMMA, SortedHashes, mix, offsets_of, ranges, row_sums, to_lists
@@ -90,22 +90,50 @@ def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[example], codes
 
 
+@dataclass(frozen=True)
+class _Counts:
+    """Positive counts of distinct rows, each the number of a language followed by the symbols of an n-gram."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+    def context_totals(self) -> _Counts:
+        contexts, context = _distinct_rows(self.rows[:, :-1])
+        return _Counts(contexts, np.bincount(context, self.values))
+
+    def continuations(self) -> _Counts:
+        """For each n-gram without its oldest symbol, the number of distinct symbols that it was seen after."""
+        suffixes, suffix = _distinct_rows(np.delete(self.rows, 1, axis=1))
+        return _Counts(suffixes, np.bincount(suffix))
+
+
 @dataclass(frozen=True)
 class _Table:
-    """Weights per language for rows of symbols, in the order of the rows' hashes. The last entry is the default."""
+    """Weights for rows of symbols, in the order of the rows' hashes. A language that lacks a row has the default."""
 
     index: SortedHashes
+    offsets: np.ndarray
+    languages: np.ndarray
     weights: np.ndarray
+    defaults: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, weights: np.ndarray, default: float) -> _Table:
-        hashes = mix(_row_keys(rows))
+    def of(cls, rows: np.ndarray, weights: np.ndarray, defaults: np.ndarray) -> _Table:
+        """Take rows as in `_Counts`."""
+        hashes = mix(_row_keys(rows[:, 1:]))
         order = np.argsort(hashes)
-        padded = np.vstack([weights[order], np.full(weights.shape[1], default)])
-        return cls(SortedHashes(hashes[order]), padded.astype(np.float32))
+        distinct, sizes = np.unique(hashes, return_counts=True)
+        weights, defaults = weights[order].astype(np.float32), defaults.astype(np.float32)
+        return cls(SortedHashes(distinct), offsets_of(sizes), rows[order, 0], weights, defaults)
 
     def __getitem__(self, rows: np.ndarray) -> np.ndarray:
-        return self.weights.take(self.index.find(mix(_row_keys(rows))), axis=0)
+        at = self.index.find(mix(_row_keys(rows)))
+        found = np.flatnonzero(at >= 0)
+        starts = self.offsets[at[found]]
+        sizes = self.offsets[at[found] + 1] - starts
+        entries, weights = ranges(starts, sizes), np.tile(self.defaults, (len(rows), 1))
+        weights[np.repeat(found, sizes), self.languages[entries]] = self.weights[entries]
+        return weights
 
 
 @dataclass(frozen=True)
@@ -121,16 +149,27 @@ class KneserNey:
 
         A shorter n-gram counts the distinct symbols that it was seen after, not its occurrences.
         """
+        row, language = np.nonzero(counts)
+        top = _Counts(np.column_stack([language, ngrams[row]]).astype(np.uint32), counts[row, language])
+        return cls._smoothed(top, top.context_totals(), top.continuations(), counts.shape[1])
+
+    @classmethod
+    def _smoothed(cls, kept: _Counts, totals: _Counts, shorter: _Counts, languages: int) -> KneserNey:
+        """Smooth some top-order n-grams, given the context `totals` and the continuation counts of all of them.
+
+        What the `kept` n-grams leave of a context's probability is its interpolation weight.
+        """
+        levels = [(kept, totals)]
+        while shorter.rows.shape[1] > 1:
+            levels.insert(0, (shorter, shorter.context_totals()))
+            shorter = shorter.continuations()
         discounted, interpolation = [], []
-        while ngrams.shape[1]:
-            contexts, context = _distinct_rows(ngrams[:, :-1])
-            totals, kinds = (_sums_by(context, values, len(contexts)) for values in (counts, counts > 0))
-            shares = np.maximum(counts - _DISCOUNT, 0) / np.maximum(totals, 1)[context]
-            left_over = np.where(totals > 0, _DISCOUNT * kinds / np.maximum(totals, 1), 1)
-            discounted.insert(0, _Table.of(ngrams, shares, default=0))
-            interpolation.insert(0, _Table.of(contexts, left_over, default=1))
-            ngrams, suffix = _distinct_rows(ngrams[:, 1:])
-            counts = _sums_by(suffix, counts > 0, len(ngrams))
+        for ngrams, contexts in levels:
+            context = pd.Index(_row_keys(contexts.rows)).get_indexer(_row_keys(ngrams.rows[:, :-1]))
+            shares = (ngrams.values - _DISCOUNT) / contexts.values[context]
+            left_over = 1 - np.bincount(context, shares, len(contexts.rows))
+            discounted.append(_Table.of(ngrams.rows, shares, np.zeros(languages)))
+            interpolation.append(_Table.of(contexts.rows, left_over, np.ones(languages)))
         return cls(discounted, interpolation)
 
     @property
@@ -154,10 +193,6 @@ class KneserNey:
         return np.column_stack(totals) / characters.lengths[:, None]
 
 
-def _sums_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in values.T])
-
-
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Character models, each language's usual bits per character, and the excess over them that is tolerated."""
@@ -176,7 +211,8 @@ class LanguageIdentifier:
         Models counted without a tenth of the texts score that tenth, and the tolerance is set so that the share
         `false_rejections` of it is rejected. The final models count every text. They hold at most `max_weights`
         top-order weights, n-grams times languages; beyond that, the n-grams that are rarest within their
-        language leave their probability to shorter ones. With nothing to learn from, every text is undetermined.
+        language leave their probability to shorter ones. Context totals and all lower orders count every n-gram,
+        and are held whole. With nothing to learn from, every text is undetermined.
         """
         if order < 2:
             raise ValueError(f"order must be at least 2, not {order}")
@@ -184,10 +220,15 @@ class LanguageIdentifier:
             F.col("lang").cast("string"), "text", one_text_in(_CALIBRATION_FOLDS).alias("aside")
         )
         counted = stored_narrow(_count_ngrams(labelled, order))
-        languages, ngrams, counts, counts_aside = _bounded_counts(counted, max_weights)
-        trial = cls(languages, KneserNey.estimate(ngrams, counts - counts_aside), np.full(len(languages), np.inf))
+        languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
+        if not languages:
+            blank = KneserNey.estimate(np.zeros((0, 2), np.uint32), np.zeros((0, 1)))
+            return cls([UNDETERMINED], blank, np.full(1, np.inf))
+        tables = _model_counts(counted, languages, order, max_weights)
+        final, without_aside = (KneserNey._smoothed(*counts, len(languages)) for counts in zip(*tables))
+        trial = cls(languages, without_aside, np.full(len(languages), np.inf))
         calibrated = trial._calibrated(labelled.where("aside").select("text"), false_rejections)
-        return replace(calibrated, models=KneserNey.estimate(ngrams, counts))
+        return replace(calibrated, models=final)
 
     def _calibrated(self, aside: DataFrame, false_rejections: float) -> LanguageIdentifier:
         scored = stored(self.identify(aside).drop("text").where(F.col("lang_pred") != UNDETERMINED))
@@ -259,19 +300,27 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count"), F.sum(aside).alias("count_aside"))
 
 
-def _bounded_counts(counts: DataFrame, max_weights: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The languages, the n-grams that fit the bound, and their counts per language in all texts and those aside."""
+def _model_counts(counted: DataFrame, languages: list[str], order: int, max_weights: int) -> list[list[_Counts]]:
+    """The n-grams that fit the bound, and the context totals and continuation counts of all n-grams.
+
+    Each comes twice: for all texts, and for those not set aside.
+    """
+    counts = counted.select("lang", "ngram", "count", (F.col("count") - F.col("count_aside")).alias("count_trial"))
+    names = ["count", "count_trial"]
+
+    def by_part(start: int, aggregate: Callable[[Column], Column]) -> DataFrame:
+        part = F.slice("ngram", start, order - 1).alias("ngram")
+        return counts.groupBy("lang", part).agg(*(aggregate(F.col(name)).alias(name) for name in names))
+
+    def collected(df: DataFrame, length: int) -> list[_Counts]:
+        table = df.toArrow()
+        symbols = table["ngram"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+        rows = np.column_stack([pd.Index(languages).get_indexer(table["lang"].to_pandas()), symbols]).astype(np.uint32)
+        return [_Counts(rows[values > 0], values[values > 0]) for values in (table[name].to_numpy() for name in names)]
+
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = sorted(row.lang for row in totals.collect())
-    if not languages:
-        return [UNDETERMINED], np.zeros((0, 2), np.uint32), np.zeros((0, 1)), np.zeros((0, 1))
     weight = F.max(F.col("count") / F.col("total")).alias("weight")
     ranked = counts.join(totals, "lang").groupBy("ngram").agg(weight).orderBy(F.desc("weight"), "ngram")
-    table = counts.join(ranked.limit(max_weights // len(languages)), "ngram", "left_semi").toArrow()
-
-    symbols = table["ngram"].combine_chunks().flatten().to_numpy().astype(np.uint32)
-    ngrams, row = _distinct_rows(symbols.reshape(len(table), -1))
-    column = pd.Index(languages).get_indexer(table["lang"].to_pandas())
-    matrices = np.zeros((2, len(ngrams), len(languages)))
-    matrices[:, row, column] = table["count"].to_numpy(), table["count_aside"].to_numpy()
-    return languages, ngrams, *matrices
+    kept = counts.join(ranked.limit(max_weights // len(languages)), "ngram", "left_semi")
+    contexts, continuations = by_part(1, F.sum), by_part(2, lambda count: F.count_if(count > 0))
+    return [collected(kept, order), collected(contexts, order - 1), collected(continuations, order - 1)]

@@ -78,6 +78,20 @@ def test_a_small_model_keeps_the_frequent_ngrams_of_every_language(spark):
     assert all(row.lang_pred == row.lang for row in small.identify(labelled(spark, 1, 20)).collect())
 
 
+def test_ngrams_beyond_the_bound_still_count_in_totals_and_lower_orders(spark):
+    text = "abab " * 50 + "abaz"
+    models = LanguageIdentifier.fit(frame(spark, "lang string, text string", [("aa", text)]), max_weights=5).models
+    padded = f"\x02\x02\x02{text} ".encode()
+    counts = Counter(zip(padded, padded[1:], padded[2:], padded[3:]))
+    continuations = Counter(ngram[1:] for ngram in counts)
+    asked = [(*b"aba", last) for last in b"bza "]
+    # After "aba" come 50 of "b", which is kept, and one "z", which is not.
+    expected = [1.75 / 51 * kneser_ney_by_hand(continuations, ngram[1:]) for ngram in asked]
+    expected[0] += 49.25 / 51
+    assert models.discounted[-1].index.size == 5
+    np.testing.assert_allclose(models.probabilities(np.array(asked, np.uint32))[:, 0], expected, rtol=1e-5)
+
+
 def test_with_nothing_to_learn_from_nothing_with_letters_is_rejected(spark):
     blank = LanguageIdentifier.fit(frame(spark, "lang string, text string", []))
     (row,) = blank.identify(documents(spark, [(1, "words")])).collect()
