@@ -1,8 +1,9 @@
 """Learns a backoff n-gram model from a corpus and scores documents with it, as a weighted automaton.
 
 The model is a table of states that grows with the corpus; no machine has to hold it. To score, a bounded number of
-the most frequent states is resident in every task. The other states that a document can reach are joined to it
-before its traversal, so the result is that of the whole automaton.
+the most frequent states is resident in every task. Documents are dealt into blocks of a few megabytes. Each block
+asks the shards of the table for the other states that it can reach, in one list per shard, and is traversed once it
+has their answers, so the result is that of the whole automaton.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
 """
@@ -11,16 +12,24 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import SortedHashes, chain, offsets_of, row_sums, sorted_sets, to_lists
+from statmart.llm.arrays import SortedHashes, chain, from_lists, row_sums, starts_run, to_lists, unsigned
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
 from statmart.llm.counting import BloomFilter, count_floor, count_keys
-from statmart.llm.frames import annotate, attach, row_key, stored, stored_narrow, unused_name
+from statmart.llm.frames import attach, row_key, shuffle_partitions, slices, stored, stored_narrow, unused_name
+
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_ANSWERS = {"count": "array<long>", "weight": "array<float>", "backoff": "array<float>"}
+_BLOCK_BYTES, _BYTES_PER_ROW = 2**21, 32
+_STATES_PER_SHARD, _BLOCKS_PER_SHARD = 2**19, 4
+_SCORING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -63,7 +72,7 @@ class NgramModel:
         finished = []
         for length in range(2, order + 1):
             frequent = BloomFilter.of(level.where(F.col("count") >= min_count), "key")
-            ngrams = stored(_count_ngrams(docs, length, frequent, min_count))
+            ngrams = _count_ngrams(docs, length, frequent, min_count)
             kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
             contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
             contexts = stored_narrow(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
@@ -89,54 +98,124 @@ class NgramModel:
         """
         is_resident = F.col("count") >= count_floor(self.states, resident_states)
         resident = States.of(self.states.where(is_resident).toArrow().columns)
-        name = unused_name(docs, "states")
-        supplied = attach(docs, self._reachable(docs, resident.index, self.states.where(~is_resident)), name)
-        order, pseudo_count = self.order, self.pseudo_count
-        total = self.train_tokens + pseudo_count * (self.vocabulary + 1)
-
-        def traverse(batch: pa.RecordBatch) -> list:
-            tokens, fetched = Tokens.of(batch["text"]), States.of(batch[name].flatten().flatten())
-            automaton = BackoffAutomaton(resident, fetched, order, math.log10(pseudo_count / total))
+        spark, others = docs.sparkSession, self.states.where(~is_resident)
+        texts = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text")).select("doc.*", "text")
+        size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+        blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _SCORING_PASSES / _BLOCK_BYTES))
+        shards = max(shuffle_partitions(spark), blocks // _BLOCKS_PER_SHARD, others.count() // _STATES_PER_SHARD)
+        held = spark.sparkContext.broadcast((resident, BloomFilter.of(others, "key")))
+        total = self.train_tokens + self.pseudo_count * (self.vocabulary + 1)
+        scorer = _BlockScorer(held, shards, self.order, self.pseudo_count, total)
+
+        # Some blocks at a time, so that only a part of the questions and answers is in shuffle files at once.
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text_hash"), F.lit(blocks * _SCORING_PASSES)))
+        parts = (dealt.where(F.col("block") % _SCORING_PASSES == part) for part in range(_SCORING_PASSES))
+        scores = reduce(DataFrame.union, (stored(scorer.scores(part, others)) for part in parts))
+        held.destroy()
+
+        name = unused_name(docs, "scores")
+        scored = attach(docs.drop(*_SCORES), scores.select(F.struct("id", "text_hash"), F.struct(*_SCORES)), name)
+        return scored.select("*", f"{name}.*").drop(name)
+
+
+@dataclass(frozen=True)
+class _BlockScorer:
+    """Scores texts by ``block``. `held` has the resident states, and a Bloom filter of the others' keys."""
+
+    held: Broadcast
+    shards: int
+    order: int
+    pseudo_count: float
+    total: float
+
+    def scores(self, texts: DataFrame, others: DataFrame) -> DataFrame:
+        """The scores of each distinct ``id`` and ``text_hash``, given the states that are not resident."""
+
+        def schema(keys: str, columns: dict[str, str]) -> str:
+            return ", ".join([keys, *(f"{name} {data_type}" for name, data_type in columns.items())])
+
+        blocks = texts.repartition("block").distinct().groupBy("block")
+        questions = blocks.applyInArrow(lambda block: self._ask(block), "block long, shard long, keys array<long>")
+        shard = F.shiftright(F.shiftrightunsigned("key", 32) * self.shards, 32).alias("shard")
+        asked = questions.groupBy("shard").cogroup(others.select(shard, "key", *_ANSWERS).groupBy("shard"))
+        answers = asked.applyInArrow(_answer, schema("block long, shard long", _ANSWERS))
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+            lambda block, answered: self._traverse(block, answered), schema("id long, text_hash long", _SCORES)
+        )
+
+    def _wanted(self, block: pa.Table) -> tuple[list[Tokens], np.ndarray, np.ndarray]:
+        """A block's tokens in slices; the keys that it must ask for, in ascending order; and where those fail to."""
+        resident, exists = self.held.value
+        sliced = [Tokens.of(batch["text"]) for batch in slices(block.to_batches(), "text")]
+        keys, failures = [], []
+        for tokens in sliced:
+            shorter = np.full(len(tokens.hashes), ROOT, np.uint64)
+            for ngrams in tokens.ngram_keys(self.order):
+                wanted = np.flatnonzero(exists.may_hold(ngrams))
+                wanted = wanted[resident.index.find(ngrams[wanted]) < 0]
+                keys.append(ngrams[wanted])
+                failures.append(shorter[wanted])
+                shorter = ngrams
+        keys, failures = np.concatenate(keys), np.concatenate(failures)
+        order = np.argsort(keys)
+        distinct = order[starts_run(keys[order])]
+        return sliced, keys[distinct], failures[distinct]
+
+    def _ask(self, block: pa.Table) -> pa.Table:
+        _, keys, _ = self._wanted(block)
+        shards = ((keys >> 32) * self.shards >> 32).view(np.int64)
+        starts = np.flatnonzero(starts_run(shards))
+        asker = np.full(len(starts), block["block"][0].as_py(), np.int64)
+        return pa.table({"block": asker, "shard": shards[starts], "keys": to_lists(keys, np.append(starts, len(keys)))})
+
+    def _traverse(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Answers carry no keys: shards are ranges of keys, so in the order of shards they match the questions."""
+        sliced, keys, failures = self._wanted(block)
+        answers = answers.sort_by("shard")
+        columns = [pa.array(keys), pa.array(failures), *(answers[name].combine_chunks().flatten() for name in _ANSWERS)]
+        exists = pa.array(columns[2].to_numpy() > 0)
+        fetched = States.of([column.filter(exists) for column in columns])
+        unknown_weight = math.log10(self.pseudo_count / self.total)
+        automaton = BackoffAutomaton(self.held.value[0], fetched, self.order, unknown_weight)
+
+        def report(tokens: Tokens) -> list[np.ndarray]:
             scores, counts = automaton.traverse(tokens)
-            base_scores = row_sums(np.log10((counts + pseudo_count) / total), tokens.offsets, np.float64)
+            base_scores = row_sums(np.log10((counts + self.pseudo_count) / self.total), tokens.offsets, np.float64)
             return [np.diff(tokens.offsets), row_sums(counts > 0, tokens.offsets), base_scores, scores]
 
-        return annotate(supplied, traverse, "n_tokens long, n_known long, base_score double, score double", drop=[name])
+        results = map(np.concatenate, zip(*map(report, sliced)))
+        return pa.table([block["id"], block["text_hash"], *results], ["id", "text_hash", *_SCORES])
 
-    def _reachable(self, docs: DataFrame, resident: SortedHashes, others: DataFrame) -> DataFrame:
-        """For each document's row key, the states among `others` whose n-grams are in its text."""
-        order, exists = self.order, BloomFilter.of(others, "key")
 
-        def wanted_keys(batch: pa.RecordBatch) -> list:
-            tokens = Tokens.of(batch["text"])
-            keys = np.column_stack(tokens.ngram_keys(order)).ravel()
-            wanted = np.flatnonzero(exists.may_hold(keys))
-            wanted = wanted[resident.find(keys[wanted]) < 0]
-            offsets = offsets_of(np.diff(np.searchsorted(wanted, order * tokens.offsets)))
-            return [to_lists(*sorted_sets(keys[wanted], offsets))]
-
-        keyed = docs.select(row_key().alias("doc"), "text")
-        listed = annotate(keyed, wanted_keys, "keys array<long>", drop=["text"])
-        wanted = listed.select("doc", F.explode("keys").alias("key"))
-        found = wanted.join(others, "key").repartition("doc")
-        return stored(found.groupBy("doc").agg(F.collect_set(F.struct(*STATE_COLUMNS)).alias("states")))
+def _answer(questions: pa.Table, states: pa.Table) -> pa.Table:
+    """For each list of ``keys``, lists of their states' counts and weights, with zeros where a key names no state."""
+    keys, offsets = from_lists(questions["keys"].combine_chunks())
+    known = unsigned(states["key"])
+    order = np.argsort(known)
+    at = np.append(order, -1)[SortedHashes(known[order]).find(unsigned(keys))]
+    lists = {name: to_lists(np.pad(states[name].to_numpy(), (0, 1))[at], offsets) for name in _ANSWERS}
+    return pa.table({"block": questions["block"], "shard": questions["shard"], **lists})
 
 
 def _count_ngrams(docs: DataFrame, length: int, frequent: BloomFilter, min_count: int) -> DataFrame:
-    """The n-grams of a length that occur `min_count` times, with the keys of their first and their last words.
+    """Store the n-grams of a length that occur `min_count` times, with the keys of their first and their last words.
 
-    An n-gram is no more frequent than its parts, so only those whose two parts may be `frequent` are counted.
+    An n-gram is no more frequent than its parts, so only those whose two parts may be `frequent` are counted. They
+    can still outweigh the text several times, so half of the keys are counted at a time.
     """
     # A bigram's failure arc leads to its last word.
     names = ["key", "context", "failure"] if length == 2 else ["key", "context", "word", "failure"]
 
-    def extract(texts: pa.Array) -> list[np.ndarray]:
-        tokens = Tokens.of(texts)
-        *shorter, keys = tokens.ngram_keys(length)
-        may_be_frequent = frequent.may_hold(shorter[-1])
-        counted = np.flatnonzero(may_be_frequent & np.roll(may_be_frequent, 1) & (keys != ROOT))
-        columns = [keys, tokens.context_keys(shorter), tokens.hashes, shorter[-1]]
-        return [column[counted] for column in columns[: len(names)]]
+    def count(parity: int) -> DataFrame:
+        def extract(texts: pa.Array) -> list[np.ndarray]:
+            tokens = Tokens.of(texts)
+            *shorter, keys = tokens.ngram_keys(length)
+            may_be_frequent, has_turn = frequent.may_hold(shorter[-1]), (keys != ROOT) & (keys & 1 == parity)
+            counted = np.flatnonzero(may_be_frequent & np.roll(may_be_frequent, 1) & has_turn)
+            columns = [keys, tokens.context_keys(shorter), tokens.hashes, shorter[-1]]
+            return [column[counted] for column in columns[: len(names)]]
+
+        counts = count_keys(docs, extract, names, min_count, rehash=lambda columns: chain(*columns[:2]))
+        return stored(counts.drop("word"))
 
-    counts = count_keys(docs, extract, names, min_count, rehash=lambda columns: chain(*columns[:2]))
-    return counts.drop("word")
+    return count(0).union(count(1))

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.llm import ngram_model
 from statmart.llm.ngram_model import NgramModel
 from statmart.llm.queries import ngram_scores
+from tests.frames import bag, plan
 from tests.llm.corpus import ODD_ROWS, ascii_words, documents
 
 END = " end"
@@ -78,6 +81,21 @@ def test_a_phrase_seen_three_times_is_learnt_in_a_large_corpus_too(spark):
     assert model.states.where("count = 3").count() == 10
 
 
+def test_states_travel_in_lists_and_only_scores_are_stored(spark, monkeypatch):
+    docs = documents(spark, enumerate(phrases(0, 200)))
+    model = NgramModel.fit(docs, order=2)
+    expected = bag(model.score(docs))
+    steps, store = [], ngram_model.stored
+    monkeypatch.setattr(ngram_model, "stored", lambda df: steps.append((df.dtypes, plan(df))) or store(df))
+    monkeypatch.setattr(ngram_model, "_BLOCK_BYTES", 100)
+    monkeypatch.setattr(ngram_model, "_STATES_PER_SHARD", 2)
+    assert bag(model.score(docs, resident_states=0)) == expected
+    assert len(steps) > 1
+    for columns, explained in steps:
+        assert {data_type for _, data_type in columns} == {"bigint", "double"}
+        assert not re.search(r"\bGenerate\b", explained)
+
+
 def test_empty_tables(spark):
     model = NgramModel.fit(documents(spark, []), order=2)
     assert model.score(documents(spark, [(1, "all unknown")])).first()[-4:] == (3, 0, 0.0, 0.0)
