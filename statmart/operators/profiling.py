@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.columns import pack, text_array
+from statmart.functions.columns import pack, quote_name, text_array
 from statmart.functions.text import trim
 from statmart.operators.reshape import unpack
 
+# Slices are numbered by a hash, below this bound, so that a list of them can always be broadcast.
+_SLICES = 2**20
+
 
 def count_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `row_count` of the table, or of each group; null is a group."""
@@ -42,10 +45,32 @@ def profile_measures(df: DataFrame, by: Sequence[str], measures: Sequence[str],
     return profile.select(*by, text_array(measures)[F.col("_place")].alias(name), *statistics)
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The numbers of rows `added` and `removed` between two versions of a table, as multisets of whole rows."""
+def count_changes(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The numbers of rows `added` and `removed` between two versions of a flat table, as multisets of whole rows.
+
+    A row stands for itself by a 128-bit digest of all its columns. Both versions are cut into slices `by` some
+    columns, which changes the cost and never the result. A slice that only one version has, or whose digests add up
+    to the same in both, is settled by its size. Only the digests of the other slices are shuffled.
+    """
+
+    def hashed(seed: int, columns: Sequence[str]) -> str:
+        # A hash skips nulls, so it needs telling where they are.
+        parts = (f"isnull({name}), {name}" for name in map(quote_name, columns))
+        return f"xxhash64({', '.join([str(seed), *parts])})"
+
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    balances = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_balance"))
+    digest = {"high": hashed(1, before.columns), "low": hashed(2, before.columns[::-1])}
+    named = (f"{value} AS {name}" for name, value in digest.items())
+    rows = signed.selectExpr("_sign", f"{hashed(0, by)} & {_SLICES - 1} AS slice", *named)
+
+    # Digests are added up 32 bits at a time, which leaves the sums room.
+    terms = ["1", *(f"shiftright(shiftleft({half}, {bits}), 32)" for half in digest for bits in (0, 32))]
+    differs = " OR ".join(f"sum(_sign * {term}) != 0" for term in terms)
+    balance = F.sum("_sign").alias("balance")
+    slices = rows.groupBy("slice").agg(balance, F.expr(f"min(_sign) < max(_sign) AND ({differs}) AS mixed"))
+    unsettled = rows.join(F.broadcast(slices.where("mixed").select("slice")), "slice", "left_semi")
+    by_row = unsettled.groupBy(*digest).agg(balance)
+    balances = slices.where("NOT mixed").select("balance").union(by_row.select("balance"))
     return balances.selectExpr(
-        "coalesce(sum(greatest(_balance, 0)), 0) AS added", "coalesce(sum(greatest(-_balance, 0)), 0) AS removed"
+        "coalesce(sum(greatest(balance, 0)), 0) AS added", "coalesce(sum(greatest(-balance, 0)), 0) AS removed"
     )

@@ -24,6 +24,9 @@ OK = "ok"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# A delivery mostly adds or corrects some years or states, or relabels some indicators, and leaves the rest as it was.
+_CHANGES_BY = ("anio", "cve_ent", "indicador", "descripcion")
+
 
 def rebuild_marts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the seven dimensions and five facts from the raw tables, without checking them.
@@ -54,7 +57,8 @@ def refresh_changed_marts(
         was_stored = tables.is_stored(name)
         before = tables[name] if was_stored else tables.derive(name).limit(0)
         is_stale = not was_stored or not raw_inputs(name).isdisjoint(changed)
-        added, removed = count_changes(before, tables.store(name, store)).first() if is_stale else (0, 0)
+        by = [column for column in _CHANGES_BY if column in before.columns]
+        added, removed = count_changes(before, tables.store(name, store), by).first() if is_stale else (0, 0)
         rows = before.count()
         return name, is_stale, rows, rows + added - removed, added, removed
 

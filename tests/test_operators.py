@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from statmart.operators import sizing
 from statmart.operators.hierarchy import lineage, reconcile_totals
 from statmart.operators.history import apply_edition
 from statmart.operators.joins import as_of_join, flag_members, lookup, nearest_spelling, orphans
+from statmart.operators.profiling import count_changes
 from statmart.operators.quality import Check, check_report, expect
 from statmart.operators.ranking import first_per_key, number_rows, paginate, top_rows
 from statmart.operators.reshape import aggregate_and_unpivot, unpivot
@@ -168,3 +170,27 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
     )
     with pytest.raises(ValueError, match="unknown kind"):
         check_report(tables, [Check("child", "k", "positive")])
+
+
+@pytest.mark.parametrize("by", [[], ["year"], ["year", "a"]])
+def test_changes_are_those_between_multisets_however_the_table_is_sliced(spark, by):
+    same = [(1, "x", "y", 1.0), (1, "x", "y", 1.0), (None, None, None, None)]
+    before = [*same, (2, "x", None, 0.0), (3, "ab", "c", 1.0), (4, "x", "y", 0.0), *[(5, "x", "y", 1.0)] * 3]
+    after = [*same, (2, None, "x", 0.0), (3, "a", "bc", 1.0), (4, "x", "y", -0.0), (5, "x", "y", 1.0)]
+    before += [(6, "x", "p", 1.0), (6, "x", "q", 2.0), (7, "gone", "", None), (9, "x", "y", 1.0)]
+    after += [(6, "x", "p", 2.0), (6, "x", "q", 1.0), *[(8, "new", "", None)] * 2, (9, "x", "Y ", 1.0)]
+    versions = [frame(spark, "year int, a string, b string, slice double", rows) for rows in (before, after)]
+    expected = (bag(after) - bag(before)).total(), (bag(before) - bag(after)).total()
+    assert count_changes(*versions, by).first() == expected
+
+
+def test_slices_that_are_unchanged_new_or_relabelled_are_not_shuffled(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    rows = spark.range(300_000).selectExpr("id % 3 AS year", "id % 5 AS label", "xxhash64(id) AS value")
+    before, after = rows.where("year < 2"), rows.replace(0, 9, "label")
+    earlier, changes = shuffle_files(), count_changes(before, after, ["year", "label"])
+    assert changes.collect() == [(140_000, 40_000)]
+    assert 0 < sum(file.stat().st_size for file in shuffle_files() - earlier) < 100_000
