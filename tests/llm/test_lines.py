@@ -145,5 +145,58 @@ def test_a_row_has_one_signature_however_often_it_is_repeated(spark):
     assert line_signatures(repeated).collect() == line_signatures(once).collect()
 
 
+def test_voters_are_the_lowest_draws_at_every_length_and_no_lambda_sorts_them(spark):
+    words = F.expr("transform(sequence(1, id), number -> 'w' || number * id)")
+    hashed = spark.range(1, 200, numPartitions=1).select(lines._features(words), F.lit(5).alias("block"))
+    draws = F.expr("transform(features, one -> shiftrightunsigned(xxhash64(one, block), 33) div (one & 15))")
+    seated = lines._with_voters(hashed)
+    for places, drawn in seated.select("places", draws).collect():
+        lowest = sorted(range(len(drawn)), key=drawn.__getitem__)[:4]
+        assert [place for place in places if place < len(drawn)] == sorted(lowest)
+    assert "sort_array(transform(" not in plan(seated)
+
+
+def test_leaving_out_shared_ends_never_changes_a_distance(spark):
+    rng, words = random.Random(16), vocabulary(16, 40, "ba dé ki ß 中 mu")
+    parts = [[prose(rng, words, rng.choice([0, 2, 9, 30])) for _ in range(4)] for _ in range(300)]
+    pairs = frame(spark, "one string, other string", [(start + a + end, start + b + end) for start, a, b, end in parts])
+    one, other = F.col("one"), F.col("other")
+    rows = pairs.select(lines._edit_distance(one, other, F.lit(60)), F.levenshtein(one, other)).collect()
+    assert all(found == (edits if edits <= 60 else -1) for found, edits in rows)
+
+
+def test_two_crowds_in_the_same_buckets_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, links = [], lines._Comparer.links
+
+    def counted(comparer, pairs, *groups):
+        compared.append(pairs.select("line", "other_line").distinct().count())
+        return links(comparer, pairs, *groups)
+
+    monkeypatch.setattr(lines._Comparer, "links", counted)
+    rng, words = random.Random(17), vocabulary(17, 3000)
+    # Both have the same distinct words in the same order, and so the same SimHash, but they are not similar.
+    start = prose(rng, words, 30)
+    originals = [f"{start} {prose(rng, start.split(), 50)}" for _ in range(2)]
+    texts = [edited(rng, line, 1) for _ in range(300) for line in originals]
+    kept = deduplicate_lines(documents(spark, enumerate(texts))).where("text != ''")
+    assert bag(kept.select("doc_id")) == bag([(0,), (1,)])
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_a_link_to_the_edge_of_a_crowd_is_found_as_by_brute_force(spark):
+    rng, words = random.Random(18), vocabulary(18, 3000)
+    original = prose(rng, words, 30)
+    pool = [edited(rng, original, rng.randrange(6)) for _ in range(40)]
+    pool = sorted({*pool, *(edited(rng, line, rng.randrange(6, 14)) for line in pool)})
+    texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text")).coalesce(1)
+    found = lines._connected_variants(texts.selectExpr("line", "length", "1L AS bucket"), texts, 0.8)
+
+    longer = F.greatest("a.length", "b.length")
+    links = texts.alias("a").join(texts.alias("b"), 5 * F.levenshtein("a.text", "b.text") <= longer)
+    roots = smallest_reachable(range(len(pool)), links.select("a.line", "b.line").collect())
+    assert 1 < len(set(roots.values())) < 40
+    assert bag(found) == bag((line, root) for line, root in roots.items() if line != root)
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
