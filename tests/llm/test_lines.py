@@ -198,5 +198,29 @@ def test_a_link_to_the_edge_of_a_crowd_is_found_as_by_brute_force(spark):
     assert bag(found) == bag((line, root) for line, root in roots.items() if line != root)
 
 
+def test_lines_that_quote_one_passage_are_linked_as_by_brute_force_without_listing_pairs(spark, monkeypatch):
+    listed, links = [], lines._Comparer.links
+    monkeypatch.setattr(lines._Comparer, "links", lambda *given: listed.append(given[1].count()) or links(*given))
+    rng, words = random.Random(19), vocabulary(19, 3000)
+    passage = prose(rng, words, 8)
+    pool = [f"{prose(rng, words, rng.randrange(2, 20))} {passage}" for _ in range(500)]
+    pool = sorted({*pool, *(edited(rng, line, rng.randrange(1, 6)) for line in pool[:150])})
+    buckets = [rng.sample(range(4), rng.randint(1, 3)) for _ in pool]
+    texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text")).coalesce(1)
+    entries = [(line, len(pool[line]), bucket) for line, own in enumerate(buckets) for bucket in own]
+    found = lines._connected_variants(frame(spark, "line long, length int, bucket long", entries), texts, 0.8)
+
+    similar = duckdb.execute(
+        """WITH texts AS (SELECT unnest($1) AS text, generate_subscripts($1, 1) - 1 AS line)
+        SELECT a.line, b.line FROM texts a JOIN texts b ON a.line < b.line
+        WHERE 5 * levenshtein(a.text, b.text) <= greatest(length(a.text), length(b.text))""",
+        [pool],
+    ).fetchall()
+    roots = smallest_reachable(range(len(pool)), ((a, b) for a, b in similar if set(buckets[a]) & set(buckets[b])))
+    assert 100 < len(set(roots.values())) < len(pool) - 100
+    assert bag(found) == bag((line, root) for line, root in roots.items() if line != root)
+    assert sum(listed) < 2 * len(entries)
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
