@@ -222,5 +222,34 @@ def test_lines_that_quote_one_passage_are_linked_as_by_brute_force_without_listi
     assert sum(listed) < 2 * len(entries)
 
 
+def test_remainders_are_those_without_up_to_two_words_and_need_no_lambda(spark):
+    pool = ["solo", "ab cd", "a very much longer word", "to be or not to be", "é 中文 ß x y"]
+    texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text"))
+    rests = [
+        (line, len(text), " ".join(kept))
+        for line, text in enumerate(pool)
+        for dropped in range(3)
+        for kept in combinations(text.split(), max(len(text.split()) - dropped, 0))
+        if 2 * len(" ".join(kept)) > len(text)
+    ]
+    expected = frame(spark, "line long, length int, rest string", rests).withColumn("rest", F.xxhash64("rest"))
+    entries = lines._remainders(texts, F.split("text", " "), " ")
+    assert set(entries.collect()) == set(expected.collect())
+    assert "lambda" not in plan(entries)
+
+
+def test_reading_from_the_unlike_end_never_changes_a_distance(spark):
+    rng, words, rows = random.Random(20), vocabulary(20, 40, "ba dé ki ß 中 😀"), []
+    for _ in range(100):
+        body, *ends = (prose(rng, words, length) for length in (80, rng.randrange(30), rng.randrange(30)))
+        variant = edited(rng, body, 5)
+        rows += [(body + ends[0], variant + ends[1]), (ends[0] + body, ends[1] + variant)]
+    one, other = F.col("one"), F.col("other")
+    distances = lines._distance_from_unlike_end(one, other, F.lit(70)), F.levenshtein(one, other)
+    found = frame(spark, "one string, other string", rows).select(*distances).collect()
+    assert {edits <= 70 for _, edits in found} == {True, False}
+    assert all(distance == (edits if edits <= 70 else -1) for distance, edits in found)
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
