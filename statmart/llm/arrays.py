@@ -64,6 +64,23 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts unsigned 64-bit hashes, and the sorted hashes.
+
+    Sorting values is several times faster than `argsort`, so each position rides in the lowest bits of its hash.
+    Hashes that differ only in those bits are rare, and are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        repair = np.argsort(ascending, kind="stable")
+        return order.take(repair), ascending.take(repair)
+    return order, ascending
+
+
 def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each row in ascending order, as a new ragged array."""
     values = values.copy()
@@ -116,7 +133,7 @@ def unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def pack(values: np.ndarray) -> bytes:
     """Compress integers for a shuffle. Bytes of equal significance go together, as the high ones vary little."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes, dtype) -> np.ndarray:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from statmart.llm.arrays import GOLDEN_GAMMA, SortedHashes, chain, row_sums, unsigned
+from statmart.llm.arrays import GOLDEN_GAMMA, SortedHashes, chain, row_sums, sort_hashes, starts_run, unsigned
 from statmart.llm.words import NON_SPACE, Words
 
 # The empty history, and the token that ends a text and is the history of its first word.
@@ -65,7 +65,9 @@ class States:
     @classmethod
     def of(cls, columns: list) -> States:
         """Take Arrow columns in the order of `STATE_COLUMNS`. A state may be listed more than once."""
-        keys, first = np.unique(unsigned(columns[0]), return_index=True)
+        order, keys = sort_hashes(unsigned(columns[0]))
+        is_first = starts_run(keys)
+        keys, first = keys[is_first], order[is_first]
         # The extra row of zeros is what position -1 gives for a state that is not here.
         rows = np.zeros(len(keys) + 1, [("failure", "u8"), ("count", "i8"), ("weight", "f4"), ("backoff", "f4")])
         for name, column in zip(STATE_COLUMNS[1:], columns[1:]):
@@ -99,16 +101,20 @@ class BackoffAutomaton:
         for step, weight in enumerate(weights):
             # The stream ends in a boundary, so wrapping around gives the first lane its history.
             at = (lane_starts + step - lead) % size
-            words, next_keys, next_states = tokens.hashes[at], word_keys[at], word_states.take(at)
+            words, next_keys, next_states = tokens.hashes.take(at), word_keys.take(at), word_states.take(at)
             seeking = np.flatnonzero(keys != ROOT)
-            keys, states = keys[seeking], states.take(seeking)
+            keys, states = keys.take(seeking), states.take(seeking)
             while len(seeking):
-                targets = chain(keys, words[seeking])
+                targets = chain(keys, words.take(seeking))
                 has_arc, entered = self._find(targets)
-                next_keys[seeking[has_arc]], next_states[seeking[has_arc]] = targets[has_arc], entered[has_arc]
-                weight[seeking[~has_arc]] += states["backoff"][~has_arc]
-                falls = ~has_arc & (states["failure"] != ROOT)
-                seeking, keys = seeking[falls], states["failure"][falls]
+                moved, stuck = np.flatnonzero(has_arc), np.flatnonzero(~has_arc)
+                # `take` and `put` copy whole records, where indexing would copy them field by field.
+                next_keys.put(seeking.take(moved), targets.take(moved))
+                next_states.put(seeking.take(moved), entered.take(moved))
+                seeking, states = seeking.take(stuck), states.take(stuck)
+                weight[seeking] += states["backoff"]
+                falls = np.flatnonzero(states["failure"] != ROOT)
+                seeking, keys = seeking.take(falls), states["failure"][falls]
                 states = self._find(keys)[1]
             weight += next_states["weight"]
             ended = np.flatnonzero(words == BOUNDARY)
@@ -120,7 +126,7 @@ class BackoffAutomaton:
         """Whether each key names a state, and that state's row, or else zeros."""
         at = self.resident.index.find(keys)
         rows, elsewhere = self.resident.rows.take(at), np.flatnonzero(at < 0)
-        at[elsewhere] = self.fetched.index.find(keys[elsewhere])
-        fetched = elsewhere[at[elsewhere] >= 0]
-        rows[fetched] = self.fetched.rows.take(at[fetched])
+        fetched = self.fetched.index.find(keys.take(elsewhere))
+        at.put(elsewhere, fetched)
+        rows.put(elsewhere, self.fetched.rows.take(fetched))
         return at >= 0, rows

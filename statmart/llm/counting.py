@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -11,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import pack, starts_run, unpack, unsigned
+from statmart.llm.arrays import offsets_of, pack, sort_hashes, starts_run, unpack, unsigned
 from statmart.llm.frames import map_batches, shuffle_partitions, slices
 
 _BUFFERED_KEYS = 2**20
+# A buffer is cut into about this many pieces at most, so that they stay worth a row and a compression each.
+_FAN_OUT = 2**9
 _COUNTERS_PER_STRIPE = 2**15
 _BLOOM_ADDRESS_BITS = 26
 
@@ -34,35 +37,52 @@ def count_keys(
     The result has these columns and ``count``. Tasks add up their own keys and ship them as compressed arrays,
     one per range of hashes, so a frequent key weighs no more on its reducer than a rare one. If `rehash` can
     compute the hash from the other columns, only those are shipped.
+
+    The number of ranges follows the session's partitions. Where they are more than one task should cut its keys
+    into, the keys pass through wider ranges first, and are added up there too.
     """
-    shards = 8 * shuffle_partitions(docs.sparkSession)
-    shard_starts = np.arange(shards, dtype=np.uint64) * (2**64 // shards)
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        found = (extract(batch["text"]) for batch in slices(batches, "text"))
-        counted = (_add_up([[*columns, np.ones(len(columns[0]), np.uint64)]]) for columns in found)
-        for table in map(_add_up, _buffered(counted)):
+    def shipped(tables: Iterable[Columns], shards: int) -> Iterator[list]:
+        shard_starts = np.arange(shards, dtype=np.uint64) * (2**64 // shards)
+        for table in map(_add_up, _buffered(tables)):
             bounds = np.append(np.searchsorted(table[0], shard_starts), len(table[0]))
             filled = np.flatnonzero(np.diff(bounds))
-            shipped = table[1:] if rehash else table
-            yield [filled, [[pack(column[bounds[i] : bounds[i + 1]]) for column in shipped] for i in filled]]
+            columns = table[1:] if rehash else table
+            yield [filled, [[pack(column[bounds[i] : bounds[i + 1]]) for column in columns] for i in filled]]
 
-    def received(packed: pa.ListScalar) -> Columns:
+    def unpacked(packed: pa.ListScalar) -> Columns:
         columns = [unpack(column, np.uint64) for column in packed.as_py()]
         return [rehash(columns), *columns] if rehash else columns
 
-    def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def received(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Columns]]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["columns"]))
-        for _, parts in groupby(rows, key=lambda row: row[0]):
+        return ((unpacked(part) for _, part in parts) for _, parts in groupby(rows, key=lambda row: row[0]))
+
+    def count_partition(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return shipped((_tally(extract(batch["text"])) for batch in slices(batches, "text")), shards)
+
+    def split_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for tables in received(batches):
+            yield from shipped(tables, shards)
+
+    def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for tables in received(batches):
             total = []
-            for buffer in _buffered(received(part) for _, part in parts):
+            for buffer in _buffered(tables):
                 total = [_add_up(total + buffer)]
-            frequent = total[0][-1] >= min_count
-            yield [column[frequent] for column in total[0]]
+            frequent = np.flatnonzero(total[0][-1] >= min_count)
+            yield [column.take(frequent) for column in total[0]]
+
+    def by_shard(pieces: DataFrame) -> DataFrame:
+        return pieces.repartition("shard").sortWithinPartitions("shard")
 
-    partial = map_batches(docs.select("text"), count_partition, "shard int, columns array<binary>")
-    schema = ", ".join(f"{name} long" for name in [*names, "count"])
-    return map_batches(partial.repartition("shard").sortWithinPartitions("shard"), count_shards, schema)
+    wanted, piece_schema = 8 * shuffle_partitions(docs.sparkSession), "shard int, columns array<binary>"
+    reached = min(wanted, _FAN_OUT)
+    pieces = map_batches(docs.select("text"), functools.partial(count_partition, reached), piece_schema)
+    while reached < wanted:
+        reached = min(wanted, reached * _FAN_OUT)
+        pieces = map_batches(by_shard(pieces), functools.partial(split_shards, reached), piece_schema)
+    return map_batches(by_shard(pieces), count_shards, ", ".join(f"{name} long" for name in [*names, "count"]))
 
 
 def _buffered(tables: Iterable[Columns]) -> Iterator[list[Columns]]:
@@ -77,12 +97,22 @@ def _buffered(tables: Iterable[Columns]) -> Iterator[list[Columns]]:
         yield buffer
 
 
+def _tally(columns: Columns) -> Columns:
+    """One row per key of the first column, in key order, with the number of its occurrences as a last column."""
+    order, keys = sort_hashes(columns[0])
+    first = np.flatnonzero(starts_run(keys))
+    rows, counts = order.take(first), np.diff(first, append=len(keys)).view(np.uint64)
+    return [keys.take(first), *(column.take(rows) for column in columns[1:]), counts]
+
+
 def _add_up(tables: Sequence[Columns]) -> Columns:
     """One row per key, in key order; the key is the first column and the count the last."""
     keys, *details, counts = (np.concatenate(parts) for parts in zip(*tables))
-    order = np.argsort(keys)
-    first = np.flatnonzero(starts_run(keys[order]))
-    return [*(column[order[first]] for column in (keys, *details)), np.add.reduceat(counts[order], first)]
+    order, keys = sort_hashes(keys)
+    first = np.flatnonzero(starts_run(keys))
+    rows, totals = order.take(first), offsets_of(counts.take(order))
+    sums = np.diff(totals.take(first), append=totals[-1]).view(np.uint64)
+    return [keys.take(first), *(column.take(rows) for column in details), sums]
 
 
 def hashed_counts(docs: DataFrame, extract: Callable[[pa.Array], np.ndarray], bits: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import SortedHashes, chain, from_lists, row_sums, starts_run, to_lists, unsigned
+from statmart.llm.arrays import SortedHashes, chain, from_lists, row_sums, sort_hashes, starts_run, to_lists, unsigned
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
 from statmart.llm.counting import BloomFilter, count_floor, count_keys
 from statmart.llm.frames import attach, row_key, shuffle_partitions, slices, stored, stored_narrow, unused_name
@@ -156,10 +156,9 @@ class _BlockScorer:
                 keys.append(ngrams[wanted])
                 failures.append(shorter[wanted])
                 shorter = ngrams
-        keys, failures = np.concatenate(keys), np.concatenate(failures)
-        order = np.argsort(keys)
-        distinct = order[starts_run(keys[order])]
-        return sliced, keys[distinct], failures[distinct]
+        order, keys = sort_hashes(np.concatenate(keys))
+        first = np.flatnonzero(starts_run(keys))
+        return sliced, keys.take(first), np.concatenate(failures).take(order.take(first))
 
     def _ask(self, block: pa.Table) -> pa.Table:
         _, keys, _ = self._wanted(block)
@@ -190,9 +189,8 @@ class _BlockScorer:
 def _answer(questions: pa.Table, states: pa.Table) -> pa.Table:
     """For each list of ``keys``, lists of their states' counts and weights, with zeros where a key names no state."""
     keys, offsets = from_lists(questions["keys"].combine_chunks())
-    known = unsigned(states["key"])
-    order = np.argsort(known)
-    at = np.append(order, -1)[SortedHashes(known[order]).find(unsigned(keys))]
+    order, known = sort_hashes(unsigned(states["key"]))
+    at = np.append(order, -1)[SortedHashes(known).find(unsigned(keys))]
     lists = {name: to_lists(np.pad(states[name].to_numpy(), (0, 1))[at], offsets) for name in _ANSWERS}
     return pa.table({"block": questions["block"], "shard": questions["shard"], **lists})
 

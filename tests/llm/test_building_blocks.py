@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from statmart.llm import counting
-from statmart.llm.arrays import SortedHashes, pack, unpack, weighted_slices
+from statmart.llm.arrays import SortedHashes, pack, sort_hashes, unpack, weighted_slices
 from statmart.llm.components import connected_components
 from statmart.llm.counting import BloomFilter, count_floor, count_keys, hashed_counts
 from statmart.llm.frames import annotate
@@ -41,6 +41,14 @@ def test_packing_loses_nothing(values):
     assert unpack(pack(np.array(values, np.uint64)), np.uint64).tolist() == values
 
 
+@given(HASHES, st.lists(st.integers(0, 40)))
+def test_hashes_are_sorted_even_if_they_differ_in_their_lowest_bits_alone(values, small):
+    hashes = np.array(values + small, np.uint64)
+    order, ascending = sort_hashes(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ascending.tolist() == sorted(values + small)
+
+
 def test_a_heavy_row_gets_a_slice_to_itself():
     assert list(weighted_slices(np.array([2, 3, 9, 0, 5]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
@@ -58,6 +66,23 @@ def test_keys_are_counted_exactly_across_buffers_and_tasks(spark, monkeypatch):
     assert hashed_counts(documents(spark, rows), hashes, 8).tolist() == by_ending.tolist()
 
 
+def test_the_pieces_that_a_task_ships_do_not_grow_with_the_partitions(spark, monkeypatch):
+    def hashes(texts):
+        return Words.of(texts, NON_SPACE).hashes()
+
+    steps, mapped = [], counting.map_batches
+    monkeypatch.setattr(counting, "map_batches", lambda *given: steps.append(mapped(*given)) or steps[-1])
+    texts = [" ".join(f"w{number}" for number in range(start, 6000)) for start in (0, 1000, 2000)]
+    expected, pieces = Counter(hashes(pa.array(texts)).view(np.int64).tolist()), []
+    for partitions in (100, 40_000):
+        monkeypatch.setattr(counting, "shuffle_partitions", lambda _, wanted=partitions: wanted)
+        steps.clear()
+        counts = count_keys(documents(spark, enumerate(texts)), lambda batch: [hashes(batch)], ["key"], min_count=2)
+        assert bag(counts) == bag((key, count) for key, count in expected.items() if count >= 2)
+        pieces.append(steps[0].count())
+    assert pieces[0] == pieces[1]
+
+
 def test_the_count_floor_never_divides_equal_counts(spark):
     counts = frame(spark, "count long", [(9,), (5,), (5,), (1,)])
     assert [count_floor(counts, capacity) for capacity in (0, 2, 3, 4)] == [10, 6, 2, 0]
