@@ -222,6 +222,28 @@ def test_lines_that_quote_one_passage_are_linked_as_by_brute_force_without_listi
     assert sum(listed) < 2 * len(entries)
 
 
+def test_many_small_crowds_in_a_bucket_are_linked_as_by_brute_force_in_few_rows(spark, monkeypatch):
+    sizes, store = [], lines.stored_narrow
+    monkeypatch.setattr(lines, "stored_narrow", lambda df: sizes.append((step := store(df)).count()) or step)
+    rng, words = random.Random(21), vocabulary(21, 3000)
+    originals = [prose(rng, words, 30)[:49].replace(" ", "x") for _ in range(60)]
+    # Each text gets two crowds. They are 13 edits apart, one too many, but for the last line of each.
+    marks = [["ccc", "ddd", "eee", "fff", "zzg"], ["hhh", "iii", "jjj", "kkk", "zzl"]]
+    pool = [f"{line} {10 * side}{mark}" for line in originals for side, own in zip("01", marks) for mark in own]
+    texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text"))
+    texts = lines.stored(texts.coalesce(1))
+    entries = texts.selectExpr("line", "length", "explode(array(-1L, line div 5)) AS bucket")
+    found = lines._connected_variants(entries, texts, 0.8)
+
+    longer = F.greatest("a.length", "b.length")
+    is_linked = F.expr("a.line < b.line") & (5 * F.levenshtein("a.text", "b.text") <= longer)
+    links = texts.alias("a").join(texts.alias("b"), is_linked).select("a.line", "b.line")
+    roots = smallest_reachable(range(len(pool)), links.collect())
+    assert len(set(roots.values())) == len(originals)
+    assert bag(found) == bag((line, root) for line, root in roots.items() if line != root)
+    assert max(sizes) < 5 * len(pool)
+
+
 def test_remainders_are_those_without_up_to_two_words_and_need_no_lambda(spark):
     pool = ["solo", "ab cd", "a very much longer word", "to be or not to be", "é 中文 ß x y"]
     texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text"))
