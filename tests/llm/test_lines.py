@@ -129,6 +129,18 @@ def test_the_cheap_bounds_never_change_whether_two_lines_are_similar(spark):
     assert all(least <= edits for least, edits in rows) and any(least == edits > 0 for least, edits in rows)
 
 
+def test_replaced_words_count_once_in_the_upper_bound_on_the_distance(spark):
+    rows = [
+        ("one two three four", "one two three four", 0),
+        ("one two three four", "one six three four", 4),
+        ("one two three four", "seven two three eleven", 13),
+        ("one two three four", "one four", 10),
+        ("one four", "one 中文 four", 3),
+    ]
+    pairs = frame(spark, "one string, other string, expected int", rows)
+    assert bag(pairs.select("one", "other", lines._unmatched_characters(F.col("one"), F.col("other")))) == bag(rows)
+
+
 def test_odd_rows_stay_as_they_are_and_no_step_runs_python(spark, monkeypatch):
     plans, store = [], lines.stored
     monkeypatch.setattr(lines, "stored", lambda df: plans.append(plan(df)) or store(df))
