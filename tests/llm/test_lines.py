@@ -168,6 +168,24 @@ def test_voters_are_the_lowest_draws_at_every_length_and_no_lambda_sorts_them(sp
     assert "sort_array(transform(" not in plan(seated)
 
 
+def test_draws_are_made_in_whole_stage_methods_that_the_jvm_compiles(spark, capsys):
+    hashed = spark.range(1, 200).selectExpr("sequence(1, 16 * id, 16) AS features")
+    lines._simhash_blocks(hashed, range(lines.BLOCKS)).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("XXH64.hashInt") >= lines._COMPILED_FEATURES
+    # HotSpot only interprets methods of more than 8,000 bytes.
+    assert all(0 < int(size) < 8000 for size in regex.findall(r"maxMethodCodeSize:(-?\d+)", code))
+
+
+def test_refrains_get_their_buckets_without_a_scan_of_their_own(spark):
+    pool = ["la di " * 20 + "one", "di la " * 20 + "two", prose(random.Random(22), vocabulary(22, 3000), 41)]
+    texts = frame(spark, "line long, text string", enumerate(pool)).withColumn("length", F.length("text"))
+    tables = lines._bucket_entries(lines.stored(texts))
+    refrain = spark.sql("SELECT xxhash64(sort_array(array(xxhash64('la'), xxhash64('di'))))").first()[0]
+    assert sorted(row.line for row in tables[0].collect() if row.bucket == refrain) == [0, 1]
+    assert plan(tables[0]).count("ReadSchema") == 1
+
+
 def test_leaving_out_shared_ends_never_changes_a_distance(spark):
     rng, words = random.Random(16), vocabulary(16, 40, "ba dé ki ß 中 mu")
     parts = [[prose(rng, words, rng.choice([0, 2, 9, 30])) for _ in range(4)] for _ in range(300)]
