refresh_changed_marts: sort population facts before describing them

Symptom: Writing the municipal population fact needs far more task memory than any other step, and is the first to spill as the census grows.
Evidence: Its sort held a copy of the indicator's description, up to 2.4 KB, in each of 4.1M rows; on 0.11 GB one task took 336 MB, against 75 MB in the next largest step.
Fix: Shuffle and sort the rows with only the indicator's number, then read its name and description from a list that has one element per measure column.
Effect: at 1 GB of input CPU 2250 -> 2479 s, shuffle 7.18 -> 6.79 GB, spill 0.72 -> 0.00 GB, read 8.04 -> 8.16 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1074 -> 470 MB; at 6 GB of input CPU 11063 -> 9329 s, shuffle 43.92 -> 41.56 GB, spill 4.49 -> 0.00 GB, read 61.21 -> 61.17 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 1158 -> 537 MB; with hot keys, at 1 GB of input CPU 3211 -> 3209 s, shuffle 10.73 -> 10.15 GB, spill 1.92 -> 0.00 GB, read 10.69 -> 10.76 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 889 -> 570 MB.

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.columns import columns_except, pack
+from statmart.functions.columns import columns_except, pack, text_array
 from statmart.functions.geography import level_from_zeros, municipality_key
 from statmart.functions.keys import surrogate_key
 from statmart.functions.text import trim
@@ -20,6 +20,7 @@ from statmart.operators.joins import lookup
 from statmart.operators.reshape import measures_of, unpack
 from statmart.operators.selection import select_rows
 from statmart.operators.sizing import broadcast_if_small
+from statmart.sources.seeds import inline_table
 
 # Raw text columns and their staged names.
 _CODES = {"entidad": "cve_ent", "mun": "cve_mun", "loc": "cve_loc", "ageb": "cve_ageb", "mza": "cve_mza"}
@@ -37,7 +38,7 @@ MUNICIPAL_KEY = "censo_poblacion_mun_sk"
 IDENTIFIERS = (STATE_KEY, MUNICIPAL_KEY, "id_fuente", "anio", *_TEXTS.values(), "nivel_geografico")
 
 Distribute = Callable[[DataFrame], DataFrame] | None
-"""A shuffle for the long rows to go through before they are given their descriptions, which are long texts."""
+"""A shuffle and sort for the long rows to go through before they get their descriptions, which are long texts."""
 
 
 def clean_census(raw: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def municipal_totals(raw: DataFrame) -> DataFrame:
 
 def state_fact(totals: DataFrame, indicators: DataFrame, states: DataFrame, distribute: Distribute = None) -> DataFrame:
     """One labelled row per state total and non-null measure. Names come from the dimension."""
-    measures = measures_of(totals, IDENTIFIERS)
+    measures = sorted(measures_of(totals, IDENTIFIERS))
     areas = with_state_name(totals.select("anio", "cve_ent", pack(measures).alias("valor")), states)
     return _one_row_per_indicator(areas, ["anio", "cve_ent", "nombre_entidad"], measures, indicators, distribute)
 
@@ -83,7 +84,7 @@ def municipal_fact(
     Places are named while a municipality is still one row, so the join with the municipality
     dimension, the only one that can outgrow a broadcast, never moves the long rows.
     """
-    measures = measures_of(totals, IDENTIFIERS)
+    measures = sorted(measures_of(totals, IDENTIFIERS))
     areas = totals.select(
         "anio", "cve_ent", "cve_mun", municipality_key().alias("cvegeo_municipio"), pack(measures).alias("valor")
     )
@@ -104,9 +105,23 @@ def _totals(raw: DataFrame, level: str, has_zero_code: Column) -> DataFrame:
 def _one_row_per_indicator(
     areas: DataFrame, columns: Sequence[str], measures: Sequence[str], indicators: DataFrame, distribute: Distribute
 ) -> DataFrame:
+    """Until they are distributed, rows hold only their indicator's number among `measures`, which must be sorted."""
     # Totals are a thin, uneven slice of the census. Rebalancing evens out the work of unpivoting them,
     # and lets an ordered write take its sample from the shuffle instead of scanning the census twice.
-    values = unpack(areas.hint("rebalance"), "valor", measures, "indicador")
+    values = unpack(areas.hint("rebalance"), "valor", measures, "_name", position="indicador").drop("_name")
     values = distribute(values) if distribute else values
-    described = lookup(values, broadcast_if_small(indicators), {"nombre_columna": "indicador"}, ["descripcion"])
-    return described.select(*columns, "indicador", "descripcion", "valor")
+    # Joining the descriptions would lose the order, and a sort after that would hold a copy of them for every row.
+    name = F.element_at(text_array(measures), F.col("indicador"))
+    descriptions = F.element_at(_descriptions(measures, indicators), F.col("indicador"))
+    return values.select(*columns, name.alias("indicador"), F.inline(descriptions), "valor")
+
+
+def _descriptions(measures: Sequence[str], indicators: DataFrame) -> Column:
+    """An array with each measure's matches in the dimension; one null `descripcion` if it has none.
+
+    It has an element per measure column, however many rows the census has.
+    """
+    numbered = inline_table(indicators.sparkSession, enumerate(measures), "number int, indicador string")
+    described = lookup(numbered, broadcast_if_small(indicators), {"nombre_columna": "indicador"}, ["descripcion"])
+    matches = described.groupBy("number").agg(F.collect_list(F.struct("descripcion")).alias("matches"))
+    return matches.agg(F.sort_array(F.collect_list(F.struct("number", "matches")))["matches"]).scalar()

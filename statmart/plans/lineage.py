@@ -25,7 +25,7 @@ class Model:
     """A function of the raw tables or models named in `inputs`. With a `layout` it is stored, else a view.
 
     `relies_on` names models that it does not read, but that must be sound for it to be. A model that
-    `distributes` takes its layout's shuffle as an argument, and applies it while its rows are still narrow.
+    `distributes` takes its layout's shuffle and sort as an argument, and applies them while its rows are still narrow.
     """
 
     build: Callable[..., DataFrame]
@@ -177,8 +177,8 @@ class Tables(dict[str, DataFrame]):
         layout = MODELS[name].layout
         if not MODELS[name].distributes:
             return store.stage(mart(name), self.derive(name), layout)
-        rows = self.derive(name, distribute=layout.distribute)
-        return store.stage(mart(name), rows, replace(layout, distributed=True))
+        rows = self.derive(name, distribute=layout.arrange)
+        return store.stage(mart(name), rows, replace(layout, arranged=True))
 
     def store(self, name: str, store: Warehouse) -> DataFrame:
         """Replace the model's table in schema `mart`. Models declared afterwards read the stored rows."""

@@ -14,14 +14,14 @@ class Layout:
 
     Partition only by columns with a few well-behaved values: a folder name cannot tell empty text
     from null. With `ordered`, the files hold consecutive ranges of the sort key, at the price of a
-    sampling pass; without it, equal keys are only brought together. With `distributed`, the rows
-    have been through `distribute` already.
+    sampling pass; without it, equal keys are only brought together. With `arranged`, the rows
+    have been through `arrange` already.
     """
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     ordered: bool = False
-    distributed: bool = False
+    arranged: bool = False
 
     def distribute(self, df: DataFrame) -> DataFrame:
         """Deal rows to the tasks that write them. A hot key is spread over several tasks either way."""
@@ -33,10 +33,9 @@ class Layout:
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Distribute and sort rows for writing."""
-        if not self.sort_by:
+        if self.arranged or not self.sort_by:
             return df
-        dealt = df if self.distributed else self.distribute(df)
-        return dealt.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return self.distribute(df).sortWithinPartitions(*self.partition_by, *self.sort_by)
 
     def write(self, df: DataFrame, path: str) -> None:
         """Write the frame as Parquet to a folder that must not exist yet."""

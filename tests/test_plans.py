@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from statmart.jobs import JOBS
+from statmart.models.population import state_fact
 from statmart.operators import sizing
 from statmart.operators.quality import check_report
 from statmart.plans.expectations import checks_of
 from statmart.plans.lineage import INDICATOR_LAYOUT, Tables
 from statmart.sources import scratch
+from statmart.sources.layout import Layout
 from statmart.sources.measures import ECONOMIC_MEASURES, POPULATION_MEASURES
-from tests.frames import bag, plan, scanned_columns
+from tests.frames import bag, frame, plan, scanned_columns
 from tests.samples import CLEAN, extended, place
 
 
@@ -97,3 +99,41 @@ def test_descriptions_are_attached_after_the_range_shuffle_and_the_order_holds(s
     files = sorted(Path(warehouse).rglob("part-*.parquet"))
     indicators = [value for file in files for value in pq.ParquetFile(file).read()["indicador"].to_pylist()]
     assert len(files) > 1 and indicators == sorted(indicators)
+
+
+@pytest.mark.parametrize("name", ["fct_censo_poblacion_entidad", "fct_censo_poblacion_municipio"])
+def test_the_sort_of_a_stored_population_fact_holds_no_descriptions(spark, make_source, warehouse, monkeypatch, name):
+    plans, write = [], Layout.write
+
+    def recorded_write(layout, df, path):
+        plans.append(plan(layout.arrange(df)))
+        write(layout, df, path)
+
+    monkeypatch.setattr(Layout, "write", recorded_write)
+    JOBS[name](spark, make_source(**CLEAN), warehouse)
+    (held,) = re.findall(r"\) Sort\nInput (.*valor.*)", plans[-1])
+    assert "descripcion" not in held
+
+
+@pytest.mark.parametrize("small_bytes", [sizing.SMALL_BYTES, 0])
+def test_missing_null_and_repeated_descriptions_keep_their_rows_and_the_order(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)
+    areas = [(2020, "14", 1.0, 2.0, 3.0), (2020, "14", 1.0, None, None), (None, None, None, 4.0, 5.0)]
+    totals = frame(spark, "anio int, cve_ent string, z double, a_b double, a1 double", areas)
+    entries = [("z", "Zeta"), ("a_b", "One"), ("a_b", None), (None, "Nameless"), ("unused", "Other")]
+    indicators = frame(spark, "nombre_columna string, descripcion string", entries)
+    states = frame(spark, "cve_ent string, nombre_entidad string", [("14", "Jalisco")])
+    jalisco, nowhere = (2020, "14", "Jalisco"), (None, None, None)
+    expected = [
+        (*nowhere, "a1", None, 5.0),
+        (*jalisco, "a1", None, 3.0),
+        *((*nowhere, "a_b", text, 4.0) for text in ("One", None)),
+        *((*jalisco, "a_b", text, 2.0) for text in ("One", None)),
+        *[(*jalisco, "z", "Zeta", 1.0)] * 2,
+    ]
+    arranged = state_fact(totals, indicators, states, INDICATOR_LAYOUT.arrange).collect()
+    assert bag(arranged) == bag(state_fact(totals, indicators, states)) == bag(expected)
+    assert [row[:4] for row in arranged] == [row[:4] for row in expected]
+    undescribed = state_fact(totals, indicators.limit(0), states, INDICATOR_LAYOUT.arrange)
+    assert [row.descripcion for row in undescribed.collect()] == [None] * 6
+    assert state_fact(totals.limit(0), indicators, states, INDICATOR_LAYOUT.arrange).collect() == []
