@@ -101,8 +101,9 @@ def test_descriptions_are_attached_after_the_range_shuffle_and_the_order_holds(s
     assert len(files) > 1 and indicators == sorted(indicators)
 
 
-@pytest.mark.parametrize("name", ["fct_censo_poblacion_entidad", "fct_censo_poblacion_municipio"])
-def test_the_sort_of_a_stored_population_fact_holds_no_descriptions(spark, make_source, warehouse, monkeypatch, name):
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plan of every table that the test writes."""
     plans, write = [], Layout.write
 
     def recorded_write(layout, df, path):
@@ -110,11 +111,26 @@ def test_the_sort_of_a_stored_population_fact_holds_no_descriptions(spark, make_
         write(layout, df, path)
 
     monkeypatch.setattr(Layout, "write", recorded_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["fct_censo_poblacion_entidad", "fct_censo_poblacion_municipio"])
+def test_the_sort_of_a_stored_population_fact_holds_no_descriptions(spark, make_source, warehouse, write_plans, name):
     JOBS[name](spark, make_source(**CLEAN), warehouse)
-    (held,) = re.findall(r"\) Sort\nInput (.*valor.*)", plans[-1])
+    (held,) = re.findall(r"\) Sort\nInput (.*valor.*)", write_plans[-1])
     assert "descripcion" not in held
 
 
+def test_building_and_auditing_the_marts_holds_no_description_per_fact_row(spark, make_source, warehouse, write_plans):
+    JOBS["rebuild_marts"](spark, make_source(**CLEAN), warehouse)
+    held = re.findall(r"\) (?:Sort|Exchange)\nInput (.*valor.*)", "".join(write_plans))
+    assert held and not any("descripcion" in columns for columns in held)
+
+    JOBS["audit_stored_marts"](spark, warehouse)
+    read = re.findall(r"ReadSchema: (.*valor.*)", write_plans[-1])
+    assert len(read) == 2 and not any("descripcion" in columns for columns in read)
+
+
 @pytest.mark.parametrize("small_bytes", [sizing.SMALL_BYTES, 0])
 def test_missing_null_and_repeated_descriptions_keep_their_rows_and_the_order(spark, monkeypatch, small_bytes):
     monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)
