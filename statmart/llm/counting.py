@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.arrays import offsets_of, pack, sort_hashes, starts_run, unpack, unsigned
+from statmart.llm.arrays import SortedHashes, offsets_of, pack, sort_hashes, starts_run, unpack, unsigned
 from statmart.llm.frames import map_batches, shuffle_partitions, slices
 
 _BUFFERED_KEYS = 2**20
@@ -30,13 +30,15 @@ def count_keys(
     names: Sequence[str],
     min_count: int = 1,
     rehash: Callable[[Columns], np.ndarray] | None = None,
+    finish: Callable[[Columns], Columns] = list,
 ) -> DataFrame:
     """Count the keys that `extract` finds in the texts, and return those seen `min_count` times or more.
 
     `extract` gives one unsigned 64-bit column per name: a hash first, then anything that the hash determines.
     The result has these columns and ``count``. Tasks add up their own keys and ship them as compressed arrays,
     one per range of hashes, so a frequent key weighs no more on its reducer than a rare one. If `rehash` can
-    compute the hash from the other columns, only those are shipped.
+    compute the hash from the other columns, only those are shipped. With `finish`, `extract` may give other columns
+    after the hash, which are cheaper to ship: `finish` makes the named ones from them, for the keys that are returned.
 
     The number of ranges follows the session's partitions. Where they are more than one task should cut its keys
     into, the keys pass through wider ranges first, and are added up there too.
@@ -52,7 +54,7 @@ def count_keys(
 
     def unpacked(packed: pa.ListScalar) -> Columns:
         columns = [unpack(column, np.uint64) for column in packed.as_py()]
-        return [rehash(columns), *columns] if rehash else columns
+        return [rehash(columns[:-1]), *columns] if rehash else columns
 
     def received(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Columns]]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["columns"]))
@@ -71,7 +73,8 @@ def count_keys(
             for buffer in _buffered(tables):
                 total = [_add_up(total + buffer)]
             frequent = np.flatnonzero(total[0][-1] >= min_count)
-            yield [column.take(frequent) for column in total[0]]
+            *columns, counts = (column.take(frequent) for column in total[0])
+            yield [*finish(columns), counts]
 
     def by_shard(pieces: DataFrame) -> DataFrame:
         return pieces.repartition("shard").sortWithinPartitions("shard")
@@ -160,6 +163,38 @@ def count_floor(counts: DataFrame, capacity: int) -> int:
     return 0
 
 
+@dataclass(frozen=True)
+class RankCodes:
+    """Codes for 64-bit hashes that compress well: a `listed` hash is coded by its rank, and any other by itself."""
+
+    listed: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, capacity: int) -> RankCodes:
+        """List at most `capacity` values of ``key``, those with the highest ``count``, to code that column's values."""
+        # Ranks stay below every key, so that none is mistaken for one.
+        lowest = counts.where("key >= 0").agg(F.least(F.min("key"), F.lit(capacity))).first()[0]
+        frequent = counts.where(F.col("count") >= count_floor(counts, lowest)).select("key", "count").toArrow()
+        return cls(unsigned(frequent.sort_by([("count", "descending"), ("key", "ascending")])["key"]))
+
+    @functools.cached_property
+    def _index(self) -> tuple[np.ndarray, SortedHashes]:
+        ranks, ascending = sort_hashes(self.listed)
+        return np.append(ranks, 0).view(np.uint64), SortedHashes(ascending)
+
+    def encode(self, hashes: np.ndarray) -> np.ndarray:
+        """The code of each hash."""
+        ranks, index = self._index
+        at = index.find(hashes)
+        return np.where(at < 0, hashes, ranks.take(at))
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The inverse of `encode`."""
+        hashes, ranked = codes.copy(), np.flatnonzero(codes < len(self.listed))
+        hashes[ranked] = self.listed.take(codes.take(ranked).view(np.int64))
+        return hashes
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """An 8 MB Bloom filter of 64-bit hashes. It misses none; the more it holds, the more others it lets pass."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from statmart.llm.arrays import SortedHashes, chain, from_lists, row_sums, sort_hashes, starts_run, to_lists, unsigned
 from statmart.llm.backoff_automaton import ROOT, STATE_COLUMNS, BackoffAutomaton, States, Tokens
-from statmart.llm.counting import BloomFilter, count_floor, count_keys
+from statmart.llm.counting import BloomFilter, Columns, RankCodes, count_floor, count_keys
 from statmart.llm.frames import attach, row_key, shuffle_partitions, slices, stored, stored_narrow, unused_name
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -30,6 +30,7 @@ _ANSWERS = {"count": "array<long>", "weight": "array<float>", "backoff": "array<
 _BLOCK_BYTES, _BYTES_PER_ROW = 2**21, 32
 _STATES_PER_SHARD, _BLOCKS_PER_SHARD = 2**19, 4
 _SCORING_PASSES = 3
+_RANKED_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,10 @@ class NgramModel:
         smoothed = (F.col("count") + pseudo_count) / (tokens + pseudo_count * (vocabulary + 1))
         level = words.select("key", F.lit(ROOT).cast("long").alias("failure"), "count", smoothed.alias("probability"))
 
-        finished = []
+        codes, finished = RankCodes.of(words, _RANKED_WORDS), []
         for length in range(2, order + 1):
             frequent = BloomFilter.of(level.where(F.col("count") >= min_count), "key")
-            ngrams = _count_ngrams(docs, length, frequent, min_count)
+            ngrams = _count_ngrams(docs, length, frequent, min_count, codes)
             kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
             contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
             contexts = stored_narrow(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
@@ -195,25 +196,28 @@ def _answer(questions: pa.Table, states: pa.Table) -> pa.Table:
     return pa.table({"block": questions["block"], "shard": questions["shard"], **lists})
 
 
-def _count_ngrams(docs: DataFrame, length: int, frequent: BloomFilter, min_count: int) -> DataFrame:
+def _count_ngrams(docs: DataFrame, length: int, frequent: BloomFilter, min_count: int, codes: RankCodes) -> DataFrame:
     """Store the n-grams of a length that occur `min_count` times, with the keys of their first and their last words.
 
     An n-gram is no more frequent than its parts, so only those whose two parts may be `frequent` are counted. They
-    can still outweigh the text several times, so half of the keys are counted at a time.
+    are still many, and their keys do not compress. So an n-gram is shipped as the `codes` of its words, and its keys
+    are worked out from those where it is added up.
     """
-    # A bigram's failure arc leads to its last word.
-    names = ["key", "context", "failure"] if length == 2 else ["key", "context", "word", "failure"]
-
-    def count(parity: int) -> DataFrame:
-        def extract(texts: pa.Array) -> list[np.ndarray]:
-            tokens = Tokens.of(texts)
-            *shorter, keys = tokens.ngram_keys(length)
-            may_be_frequent, has_turn = frequent.may_hold(shorter[-1]), (keys != ROOT) & (keys & 1 == parity)
-            counted = np.flatnonzero(may_be_frequent & np.roll(may_be_frequent, 1) & has_turn)
-            columns = [keys, tokens.context_keys(shorter), tokens.hashes, shorter[-1]]
-            return [column[counted] for column in columns[: len(names)]]
-
-        counts = count_keys(docs, extract, names, min_count, rehash=lambda columns: chain(*columns[:2]))
-        return stored(counts.drop("word"))
-
-    return count(0).union(count(1))
+
+    def key_of(words: Columns) -> np.ndarray:
+        return reduce(chain, map(codes.decode, words))
+
+    def with_parts(columns: Columns) -> Columns:
+        keys, *words = columns
+        return [keys, key_of(words[:-1]), key_of(words[1:])]
+
+    def extract(texts: pa.Array) -> Columns:
+        tokens = Tokens.of(texts)
+        *shorter, keys = tokens.ngram_keys(length)
+        may_be_frequent = frequent.may_hold(shorter[-1])
+        counted = np.flatnonzero(may_be_frequent & np.roll(may_be_frequent, 1) & (keys != ROOT))
+        # The tokens end in a boundary, so position -1 gives the first text the boundary before it.
+        words = codes.encode(tokens.hashes)
+        return [keys[counted], *(words[counted - back] for back in reversed(range(length)))]
+
+    return stored(count_keys(docs, extract, ["key", "context", "failure"], min_count, rehash=key_of, finish=with_parts))

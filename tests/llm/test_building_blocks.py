@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from statmart.llm import counting
 from statmart.llm.arrays import SortedHashes, pack, sort_hashes, unpack, weighted_slices
 from statmart.llm.components import connected_components
-from statmart.llm.counting import BloomFilter, count_floor, count_keys, hashed_counts
+from statmart.llm.counting import BloomFilter, RankCodes, count_floor, count_keys, hashed_counts
 from statmart.llm.frames import annotate
 from statmart.llm.words import NON_SPACE, Words
 from tests.frames import bag, frame
@@ -88,6 +89,22 @@ def test_the_count_floor_never_divides_equal_counts(spark):
     assert [count_floor(counts, capacity) for capacity in (0, 2, 3, 4)] == [10, 6, 2, 0]
 
 
+@pytest.mark.parametrize(
+    ("counts", "expected"),
+    [
+        ([(70, 5), (-1, 9), (80, 1), (90, 4), (99, 1)], [1, 0, 80, 2, 99]),
+        ([(70, 5), (-1, 9), (1, 1)], [70, 0, 1]),
+        ([(70, 5), (0, 1)], [70, 0]),
+        ([], []),
+    ],
+)
+def test_frequent_keys_are_coded_by_rank_and_no_key_passes_for_a_rank(spark, counts, expected):
+    codes = RankCodes.of(frame(spark, "key long, count long", counts), capacity=4)
+    keys = np.array([key for key, _ in counts], np.int64).view(np.uint64)
+    assert codes.encode(keys).tolist() == expected
+    assert codes.decode(codes.encode(keys)).tolist() == keys.tolist()
+
+
 def test_a_bloom_filter_misses_none_and_passes_few(spark):
     hashes = spark.range(4000).select("id", F.xxhash64("id").alias("key"))
     passed = BloomFilter.of(hashes.where("id < 2000"), "key").may_hold(hashes.toPandas().key.to_numpy().view(np.uint64))

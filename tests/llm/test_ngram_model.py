@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from statmart.llm import ngram_model
+from statmart.llm import counting, ngram_model
 from statmart.llm.ngram_model import NgramModel
 from statmart.llm.queries import ngram_scores
 from tests.frames import bag, plan
@@ -81,6 +81,24 @@ def test_a_phrase_seen_three_times_is_learnt_in_a_large_corpus_too(spark):
     assert model.states.where("count = 3").count() == 10
 
 
+def test_the_model_is_the_same_however_many_words_are_ranked(spark, monkeypatch):
+    docs = documents(spark, [*enumerate(phrases(0, 60)), *ODD_ROWS * 3])
+    expected = bag(NgramModel.fit(docs).states)
+    for ranked in (0, 4):
+        monkeypatch.setattr(ngram_model, "_RANKED_WORDS", ranked)
+        assert bag(NgramModel.fit(docs).states) == expected
+
+
+def test_an_ngram_of_frequent_words_is_shipped_in_fewer_bytes_than_one_hash(spark, monkeypatch):
+    rng, steps, mapped = random.Random(0), [], counting.map_batches
+    words = [f"w{rng.randrange(2000)}" for _ in range(100_000)]
+    monkeypatch.setattr(counting, "map_batches", lambda *given: steps.append(mapped(*given)) or steps[-1])
+    NgramModel.fit(documents(spark, [(1, " ".join(words))]), order=2)
+    _, *bigram_pieces = (step for step in steps if "columns" in step.columns)
+    shipped = sum(len(column) for step in bigram_pieces for row in step.collect() for column in row.columns)
+    assert 0 < shipped < 8 * len(set(zip(words, words[1:])))
+
+
 def test_states_travel_in_lists_and_only_scores_are_stored(spark, monkeypatch):
     docs = documents(spark, enumerate(phrases(0, 200)))
     model = NgramModel.fit(docs, order=2)
