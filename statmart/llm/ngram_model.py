@@ -74,11 +74,12 @@ class NgramModel:
         for length in range(2, order + 1):
             frequent = BloomFilter.of(level.where(F.col("count") >= min_count), "key")
             ngrams = _count_ngrams(docs, length, frequent, min_count, codes)
-            kept = ngrams.groupBy("context").agg(F.sum(F.col("count") - discount).alias("kept"))
-            contexts = kept.join(level.select("key", "count").toDF("context", "total"), "context")
-            contexts = stored_narrow(contexts.selectExpr("context", "total", "1 - kept / total AS left_over"))
-            finished.append(level.join(contexts.selectExpr("context AS key", "left_over"), "key", "left"))
+            kept = ngrams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("count") - discount).alias("kept"))
+            level = level.join(kept, "key", "left").withColumn("left_over", 1 - F.col("kept") / F.col("count"))
+            level = stored_narrow(level.drop("kept"))
+            finished.append(level)
 
+            contexts = level.dropna(subset="left_over").selectExpr("key AS context", "count AS total", "left_over")
             shorter = level.select("key", "probability").toDF("failure", "shorter")
             interpolated = (F.col("count") - discount) / F.col("total") + F.col("left_over") * F.col("shorter")
             level = ngrams.join(contexts, "context").join(shorter, "failure")
@@ -88,7 +89,7 @@ class NgramModel:
         for lower in finished:
             states = states.unionByName(lower.fillna({"left_over": 1.0}))
         weights = [F.log10(name).cast("float") for name in ("probability", "left_over")]
-        states = stored_narrow(states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS))
+        states = states.select("key", "failure", "count", *weights).toDF(*STATE_COLUMNS)
         return cls(states, order, tokens, vocabulary, pseudo_count)
 
     def score(self, docs: DataFrame, resident_states: int = 2**20) -> DataFrame:

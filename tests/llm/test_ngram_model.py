@@ -99,6 +99,14 @@ def test_an_ngram_of_frequent_words_is_shipped_in_fewer_bytes_than_one_hash(spar
     assert 0 < shipped < 8 * len(set(zip(words, words[1:])))
 
 
+def test_a_level_gets_its_backoff_weights_and_serves_as_contexts_by_one_join(spark, monkeypatch):
+    plans, store = [], ngram_model.stored_narrow
+    monkeypatch.setattr(ngram_model, "stored_narrow", lambda df: plans.append(plan(df)) or store(df))
+    model = NgramModel.fit(documents(spark, enumerate(phrases(0, 60))), order=2)
+    # The other two joins give each bigram its context and its last word.
+    assert len(re.findall(r"^\(\d+\) \w+Join", "".join([*plans, plan(model.states)]), re.MULTILINE)) == 3
+
+
 def test_states_travel_in_lists_and_only_scores_are_stored(spark, monkeypatch):
     docs = documents(spark, enumerate(phrases(0, 200)))
     model = NgramModel.fit(docs, order=2)
