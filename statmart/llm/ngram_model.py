@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +112,13 @@ class NgramModel:
         # Some blocks at a time, so that only a part of the questions and answers is in shuffle files at once.
         dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text_hash"), F.lit(blocks * _SCORING_PASSES)))
         parts = (dealt.where(F.col("block") % _SCORING_PASSES == part) for part in range(_SCORING_PASSES))
-        scores = reduce(DataFrame.union, (stored(scorer.scores(part, others)) for part in parts))
+        # The states are shuffled once for all passes. Spark relies on a cache's partitioning only once it is filled.
+        sharded = scorer.by_shard(others).persist(StorageLevel.DISK_ONLY)
+        try:
+            sharded.count()
+            scores = reduce(DataFrame.union, (stored(scorer.scores(part, sharded)) for part in parts))
+        finally:
+            sharded.unpersist()
         held.destroy()
 
         name = unused_name(docs, "scores")
@@ -130,16 +136,20 @@ class _BlockScorer:
     pseudo_count: float
     total: float
 
+    def by_shard(self, states: DataFrame) -> DataFrame:
+        """What the states can be asked for, grouped by ``shard``."""
+        shard = F.shiftright(F.shiftrightunsigned("key", 32) * self.shards, 32).alias("shard")
+        return states.select(shard, "key", *_ANSWERS).repartition("shard").sortWithinPartitions("shard")
+
     def scores(self, texts: DataFrame, others: DataFrame) -> DataFrame:
-        """The scores of each distinct ``id`` and ``text_hash``, given the states that are not resident."""
+        """The scores of each distinct ``id`` and ``text_hash``, given the states that are not resident, `by_shard`."""
 
         def schema(keys: str, columns: dict[str, str]) -> str:
             return ", ".join([keys, *(f"{name} {data_type}" for name, data_type in columns.items())])
 
         blocks = texts.repartition("block").distinct().groupBy("block")
         questions = blocks.applyInArrow(lambda block: self._ask(block), "block long, shard long, keys array<long>")
-        shard = F.shiftright(F.shiftrightunsigned("key", 32) * self.shards, 32).alias("shard")
-        asked = questions.groupBy("shard").cogroup(others.select(shard, "key", *_ANSWERS).groupBy("shard"))
+        asked = questions.groupBy("shard").cogroup(others.groupBy("shard"))
         answers = asked.applyInArrow(_answer, schema("block long, shard long", _ANSWERS))
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(
             lambda block, answered: self._traverse(block, answered), schema("id long, text_hash long", _SCORES)

@@ -122,6 +122,17 @@ def test_states_travel_in_lists_and_only_scores_are_stored(spark, monkeypatch):
         assert not re.search(r"\bGenerate\b", explained)
 
 
+def test_a_scoring_pass_shuffles_its_questions_but_not_the_states(spark, monkeypatch):
+    docs = documents(spark, [*enumerate(phrases(0, 60)), *ODD_ROWS])
+    model = NgramModel.fit(docs, order=2)
+    plans, store, cached = [], ngram_model.stored, spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(ngram_model, "stored", lambda df: plans.append(plan(df)) or store(df))
+    model.score(docs, resident_states=0)
+    shuffles = [re.findall(r"Input (.*)\nArguments: hashpartitioning\(shard.*ENSURE_REQ", text) for text in plans]
+    assert plans and all(len(inputs) == 1 and "keys" in inputs[0] for inputs in shuffles)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
 def test_empty_tables(spark):
     model = NgramModel.fit(documents(spark, []), order=2)
     assert model.score(documents(spark, [(1, "all unknown")])).first()[-4:] == (3, 0, 0.0, 0.0)
